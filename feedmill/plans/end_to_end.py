@@ -60,8 +60,7 @@ def run_chain(spark: SparkSession, config: ChainConfig) -> DataFrame:
         exports = loading.read_exports(spark, config.exports)
         if config.refusals is not None:
             exports = loading.with_refusals(exports, spark.read.parquet(config.refusals))
-        load = loading.resume_load if storage.exists(spark, config.raw_zone) else loading.load_lines
-        load(exports, config.raw_zone, config.connect, config.batch_size)
+        loading.load_missing(exports, config.raw_zone, config.connect, config.batch_size)
 
     with job_description(spark, "crawl raw zone"):
         catalog.create_database(spark, config.database, f"{config.root}/catalog")

@@ -95,6 +95,17 @@ def resume_load(
     return unsent.select(*LINE_KEY, "line")
 
 
+def load_missing(
+    exports: DataFrame,
+    raw_zone: str,
+    connect: Connect = StandInEndpoint,
+    batch_size: int = BATCH_SIZE,
+) -> None:
+    """Bring ``raw_zone`` up to date with ``exports``. A first load has nothing to compare with."""
+    load = resume_load if storage.exists(exports.sparkSession, raw_zone) else load_lines
+    load(exports, raw_zone, connect, batch_size)
+
+
 def send_with_receipts(
     lines: DataFrame, connect: Connect, receipts_path: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from feedmill.functions.columns import named
 from feedmill.functions.times import arrival_day, arrival_hour, epoch_hour, event_time, hour_start
 from feedmill.operators.inference import infer_types
 from feedmill.operators.parsing import drop_header_rows
-from feedmill.schema import HOUR_LEVELS, RECORD_MAPPING, FieldMapping
+from feedmill.schema import HOUR_LEVELS, RAW_COLUMNS, RECORD_MAPPING, FieldMapping
 from feedmill.sources.parquet import load_signals, load_table
 
 LATE_HOURS = 24
@@ -137,6 +137,11 @@ def profile_curated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profiles(load_signals(spark, data_dir))
 
 
+def crawled_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the type of each text column of ``crawled_rows`` from all its tokens."""
+    return infer_types(drop_header_rows(load_table(spark, data_dir, "crawled_rows")), RAW_COLUMNS)
+
+
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a column of ``crawled_rows`` changes type or stops fitting."""
     return schema_drift(load_table(spark, data_dir, "crawled_rows"))

@@ -9,7 +9,7 @@ from feedmill.functions.columns import digest, non_empty
 from feedmill.functions.delimited import FEED_DIALECT
 from feedmill.functions.paths import first_folder, folder_names
 from feedmill.functions.tokens import is_unfit
-from feedmill.operators.parsing import classify_lines, parse_delimited, parse_records
+from feedmill.operators.parsing import apply_header, classify_lines, parse_delimited, parse_records
 from feedmill.operators.partitions import path_partitions, raw_zone_partitions
 from feedmill.operators.skew import with_group_values
 from feedmill.schema import HEADER_NAMES, HOUR_LEVELS, NUMBER_MAPPING, FieldMapping
@@ -139,6 +139,11 @@ def parse_delimited_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_delimited(lines, len(HEADER_NAMES))
 
 
+def crawled_rows_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``crawled_rows`` as untyped text under the names that the exports use, without header rows."""
+    return apply_header(load_table(spark, data_dir, "crawled_rows"), HEADER_NAMES)
+
+
 def split_files_into_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of ``side_files``, whatever their line endings."""
     return split_into_lines(load_table(spark, data_dir, "side_files"))

@@ -3,9 +3,11 @@
 from feedmill.functions.sql import (
     ARRIVAL_DAY,
     ARRIVAL_HOUR,
+    CLASS_COUNTS,
     CRAWLED_RECORDS,
     EVENT_TIME,
     INFERRED_TYPE,
+    LEVELS,
     PATH_LEVELS,
     SIDE_LINES,
     ascii_lower,
@@ -16,7 +18,7 @@ from feedmill.functions.sql import (
     signal_counts,
     tokens_of,
 )
-from feedmill.schema import CURATED_MAPPING, HOUR_LEVELS, NUMBER_MAPPING, RAW_COLUMNS
+from feedmill.schema import CURATED_MAPPING, HEADER_NAMES, HOUR_LEVELS, NUMBER_MAPPING, RAW_COLUMNS
 
 _SIGNALS = f"(SELECT *, {ARRIVAL_DAY} AS day, {EVENT_TIME} AS happened FROM curated_signals)"
 _DATED = f"(SELECT DISTINCT signal, orgs_bvid, day FROM {_SIGNALS} WHERE signal <> '' AND day IS NOT NULL)"
@@ -185,6 +187,13 @@ def _profile_of(column: str, declared: str) -> str:
 
 COLUMN_PROFILES = "\nUNION ALL ".join(_profile_of(m.target, m.target_type) for m in CURATED_MAPPING)
 
+CRAWLED_COLUMN_TYPES = f"""
+SELECT column_name, position, count(class_row) AS n_rows, {CLASS_COUNTS}, {INFERRED_TYPE} AS inferred_type
+FROM (SELECT unnest({RAW_COLUMNS}) AS column_name, unnest(range(13))::INT AS position)
+LEFT JOIN (SELECT *, 1 AS class_row FROM {tokens_of(CRAWLED_RECORDS)}) USING (column_name)
+GROUP BY column_name, position
+"""
+
 _UNFIT = """(column_name IN ('col0', 'col6') AND class <> 'long')
     OR (column_name IN ('col1', 'col11') AND class = 'string')"""
 
@@ -251,6 +260,11 @@ SELECT file_name, line_no,
 FROM {classified("export_lines")} WHERE kind <> 'blank'
 """
 
+CRAWLED_ROWS_BY_HEADER = f"""
+SELECT {", ".join(f'{raw} AS "{name}"' for raw, name in zip(RAW_COLUMNS, HEADER_NAMES))}, {LEVELS}
+FROM {CRAWLED_RECORDS}
+"""
+
 SIDE_FILE_LINES = f"SELECT file_path, line_no::BIGINT AS line_no, line FROM {SIDE_LINES}"
 
 FOLDER_LEVELS = f"""
