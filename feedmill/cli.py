@@ -27,9 +27,8 @@ def _run(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: Args) -> None:
-    """Send the lines of exported files that have not landed in the raw zone yet."""
-    exports = loading.read_exports(spark, args.exports)
-    loading.load_missing(exports, args.raw_zone, args.endpoint, args.batch_size)
+    """Send the exported files that the ledger does not list as landed in the raw zone."""
+    loading.load_new_exports(spark, args.exports, args.raw_zone, args.ledger, args.endpoint, args.batch_size)
 
 
 def _crawl(spark: SparkSession, args: Args) -> DataFrame:
@@ -98,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     chain = command("run", _run, "exports", "root")
     chain.add_argument("--database", default=ChainConfig.database)
     chain.add_argument("--table", default=ChainConfig.table)
-    for sender in (chain, command("load", _load, "exports", "raw_zone")):
+    for sender in (chain, command("load", _load, "exports", "raw_zone", "ledger")):
         sender.add_argument("--batch-size", type=int, default=BATCH_SIZE)
         sender.add_argument(
             "--endpoint", type=pkgutil.resolve_name, default=StandInEndpoint, help="a client, as module:class"

@@ -30,16 +30,23 @@ class Dialect:
             raise ValueError("sep and quote must be two different single characters")
 
     def _patterns(self) -> tuple[str, str, str, str]:
-        # Possessive repeats never backtrack, so a field of any length needs no stack.
+        # Nothing backtracks, so a field of any length needs no stack. Java runs an atomic group
+        # around a repeated character as one tight loop, which it does not do for '*+'.
         sep, quote = re.escape(self.sep), re.escape(self.quote)
-        opened = f"{quote}[^{quote}]*+(?:{quote}{quote}[^{quote}]*+)*+"
-        bare = f"[^{quote}{sep}][^{sep}]*+"
+        opened = f"{quote}(?>[^{quote}]*)(?:{quote}{quote}(?>[^{quote}]*))*+"
+        bare = f"[^{quote}{sep}](?>[^{sep}]*)"
         return sep, quote, opened, bare
 
     def split(self, line: Column) -> Column:
-        """The fields of ``line`` with their quotes. A badly quoted field gives a lone quote."""
+        """The raw fields of ``line``, for :meth:`unquote`. A badly quoted field gives a lone quote.
+
+        Most quoted fields hold plain text and come without their quotes at once. Only those that
+        are empty or hold a quote keep them.
+        """
         sep, quote, opened, bare = self._patterns()
-        field = rf"\G{sep}({opened}{quote}(?={sep}|\z)|{bare}|{quote}|)"
+        plain = rf"(?<={quote})(?>[^{quote}]+)(?={quote}(?:{sep}|\z))"
+        as_written = rf"(?<={sep})(?:{bare}|{opened}{quote}(?={sep}|\z)|{quote}|)"
+        field = rf"\G{sep}{quote}?({plain}|{as_written}){quote}?"
         return F.regexp_extract_all(F.concat(F.lit(self.sep), line), F.lit(field), 1)
 
     def field_count(self, raw_fields: Column) -> Column:

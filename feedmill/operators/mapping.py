@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from feedmill.functions.columns import named, non_empty, quoted
+from feedmill.functions.columns import evaluated_once, named, non_empty, quoted
 from feedmill.functions.tokens import as_type, is_unfit
 from feedmill.schema import SPARK_TYPES, FieldMapping
 
@@ -28,6 +28,11 @@ def filter_non_empty(df: DataFrame, *columns: str) -> DataFrame:
     return df.where(non_empty(*columns))
 
 
+def with_required(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the column ``name``, computed once a row, and drop the rows where it is null."""
+    return df.withColumn(name, evaluated_once(value)).where(named(name).isNotNull())
+
+
 def apply_mapping(
     df: DataFrame,
     mappings: Sequence[FieldMapping | tuple[str, str, str, str]],

@@ -45,10 +45,10 @@ def parse_delimited(
             raise ValueError("the width of a stream must be declared")
         width = commonest_width(lines, dialect)
     fits = F.col("n_fields").eqNullSafe(width)
-    values = {name: F.when(fits, value) for name, value in _field_values(width, dialect).items()}
     return (
         split_fields(lines.where(F.col("line") != ""), dialect)
-        .withColumns({**values, "corrupt_line": F.when(~fits, F.col("line"))})
+        .withColumn("raw_fields", F.when(fits, F.col("raw_fields")))
+        .withColumns({**_field_values(width, dialect), "corrupt_line": F.when(~fits, F.col("line"))})
         .drop("line", "raw_fields", "n_fields")
     )
 

@@ -9,6 +9,7 @@ from feedmill.plans import crawling, curation, loading, publishing
 from feedmill.session import job_description
 from feedmill.sinks.endpoint import BATCH_SIZE, StandInEndpoint
 from feedmill.sources import catalog
+from feedmill.sources.text import listing_fingerprint
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,10 @@ class ChainConfig:
     connect: loading.Connect = StandInEndpoint
     refusals: str | None = None
 
+    @property
+    def ledger(self) -> str:
+        return f"{self.root}/loaded_files"
+
     @property
     def raw_zone(self) -> str:
         return f"{self.root}/raw"
@@ -53,23 +58,30 @@ def run_chain(spark: SparkSession, config: ChainConfig) -> DataFrame:
 
     Every stage can be repeated: the loader sends only what has not landed, the crawl adds only new
     hours, curation replaces its output and counts are written by key. So after a failure, or when
-    more exports have arrived, run it again.
+    more exports have arrived, run it again. A raw zone that has not changed since it was last
+    curated is not read.
     """
     storage.check_apart(spark, config.exports, config.raw_zone, config.curated, config.rejects)
     with job_description(spark, "load exports"):
-        exports = loading.read_exports(spark, config.exports)
-        if config.refusals is not None:
-            exports = loading.with_refusals(exports, spark.read.parquet(config.refusals))
-        loading.load_missing(exports, config.raw_zone, config.connect, config.batch_size)
-
-    with job_description(spark, "crawl raw zone"):
-        catalog.create_database(spark, config.database, f"{config.root}/catalog")
-        crawling.register_raw_lines(spark, config.raw_zone, config.database, config.lines_table)
-        crawling.crawl_records(spark, config.raw_zone, config.database, config.table)
-
-    with job_description(spark, "curate raw zone"):
-        lines = crawling.read_registered_lines(spark, config.database, config.lines_table)
-        curation.curate_lines(lines, config.curated, config.rejects)
+        rejections = None if config.refusals is None else spark.read.parquet(config.refusals)
+        loading.load_new_exports(
+            spark, config.exports, config.raw_zone, config.ledger, config.connect, config.batch_size, rejections
+        )
+
+    # The marker lies within the output, so whatever replaces or removes the output takes it along.
+    marker = f"{config.curated}/_curated_from_{listing_fingerprint(spark, config.raw_zone)}"
+    is_curated = storage.exists(spark, marker)
+    if not (is_curated and catalog.has_table(spark, config.database, config.table)):
+        with job_description(spark, "crawl raw zone"):
+            catalog.create_database(spark, config.database, f"{config.root}/catalog")
+            crawling.register_raw_lines(spark, config.raw_zone, config.database, config.lines_table)
+            crawling.crawl_records(spark, config.raw_zone, config.database, config.table)
+
+    if not is_curated:
+        with job_description(spark, "curate raw zone"):
+            lines = crawling.read_registered_lines(spark, config.database, config.lines_table)
+            curation.curate_lines(lines, config.curated, config.rejects)
+            storage.create_small_file(spark, marker, "")
 
     with job_description(spark, "publish counts"):
         return publishing.publish_counts(spark, config.curated, config.counts)

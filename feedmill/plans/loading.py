@@ -11,18 +11,21 @@ from feedmill.operators.numbering import LINES_PER_BLOCK, block_offsets, with_li
 from feedmill.operators.partitions import raw_zone_partitions
 from feedmill.sinks.endpoint import BATCH_SIZE, Endpoint, StandInEndpoint, put_batches
 from feedmill.sinks.files import append_to_raw_zone, store
+from feedmill.sinks.keyed import KeyedTable
 from feedmill.sources.parquet import load_table
-from feedmill.sources.text import read_lines, read_numbered_lines
+from feedmill.sources.text import list_files, read_lines, read_lines_since, read_numbered_lines
 
 LINE_KEY = ["file_name", "line_no"]
 
 Connect = Callable[[], Endpoint]
 
+_EXPORT_NAMES = {"file_path": "file_name", "modified_at": "uploaded_at"}
+_LEDGER_SCHEMA = "file_name string, n_bytes bigint, uploaded_at timestamp, landed boolean"
+
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files in ``folder``: file_name, line_no, uploaded_at and line."""
-    names = {"file_path": "file_name", "modified_at": "uploaded_at"}
-    return read_numbered_lines(spark, folder).withColumnsRenamed(names)
+    return read_numbered_lines(spark, folder).withColumnsRenamed(_EXPORT_NAMES)
 
 
 def read_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
@@ -95,15 +98,46 @@ def resume_load(
     return unsent.select(*LINE_KEY, "line")
 
 
-def load_missing(
-    exports: DataFrame,
+def load_new_exports(
+    spark: SparkSession,
+    folder: str,
     raw_zone: str,
+    ledger_path: str,
     connect: Connect = StandInEndpoint,
     batch_size: int = BATCH_SIZE,
-) -> None:
-    """Bring ``raw_zone`` up to date with ``exports``. A first load has nothing to compare with."""
-    load = resume_load if storage.exists(exports.sparkSession, raw_zone) else load_lines
-    load(exports, raw_zone, connect, batch_size)
+    rejections: DataFrame | None = None,
+) -> int:
+    """Bring ``raw_zone`` up to date with the files in ``folder``; return how many were waiting.
+
+    A ledger notes each file before it is sent and again when it has landed, so an ordinary run
+    opens new files only. If a waiting file may be partly there, because a run stopped, the file
+    changed or the zone is older than the ledger, all exports are compared with the zone line by
+    line. ``rejections`` is a log for :func:`with_refusals`.
+    """
+    ledger = KeyedTable(spark, ledger_path, _LEDGER_SCHEMA, ["file_name"])
+    files, known = list_files(spark, folder).withColumnsRenamed(_EXPORT_NAMES), ledger.read()
+    waiting = files.join(known.where("landed"), files.columns, "left_anti")
+    waiting = storage.materialize(waiting.join(known.select("file_name", "landed"), "file_name", "left"))
+    n_waiting, n_known, oldest = waiting.agg(
+        F.count("*"), F.count("landed"), F.min(F.unix_micros("uploaded_at"))
+    ).first()
+    partly_there = n_known > 0 or (ledger.version == 0 and storage.exists(spark, raw_zone))
+    storage.make_folder(spark, raw_zone)
+    if not n_waiting:
+        return 0
+
+    ledger.upsert(waiting.withColumn("landed", F.lit(False)), check=False)
+    if partly_there or rejections is not None:
+        lines = read_exports(spark, folder)
+    else:
+        lines = read_lines_since(spark, folder, oldest).withColumnsRenamed(_EXPORT_NAMES)
+    if rejections is not None:
+        lines = with_refusals(lines, rejections)
+    # A file that has come since the listing is not in the ledger, and waits for the next run.
+    load, taken = (resume_load, ledger.read()) if partly_there else (load_lines, waiting)
+    load(lines.join(taken, "file_name", "left_semi"), raw_zone, connect, batch_size)
+    ledger.upsert(waiting.withColumn("landed", F.lit(True)), check=False)
+    return n_waiting
 
 
 def send_with_receipts(

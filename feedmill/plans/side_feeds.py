@@ -41,21 +41,17 @@ _FIELD_REPORT_SCHEMA = (
 )
 
 
-def with_token_classes(lines: DataFrame) -> DataFrame:
-    """Add ``n_fields``, the values of the ``fields`` and their ``classes``, for any width."""
-    return (
-        split_fields(lines.where(F.col("line") != ""))
-        .withColumn("fields", F.transform("raw_fields", FEED_DIALECT.unquote))
-        .withColumn("classes", F.transform("fields", token_class))
-        .drop("raw_fields")
-    )
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``n_fields`` and the values of the ``fields`` to the lines that are not blank."""
+    split = split_fields(lines.where(F.col("line") != ""))
+    return split.withColumn("fields", F.transform("raw_fields", FEED_DIALECT.unquote)).drop("raw_fields")
 
 
 def _header_evidence() -> tuple[Column, Column, Column]:
     """Whether a line has only known header names, has only words, and has any number."""
     known = F.forall("fields", lambda field: F.coalesce(field.isin(HEADER_NAMES), F.lit(False)))
-    only_words = F.forall("classes", lambda kind: kind.eqNullSafe("string"))
-    has_number = F.exists("classes", lambda kind: kind.isNotNull() & (kind != "string"))
+    only_words = F.forall("fields", lambda field: token_class(field).eqNullSafe("string"))
+    has_number = F.exists("fields", lambda field: F.coalesce(token_class(field) != "string", F.lit(False)))
     return known.alias("known"), only_words.alias("only_words"), has_number
 
 
@@ -66,7 +62,7 @@ def classify_files(files: DataFrame) -> DataFrame:
     of known header names, or only of words while a later line holds a number.
     """
     known, only_words, has_number = _header_evidence()
-    lines = with_token_classes(split_into_lines(files))
+    lines = _with_fields(split_into_lines(files))
     widths = lines.groupBy("file_path", "n_fields").agg(
         F.count("*").alias("n_lines"),
         F.min(F.struct("line_no", known, only_words)).alias("first"),
@@ -125,7 +121,7 @@ def discover_feeds(files: DataFrame) -> DiscoveredFeeds:
         known | (only_words & F.bool_or(has_number).over(like_lines))
     )
     lines = (
-        with_token_classes(split_into_lines(in_feed))
+        _with_fields(split_into_lines(in_feed))
         .dropna(subset="n_fields")
         .select("feed", "n_fields", is_header.alias("is_header"), "fields")
     )

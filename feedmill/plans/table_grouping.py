@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
+from feedmill.functions.delimited import FEED_DIALECT
 from feedmill.functions.paths import parent_folder
-from feedmill.plans.side_feeds import with_token_classes
+from feedmill.functions.tokens import token_class
+from feedmill.operators.parsing import split_fields
 from feedmill.sources.parquet import load_table
 from feedmill.sources.text import split_into_lines
 
@@ -19,9 +21,11 @@ def file_shapes(lines: DataFrame) -> DataFrame:
     not change it. Files without an unbroken line have no shape.
     """
     tokens = (
-        with_token_classes(lines)
+        split_fields(lines.where(F.col("line") != ""))
         .dropna(subset="n_fields")
-        .select("file_path", "n_fields", F.posexplode("classes").alias("position", "kind"))
+        .select("file_path", "n_fields", F.posexplode("raw_fields").alias("position", "raw_field"))
+        .withColumn("token", FEED_DIALECT.unquote(F.col("raw_field")))
+        .withColumn("kind", token_class(F.col("token")))
     )
     n_words, n_tokens = F.count_if(F.col("kind") == "string"), F.count("kind")
     role = F.when(n_tokens == 0, "empty").when(2 * n_words <= n_tokens, "number").otherwise("text")

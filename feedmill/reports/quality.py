@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import named
 from feedmill.functions.times import arrival_day, arrival_hour, epoch_hour, event_time, hour_start
 from feedmill.operators.inference import infer_types
+from feedmill.operators.mapping import with_required
 from feedmill.operators.parsing import drop_header_rows
 from feedmill.schema import HOUR_LEVELS, RAW_COLUMNS, RECORD_MAPPING, FieldMapping
 from feedmill.sources.parquet import load_signals, load_table
@@ -61,7 +62,7 @@ def column_profiles(df: DataFrame) -> DataFrame:
 
 def schema_drift(crawled: DataFrame, mapping: Sequence[FieldMapping] = RECORD_MAPPING) -> DataFrame:
     """Each column's inferred type per arrival day, its changes, and the tokens that do not fit."""
-    rows = drop_header_rows(crawled).withColumn("day", arrival_day()).dropna(subset="day")
+    rows = with_required(drop_header_rows(crawled), "day", arrival_day())
     declared = F.get(F.lit([m.source_type for m in mapping]), "position")
     n_unfit = (
         F.when(declared == "long", F.col("n_double") + F.col("n_string"))

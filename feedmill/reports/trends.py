@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.times import DAY_SECONDS, arrival_day, event_time, whole_units
-from feedmill.operators.mapping import filter_non_empty
+from feedmill.operators.mapping import filter_non_empty, with_required
 from feedmill.schema import COUNTED_COLUMNS
 from feedmill.sources.parquet import load_signals
 
@@ -21,8 +21,8 @@ SPIKE_MIN_ORGS = 3
 
 def dated_signals(signals: DataFrame) -> DataFrame:
     """``signal``, ``orgs_bvid`` and arrival ``day`` of the rows that have a signal and a day."""
-    dated = filter_non_empty(signals, "signal").select(*COUNTED_COLUMNS, arrival_day().alias("day"))
-    return dated.dropna(subset="day")
+    dated = with_required(filter_non_empty(signals, "signal"), "day", arrival_day())
+    return dated.select(*COUNTED_COLUMNS, "day")
 
 
 def daily_counts(signals: DataFrame) -> DataFrame:
@@ -100,9 +100,7 @@ def follow_ups(signals: DataFrame, within_seconds: int = WEEK_DAYS * DAY_SECONDS
     in that slot, and by what begins the next slot soon enough after its last time.
     """
     spans = (
-        filter_non_empty(signals, *COUNTED_COLUMNS)
-        .select(*COUNTED_COLUMNS, F.unix_seconds(event_time()).alias("at"))
-        .dropna(subset="at")
+        with_required(filter_non_empty(signals, *COUNTED_COLUMNS), "at", F.unix_seconds(event_time()))
         .groupBy("orgs_bvid", whole_units(F.col("at"), within_seconds).alias("slot"), "signal")
         .agg(F.min("at").alias("first"), F.max("at").alias("last"))
     )

@@ -11,11 +11,15 @@ from pyspark.sql.types import StructType
 def build_session(
     name: str = "feedmill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Sizing and the master are left to ``spark-submit`` unless given."""
+    """Get or create a session. Sizing and the master are left to ``spark-submit`` unless given.
+
+    Recording the Python line of every column expression is turned off: the parser builds hundreds.
+    """
     builder = (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -1,9 +1,11 @@
 """Parquet and text files."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from feedmill import storage
 from feedmill.functions.columns import named
 from feedmill.operators.partitions import hourly_partitions
 from feedmill.schema import HOUR_LEVELS
@@ -11,6 +13,8 @@ from feedmill.sources.parquet import read_parquet
 
 REPLACE_PARTITIONS = "replace_partitions"
 
+_PART_FILE = re.compile(r"part-.*\.parquet")
+
 
 def rebalanced(df: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Shuffle into tasks of even size that hold few values of ``columns`` each.
@@ -21,6 +25,12 @@ def rebalanced(df: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return df.hint("rebalance", *map(named, columns))
 
 
+def _check_is_earlier_output(spark: SparkSession, path: str) -> None:
+    for name in storage.names_in(spark, path):
+        if not (name.startswith(("_", ".")) or "=" in name or _PART_FILE.fullmatch(name)):
+            raise FileExistsError(f"{path} holds {name}, so it is not an earlier output to replace")
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -33,9 +43,12 @@ def write_parquet(
     """Write repartitioned Parquet, flat or in one folder per value of ``partition_by``.
 
     An existing target is refused unless ``mode`` is 'append', 'overwrite' or 'replace_partitions',
-    which overwrites only the folders that ``df`` has rows for. ``num_files`` fixes the number of
+    which overwrites only the folders that ``df`` has rows for. 'overwrite' replaces nothing but
+    earlier Parquet output, so that a mistyped path costs no data. ``num_files`` fixes the number of
     tasks that write. Turn ``rebalance`` off to save the shuffle when they are already well sized.
     """
+    if mode == "overwrite":
+        _check_is_earlier_output(df.sparkSession, path)
     if num_files is not None:
         df = df.repartition(num_files, *map(named, partition_by))
     elif rebalance:

@@ -39,12 +39,15 @@ def create_work_database(spark: SparkSession, folder: str) -> str:
     return database
 
 
+def has_table(spark: SparkSession, database: str, table: str) -> bool:
+    return spark.catalog.tableExists(table_name(database, table))
+
+
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read a table by database and name. Filters on partition columns prune in the catalog."""
-    name = table_name(database, table)
-    if not spark.catalog.tableExists(name):
+    if not has_table(spark, database, table):
         raise MissingTableError(f"database {database!r} has no table {table!r}")
-    return spark.table(name)
+    return spark.table(table_name(database, table))
 
 
 def register_table(
@@ -65,7 +68,7 @@ def register_table(
     """
     name = table_name(database, table)
     location = storage.absolute(spark, path)
-    if spark.catalog.tableExists(name):
+    if has_table(spark, database, table):
         _check_is_external_over(spark, name, location)
         spark.catalog.refreshTable(name)
         if spark.table(name).schema.simpleString() == schema.simpleString():

@@ -1,11 +1,10 @@
 """Text files as unparsed lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.paths import relative_path
-from feedmill.operators.numbering import with_position
 from feedmill.sources.streams import file_stream_options
 
 
@@ -14,6 +13,10 @@ def _file_path(spark: SparkSession, root: str) -> Column:
     return relative_path(uri, storage.folder_depth(spark, root)).alias("file_path")
 
 
+def _modified_at() -> Column:
+    return F.col("_metadata.file_modification_time").alias("modified_at")
+
+
 def _scan(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", True).text(root)
 
@@ -27,21 +30,38 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     return _scan(spark, root).select(_file_path(spark, root), F.col("value").alias("line"))
 
 
+def read_lines_since(spark: SparkSession, root: str, micros: int) -> DataFrame:
+    """:func:`read_lines` with ``modified_at``, of the files modified from ``micros`` since 1970 on.
+
+    Older files are not opened.
+    """
+    recent = _scan(spark, root).where(_modified_at() >= F.timestamp_micros(F.lit(micros)))
+    return recent.select(_file_path(spark, root), _modified_at(), F.col("value").alias("line"))
+
+
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     """:func:`read_lines` with ``line_no``, from 1, and the file's ``modified_at``.
 
-    Large files stay split over many tasks: each split is numbered on its own and shifted by the
-    line counts of the splits before it.
+    Large files stay split over many tasks and no text is sorted: a task's row counter is shifted by
+    the lines of the splits before it. The scan is stored first, because Spark may split files
+    differently a second time, once executors have come or gone.
     """
-    lines = _scan(spark, root).select(
+    scan = _scan(spark, root).select(
         _file_path(spark, root),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+        _modified_at(),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
+        F.monotonically_increasing_id().alias("counter"),
         F.col("value").alias("line"),
     )
-    numbered = with_position(lines, ["file_path"], ["split_start"], ["read_order"])
-    line_no = (F.col("position") + 1).alias("line_no")
+    lines, split = storage.materialize(scan, "scanned_lines"), ["file_path", "split_start"]
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.max("counter").alias("last"))
+        .select(*split, (lines_so_far - F.col("last")).alias("shift"))
+    )
+    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
+    numbered = lines.join(storage.materialize(shifts, "line_shifts"), split)
     return numbered.select("file_path", line_no, "modified_at", "line")
 
 
@@ -56,9 +76,16 @@ def stream_lines(spark: SparkSession, root: str, max_bytes: int | None = None) -
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``n_bytes`` of the non-empty files below ``root``, without opening them."""
+    """``file_path``, ``n_bytes`` and ``modified_at`` of the non-empty files, without opening them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(_file_path(spark, root), F.col("length").alias("n_bytes"))
+    return files.select(_file_path(spark, root), F.col("length").alias("n_bytes"), _modified_at())
+
+
+def listing_fingerprint(spark: SparkSession, root: str) -> str:
+    """A short text that changes whenever a file below ``root`` is added, removed or rewritten."""
+    files = list_files(spark, root)
+    summary = files.agg(F.count("*"), F.sum("n_bytes"), F.bit_xor(F.xxhash64(*files.columns)))
+    return "_".join(str(number or 0) for number in summary.first())
 
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:

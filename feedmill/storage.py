@@ -7,6 +7,7 @@ disk. Nothing here deletes: work folders are left to the retention rule of the s
 import itertools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def names_in(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names directly within a folder, the name of a file, or nothing if ``path`` is absent."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        for status in file_system.listStatus(location):
+            yield status.getPath().getName()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, and resolved against the working directory."""
     file_system, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.times import HOUR_SECONDS, event_time, whole_units
-from feedmill.operators.mapping import filter_non_empty
+from feedmill.operators.mapping import filter_non_empty, with_required
 from feedmill.schema import COUNTED_COLUMNS, CURATED_SCHEMA
 from feedmill.sinks.keyed import DELETED, KeyedTable
 from feedmill.sources.streams import stream_table
@@ -77,11 +77,8 @@ def track_bursts(
 ) -> LiveTable:
     """Keep a table of bursts from a stream of curated rows. A longer gap starts a new burst."""
     table = KeyedTable(signals.sparkSession, f"{folder}/table", _SCHEMA, ["orgs_bvid", "started_at"])
-    rows = (
-        filter_non_empty(signals, *COUNTED_COLUMNS)
-        .select(*COUNTED_COLUMNS, event_time().alias("happened_at"))
-        .dropna(subset="happened_at")
-    )
+    timed = with_required(filter_non_empty(signals, *COUNTED_COLUMNS), "happened_at", event_time())
+    rows = timed.select(*COUNTED_COLUMNS, "happened_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Row counts are added up, so a batch that was stored just before a failure is skipped.

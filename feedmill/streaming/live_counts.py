@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmill import storage
-from feedmill.functions.columns import stored_bytes
+from feedmill.functions.columns import evaluated_once, stored_bytes
 from feedmill.functions.delimited import FEED_DIALECT
 from feedmill.functions.sketches import distinct_estimate, distinct_sketch
 from feedmill.functions.times import epoch_hour, event_time, hour_start
@@ -82,7 +82,8 @@ def count_signals_hourly(
     reason = F.when(happened.isNull(), "no_event_time").when(
         delay > max_delay_hours * 3_600_000_000, "late"
     )
-    records = labelled_records(stream).withColumn("happened_at", event_time()).withColumn("reason", reason)
+    timed = labelled_records(stream).withColumn("happened_at", evaluated_once(event_time()))
+    records = timed.withColumn("reason", reason)
     keys = ["signal", "hour_start"]
     in_time = records.where(F.col("reason").isNull()).withColumn("hour_start", _hour_of(happened))
 

@@ -26,6 +26,14 @@ def test_an_existing_target_is_refused_unless_asked(spark, tmp_path, odd_dir):
     assert max(pq.read_metadata(path).num_rows for path in Path(target).rglob("*.parquet")) == 10
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_parquet(spark.range(1), str(path), "overwrite")
+    assert (tmp_path / "notes.txt").read_text() == "not ours"
+
+
 def test_a_day_is_not_scattered_over_small_files(spark, tmp_path, sample_dir):
     layout.write_by_day(load_signals(spark, sample_dir).repartition(16), str(tmp_path / "days"))
     files = list((tmp_path / "days").rglob("*.parquet"))

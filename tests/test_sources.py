@@ -40,7 +40,7 @@ def test_every_line_of_nested_files_is_read(spark, tree):
     assert rows_of(read_lines(spark, f"{tree}/top.txt")) == UNNUMBERED[2:]
     assert rows_of(read_numbered_lines(spark, tree).drop("modified_at")) == LINES
     assert rows_of(split_into_lines(read_whole_files(spark, tree))) == LINES
-    assert rows_of(list_files(spark, tree)) == [(LINES[0][0], 8), ("top.txt", 6)]
+    assert rows_of(list_files(spark, tree).drop("modified_at")) == [(LINES[0][0], 8), ("top.txt", 6)]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path):

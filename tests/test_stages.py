@@ -10,6 +10,7 @@ from feedmill import cli, storage
 from feedmill.plans import crawling, curation, loading, raw_zone
 from feedmill.plans.end_to_end import ChainConfig, run_chain
 from feedmill.schema import HOUR_LEVELS
+from feedmill.sinks.files import append_to_raw_zone
 from feedmill.sources import catalog
 from feedmill.sources.parquet import load_table
 from tests.comparing import rows_of
@@ -75,6 +76,36 @@ def test_a_resumed_load_sends_only_what_is_missing(spark, tmp_path, zone):
     assert visible_files(zone) == after
 
 
+def test_the_ledger_lets_each_export_land_once(spark, tmp_path, monkeypatch):
+    folder, raw = tmp_path / "exports", f"{tmp_path}/raw"
+
+    def load():
+        n_files = loading.load_new_exports(spark, str(folder), raw, f"{tmp_path}/ledger")
+        return n_files, Counter(b"".join(visible_files(raw).values()).decode().split())
+
+    write_files(tmp_path / "raw", {"2019/by_hand.txt": ["a"]})
+    write_exports(folder, {"one.csv": ["a", "b"]})
+    assert load() == (1, {"a": 1, "b": 1})
+    assert load() == (0, {"a": 1, "b": 1})
+
+    # A new file is sent whole, even if it repeats lines, and whatever its modification time.
+    write_files(folder, {"two.csv": ["a", "c"]})
+    os.utime(folder / "two.csv", (0, 0))
+    assert load() == (1, {"a": 2, "b": 1, "c": 1})
+    write_exports(folder, {"one.csv": ["a", "b", "grown"]})
+    assert load() == (1, {"a": 2, "b": 1, "c": 1, "grown": 1})
+
+    def land_and_stop(*args):
+        append_to_raw_zone(*args)
+        raise InterruptedError
+
+    write_files(folder, {"three.csv": ["c", "d"]})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loading, "append_to_raw_zone", land_and_stop)
+        load()
+    assert load() == (1, {"a": 2, "b": 1, "c": 2, "grown": 1, "d": 1})
+
+
 @pytest.mark.parametrize("block_size", [1000, 50_000, 10**9])
 def test_unsent_lines_agree_with_counting_down(spark, odd_dir, block_size):
     exports, landed = (load_table(spark, odd_dir, name) for name in ("export_lines", "landed_lines"))
@@ -242,6 +273,9 @@ def test_the_chain_can_be_run_again_and_picks_up_new_exports(spark, tmp_path):
     refusals.write.parquet(f"{tmp_path}/refusals")
     config = ChainConfig(exports, f"{tmp_path}/data", storage.unique_name("chain"), refusals=f"{tmp_path}/refusals")
     assert rows_of(run_chain(spark, config)) == [("a", 1), ("b", 0)]
+    curated = visible_files(config.curated)
+    assert rows_of(run_chain(spark, config)) == [("a", 1), ("b", 0)]
+    assert visible_files(config.curated) == curated
     write_exports(tmp_path / "exports", {"b.csv": [A_Y]})
     assert rows_of(run_chain(spark, config)) == [("a", 2), ("b", 0)]
     assert signals_of(spark.read.parquet(config.curated)) == [("a", "x"), ("a", "y"), ("b", None)]
@@ -253,7 +287,7 @@ def test_the_stages_connect_on_the_command_line(spark, tmp_path, capsys, monkeyp
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     exports = write_exports(tmp_path / "exports", {"a.csv": [A_X, A_Y]})
     raw, curated, database = f"{tmp_path}/raw", f"{tmp_path}/curated", storage.unique_name("cli")
-    cli.main(["load", exports, raw, "--endpoint", "feedmill.sinks.endpoint:StandInEndpoint"])
+    cli.main(["load", exports, raw, f"{tmp_path}/ledger", "--endpoint", "feedmill.sinks.endpoint:StandInEndpoint"])
     cli.main(["crawl", raw, database, "raw"])
     cli.main(["curate-table", database, "raw", curated])
     cli.main(["publish", curated, f"{tmp_path}/counts"])
