@@ -60,10 +60,6 @@ def digest(text: ColumnOrName) -> Column:
     return F.unhex(F.sha2(as_column(text), 256))
 
 
-def sum_or_zero(value: ColumnOrName) -> Column:
-    return F.coalesce(F.sum(as_column(value)), F.lit(0))
-
-
 def evaluated_once(value: Column) -> Column:
     """``value`` as a one-row generator.
 

@@ -11,7 +11,7 @@ from feedmill.operators.parsing import drop_header_rows, malformed_lines, parse_
 from feedmill.operators.partitions import raw_zone_partitions
 from feedmill.plans.loading import read_raw_zone
 from feedmill.schema import COUNTED_COLUMNS, CURATED_MAPPING, HOUR_LEVELS, FieldMapping
-from feedmill.session import job_description
+from feedmill.session import job_description, run_together
 from feedmill.sinks.files import store, write_parquet
 from feedmill.sources import catalog
 from feedmill.sources.parquet import load_table, read_parquet, table_path
@@ -75,9 +75,12 @@ def curate_lines(lines: DataFrame, target: str, rejects: str) -> DataFrame:
 
     Neither output needs a shuffle, because the scan already packs small files into large tasks.
     """
-    malformed = malformed_lines(lines.drop(*HOUR_LEVELS))
-    write_parquet(malformed, rejects, "overwrite", rebalance=False)
-    return write_curated(curated_records(lines), target, rebalance=False)
+    writes = [
+        lambda: write_curated(curated_records(lines), target, rebalance=False),
+        lambda: write_parquet(malformed_lines(lines.drop(*HOUR_LEVELS)), rejects, "overwrite", rebalance=False),
+    ]
+    records, _ = run_together(lines.sparkSession, writes)
+    return records
 
 
 def curate_files(spark: SparkSession, raw_zone: str, target: str, rejects: str) -> DataFrame:

@@ -5,9 +5,9 @@ The input is one row per file, with ``file_path`` and ``content``; see ``read_wh
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from feedmill.operators.mapping import (
 )
 from feedmill.operators.parsing import malformed_lines, parse_records, split_fields
 from feedmill.schema import HEADER_NAMES, RECORD_FIELDS, FieldMapping
-from feedmill.session import empty_frame
+from feedmill.session import empty_frame, run_together
 from feedmill.sinks.files import store, write_parquet
 from feedmill.sources import catalog
 from feedmill.sources.parquet import load_table
@@ -96,16 +96,20 @@ class DiscoveredFeeds:
     lines: DataFrame
     columns: DataFrame
 
-    def each(self) -> Iterator[tuple[str, DataFrame, list[Row]]]:
-        """Every feed's name, its rows as named text columns, and those columns' descriptions."""
-        described = F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type")))
-        for feed, columns in self.columns.groupBy("feed").agg(described).toLocalIterator():
+    def for_each[T](self, handle: Callable[[str, DataFrame, list[str]], T]) -> list[T]:
+        """Call ``handle`` with every feed's name, its rows as named text columns, and their types."""
+
+        def handle_feed(feed: str, columns: list[Row]) -> T:
             names = _distinct_names([column.column_name for column in columns])
             rows = self.lines.where(
                 (F.col("feed") == feed) & (F.col("n_fields") == len(columns)) & ~F.col("is_header")
             )
             values = [F.get("fields", position).alias(name) for position, name in enumerate(names)]
-            yield feed, rows.select(*values), columns
+            return handle(feed, rows.select(*values), [column.inferred_type for column in columns])
+
+        described = F.sort_array(F.collect_list(F.struct("position", "column_name", "inferred_type")))
+        feeds = self.columns.groupBy("feed").agg(described).toLocalIterator()
+        return run_together(self.lines.sparkSession, [partial(handle_feed, *feed) for feed in feeds])
 
 
 def discover_feeds(files: DataFrame) -> DiscoveredFeeds:
@@ -177,14 +181,15 @@ def feed_table_name(feed: str) -> str:
 
 def crawl_feeds(files: DataFrame, database: str, target: str) -> DataFrame:
     """Store every feed below ``target`` as a catalog table, and return the discovered columns."""
-    spark = files.sparkSession
-    feeds = discover_feeds(files)
-    for feed, rows, columns in feeds.each():
-        types = [plain_type(column.inferred_type) for column in columns]
-        typed = rows.select(*[as_type(named(c), t).alias(c) for c, t in zip(rows.columns, types)])
+
+    def register(feed: str, rows: DataFrame, types: list[str]) -> None:
+        typed = rows.select(*[as_type(named(c), plain_type(t)).alias(c) for c, t in zip(rows.columns, types)])
         table = feed_table_name(feed)
         write_parquet(typed, f"{target}/{table}", "overwrite", rebalance=False)
-        catalog.register_table(spark, database, table, f"{target}/{table}", typed.schema, "parquet")
+        catalog.register_table(files.sparkSession, database, table, f"{target}/{table}", typed.schema, "parquet")
+
+    feeds = discover_feeds(files)
+    feeds.for_each(register)
     return feeds.columns
 
 
@@ -202,9 +207,8 @@ def curate_feeds(files: DataFrame, target: str) -> DataFrame:
     Columns get their inferred type, mixed ones become structs, and empty ones are left out. The
     report is counted from the written files, one row per feed and column or struct field.
     """
-    reports = [empty_frame(files.sparkSession, _FIELD_REPORT_SCHEMA)]
-    for feed, rows, columns in discover_feeds(files).each():
-        types = [column.inferred_type for column in columns]
+
+    def curate(feed: str, rows: DataFrame, types: list[str]) -> DataFrame:
         typed = rows.select(*[_as_inferred(named(c), t).alias(c) for c, t in zip(rows.columns, types)])
         written = store(drop_null_fields(typed), f"{target}/{feed_table_name(feed)}")
         fields = [
@@ -218,8 +222,10 @@ def curate_feeds(files: DataFrame, target: str) -> DataFrame:
             )
             for path in leaf_fields(written.schema)
         ]
-        reports.append(written.agg(F.array(*fields).alias("fields")).select(F.inline("fields")))
-    return reduce(DataFrame.unionByName, reports)
+        return written.agg(F.array(*fields).alias("fields")).select(F.inline("fields"))
+
+    reports = discover_feeds(files).for_each(curate)
+    return reduce(DataFrame.unionByName, reports, empty_frame(files.sparkSession, _FIELD_REPORT_SCHEMA))
 
 
 def mapping_from_header(header: Sequence[str]) -> list[FieldMapping]:

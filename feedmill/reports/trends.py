@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.times import DAY_SECONDS, arrival_day, event_time, whole_units
+from feedmill.operators.counting import count_distinct_by
 from feedmill.operators.mapping import filter_non_empty, with_required
 from feedmill.schema import COUNTED_COLUMNS
 from feedmill.sources.parquet import load_signals
@@ -80,7 +81,7 @@ def spike_days(
 ) -> DataFrame:
     """The days on which a signal has ``factor`` times its mean organisations of the days before."""
     count = F.col("orgs_count")
-    daily = dated_signals(signals).groupBy("signal", "day").agg(F.count_distinct("orgs_bvid").alias("orgs_count"))
+    daily = count_distinct_by(dated_signals(signals), ["signal", "day"], "orgs_bvid", "orgs_count")
     daily = storage.materialize(daily, "daily_counts")
     before = Window.partitionBy("signal").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
     first_judged = daily.agg(F.date_add(F.min("day"), baseline_days)).scalar()

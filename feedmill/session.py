@@ -1,12 +1,16 @@
 """Creating Spark sessions and working with their settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+CONCURRENT_JOBS = 8
+
 
 def build_session(
     name: str = "feedmill", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,6 +59,16 @@ def job_description(spark: SparkSession, description: str) -> Iterator[None]:
         context.setJobDescription(previous)
 
 
+def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps side by side, so that one's last tasks leave no executors idle.
+
+    Returns their results in order. If one fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows, which the optimizer removes from joins and unions."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,7 +10,7 @@ from tests.odd_tables import OddRows, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session whose time zone is not UTC, since no result may depend on it."""
+    """A session that retries a failed task once, in a time zone that no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -18,7 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("feedmill tests", "local[*]", settings)
+    session = build_session("feedmill tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -97,9 +97,10 @@ class OddRows:
     def fields(self, longs: list, doubles: list, days: int) -> list:
         pick, rare = self.pick, self.random.randrange(60)
         org = pick(ORGS) if self.random.random() < 0.6 else f"O{rare}"
+        names = [None, "", f"N{rare // 2}", f"N{(rare + 1) // 2}"] if org == f"O{rare}" else WORDS
         return [
             *(pick(longs), pick(doubles), org, pick(WORDS[:4]), pick(WORDS[:5])),
-            *(pick([None, "", f"N{rare // 2}", f"N{(rare + 1) // 2}"]) if org == f"O{rare}" else pick(WORDS), pick(longs)),
+            *(pick(names), pick(longs)),
             *(pick(WORDS), pick([None, "", f"c{rare // 2}", f"c{(rare + 1) // 2}"])),
             pick(SIGNALS[4:] if org == f"O{rare}" else SIGNALS),
             *(pick([None, "", f"k{rare}", f"k{rare}"]), pick(doubles), self.time_text(days)),
@@ -151,7 +152,7 @@ class OddRows:
         exported = self.lines(1300)
         names = ["a.csv"] * 1001 + ["b/\U0001f600.csv"] * 200 + ["b/\uff5e.csv"] * len(exported)
         uploads = [self.moment() for _ in range(3)]
-        exports = [(name, 1000 * no - 9000, self.pick(uploads), line) for no, (name, line) in enumerate(zip(names, exported))]
+        exports = [(names[no], 1000 * no - 9000, self.pick(uploads), line) for no, line in enumerate(exported)]
         exports += [("blank.csv", 1, NEW_YEAR, ""), ("blank.csv", 2, NEW_YEAR, HEADER_LINE)]
         exports += [("never.csv", 7, NEW_YEAR, record_line("only_here", None))]
         landed = exported[:300] + exported[200:400] + exported[1001:1201] + self.lines(100)
@@ -169,7 +170,8 @@ class OddRows:
                 (f"{self.pick(FOLDERS)}f{no % 3}.txt", no, self.moment(1), line) for no, line in enumerate(landed)
             ],
             "stream_records": [
-                (9000 - 7 * no, self.pick(["s1", "s1", "s2", " "]), self.moment(), line) for no, line in enumerate(streamed)
+                (9000 - 7 * no, self.pick(["s1", "s1", "s2", " "]), self.moment(), line)
+                for no, line in enumerate(streamed)
             ]
             + [(-no, "s1", NEW_YEAR, streamed[-1]) for no in range(1, 6)],
             "side_files": [

@@ -93,7 +93,8 @@ def test_bad_mappings_are_refused(spark, mappings, problem):
 def test_only_mixed_columns_become_structs(spark):
     table = texts(spark, mixed=["1", "1d", ""], numbers=["1", "2.5", None], words=["a", "", None], none=[None] * 3)
     resolved = resolve_choice(table, dict.fromkeys(table.columns, "double"))
-    assert [kind for _, kind in resolved.dtypes] == ["struct<double:double,string:string>", "double", "string", "double"]
+    kinds = [kind for _, kind in resolved.dtypes]
+    assert kinds == ["struct<double:double,string:string>", "double", "string", "double"]
     assert [row.mixed and tuple(row.mixed) for row in resolved.collect()] == [(1.0, None), (None, "1d"), None]
 
 

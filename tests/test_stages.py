@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from feedmill import cli, storage
 from feedmill.plans import crawling, curation, loading, raw_zone
@@ -66,6 +67,23 @@ def test_a_failed_batch_call_lands_nothing(spark, tmp_path):
     assert visible_files(tmp_path / "raw") == {}
 
 
+def test_a_task_that_is_lost_midway_sends_again_but_lands_once(spark, tmp_path):
+    offered = tmp_path / "offered"
+
+    class LostOnce:
+        def put_batch(self, records):
+            with offered.open("a") as log:
+                log.writelines(f"{line}\n" for line in records["line"].to_pylist())
+            if TaskContext.get().attemptNumber() == 0 and "last" in records["line"].to_pylist():
+                raise ConnectionError("lost")
+            return [None] * len(records)
+
+    exports = write_exports(tmp_path / "exports", {"a.csv": ["first", "last"]})
+    loading.load_new_exports(spark, exports, f"{tmp_path}/raw", f"{tmp_path}/ledger", LostOnce, batch_size=1)
+    assert offered.read_text().split() == ["first", "last"] * 2
+    assert list(visible_files(tmp_path / "raw").values()) == [b"first\nlast\n"]
+
+
 def test_a_resumed_load_sends_only_what_is_missing(spark, tmp_path, zone):
     files = {"a.csv": [A_X, "new"], "b.csv": [A_X, "", A_X, ""]}
     exports, before = loading.read_exports(spark, write_exports(tmp_path / "exports", files)), visible_files(zone)

@@ -155,7 +155,9 @@ def walk(rows, rule):
 
 
 @pytest.mark.parametrize("block_size", [3, 40, 10_000])
-@pytest.mark.parametrize("rule", [FlushRule(1, 300), FlushRule(400, 300), FlushRule(5000, 86_400), FlushRule(10**9, 10**9)])
+@pytest.mark.parametrize(
+    "rule", [FlushRule(1, 300), FlushRule(400, 300), FlushRule(5000, 86_400), FlushRule(10**9, 10**9)]
+)
 def test_buffers_agree_with_a_walk_wherever_blocks_are_cut(spark, odd_dir, rule, block_size):
     stream = load_table(spark, odd_dir, "stream_records")
     assert sorted(rows_of(flush_buffers(stream, rule, block_size))) == walk(rows_of(stream), rule)
