@@ -9,13 +9,12 @@ from feedmill import storage
 from feedmill.operators.mapping import apply_mapping, choice_fields, drop_null_fields
 from feedmill.operators.parsing import drop_header_rows, malformed_lines, parse_records
 from feedmill.operators.partitions import raw_zone_partitions
-from feedmill.plans.loading import read_raw_zone
-from feedmill.schema import COUNTED_COLUMNS, CURATED_MAPPING, HOUR_LEVELS, FieldMapping
+from feedmill.schema import COUNTED_COLUMNS, CURATED_MAPPING, DAY_LEVELS, FieldMapping
 from feedmill.session import job_description, run_together
-from feedmill.sinks.files import store, write_parquet
+from feedmill.sinks.files import REPLACE_PARTITIONS, store, write_parquet
 from feedmill.sources import catalog
 from feedmill.sources.parquet import load_table, read_parquet, table_path
-from feedmill.sources.text import stream_lines
+from feedmill.sources.text import read_lines, stream_lines
 from feedmill.streaming import runs
 
 # The number columns of a record, and the short names of their (number, string) pairs.
@@ -70,23 +69,33 @@ def curated_records(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return apply_mapping(parse_records(lines), CURATED_MAPPING, carry=carry)
 
 
-def curate_lines(lines: DataFrame, target: str, rejects: str) -> DataFrame:
-    """Replace ``target`` by the records among ``lines`` and ``rejects`` by the malformed lines.
+def curate_files(spark: SparkSession, raw_zone: str, target: str, rejects: str) -> DataFrame:
+    """Replace ``target`` by the records below ``raw_zone`` and ``rejects`` by the malformed lines.
 
-    Neither output needs a shuffle, because the scan already packs small files into large tasks.
+    Returns the written records. Neither output needs a shuffle, because the scan already packs
+    small files into large tasks.
     """
+    storage.check_apart(spark, raw_zone, target, rejects)
+    lines = read_lines(spark, raw_zone)
     writes = [
-        lambda: write_curated(curated_records(lines), target, rebalance=False),
-        lambda: write_parquet(malformed_lines(lines.drop(*HOUR_LEVELS)), rejects, "overwrite", rebalance=False),
+        lambda: write_curated(curated_records(raw_zone_partitions(lines)), target, rebalance=False),
+        lambda: write_parquet(malformed_lines(lines), rejects, "overwrite", rebalance=False),
     ]
-    records, _ = run_together(lines.sparkSession, writes)
+    records, _ = run_together(spark, writes)
     return records
 
 
-def curate_files(spark: SparkSession, raw_zone: str, target: str, rejects: str) -> DataFrame:
-    """Curate all text files below ``raw_zone``, and return the written records."""
-    storage.check_apart(spark, raw_zone, target, rejects)
-    return curate_lines(read_raw_zone(spark, raw_zone), target, rejects)
+def curate_days(lines: DataFrame, target: str, rejects: str) -> None:
+    """Replace, in day folders, the records and the malformed lines of the whole days in ``lines``."""
+
+    def replace(rows: DataFrame, path: str) -> None:
+        write_parquet(rows, path, REPLACE_PARTITIONS, DAY_LEVELS)
+
+    writes = [
+        lambda: replace(drop_null_fields(curated_records(lines), keep=COUNTED_COLUMNS), target),
+        lambda: replace(malformed_lines(lines), rejects),
+    ]
+    run_together(lines.sparkSession, writes)
 
 
 def curate_new_files(

@@ -3,13 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.plans import crawling, curation, loading, publishing
+from feedmill.schema import DAY_LEVELS
 from feedmill.session import job_description
 from feedmill.sinks.endpoint import BATCH_SIZE, StandInEndpoint
+from feedmill.sinks.keyed import KeyedTable
 from feedmill.sources import catalog
-from feedmill.sources.text import listing_fingerprint
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,19 @@ class ChainConfig:
     def lines_table(self) -> str:
         return f"{self.table}_lines"
 
+    @property
+    def token_counts(self) -> str:
+        return f"{self.root}/token_counts"
+
     @property
     def curated(self) -> str:
         return f"{self.root}/curated"
 
+    @property
+    def curated_days(self) -> str:
+        # Hidden within the output, so that whoever removes the output gets all of it made again.
+        return f"{self.curated}/_days"
+
     @property
     def rejects(self) -> str:
         return f"{self.root}/rejects"
@@ -56,10 +67,9 @@ class ChainConfig:
 def run_chain(spark: SparkSession, config: ChainConfig) -> DataFrame:
     """Load, crawl, curate, count and publish, and return the result table.
 
-    Every stage can be repeated: the loader sends only what has not landed, the crawl adds only new
-    hours, curation replaces its output and counts are written by key. So after a failure, or when
-    more exports have arrived, run it again. A raw zone that has not changed since it was last
-    curated is not read.
+    After a failure, or when more exports have arrived, run it again. It sends only new exports and
+    reads only the days of the raw zone whose files have changed. Just the count, which needs two
+    columns, goes over the whole history. A day that leaves the raw zone whole stays curated.
     """
     storage.check_apart(spark, config.exports, config.raw_zone, config.curated, config.rejects)
     with job_description(spark, "load exports"):
@@ -68,20 +78,31 @@ def run_chain(spark: SparkSession, config: ChainConfig) -> DataFrame:
             spark, config.exports, config.raw_zone, config.ledger, config.connect, config.batch_size, rejections
         )
 
-    # The marker lies within the output, so whatever replaces or removes the output takes it along.
-    marker = f"{config.curated}/_curated_from_{listing_fingerprint(spark, config.raw_zone)}"
-    is_curated = storage.exists(spark, marker)
-    if not (is_curated and catalog.has_table(spark, config.database, config.table)):
-        with job_description(spark, "crawl raw zone"):
-            catalog.create_database(spark, config.database, f"{config.root}/catalog")
-            crawling.register_raw_lines(spark, config.raw_zone, config.database, config.lines_table)
-            crawling.crawl_records(spark, config.raw_zone, config.database, config.table)
-
-    if not is_curated:
-        with job_description(spark, "curate raw zone"):
-            lines = crawling.read_registered_lines(spark, config.database, config.lines_table)
-            curation.curate_lines(lines, config.curated, config.rejects)
-            storage.create_small_file(spark, marker, "")
+    with job_description(spark, "find changed days"):
+        listings = crawling.day_listings(spark, config.raw_zone)
+        done = KeyedTable(spark, config.curated_days, listings.schema, DAY_LEVELS)
+        changed = storage.materialize(listings.join(done.read(), listings.columns, "left_anti"), "changed_days")
+
+    if not changed.isEmpty() or not catalog.has_table(spark, config.database, config.table):
+        _refresh_days(config, changed)
+        done.upsert(changed, check=False)
 
     with job_description(spark, "publish counts"):
         return publishing.publish_counts(spark, config.curated, config.counts)
+
+
+def _refresh_days(config: ChainConfig, days: DataFrame) -> None:
+    """Bring the catalog up to date, and profile and curate ``days`` anew."""
+    spark = days.sparkSession
+    with job_description(spark, "crawl raw zone"):
+        catalog.create_database(spark, config.database, f"{config.root}/catalog")
+        crawling.register_raw_lines(spark, config.raw_zone, config.database, config.lines_table)
+        # As a list of constants, the days prune the table's partitions before any file is listed.
+        day = F.concat_ws("/", *DAY_LEVELS)
+        wanted = day.isin([row[0] for row in days.select(day).collect()])
+        lines = crawling.read_registered_lines(spark, config.database, config.lines_table).where(wanted)
+        token_counts = crawling.update_token_counts(lines, config.token_counts)
+        crawling.register_records(token_counts, config.raw_zone, config.database, config.table)
+
+    with job_description(spark, "curate raw zone"):
+        curation.curate_days(lines, config.curated, config.rejects)

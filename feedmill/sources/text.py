@@ -81,13 +81,6 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return files.select(_file_path(spark, root), F.col("length").alias("n_bytes"), _modified_at())
 
 
-def listing_fingerprint(spark: SparkSession, root: str) -> str:
-    """A short text that changes whenever a file below ``root`` is added, removed or rewritten."""
-    files = list_files(spark, root)
-    summary = files.agg(F.count("*"), F.sum("n_bytes"), F.bit_xor(F.xxhash64(*files.columns)))
-    return "_".join(str(number or 0) for number in summary.first())
-
-
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` and ``content`` of small files, one row each."""
     files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)

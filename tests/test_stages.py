@@ -1,5 +1,6 @@
 """The batch stages on real files. The lines are made up, and some are corrupted on purpose."""
 
+import dataclasses
 import os
 from collections import Counter
 from pathlib import Path
@@ -301,6 +302,31 @@ def test_the_chain_can_be_run_again_and_picks_up_new_exports(spark, tmp_path):
     assert catalog.read_table(spark, config.database, config.lines_table).count() == 5
 
 
+def test_the_chain_reads_only_the_days_that_changed(spark, tmp_path):
+    exports = write_exports(tmp_path / "exports", {"old.csv": [A_X, "n/a" + B_NONE[1:]]})
+    config = ChainConfig(exports, f"{tmp_path}/data", storage.unique_name("chain"))
+    run_chain(spark, config)
+    curated = visible_files(config.curated)
+
+    # Spoil the old day behind the listing's back: reading it again would change the counts.
+    (landed,) = Path(config.raw_zone).rglob("part-*")
+    before = landed.stat()
+    landed.write_text("x" * before.st_size)
+    os.utime(landed, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    write_files(Path(config.raw_zone), {"2020/01/02/00/delivered.txt": [A_Y]})
+    assert rows_of(run_chain(spark, config)) == [("a", 2), ("b", 0)]
+    assert curated.items() < visible_files(config.curated).items()
+
+    # A new catalog gets its tables, with the types of all days, although nothing has changed.
+    elsewhere = dataclasses.replace(config, database=storage.unique_name("chain"))
+    assert rows_of(run_chain(spark, elsewhere)) == [("a", 2), ("b", 0)]
+    assert catalog.read_table(spark, elsewhere.database, config.table).dtypes[:2] == [
+        ("col0", "string"),
+        ("col1", "double"),
+    ]
+
+
 def test_the_stages_connect_on_the_command_line(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     exports = write_exports(tmp_path / "exports", {"a.csv": [A_X, A_Y]})
