@@ -56,7 +56,8 @@ def _curate_table(spark: SparkSession, args: Args) -> None:
 
 def _publish(spark: SparkSession, args: Args) -> DataFrame:
     """Count organisations per signal in curated Parquet and upsert the result table."""
-    return publishing.publish_counts(spark, args.pattern, args.result_table)
+    counts = publishing.publish_counts(spark, args.pattern, args.result_table)
+    return counts if args.store is None else publishing.send_counts(counts, args.store)
 
 
 def _compact(spark: SparkSession, args: Args) -> DataFrame:
@@ -108,7 +109,8 @@ def build_parser() -> argparse.ArgumentParser:
     incremental.add_argument("run_no", type=int)
     from_catalog = command("curate-table", _curate_table, "database", "table", "target")
     from_catalog.add_argument("--on-mismatch", choices=["null", "keep", "error"], default="null")
-    command("publish", _publish, "pattern", "result_table")
+    publish = command("publish", _publish, "pattern", "result_table")
+    publish.add_argument("--store", type=pkgutil.resolve_name, help="also send the table to a client, as module:class")
     command("compact", _compact, "raw_zone")
 
     deliver = command("deliver", _deliver, "inbox", "raw_zone", "checkpoint")

@@ -14,6 +14,7 @@ from feedmill.session import job_description, run_together
 from feedmill.sinks.files import REPLACE_PARTITIONS, store, write_parquet
 from feedmill.sources import catalog
 from feedmill.sources.parquet import load_table, read_parquet, table_path
+from feedmill.sources.streams import many_files_per_batch
 from feedmill.sources.text import read_lines, stream_lines
 from feedmill.streaming import runs
 
@@ -116,10 +117,11 @@ def curate_new_files(
     storage.check_apart(spark, raw_zone, target, rejects, checkpoint)
     lines = stream_lines(spark, raw_zone, max_bytes)
     records = curated_records(raw_zone_partitions(lines)).withColumn("run_no", F.lit(run_no))
-    runs.finish(
-        runs.append_files(records, target, f"{checkpoint}/records"),
-        runs.append_files(malformed_lines(lines), rejects, f"{checkpoint}/rejects"),
-    )
+    with many_files_per_batch(spark):
+        runs.finish(
+            runs.append_files(records, target, f"{checkpoint}/records"),
+            runs.append_files(malformed_lines(lines), rejects, f"{checkpoint}/rejects"),
+        )
     return read_parquet(spark, target, records.schema)
 
 

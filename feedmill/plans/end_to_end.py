@@ -9,7 +9,7 @@ from feedmill import storage
 from feedmill.plans import crawling, curation, loading, publishing
 from feedmill.schema import DAY_LEVELS
 from feedmill.session import job_description
-from feedmill.sinks.endpoint import BATCH_SIZE, StandInEndpoint
+from feedmill.sinks.endpoint import BATCH_SIZE, Connect, StandInEndpoint
 from feedmill.sinks.keyed import KeyedTable
 from feedmill.sources import catalog
 
@@ -27,7 +27,7 @@ class ChainConfig:
     database: str = "feedmill"
     table: str = "raw_signals"
     batch_size: int = BATCH_SIZE
-    connect: loading.Connect = StandInEndpoint
+    connect: Connect = StandInEndpoint
     refusals: str | None = None
 
     @property

@@ -1,7 +1,5 @@
 """Loading exported files into the raw zone through a batched endpoint."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from feedmill import storage
 from feedmill.functions.columns import digest, stored_bytes
 from feedmill.operators.numbering import LINES_PER_BLOCK, block_offsets, with_line_block
 from feedmill.operators.partitions import raw_zone_partitions
-from feedmill.sinks.endpoint import BATCH_SIZE, Endpoint, StandInEndpoint, put_batches
+from feedmill.sinks.endpoint import BATCH_SIZE, Connect, StandInEndpoint, put_batches
 from feedmill.sinks.files import append_to_raw_zone, store
 from feedmill.sinks.keyed import KeyedTable
 from feedmill.sources.parquet import load_table
@@ -17,8 +15,6 @@ from feedmill.sources.text import list_files, read_lines, read_lines_since, read
 
 LINE_KEY = ["file_name", "line_no"]
 
-Connect = Callable[[], Endpoint]
-
 _EXPORT_NAMES = {"file_path": "file_name", "modified_at": "uploaded_at"}
 _LEDGER_SCHEMA = "file_name string, n_bytes bigint, uploaded_at timestamp, landed boolean"
 
@@ -117,7 +113,7 @@ def load_new_exports(
     ledger = KeyedTable(spark, ledger_path, _LEDGER_SCHEMA, ["file_name"])
     files, known = list_files(spark, folder).withColumnsRenamed(_EXPORT_NAMES), ledger.read()
     waiting = files.join(known.where("landed"), files.columns, "left_anti")
-    waiting = storage.materialize(waiting.join(known.select("file_name", "landed"), "file_name", "left"))
+    waiting = storage.materialize(waiting.join(known.select("file_name", "landed"), "file_name", "left"), "waiting")
     n_waiting, n_known, oldest = waiting.agg(
         F.count("*"), F.count("landed"), F.min(F.unix_micros("uploaded_at"))
     ).first()

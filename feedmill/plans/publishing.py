@@ -13,12 +13,16 @@ from feedmill.operators.counting import signal_counts
 from feedmill.operators.mapping import filter_non_empty
 from feedmill.plans.curation import load_crawled_records
 from feedmill.schema import COUNTED_COLUMNS, COUNTS_SCHEMA, CURATED_SCHEMA
+from feedmill.sinks.endpoint import Connect, StandInEndpoint, put_batches
 from feedmill.sinks.files import store
 from feedmill.sinks.keyed import KeyedTable
 from feedmill.sources.parquet import load_signals, load_table, read_parquet, table_path
 
 log = logging.getLogger(__name__)
 
+# Key-value stores take few items in one call.
+ITEMS_PER_CALL = 25
+
 _PAIR_SCHEMA = StructType([CURATED_SCHEMA[name] for name in COUNTED_COLUMNS])
 
 
@@ -34,6 +38,14 @@ def publish_counts(spark: SparkSession, pattern: str, path: str) -> DataFrame:
     return table.read()
 
 
+def send_counts(counts: DataFrame, connect: Connect, batch_size: int = ITEMS_PER_CALL) -> DataFrame:
+    """Put ``counts`` into an external key-value store from the executors; return the accepted rows.
+
+    A retried task puts its rows again, which does no harm in a store that replaces by key.
+    """
+    return storage.materialize(put_batches(counts, connect, batch_size).drop("error_code"), "sent_counts")
+
+
 def fold_into_counts(signals: DataFrame, seen_path: str, table: KeyedTable) -> DataFrame:
     """Add a batch to exact running counts, without reading earlier batches again.
 
@@ -85,6 +97,11 @@ def publish_signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_counts(spark, pattern, storage.work_folder(spark, "counts"))
 
 
+def send_signal_counts(spark: SparkSession, data_dir: str, connect: Connect = StandInEndpoint) -> DataFrame:
+    """Count the distinct organisations of each signal and put them into an external store."""
+    return send_counts(signal_counts(load_signals(spark, data_dir)), connect)
+
+
 def republish_signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-key ``published_counts`` by signal, keeping the greatest count, and refresh the table."""
     path = storage.work_folder(spark, "counts")

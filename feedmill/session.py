@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CONCURRENT_JOBS = 8
+MIN_CLUSTER_CORES = 200
 
 
 def build_session(
@@ -34,6 +35,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def expected_cores(spark: SparkSession) -> int:
+    """The cores to plan for. A cluster may still be starting its executors, so it has a minimum."""
+    context = spark.sparkContext
+    return max(context.defaultParallelism, 1 if context.master.startswith("local") else MIN_CLUSTER_CORES)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, within the block, those of ``settings`` that the session leaves unset."""

@@ -21,7 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Endpoint(Protocol):
-    """A client of a delivery service. Each task opens its own. A call that raises fails the task."""
+    """A client of a delivery service or store. Each task opens its own. A call that raises fails it."""
 
     def put_batch(self, records: pa.Table) -> Sequence[str | None]:
         """Offer a batch, and answer for each position with an error code, or None if accepted."""
@@ -30,6 +30,9 @@ class Endpoint(Protocol):
         """Offer a batch of one record again, and answer with an error code, or None."""
 
 
+Connect = Callable[[], Endpoint]
+
+
 class DeliveryError(RuntimeError):
     """The endpoint kept refusing a record, or did not answer for every record."""
 
@@ -86,7 +89,7 @@ def _cut_batches(
 
 def put_batches(
     records: DataFrame,
-    connect: Callable[[], Endpoint],
+    connect: Connect,
     batch_size: int = BATCH_SIZE,
     retries: int = 1,
     file_column: str | None = None,

@@ -1,9 +1,12 @@
 """Folders of Parquet files as streams."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmill import storage
+from feedmill.session import default_settings, expected_cores
 from feedmill.sources.parquet import table_path
 
 
@@ -19,6 +22,12 @@ def file_stream_options(max_bytes: int | None) -> dict[str, str]:
     return options
 
 
+def many_files_per_batch(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a batch's files are looked up by one task per core instead of one per file."""
+    tasks = str(expected_cores(spark))
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, max_bytes: int | None = None
 ) -> DataFrame:

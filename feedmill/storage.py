@@ -29,7 +29,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{unique_name(label)}"
 
 
-def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it read back.
 
     The lineage is cut in a way that survives lost executors, and the planner learns the true size

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.columns import stored_bytes
+from feedmill.session import expected_cores
 from feedmill.sources.parquet import load_table
 
 RECORDS_PER_BLOCK = 1_000_000
@@ -143,8 +144,7 @@ def flush_buffers(
     """Cut each shard, in order of ``arrived_at`` and ``record_id``, into buffers; one row each."""
     arrived = F.unix_micros("arrived_at").alias("arrived")
     sizes = records.select("shard", arrived, "record_id", stored_bytes("line").alias("n_bytes"))
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(cores, math.ceil(records.count() / block_size))
+    n_blocks = max(expected_cores(records.sparkSession), math.ceil(records.count() / block_size))
     ranged = sizes.repartitionByRange(n_blocks, "shard", "arrived", "record_id")
     blocks = storage.materialize(ranged.withColumn("block", F.spark_partition_id()), "shard_blocks")
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedmill.session import default_settings
+from feedmill.session import default_settings, expected_cores
 from feedmill.sinks.keyed import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,17 +21,14 @@ def start(
     """Start ``writer``, which writes ``stream``, from the progress saved in ``checkpoint``.
 
     Unless the session says otherwise, state lives in RocksDB, where it may outgrow the heap, and
-    is split into one part per core, since adaptive execution cannot resize it later. The files of
-    a batch are looked up by one task per core as well, instead of one per file.
+    is split into one part per core, since adaptive execution cannot resize it later.
     """
     spark = stream.sparkSession
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.shuffle.partitions": str(expected_cores(spark)),
     }
     with default_settings(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

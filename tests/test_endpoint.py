@@ -1,9 +1,12 @@
+"""Batching and resending, against an endpoint that logs its calls. The records are made up."""
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from feedmill.plans.loading import send_with_receipts
+from feedmill.plans.publishing import send_counts
 from feedmill.sinks.endpoint import DeliveryError, put_batches, resend_failed
 from tests.comparing import rows_of
 
@@ -63,6 +66,13 @@ def test_only_refused_records_are_resent_and_receipts_send_nothing(spark, tmp_pa
     assert calls(log) == [("batch", 1, 500_000), ("batch", 500, 0), *[("record", 1, no) for no in refused]]
 
 
+def test_counts_reach_a_store_in_small_batches_once(spark, tmp_path):
+    log, rows = tmp_path / "log", numbered_lines(spark, 30)
+    sent = send_counts(rows, logging_endpoint(log, refused={1000}))
+    assert rows_of(sent) == rows_of(sent) == rows_of(rows)
+    assert calls(log) == [("batch", 5, 25_000), ("batch", 25, 0), ("record", 1, 1000)]
+
+
 def test_a_record_that_stays_refused_fails_the_job(spark, tmp_path):
     endpoint = logging_endpoint(tmp_path / "calls", refused=[2000], always=True)
     with pytest.raises(PythonException, match="stays refused: busy"):

@@ -1,3 +1,5 @@
+"""Keyed tables, and the counts that are published to them."""
+
 import random
 
 import pytest

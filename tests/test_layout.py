@@ -1,3 +1,5 @@
+"""Parquet output: folders, file counts, backfills and refused targets."""
+
 from pathlib import Path
 
 import pyarrow.parquet as pq

@@ -1,3 +1,5 @@
+"""Token classes, mappings, mixed columns and empty columns. The odd tokens are made up on purpose."""
+
 import math
 
 import pytest

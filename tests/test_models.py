@@ -1,3 +1,5 @@
+"""Models are measured on days that they did not learn from. The short headlines are made up."""
+
 import math
 import statistics
 from collections import Counter, defaultdict

@@ -1,3 +1,5 @@
+"""Splitting lines into fields. The lines are made up, and many are corrupted on purpose."""
+
 import itertools
 
 import pytest

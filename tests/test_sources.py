@@ -1,3 +1,5 @@
+"""Reading text and Parquet files, and the partition columns that come from paths and times."""
+
 import datetime
 
 import pytest

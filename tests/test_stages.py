@@ -17,7 +17,7 @@ from feedmill.sources import catalog
 from feedmill.sources.parquet import load_table
 from tests.comparing import rows_of
 from tests.files import forget_last_commit, visible_files, write_files
-from tests.odd_tables import HEADER_LINE, NEW_YEAR, record_line
+from tests.odd_tables import HEADER_LINE, NEW_YEAR, record_line, write_tables
 
 A_X, A_Y, B_NONE = record_line("a", "x"), record_line("a", "y"), record_line("b", None)
 ZONE = {
@@ -167,14 +167,16 @@ def test_a_crawl_never_replaces_another_table(spark, tmp_path, zone, database):
 
 def test_recrawls_add_new_hours_and_reveal_late_files(spark, zone, database):
     assert crawling.register_raw_lines(spark, zone, database, "lines") == 2
-    assert [row[4:] for row in rows_of(crawling.partition_sizes(spark, database, "lines"))] == [(5, 1), (3, 1)]
+    first = storage.materialize(crawling.partition_sizes(spark, database, "lines"), "first_crawl")
+    assert [row[4:] for row in rows_of(first)] == [(5, 1), (3, 1)]
     write_files(Path(zone), {"2019/12/31/23/late.txt": [""], "2020/01/01/it's/deep/new.txt": ["x"]})
     assert crawling.register_raw_lines(spark, zone, database, "lines") == 1
     assert crawling.register_raw_lines(spark, zone, database, "lines") == 0
-    assert sorted(rows_of(crawling.partition_sizes(spark, database, "lines"))) == [
-        ("2019", "12", "31", "23", 6, 2),
-        ("2020", "01", "01", "00", 3, 1),
-        ("2020", "01", "01", "it's", 1, 1),
+    growth = crawling.partition_growth(first, crawling.partition_sizes(spark, database, "lines"))
+    assert sorted(rows_of(growth)) == [
+        ("2019", "12", "31", "23", 1, 5, 6, 2),
+        ("2020", "01", "01", "00", 1, 3, 3, 1),
+        ("2020", "01", "01", "it's", 2, 0, 1, 1),
     ]
 
 
@@ -336,3 +338,16 @@ def test_the_stages_connect_on_the_command_line(spark, tmp_path, capsys, monkeyp
     cli.main(["curate-table", database, "raw", curated])
     cli.main(["publish", curated, f"{tmp_path}/counts"])
     assert "|a     |2         |" in capsys.readouterr().out
+
+
+def test_streams_and_reports_on_the_command_line(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    data = write_tables(tmp_path, stream_records=[(1, "s", NEW_YEAR, A_X), (2, "s", NEW_YEAR, A_Y)])
+    inbox, raw, curated = f"{data}/stream_records.parquet", f"{data}/raw", f"{data}/curated"
+    cli.main(["deliver", inbox, raw, f"{data}/delivered", "--drain"])
+    cli.main(["curate-new", raw, curated, f"{data}/rejects", f"{data}/taken", "1"])
+    cli.main(["publish", curated, f"{data}/counts", "--store", "feedmill.sinks.endpoint:StandInEndpoint"])
+    cli.main(["count-live", inbox, f"{data}/live", "--drain"])
+    assert capsys.readouterr().out.count("|a     |2         |") == 2
+    cli.main(["report", "feedmill.streaming.delivery:stream_drop_replays", data, "--out", f"{data}/lines"])
+    assert spark.read.parquet(f"{data}/lines").count() == 2
