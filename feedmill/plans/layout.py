@@ -42,7 +42,7 @@ def append_run(records: DataFrame, folder: str) -> None:
 
 
 def write_days_without_empty_columns(records: DataFrame, target: str) -> DataFrame:
-    """Write each day with only the columns it has values in, and report every day and column.
+    """Replace ``target`` by days that hold only the columns with values; report every day and column.
 
     One write can only have one schema. So days that keep the same columns are written together,
     from a copy that is split by that choice: the cost is two passes, however many days there are.
@@ -60,10 +60,10 @@ def write_days_without_empty_columns(records: DataFrame, target: str) -> DataFra
     staging = storage.work_folder(records.sparkSession, "days_by_layout")
     write_parquet(tagged, staging, partition_by=["layout"], rebalance=False)
     staged = read_parquet(records.sparkSession, staging, tagged.schema)
-    for (kept,) in days.select("layout").distinct().collect():
+    for write_no, (kept,) in enumerate(days.select("layout").distinct().collect()):
         dropped = set(RECORD_COLUMNS) - set(kept.split("-"))
         rows = staged.where(F.col("layout") == kept).drop("layout", *dropped)
-        write_by_day(rows, target, REPLACE_PARTITIONS)
+        write_by_day(rows, target, "append" if write_no else "overwrite")
 
     report = [
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_values"), is_stored(c).alias("stored"))

@@ -49,6 +49,8 @@ def write_parquet(
     """
     if mode == "overwrite":
         _check_is_earlier_output(df.sparkSession, path)
+    elif mode in ("append", REPLACE_PARTITIONS):
+        storage.check_no_stream_output(df.sparkSession, path)
     if num_files is not None:
         df = df.repartition(num_files, *map(named, partition_by))
     elif rebalance:
@@ -76,5 +78,6 @@ def append_to_raw_zone(lines: DataFrame, moment: str, raw_zone: str) -> None:
 
     Files become visible through Spark's commit protocol, so a retried task lands nothing twice.
     """
+    storage.check_no_stream_output(lines.sparkSession, raw_zone)
     filed = hourly_partitions(lines, moment).select(*HOUR_LEVELS, "line")
     filed.write.mode("append").partitionBy(*HOUR_LEVELS).text(raw_zone)

@@ -86,6 +86,17 @@ def check_apart(spark: SparkSession, *paths: str) -> None:
             raise ValueError(f"{inner} must not lie within {outer}")
 
 
+def is_stream_output(spark: SparkSession, path: str) -> bool:
+    """Whether a stream writes to ``path``. Readers then see only the files that its log names."""
+    return exists(spark, f"{path}/_spark_metadata")
+
+
+def check_no_stream_output(spark: SparkSession, path: str) -> None:
+    """Refuse to change files below ``path`` that no reader would see."""
+    if is_stream_output(spark, path):
+        raise ValueError(f"{path} is the output of a stream, whose log would hide any other files")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

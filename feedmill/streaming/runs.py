@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedmill import storage
 from feedmill.session import default_settings, expected_cores
 from feedmill.sinks.keyed import KeyedTable
 
@@ -43,7 +44,13 @@ def append_files(
     partition_by: Sequence[str] = (),
     max_rows_per_file: int | None = None,
 ) -> StreamingQuery:
-    """Append each row exactly once: readers of ``path`` see the files of committed batches only."""
+    """Append each row exactly once: readers of ``path`` see the files of committed batches only.
+
+    That would also hide any files from before the stream, so a folder with such files is refused.
+    """
+    spark = stream.sparkSession
+    if not storage.is_stream_output(spark, path) and any(storage.names_in(spark, path)):
+        raise FileExistsError(f"{path} holds files that the log of a stream would hide")
     writer = stream.writeStream.format(file_format).option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedmill.plans import layout, versions
 from feedmill.plans.curation import load_crawled_records
-from feedmill.schema import DAY_LEVELS
+from feedmill.schema import CURATED_SCHEMA, DAY_LEVELS
+from feedmill.session import empty_frame
 from feedmill.sinks.files import write_parquet
 from feedmill.sources.parquet import load_signals
 from tests.comparing import rows_of
@@ -82,3 +83,12 @@ def test_merging_twice_changes_nothing_and_rejects_rows_without_a_key(spark, tmp
     assert runs[0] == runs[1]
     keyless = batch.where("row_key IS NULL OR row_key = ''").count()
     assert keyless and spark.read.parquet(f"{tmp_path}/rejects").count() == keyless
+
+
+def test_days_that_share_a_folder_keep_all_their_rows(spark, tmp_path):
+    # A null level and an empty one are different days, but Spark files both in one folder.
+    rows = spark.createDataFrame([(1, None, None), (None, "text", "")], "id long, title string, partition_2 string")
+    records = empty_frame(spark, CURATED_SCHEMA).unionByName(rows, allowMissingColumns=True)
+    layout.write_days_without_empty_columns(records, f"{tmp_path}/days")
+    written = layout.read_curated(spark, f"{tmp_path}/days")
+    assert rows_of(written.select("id", "title")) == [(1, None), (None, "text")]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.functions.sql import classified, levels_of, records, signal_counts
-from feedmill.plans.loading import read_raw_zone
+from feedmill.plans.loading import load_lines, read_raw_zone
 from feedmill.schema import CURATED_SCHEMA, HOUR_LEVELS, STREAM_SCHEMA
 from feedmill.sources.parquet import load_table
 from feedmill.sources.streams import stream_parquet
@@ -63,6 +63,16 @@ def test_delivery_runs_on_its_interval_and_files_untimed_lines_by_the_clock(spar
     assert rows_of(landed.select("line")) == [("one",), ("two",)]
 
 
+def test_loads_and_streams_cannot_hide_each_others_files(spark, tmp_path):
+    inbox = write_files(tmp_path / "inbox", {"a.txt": ["one"]})
+    stream, loaded = stream_lines(spark, inbox), write_files(tmp_path / "loaded", {"2020/01/01/00/a.txt": ["old"]})
+    with pytest.raises(FileExistsError, match="hide"):
+        delivery.deliver(stream, loaded, f"{tmp_path}/progress", None)
+    runs.finish(delivery.deliver(stream, f"{tmp_path}/raw", f"{tmp_path}/progress", None))
+    with pytest.raises(ValueError, match="hide"):
+        load_lines(spark.createDataFrame([(NEW_YEAR, "two")], "uploaded_at timestamp, line string"), f"{tmp_path}/raw")
+
+
 def test_stream_curation(spark, odd_dir, tmp_path, restarts):
     for stream in restarts():
         runs.finish(*delivery.curate_stream(stream, f"{tmp_path}/out", f"{tmp_path}/bad", f"{tmp_path}/progress"))
