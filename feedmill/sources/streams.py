@@ -9,17 +9,18 @@ from feedmill import storage
 from feedmill.session import default_settings, expected_cores
 from feedmill.sources.parquet import table_path
 
+BATCH_BYTES_PER_CORE = 1024**3
 
-def file_stream_options(max_bytes: int | None) -> dict[str, str]:
+
+def file_stream_options(spark: SparkSession, max_bytes: int | None) -> dict[str, str]:
     """Options that all file streams share.
 
-    By default Spark skips a file that is a week older than the newest one it has seen, which would
-    lose late files that were moved in with their old timestamp.
+    A batch takes about ``max_bytes`` of files, by default a gigabyte per core, so that a failure
+    within a long backlog costs one batch. Spark's age limit is lifted: it skips a file that is a
+    week older than the newest one, which would lose late files moved in with their old timestamp.
     """
-    options = {"maxFileAge": "36500d"}
-    if max_bytes is not None:
-        options["maxBytesPerTrigger"] = str(max_bytes)
-    return options
+    limit = expected_cores(spark) * BATCH_BYTES_PER_CORE if max_bytes is None else max_bytes
+    return {"maxBytesPerTrigger": str(limit), "maxFileAge": "36500d"}
 
 
 def many_files_per_batch(spark: SparkSession) -> AbstractContextManager[None]:
@@ -36,7 +37,7 @@ def stream_parquet(
         # A stream must start from a folder or a glob, so name the one file as a glob.
         folder, _, name = storage.absolute(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).options(**file_stream_options(max_bytes)).parquet(path)
+    return spark.readStream.schema(schema).options(**file_stream_options(spark, max_bytes)).parquet(path)
 
 
 def stream_table(

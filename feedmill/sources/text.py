@@ -70,7 +70,7 @@ def stream_lines(spark: SparkSession, root: str, max_bytes: int | None = None) -
 
     Files must appear whole, and are not read again if they change later.
     """
-    options = file_stream_options(max_bytes)
+    options = file_stream_options(spark, max_bytes)
     lines = spark.readStream.options(recursiveFileLookup=True, **options).text(root)
     return lines.select(_file_path(spark, root), F.col("value").alias("line"))
 
