@@ -14,8 +14,7 @@ from feedmill.session import job_description, run_together
 from feedmill.sinks.files import REPLACE_PARTITIONS, store, write_parquet
 from feedmill.sources import catalog
 from feedmill.sources.parquet import load_table, read_parquet, table_path
-from feedmill.sources.streams import many_files_per_batch
-from feedmill.sources.text import read_lines, stream_lines
+from feedmill.sources.text import read_lines, reads_small_files, stream_lines
 from feedmill.streaming import runs
 
 # The number columns of a record, and the short names of their (number, string) pairs.
@@ -70,6 +69,7 @@ def curated_records(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return apply_mapping(parse_records(lines), CURATED_MAPPING, carry=carry)
 
 
+@reads_small_files
 def curate_files(spark: SparkSession, raw_zone: str, target: str, rejects: str) -> DataFrame:
     """Replace ``target`` by the records below ``raw_zone`` and ``rejects`` by the malformed lines.
 
@@ -99,6 +99,7 @@ def curate_days(lines: DataFrame, target: str, rejects: str) -> None:
     run_together(lines.sparkSession, writes)
 
 
+@reads_small_files
 def curate_new_files(
     spark: SparkSession,
     raw_zone: str,
@@ -117,11 +118,10 @@ def curate_new_files(
     storage.check_apart(spark, raw_zone, target, rejects, checkpoint)
     lines = stream_lines(spark, raw_zone, max_bytes)
     records = curated_records(raw_zone_partitions(lines)).withColumn("run_no", F.lit(run_no))
-    with many_files_per_batch(spark):
-        runs.finish(
-            runs.append_files(records, target, f"{checkpoint}/records"),
-            runs.append_files(malformed_lines(lines), rejects, f"{checkpoint}/rejects"),
-        )
+    runs.finish(
+        runs.append_files(records, target, f"{checkpoint}/records"),
+        runs.append_files(malformed_lines(lines), rejects, f"{checkpoint}/rejects"),
+    )
     return read_parquet(spark, target, records.schema)
 
 

@@ -12,6 +12,7 @@ from feedmill.session import job_description
 from feedmill.sinks.endpoint import BATCH_SIZE, Connect, StandInEndpoint
 from feedmill.sinks.keyed import KeyedTable
 from feedmill.sources import catalog
+from feedmill.sources.text import reads_small_files
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,7 @@ class ChainConfig:
         return f"{self.root}/counts"
 
 
+@reads_small_files
 def run_chain(spark: SparkSession, config: ChainConfig) -> DataFrame:
     """Load, crawl, curate, count and publish, and return the result table.
 

@@ -1,12 +1,41 @@
 """Text files as unparsed lines."""
 
+from collections.abc import Callable
+from functools import wraps
+from typing import Concatenate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.paths import relative_path
+from feedmill.session import default_settings, expected_cores
 from feedmill.sources.streams import file_stream_options
 
+# About as many bytes as a core parses in the time that it takes to open a file.
+OPEN_COST_BYTES = 128 * 1024
+
+
+def reads_small_files[**P, T](
+    job: Callable[Concatenate[SparkSession, P], T],
+) -> Callable[Concatenate[SparkSession, P], T]:
+    """Run ``job`` with settings for many small text files, unless its session has its own.
+
+    Spark would start a task to look up each file, and weighs opening one like reading 4 MB. That
+    packs tasks by their number of files, so the first one gets all the large ones.
+    """
+
+    @wraps(job)
+    def tuned(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> T:
+        settings = {
+            "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(expected_cores(spark)),
+        }
+        with default_settings(spark, settings):
+            return job(spark, *args, **kwargs)
+
+    return tuned
+
 
 def _file_path(spark: SparkSession, root: str) -> Column:
     uri = F.col("_metadata.file_path")

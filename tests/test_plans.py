@@ -4,11 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmill.plans import curation, loading
 from feedmill.reports import counts, estimates, profiles, quality, raw_lines, trends
+from feedmill.session import default_settings
 from feedmill.sinks.endpoint import StandInEndpoint, put_batches
-from feedmill.sources.text import read_lines, read_lines_since, read_numbered_lines
+from feedmill.sources.text import read_lines, read_lines_since, read_numbered_lines, reads_small_files
 from tests.files import write_files
 from tests.odd_tables import record_line
 
@@ -75,6 +77,17 @@ def test_sending_and_numbering_lines_shuffle_no_text(spark, tree, explain):
     assert "Exchange hashpartitioning" not in explain(read_numbered_lines(spark, tree))
 
 
+def test_the_large_files_of_a_zone_are_not_packed_into_one_task(spark, tmp_path):
+    files = {f"{no}.txt": ["x" * 999] * (1000 if no < 16 else 1) for no in range(160)}
+    root = write_files(tmp_path, files)
+
+    def largest_task(spark):
+        return read_lines(spark, root).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        assert reads_small_files(largest_task)(spark) < largest_task(spark) / 2
+
+
 def test_old_files_are_not_scanned(spark, tree):
     assert read_lines_since(spark, tree, 0).rdd.getNumPartitions() == 1
     assert read_lines_since(spark, tree, YEAR_2100).rdd.getNumPartitions() == 0
