@@ -42,7 +42,7 @@ def append_run(records: DataFrame, folder: str) -> None:
 
 
 def write_days_without_empty_columns(records: DataFrame, target: str) -> DataFrame:
-    """Replace ``target`` by days that hold only the columns with values; report every day and column.
+    """Write each day to a new ``target`` with only its filled columns; report every day and column.
 
     One write can only have one schema. So days that keep the same columns are written together,
     from a copy that is split by that choice: the cost is two passes, however many days there are.
@@ -63,7 +63,7 @@ def write_days_without_empty_columns(records: DataFrame, target: str) -> DataFra
     for write_no, (kept,) in enumerate(days.select("layout").distinct().collect()):
         dropped = set(RECORD_COLUMNS) - set(kept.split("-"))
         rows = staged.where(F.col("layout") == kept).drop("layout", *dropped)
-        write_by_day(rows, target, "append" if write_no else "overwrite")
+        write_by_day(rows, target, "append" if write_no else "errorifexists")
 
     report = [
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_values"), is_stored(c).alias("stored"))

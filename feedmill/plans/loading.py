@@ -150,7 +150,7 @@ def send_with_receipts(
         F.sum("size").alias("n_bytes"),
         F.count("error_code").alias("n_resent"),
     )
-    return store(receipts, receipts_path, "errorifexists")
+    return store(receipts, receipts_path)
 
 
 def send_with_resend_log(
@@ -160,7 +160,7 @@ def send_with_resend_log(
     place = [*LINE_KEY, "batch_no", "position"]
     sent = put_batches(lines, connect, batch_size, file_column="file_name", keep=[*place, "line"])
     resent = sent.where(F.col("error_code").isNotNull()).select(*place, "error_code", "line")
-    return store(resent, log_path, "errorifexists")
+    return store(resent, log_path)
 
 
 def _exports_with_refusals(spark: SparkSession, data_dir: str) -> DataFrame:

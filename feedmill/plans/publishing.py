@@ -61,7 +61,7 @@ def fold_into_counts(signals: DataFrame, seen_path: str, table: KeyedTable) -> D
         seen = read_parquet(spark, seen_path, schema).where(F.col("step") < step)
         same_pair = all_of(pairs[column].eqNullSafe(seen[column]) for column in COUNTED_COLUMNS)
         pairs = pairs.join(seen, same_pair, "left_anti")
-    new_pairs = store(pairs, f"{seen_path}/step={step}")
+    new_pairs = store(pairs, f"{seen_path}/step={step}", "overwrite")
 
     added = new_pairs.groupBy("signal").agg(F.count("orgs_bvid").alias("added"))
     before, gain = F.coalesce("orgs_count", F.lit(0)), F.coalesce("added", F.lit(0))

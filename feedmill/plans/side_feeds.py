@@ -210,7 +210,7 @@ def curate_feeds(files: DataFrame, target: str) -> DataFrame:
 
     def curate(feed: str, rows: DataFrame, types: list[str]) -> DataFrame:
         typed = rows.select(*[_as_inferred(named(c), t).alias(c) for c, t in zip(rows.columns, types)])
-        written = store(drop_null_fields(typed), f"{target}/{feed_table_name(feed)}")
+        written = store(drop_null_fields(typed), f"{target}/{feed_table_name(feed)}", "overwrite")
         fields = [
             F.struct(
                 F.lit(feed).alias("feed"),

@@ -66,7 +66,7 @@ def write_parquet(
 
 
 def store(
-    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write ``df`` and return it read back, so that using the result computes nothing again."""
     write_parquet(df, path, mode, partition_by, rebalance=bool(partition_by))
