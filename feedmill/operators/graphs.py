@@ -1,10 +1,7 @@
 """Building blocks for graph jobs in which a single node may touch a large share of the links."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -13,7 +10,6 @@ from feedmill.operators.skew import salted_lookup
 
 LINKS_PER_SALT = 200_000
 MAX_HUBS = 10_000
-FINISH_EDGES = 200_000
 
 
 @dataclass(frozen=True)
@@ -51,25 +47,27 @@ class Links:
         return links.join(copies, [sender, "salt"]).groupBy(receiver, f"{receiver}_fan")
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
-    """Give each ``node`` of the text columns ``a`` and ``b`` a ``component``, one of its members.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` of the columns ``a`` and ``b`` a ``component``, one of its members.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the
     neighbour with the least hash, which shrinks the graph by a constant factor per pass however
-    long its chains are. Once at most ``finish_edges`` edges remain, one task settles those. A node
-    whose only edge is a loop is not listed.
+    long its chains are, until no edge is left. The first pass goes by the nodes' own order, which
+    folds at once every star around a least member. A node whose only edge is a loop is not listed.
     """
     moves = []
     edges = _stored_without_loops(edges)
-    while edges.count() > finish_edges:
-        moves.append(storage.materialize(_lowest_neighbours(edges, seed=len(moves)), "moves"))
+    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("target"))
+    while not edges.isEmpty():
+        labels = storage.materialize(_lowest_neighbours(edges, seed=len(moves)), "moves")
+        moves.append(labels)
         for end, other in (("a", "b"), ("b", "a")):
-            targets = moves[-1].withColumnRenamed("node", end)
+            targets = labels.withColumnRenamed("node", end)
             edges = salted_lookup(edges, targets, end, [other]).select(F.col("target").alias(end), other)
         edges = _stored_without_loops(edges)
 
-    labels = _settle(edges)
-    for move in reversed(moves):
+    labels = labels.withColumnRenamed("target", "component")
+    for move in reversed(moves[:-1]):
         found = salted_lookup(move, labels.withColumnRenamed("node", "target"), "target", ["node"], "left")
         component = F.coalesce("component", "target").alias("component")
         labels = storage.materialize(found.select("node", component), "components")
@@ -83,26 +81,10 @@ def _stored_without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``target``: the one with the least hash among it and its neighbours."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
+    """Each node's ``target``: the least among it and its neighbours, by hash unless ``seed`` is 0."""
+    a, b = (
+        F.struct((F.xxhash64(F.lit(seed), end) if seed else F.lit(0)).alias("hash"), F.col(end).alias("id"))
+        for end in "ab"
+    )
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
     return ends.groupBy("node").agg(F.min("lower")["id"].alias("target"))
-
-
-def _settle(edges: DataFrame) -> DataFrame:
-    """The components of a graph that is known to be small."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = list(batches)
-        if not parts:
-            return
-        ends = pa.concat_arrays([part[end] for end in "ab" for part in parts]).dictionary_encode()
-        a, b = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.columns import empty_as_null
-from feedmill.operators.graphs import FINISH_EDGES, LINKS_PER_SALT, Links, connected_components
+from feedmill.operators.graphs import LINKS_PER_SALT, Links, connected_components
 from feedmill.operators.mapping import filter_non_empty, project
 from feedmill.operators.skew import with_group_values
 from feedmill.sinks.files import store
@@ -20,7 +20,7 @@ RANK_STEPS = 20
 STEPS_PER_JOB = 5
 
 
-def link_identities(signals: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def link_identities(signals: DataFrame) -> DataFrame:
     """Group the ids that a chain of shared names connects, under the least id of each group."""
     pairs = filter_non_empty(signals, "orgs_bvid").select("orgs_bvid", empty_as_null("orgs").alias("name"))
     pairs = storage.materialize(pairs.distinct(), "ids_and_names")
@@ -28,7 +28,7 @@ def link_identities(signals: DataFrame, finish_edges: int = FINISH_EDGES) -> Dat
 
     # Each name ties its ids to the least of them, which also counts the name for its group.
     anchored = with_group_values(named, "name", ["orgs_bvid"], minimums={"a": F.col("orgs_bvid")})
-    components = connected_components(anchored.select("a", F.col("orgs_bvid").alias("b")), finish_edges)
+    components = connected_components(anchored.select("a", F.col("orgs_bvid").alias("b")))
     anchors = named.groupBy("name").agg(F.min("orgs_bvid").alias("orgs_bvid"))
     ids = (
         anchors.unionByName(pairs.select("orgs_bvid"), allowMissingColumns=True)

@@ -1,7 +1,8 @@
 """The shared work folder, and the few file operations that DataFrames do not offer.
 
 Paths go through Hadoop's file system layer, so they may name HDFS, an object store or a mounted
-disk. Nothing here deletes: work folders are left to the retention rule of the shared folder.
+disk. Only a ``Scratch`` deletes, and only tables that it wrote itself; other work folders are left
+to the retention rule of the shared folder.
 """
 
 import itertools
@@ -11,6 +12,11 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.session import default_settings
+
+# Once a result is stored, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def unique_name(label: str) -> str:
     """A name that no other run uses, valid for both folders and databases."""
@@ -35,11 +41,36 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     The lineage is cut in a way that survives lost executors, and the planner learns the true size
     of the result, so it broadcasts it only while it is below the session's threshold.
     """
-    path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    return _write_and_read(df, work_folder(df.sparkSession, label))
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    with default_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """The working tables of one job, which it can free as soon as later ones no longer need them."""
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame, label: str) -> DataFrame:
+        """Like ``materialize``, into a new folder that ``free`` may remove."""
+        path = work_folder(df.sparkSession, label)
+        table = _write_and_read(df, path)
+        self._tables.append((table, path))
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove those of ``tables`` that ``store`` returned. Any other DataFrame is left alone."""
+        for stored, path in self._tables:
+            if any(stored is table for table in tables):
+                file_system, location = _locate(stored.sparkSession, path)
+                file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

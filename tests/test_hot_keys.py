@@ -47,13 +47,12 @@ def test_positions_equal_a_window(spark, odd_dir):
     assert_same_rows(with_line_position(lines, block_size=7000), lines.withColumn("position", in_file.cast("long")))
 
 
-@pytest.mark.parametrize("finish_edges", [0, 100, 10_000])
-def test_components_of_chains_stars_and_loops(spark, finish_edges):
+def test_components_of_chains_stars_and_loops(spark):
     chain = [f"c{no}" for no in range(300)]
     random.Random(0).shuffle(chain)
     star, ring = [f"s{no}" for no in range(200)], ["r0", "r1", "r2"]
     edges = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], *zip(ring, ring[1:] + ring), ("x", "x")]
-    labels = connected_components(spark.createDataFrame(edges * 2, "a string, b string"), finish_edges)
+    labels = connected_components(spark.createDataFrame(edges * 2, "a string, b string"))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")).collect()
     assert sorted(group.nodes for group in groups) == [sorted(chain), ring, sorted(star)]
 
@@ -65,7 +64,7 @@ def test_only_hubs_are_split(skewed):
 
 def test_graph_reports_with_every_node_treated_as_large(spark, odd_dir):
     signals = load_signals(spark, odd_dir)
-    assert_same_rows(network.link_identities(signals, finish_edges=10), run_sql(sql.ORG_IDENTITIES, odd_dir))
+    assert_same_rows(network.link_identities(signals), run_sql(sql.ORG_IDENTITIES, odd_dir))
     assert_same_rows(network.story_rank(signals, links_per_salt=2), run_sql(sql.STORY_RANK, odd_dir))
     hops = network.exposure_hops(signals, "insolvency", links_per_salt=2)
     assert_same_rows(hops, run_sql(sql.EXPOSURE_HOPS, odd_dir))
