@@ -55,7 +55,8 @@ def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, rng
     """Draw for each dish its number of tables t, in proportion to S(customers, t) * weight^t.
 
     S is the generalised Stirling number, which sums over all seatings at t tables. The draw is
-    exact up to ``EXACT_CUSTOMERS``, and from the normal limit at the saddle point beyond that.
+    exact up to ``EXACT_CUSTOMERS``, and beyond that the tables after the first come from the normal
+    limit at the saddle point.
     """
     tables = np.minimum(customers, 1)
     weights = np.maximum(weights, 1e-300)
@@ -76,7 +77,7 @@ def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, rng
     point = np.exp(log_point)
     mean = weight * -np.expm1(discount * log_point) / discount
     variance = mean - count * point / (1 - discount * (1 - point))
-    tables[dishes] = np.clip(np.rint(rng.normal(mean, np.sqrt(np.maximum(variance, 0)))), 1, count)
+    tables[dishes] = np.clip(1 + np.rint(rng.normal(mean, np.sqrt(np.maximum(variance, 0)))), 1, count)
     return tables
 
 
