@@ -32,6 +32,27 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys``, which are not negative, and each key's place among them.
+
+    Where a position fits beside its key in one word, a plain sort does the work of a slower argsort.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    tagged = np.sort(keys << bits | np.arange(len(keys)))
+    ordered, places = tagged >> bits, np.empty(len(keys), np.int64)
+    is_first = run_starts(ordered)
+    places[tagged & (1 << bits) - 1] = np.cumsum(is_first) - 1
+    return ordered[is_first], places
+
+
+def split_keys(keys: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """``divmod``, by NumPy's vectorised division."""
+    high = keys // base
+    return high, keys - high * base
+
+
 def lists_by_row(rows: np.ndarray, values: np.ndarray | pa.Array, n_rows: int) -> pa.ListArray:
     """One list per row, from ``values`` whose ``rows`` ascend."""
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32), values)
@@ -66,4 +87,10 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     widths = list(packed[1 : 1 + packed[0]])
     data = np.frombuffer(zstandard.decompress(packed[1 + len(widths) :]), np.uint8)
     planes = iter(data.reshape(sum(widths), len(data) // sum(widths)))
-    return [sum(next(planes).astype(np.int64) << 8 * place for place in range(width)) for width in widths]
+    columns = []
+    for width in widths:
+        column = np.zeros((len(data) // sum(widths), 1 << (width - 1).bit_length()), np.uint8)
+        for place in range(width):
+            column[:, place] = next(planes)
+        columns.append(column.view(f"<u{column.shape[1]}")[:, 0].astype(np.int64))
+    return columns

@@ -49,10 +49,11 @@ def with_facts(
 
     ``facts`` has at most one row per key, which ``derive`` gets as a struct, null if there is none.
     ``distinct`` keeps one of the rows that share a key. No helper column can clash with the input.
+    Facts grow with the corpus, so they are never broadcast.
     """
     *key, packed = (storage.unique_name(name) for name in (*KEY, "facts"))
     keyed = docs.withColumns(dict(zip(key, _row_key(id_column, text_column))))
-    joined = keyed.join(facts.select(*KEY, F.struct("*")).toDF(*key, packed), key, "left")
+    joined = keyed.join(facts.select(*KEY, F.struct("*")).toDF(*key, packed).hint("merge"), key, "left")
     joined = joined.dropDuplicates(key) if distinct else joined
     return joined.withColumns(derive(F.col(packed))).drop(*key, packed)
 

@@ -10,11 +10,9 @@ counted once per *block* of documents. Blocks, cells and stripes exchange packed
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import named
-from feedmill.llm.arrays import pack, run_starts, unpack
-from feedmill.llm.documents import Columns, arrow_schema, map_texts
+from feedmill.llm.arrays import distinct, pack, run_starts, split_keys, unpack
+from feedmill.llm.documents import Columns, map_texts
+from feedmill.llm.messages import delivered, each
 from feedmill.llm.words import Words
 from feedmill.storage import Scratch
 
@@ -124,9 +123,9 @@ class Franchise:
     def _pairs(self, block: dict) -> tuple[np.ndarray, ...]:
         """Each token's pair, and the cell, context and word of the distinct pairs with their order by cell."""
         (codes,), (symbols, _) = unpack(block["tokens"]), unpack(block["symbols"])
-        pairs, pair_of = np.unique(np.roll(codes, 1) << 32 | codes, return_inverse=True)
-        indexes, stripes = np.divmod(symbols, self.n_stripes)
-        contexts, words = pairs >> 32, pairs & 0xFFFFFFFF
+        pairs, pair_of = distinct(np.roll(codes, 1) * len(symbols) + codes)
+        indexes, stripes = split_keys(symbols, self.n_stripes)
+        contexts, words = split_keys(pairs, len(symbols))
         cells = (stripes[contexts] * self.n_stripes + stripes[words]).astype(np.min_scalar_type(self.n_stripes**2))
         return codes, pair_of, np.argsort(cells, kind="stable"), cells, indexes[contexts], indexes[words]
 
@@ -148,7 +147,7 @@ class Franchise:
 
         def merged(parts: list[np.ndarray]) -> np.ndarray:
             keys, counts = np.concatenate(parts, axis=1)
-            keys, key_of = np.unique(keys, return_inverse=True)
+            keys, key_of = distinct(keys)
             return np.stack([keys, np.bincount(key_of, counts).astype(np.int64)])
 
         parts, pending = [np.zeros((2, 0), np.int64)], 0
@@ -168,7 +167,7 @@ class Franchise:
     def send_sums(self, cell: int, rows: Iterator[dict]) -> Iterator[Columns]:
         """From a cell to its two stripes: customers and tables by context, and tables by word."""
         gaps, counts, tables, _ = unpack(next(rows)["body"])
-        contexts, words = np.divmod(np.cumsum(gaps), self.stripe_size)
+        contexts, words = split_keys(np.cumsum(gaps), self.stripe_size)
         sums = [
             np.bincount(index, values, self.stripe_size).astype(np.int64)
             for index, values in ((contexts, counts), (contexts, tables), (words, tables))
@@ -195,14 +194,16 @@ class Franchise:
         """Redraw a cell's tables. Given a Gamma variable per context and the parent, pairs are independent."""
         settings, (row, column) = self.settings, divmod(cell, self.n_stripes)
         as_contexts, as_words, *stored = (unpack(part["body"]) for part in parts)
-        for gaps, counts, _, summed in stored:
-            keys = np.cumsum(gaps)
-            contexts, words = np.divmod(keys, self.stripe_size)
-            own, fresh = self._parent_masses(as_words, totals[1])
-            parent = (self._rng(2, sweep, column).gamma(own) + fresh) / (settings.parent_strength + totals[0])
-            latent = self._rng(3, sweep, row).gamma(settings.strength / settings.discount + as_contexts[1])
+        # Only repeated pairs have a choice. Their words are repeated too, and so lead their stripes.
+        as_contexts, as_words = ([sums[: np.count_nonzero(s[0] > 1)] for sums in s] for s in (as_contexts, as_words))
+        own, fresh = self._parent_masses(as_words, totals[1])
+        parent = (self._rng(2, sweep, column).gamma(own) + fresh) / (settings.parent_strength + totals[0])
+        latent = self._rng(3, sweep, row).gamma(settings.strength / settings.discount + as_contexts[1])
+        for gaps, counts, tables, summed in stored:
+            keys, repeated = np.cumsum(gaps), np.flatnonzero(counts > 1)
+            contexts, words = split_keys(keys[repeated], self.stripe_size)
             weights = settings.discount * latent[contexts] * parent[words]
-            tables = draw_tables(counts, weights, settings.discount, self._rng(4, sweep, cell))
+            tables[repeated] = draw_tables(counts[repeated], weights, settings.discount, self._rng(4, sweep, cell))
             yield self._cell(cell, keys, counts, tables, summed + tables * (sweep > settings.burn_in))
 
     def answer(self, totals: list[tuple[int, int]], cell: int, messages: Iterator[dict]) -> Iterator[Columns]:
@@ -245,24 +246,6 @@ class Franchise:
         }
 
 
-def _each(rows: DataFrame, handle: Callable[[int, Iterator[dict]], Iterator[Columns]], fields: str) -> DataFrame:
-    """Stream each run of rows with one ``to`` through ``handle``."""
-    schema = arrow_schema(fields)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for to, group in groupby(stream, itemgetter("to")):
-            yield from (pa.RecordBatch.from_pydict(columns, schema) for columns in handle(to, group))
-
-    return rows.mapInArrow(run, fields)
-
-
-def _delivered(*messages: DataFrame) -> DataFrame:
-    """Messages gathered by ``to`` and in the order of their ``sender``."""
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), messages)
-    return together.repartition("to").sortWithinPartitions("to", "sender")
-
-
 def _to_cells(stripes: DataFrame, n_stripes: int, sender: int) -> list[DataFrame]:
     """A copy of each stripe for its row of cells, from ``sender``, and for its column, from the next."""
     copies = stripes.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_stripes - 1))))
@@ -311,17 +294,17 @@ def score_documents(
     scratch = Scratch()
     texts = docs.select(named(id_column).cast("long"), named(text_column), F.coalesce(train, F.lit(False)))
     blocks, model = _code_blocks(texts.toDF("doc_id", "text", "train"), settings, scratch)
-    pairs = _each(blocks, model.send_pairs, _MESSAGES)
-    cells = scratch.store(_each(_delivered(pairs), model.open_cell, _MESSAGES), "cells")
+    pairs = each(blocks, model.send_pairs, _MESSAGES)
+    cells = scratch.store(each(delivered(pairs), model.open_cell, _MESSAGES), "cells")
 
     states, stripes, totals = [], None, (0, model.n_types)
     for sweep in range(settings.burn_in + settings.samples + 1):
         if stripes is not None:
-            parts = _delivered(*_to_cells(stripes, model.n_stripes, -3), cells)
-            earlier, cells = cells, scratch.store(_each(parts, partial(model.reseat, sweep, totals), _MESSAGES), "cells")
+            parts = delivered(*_to_cells(stripes, model.n_stripes, -3), cells)
+            earlier, cells = cells, scratch.store(each(parts, partial(model.reseat, sweep, totals), _MESSAGES), "cells")
             scratch.free(earlier)
-        sums = _delivered(_each(cells, model.send_sums, _MESSAGES))
-        stripes = scratch.store(_each(sums, partial(model.seat_parent, sweep, totals[1]), _STRIPES), "stripes")
+        sums = delivered(each(cells, model.send_sums, _MESSAGES))
+        stripes = scratch.store(each(sums, partial(model.seat_parent, sweep, totals[1]), _STRIPES), "stripes")
         totals = tuple(total or 0 for total in stripes.agg(F.sum("customers"), F.sum("tables")).first())
         states.append((stripes, totals))
 
@@ -329,9 +312,9 @@ def score_documents(
     for number, (stripes, _) in enumerate(samples):
         parts += _to_cells(stripes, model.n_stripes, 2 * (number - len(samples)) - 1)
     answer = partial(model.answer, [totals for _, totals in samples])
-    replies = scratch.store(_each(_delivered(*parts, cells, pairs), answer, _MESSAGES), "replies")
+    replies = scratch.store(each(delivered(*parts, cells, pairs), answer, _MESSAGES), "replies")
     scratch.free(cells, *(stripes for stripes, _ in states))
 
-    scores = _each(_delivered(blocks.withColumn("sender", F.lit(-1)), replies), model.score_block, _SCORES)
+    scores = each(delivered(blocks.withColumn("sender", F.lit(-1)), replies), model.score_block, _SCORES)
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return scores.withColumns({"train_tokens": F.lit(model.n_tokens).cast("long"), "perplexity": perplexity})

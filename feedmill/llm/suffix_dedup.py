@@ -162,7 +162,7 @@ def repeated_spans(
     positions = anchors.join(shared, "seed", "left_semi").groupBy(*KEY).agg(F.collect_set("position").alias("positions"))
     positions = scratch.store(positions, "shared_anchors")
     scratch.free(anchors)
-    suffixes = map_texts(texts.join(positions, KEY).dropDuplicates(KEY), sampling.suffixes, _SUFFIXES)
+    suffixes = map_texts(texts.join(positions.hint("merge"), KEY).dropDuplicates(KEY), sampling.suffixes, _SUFFIXES)
     suffixes = scratch.store(suffixes, "suffixes")
 
     order = ["seed", "right", "doc", "position"]
