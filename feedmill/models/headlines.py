@@ -10,7 +10,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +26,17 @@ from feedmill.sources.parquet import load_signals
 log = logging.getLogger(__name__)
 
 TEST_FROM = datetime.date(2019, 12, 18)
-VOCABULARY_SIZE = 8192
+HASHED_FEATURES = 1 << 16
+SMOOTHING = 0.1
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    # The empty word that every title gets keeps the vocabulary from ever being empty.
-    words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return rows.withColumn("words", F.array_append(words, ""))
+    return rows.withColumn("words", F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
-def _word_features(n_rows: int) -> CountVectorizer:
-    return CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min(2, n_rows), binary=True
-    )
+def _word_features() -> HashingTF:
+    """Words are hashed, so that every one counts although no vocabulary is collected."""
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
 
 
 def _examples(signals: DataFrame, target: Column, test_from: datetime.date) -> tuple[DataFrame, DataFrame]:
@@ -94,8 +92,8 @@ def train_signal_model(
         return None
     stages = [
         StringIndexer(inputCol="target", outputCol="label"),
-        _word_features(n_train),
-        NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol=""),
+        _word_features(),
+        NaiveBayes(modelType="complement", smoothing=SMOOTHING, rawPredictionCol="", probabilityCol=""),
     ]
     model = Pipeline(stages=stages).fit(_with_words(train))
 
@@ -125,7 +123,7 @@ def train_sentiment_model(
     lasso = LinearRegression(
         labelCol="target", solver="l-bfgs", maxIter=20, elasticNetParam=1.0, regParam=0.3 / math.sqrt(n_train)
     )
-    model = Pipeline(stages=[_word_features(n_train), lasso]).fit(_with_words(train))
+    model = Pipeline(stages=[_word_features(), lasso]).fit(_with_words(train))
 
     def rmse(answer: Column) -> Column:
         return F.sqrt(F.avg((F.col("target") - answer) ** 2))

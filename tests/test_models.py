@@ -70,6 +70,15 @@ def test_test_labels_do_not_reach_the_stored_models(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/sentiment/test_report").first().rmse > 1.5
 
 
+def test_a_word_beyond_the_ten_thousand_commonest_decides(spark, tmp_path):
+    titles = [" ".join(f"w{n}" for n in range(start, start + 100)) for start in range(0, 10_000, 100)]
+    common = [(title, signal, 0.0, "01") for title in titles for signal in ("up", "down") * 2]
+    signals = labelled(spark, [*common, ("zeppelin", "up", 0.0, "01"), ("quagmire", "down", 0.0, "01")])
+    model = headlines.train_signal_model(signals, str(tmp_path))
+    asked = spark.createDataFrame([("quagmire",), ("zeppelin",)], "title string")
+    assert rows_of(headlines.predict_signal(model, asked)) == [("quagmire", "down"), ("zeppelin", "up")]
+
+
 def test_one_wordless_row_or_none_at_all(spark, tmp_path):
     one = labelled(spark, [(" ", "only", 0.5, "01")])
     signal = headlines.predict_signal(headlines.train_signal_model(one, f"{tmp_path}/signal"), one)
