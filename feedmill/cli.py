@@ -4,11 +4,14 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.plans import crawling, curation, loading, publishing, raw_zone
-from feedmill.plans.end_to_end import ChainConfig, run_chain
+from feedmill.feed import Classifier, Curation
+from feedmill.plans import crawling, curation, loading, publishing, raw_zone, retention
+from feedmill.plans.end_to_end import ChainConfig, run_chain, run_stream_chain
 from feedmill.schema import STREAM_SCHEMA
 from feedmill.session import build_session
 from feedmill.sinks.endpoint import BATCH_SIZE, StandInEndpoint
@@ -23,7 +26,14 @@ Args = argparse.Namespace
 def _run(spark: SparkSession, args: Args) -> DataFrame:
     """Load, crawl, curate, count and publish."""
     config = ChainConfig(args.exports, args.root, args.database, args.table, args.batch_size, args.endpoint)
-    return run_chain(spark, config)
+    return run_chain(spark, replace(config, classifier=args.classifier, curation=args.curation))
+
+
+def _run_stream(spark: SparkSession, args: Args) -> None:
+    """Deliver a stream of Parquet record files, and crawl, curate, count and publish after each batch."""
+    config = ChainConfig(None, args.root, args.database, args.table, classifier=args.classifier, curation=args.curation)
+    config = replace(config, flush_bytes=args.flush_bytes, flush_interval=args.interval)
+    runs.finish(run_stream_chain(stream_parquet(spark, args.inbox, STREAM_SCHEMA), config))
 
 
 def _load(spark: SparkSession, args: Args) -> None:
@@ -34,24 +44,33 @@ def _load(spark: SparkSession, args: Args) -> None:
 def _crawl(spark: SparkSession, args: Args) -> DataFrame:
     """Discover the raw zone's columns and register it in the catalog."""
     catalog.create_database(spark, args.database)
-    return crawling.crawl_records(spark, args.raw_zone, args.database, args.table)
+    return crawling.crawl_records(spark, args.raw_zone, args.database, args.table, args.classifier)
 
 
 def _curate(spark: SparkSession, args: Args) -> None:
     """Replace the curated Parquet by the records of the whole raw zone."""
-    curation.curate_files(spark, args.raw_zone, args.target, args.rejects)
+    curation.curate_files(spark, args.raw_zone, args.target, args.rejects, args.classifier, args.curation)
 
 
 def _curate_new(spark: SparkSession, args: Args) -> None:
     """Append the records of the raw files that are new since the last run."""
-    curation.curate_new_files(spark, args.raw_zone, args.target, args.rejects, args.checkpoint, args.run_no)
+    folders = (args.raw_zone, args.target, args.rejects, args.checkpoint)
+    curation.curate_new_files(spark, *folders, args.run_no, args.classifier, args.curation)
 
 
 def _curate_table(spark: SparkSession, args: Args) -> None:
-    """Replace the curated Parquet by the rows of a crawled catalog table."""
-    curation.curate_table(
-        spark, args.job_name, args.database, args.table, args.target, on_mismatch=args.on_mismatch
-    )
+    """Replace the curated Parquet by the rows of a crawled catalog table, or append its new files."""
+    job = (spark, args.job_name, args.database, args.table, args.target)
+    if args.run_no is None:
+        curation.curate_table(*job, args.curation, args.rejects)
+    else:
+        curation.curate_table_increment(*job, args.run_no, args.rejects, args.curation)
+
+
+def _expire(spark: SparkSession, args: Args) -> DataFrame:
+    """Drop the days before a cutoff from a curated catalog table, and correct the result table."""
+    counts = publishing.counts_table(spark, args.result_table)
+    return retention.expire_days(spark, args.database, args.table, date.fromisoformat(args.cutoff), counts)
 
 
 def _publish(spark: SparkSession, args: Args) -> DataFrame:
@@ -96,26 +115,37 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     chain = command("run", _run, "exports", "root")
-    chain.add_argument("--database", default=ChainConfig.database)
-    chain.add_argument("--table", default=ChainConfig.table)
+    live_chain = command("run-stream", _run_stream, "inbox", "root")
+    for runner in (chain, live_chain):
+        runner.add_argument("--database", default=ChainConfig.database)
+        runner.add_argument("--table", default=ChainConfig.table)
     for sender in (chain, command("load", _load, "exports", "raw_zone", "ledger")):
         sender.add_argument("--batch-size", type=int, default=BATCH_SIZE)
         sender.add_argument(
             "--endpoint", type=pkgutil.resolve_name, default=StandInEndpoint, help="a client, as module:class"
         )
-    command("crawl", _crawl, "raw_zone", "database", "table")
-    command("curate", _curate, "raw_zone", "target", "rejects")
+    crawl = command("crawl", _crawl, "raw_zone", "database", "table")
+    whole = command("curate", _curate, "raw_zone", "target", "rejects")
     incremental = command("curate-new", _curate_new, "raw_zone", "target", "rejects", "checkpoint")
     incremental.add_argument("run_no", type=int)
     from_catalog = command("curate-table", _curate_table, "database", "table", "target")
-    from_catalog.add_argument("--on-mismatch", choices=["null", "keep", "error"], default="null")
+    from_catalog.add_argument("--rejects", help="a folder for malformed lines, by default beside the target")
+    from_catalog.add_argument("--run-no", type=int, help="append only the new files, stamped with this number")
+    for reader in (chain, live_chain, crawl, whole, incremental):
+        settings = "JSON with any of header, dialect (sep, quote) and ignore_header_case"
+        reader.add_argument("--classifier", type=Classifier.from_json, default=Classifier(), help=settings)
+    for mapper in (chain, live_chain, whole, incremental, from_catalog):
+        settings = "JSON with any of mapping (source, type, target, type) and on_mismatch (null, keep, error)"
+        mapper.add_argument("--curation", type=Curation.from_json, default=Curation(), help=settings)
+    command("expire", _expire, "database", "table", "cutoff", "result_table")
     publish = command("publish", _publish, "pattern", "result_table")
     publish.add_argument("--store", type=pkgutil.resolve_name, help="also send the table to a client, as module:class")
     command("compact", _compact, "raw_zone")
 
     deliver = command("deliver", _deliver, "inbox", "raw_zone", "checkpoint")
-    deliver.add_argument("--flush-bytes", type=int, default=delivery.FLUSH_BYTES)
-    for streamer in (deliver, command("count-live", _count_live, "inbox", "folder")):
+    for lander in (deliver, live_chain):
+        lander.add_argument("--flush-bytes", type=int, default=delivery.FLUSH_BYTES)
+    for streamer in (deliver, live_chain, command("count-live", _count_live, "inbox", "folder")):
         streamer.add_argument("--interval", default=delivery.FLUSH_INTERVAL)
         streamer.add_argument(
             "--drain", dest="interval", action="store_const", const=None, help="take what is there, then end"

@@ -43,11 +43,15 @@ class Dialect:
         Most quoted fields hold plain text and come without their quotes at once. Only those that
         are empty or hold a quote keep them.
         """
+        return F.regexp_extract_all(F.concat(F.lit(self.sep), line), F.lit(self.field_pattern), 1)
+
+    @property
+    def field_pattern(self) -> str:
+        """Finds a raw field, as its first group, in a line that has a separator put in front."""
         sep, quote, opened, bare = self._patterns()
         plain = rf"(?<={quote})(?>[^{quote}]+)(?={quote}(?:{sep}|\z))"
         as_written = rf"(?<={sep})(?:{bare}|{opened}{quote}(?={sep}|\z)|{quote}|)"
-        field = rf"\G{sep}{quote}?({plain}|{as_written}){quote}?"
-        return F.regexp_extract_all(F.concat(F.lit(self.sep), line), F.lit(field), 1)
+        return rf"\G{sep}{quote}?({plain}|{as_written}){quote}?"
 
     def field_count(self, raw_fields: Column) -> Column:
         """The number of fields that :meth:`split` found, or null for a broken line."""
@@ -72,6 +76,9 @@ class Dialect:
 
     def is_header(self, line: Column, names: Sequence[str], ignore_case: bool = False) -> Column:
         """Whether the fields of ``line`` are exactly ``names``, each quoted or not."""
+        return line.rlike(self.header_pattern(names, ignore_case))
+
+    def header_pattern(self, names: Sequence[str], ignore_case: bool = False) -> str:
         spellings = []
         for name in names:
             forms = [self.quote + name.replace(self.quote, self.quote * 2) + self.quote]
@@ -79,7 +86,7 @@ class Dialect:
                 forms.append(name)
             spellings.append("(?:" + "|".join(map(re.escape, forms)) + ")")
         flags = "(?i)" if ignore_case else ""
-        return line.rlike(rf"{flags}\A{re.escape(self.sep).join(spellings)}\z")
+        return rf"{flags}\A{re.escape(self.sep).join(spellings)}\z"
 
 
 FEED_DIALECT = Dialect()

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 def relative_path(file_uri: Column, root_depth: int) -> Column:
     """A file's URI as a plain path below a root that is ``root_depth`` folders deep."""
     path = F.regexp_replace(file_uri, rf"\A[^:/]++:(?://[^/]*+)?(?:/[^/]++){{{root_depth}}}/", "")
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.when(file_uri.contains("%"), decoded).otherwise(path)
+    return decoded(path)
+
+
+def decoded(part: Column) -> Column:
+    """A part of a file's URI without its percent escapes."""
+    return F.when(part.contains("%"), F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))).otherwise(part)
 
 
 def folder_names(path: Column) -> Column:

@@ -102,14 +102,35 @@ def malformed_lines(
     lines: DataFrame, width: int = len(HEADER_NAMES), dialect: Dialect = FEED_DIALECT
 ) -> DataFrame:
     """Keep the malformed lines, with their ``n_fields`` and a ``reason``."""
+    malformed = lines.where(is_malformed(width, dialect))
+    return split_fields(malformed, dialect).withColumn("reason", reject_reason(width)).drop("raw_fields")
+
+
+def reject_reason(width: int | Column) -> Column:
+    """What is wrong with a line of ``n_fields`` fields, or null if nothing is."""
     n_fields = F.col("n_fields")
-    reason = (
+    return (
         F.when(n_fields.isNull(), "bad_quote")
         .when(n_fields < width, "too_few_fields")
-        .otherwise("too_many_fields")
+        .when(n_fields > width, "too_many_fields")
+    )
+
+
+def records_and_rejects(
+    lines: DataFrame,
+    header: Sequence[str] = HEADER_NAMES,
+    dialect: Dialect = FEED_DIALECT,
+    ignore_header_case: bool = False,
+) -> DataFrame:
+    """Records, with ``col0..``, and malformed lines, with ``line`` and a ``reason``, from a single split."""
+    line, reason = F.col("line"), reject_reason(len(header))
+    candidates = lines.where((line != "") & ~dialect.is_header(line, header, ignore_header_case))
+    rejected = {"line": F.when(reason.isNotNull(), line), "reason": reason}
+    return (
+        split_fields(candidates, dialect)
+        .withColumns({**rejected, **_field_values(len(header), dialect)})
+        .drop("raw_fields")
     )
-    malformed = lines.where(is_malformed(width, dialect))
-    return split_fields(malformed, dialect).withColumn("reason", reason).drop("raw_fields")
 
 
 def apply_header(

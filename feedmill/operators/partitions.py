@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.columns import ColumnOrName, as_column
 from feedmill.functions.paths import folder_names, folder_value
 from feedmill.functions.times import hour_levels
-from feedmill.schema import HOUR_LEVELS
+from feedmill.schema import DAY_LEVELS, HOUR_LEVELS
 
 
 def path_partitions(df: DataFrame, depth: int = 4, skip: int = 0) -> DataFrame:
@@ -38,6 +38,11 @@ def raw_zone_partitions(df: DataFrame) -> DataFrame:
     return folders.withColumns(levels).drop("folders")
 
 
+def day_key() -> Column:
+    """The three day levels as one text that is never null: joined by '/', a missing level being empty."""
+    return F.concat_ws("/", *[F.coalesce(level, F.lit("")) for level in DAY_LEVELS])
+
+
 def hourly_partitions(df: DataFrame, moment: ColumnOrName | None = None) -> DataFrame:
     """Add the four arrival levels from the UTC hour of ``moment``, by default the present."""
     return df.withColumns(hour_levels(F.current_timestamp() if moment is None else as_column(moment)))

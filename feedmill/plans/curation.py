@@ -1,21 +1,24 @@
 """Turning raw text into typed Parquet, in full or incrementally."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
+from feedmill.feed import Classifier, Curation
 from feedmill.operators.mapping import apply_mapping, choice_fields, drop_null_fields
-from feedmill.operators.parsing import drop_header_rows, malformed_lines, parse_records
+from feedmill.operators.parsing import drop_header_rows, parse_records
 from feedmill.operators.partitions import raw_zone_partitions
+from feedmill.plans import crawling
 from feedmill.schema import COUNTED_COLUMNS, CURATED_MAPPING, DAY_LEVELS, FieldMapping
 from feedmill.session import job_description, run_together
-from feedmill.sinks.files import REPLACE_PARTITIONS, store, write_parquet
+from feedmill.sinks.files import replace_partitions, store, write_parquet
+from feedmill.sinks.landing import Landings, read_landed
 from feedmill.sources import catalog
 from feedmill.sources.parquet import load_table, read_parquet, table_path
-from feedmill.sources.text import read_lines, reads_small_files, stream_lines
-from feedmill.streaming import runs
+from feedmill.sources.text import FILES_PER_STEP, list_files, read_lines, reads_small_files
 
 # The number columns of a record, and the short names of their (number, string) pairs.
 _CHOICE_PAIRS = {
@@ -45,23 +48,28 @@ def write_curated(records: DataFrame, target: str, rebalance: bool = True) -> Da
     return read_parquet(records.sparkSession, target, records.schema)
 
 
+@reads_small_files
 def curate_table(
     spark: SparkSession,
     job_name: str,
     database: str,
     table: str,
     target: str,
-    mapping: Sequence[FieldMapping] = CURATED_MAPPING,
-    on_mismatch: str = "null",
+    settings: Curation = Curation(),
+    rejects: str | None = None,
 ) -> DataFrame:
-    """Curate a crawled catalog table into one folder of evenly sized Parquet files.
+    """Curate a catalog table into one folder of Parquet files. A second run replaces the output.
 
-    ``on_mismatch`` settles a number column that holds other tokens: 'null' blanks them, 'keep'
-    turns the column into a struct and 'error' fails. A second run replaces the first one's output.
+    A table that a crawl registered is parsed from its lines by the classifier of that crawl, so the
+    inferred types change no text. Its malformed lines go to ``rejects``, by default beside ``target``.
+    Any other table must have the text columns ``col0..`` of the signal feed.
     """
     with job_description(spark, job_name):
-        crawled = catalog.read_table(spark, database, table)
-        return write_curated(map_crawled_rows(crawled, mapping, on_mismatch), target)
+        classifier = crawling.classifier_of(spark, database, table)
+        if classifier is None:
+            return write_curated(settings.apply(drop_header_rows(catalog.read_table(spark, database, table))), target)
+        lines = crawling.read_registered_lines(spark, database, crawling.lines_table(table))
+        return _curate_lines(lines, target, rejects or f"{target.rstrip('/')}_rejects", classifier, settings)
 
 
 def curated_records(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -69,34 +77,68 @@ def curated_records(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return apply_mapping(parse_records(lines), CURATED_MAPPING, carry=carry)
 
 
-@reads_small_files
-def curate_files(spark: SparkSession, raw_zone: str, target: str, rejects: str) -> DataFrame:
-    """Replace ``target`` by the records below ``raw_zone`` and ``rejects`` by the malformed lines.
-
-    Returns the written records. Neither output needs a shuffle, because the scan already packs
-    small files into large tasks.
-    """
-    storage.check_apart(spark, raw_zone, target, rejects)
-    lines = read_lines(spark, raw_zone)
+def _curate_lines(lines: DataFrame, target: str, rejects: str, classifier: Classifier, settings: Curation) -> DataFrame:
+    """Parse once, and write both outputs from that. The scan packs small files, so nothing is shuffled."""
+    spark, scratch = lines.sparkSession, storage.Scratch()
+    storage.check_apart(spark, target, rejects)
+    records, malformed = classifier.split(scratch.store(classifier.parse(lines), "parsed"))
     writes = [
-        lambda: write_curated(curated_records(raw_zone_partitions(lines)), target, rebalance=False),
-        lambda: write_parquet(malformed_lines(lines), rejects, "overwrite", rebalance=False),
+        lambda: write_curated(settings.apply(records), target, rebalance=False),
+        lambda: write_parquet(malformed, rejects, "overwrite", rebalance=False),
     ]
-    records, _ = run_together(spark, writes)
-    return records
+    written, _ = run_together(spark, writes)
+    scratch.free_all()
+    return written
 
 
-def curate_days(lines: DataFrame, target: str, rejects: str) -> None:
-    """Replace, in day folders, the records and the malformed lines of the whole days in ``lines``."""
+@reads_small_files
+def curate_files(
+    spark: SparkSession,
+    raw_zone: str,
+    target: str,
+    rejects: str,
+    classifier: Classifier = Classifier(),
+    settings: Curation = Curation(),
+) -> DataFrame:
+    """Replace ``target`` by the records below ``raw_zone``, which it returns, and ``rejects`` by the malformed lines."""
+    storage.check_apart(spark, raw_zone, target, rejects)
+    return _curate_lines(raw_zone_partitions(read_lines(spark, raw_zone)), target, rejects, classifier, settings)
 
-    def replace(rows: DataFrame, path: str) -> None:
-        write_parquet(rows, path, REPLACE_PARTITIONS, DAY_LEVELS)
 
+def replace_days(records: DataFrame, malformed: DataFrame, days: Iterable[str], target: str, rejects: str) -> None:
+    """Replace the records and the malformed lines of ``days``, given by ``day_key``, even by nothing."""
+    partitions = [tuple(level or None for level in day.split("/")) for day in days]
+    kept = [*COUNTED_COLUMNS, *DAY_LEVELS]
     writes = [
-        lambda: replace(drop_null_fields(curated_records(lines), keep=COUNTED_COLUMNS), target),
-        lambda: replace(malformed_lines(lines), rejects),
+        lambda: replace_partitions(drop_null_fields(records, keep=kept), target, DAY_LEVELS, partitions),
+        lambda: replace_partitions(malformed, rejects, DAY_LEVELS, partitions),
     ]
-    run_together(lines.sparkSession, writes)
+    run_together(records.sparkSession, writes)
+
+
+def _append_new_files(
+    files: DataFrame, lines: DataFrame, folders: Sequence[str], run_no: int, classifier: Classifier, settings: Curation
+) -> DataFrame:
+    """Curate those ``files`` that the progress folder does not list, and return the whole target.
+
+    Records, rejects and the names of their files land together or not at all. The names of taken
+    files are a table, so the driver holds no more of them than one step takes.
+    """
+    spark, (target, rejects, progress) = lines.sparkSession, folders
+    landings, stamp = Landings(spark, f"{progress}/landings"), {"run_no": F.lit(run_no)}
+    taken = read_landed(spark, f"{progress}/taken", "file_path string")
+    new = storage.materialize(files.select("file_path").join(taken, "file_path", "left_anti"), "new_files")
+    for step in itertools.batched((row.file_path for row in new.toLocalIterator()), FILES_PER_STEP):
+        scratch, is_taken = storage.Scratch(), F.col("file_path").isin(list(step))
+        records, malformed = classifier.split(scratch.store(classifier.parse(lines.where(is_taken)), "parsed"))
+        outputs = {
+            target: settings.apply_to_part(records).withColumns(stamp),
+            rejects: malformed.withColumns(stamp),
+            f"{progress}/taken": new.where(is_taken),
+        }
+        landings.land({folder: rows.write.parquet for folder, rows in outputs.items()})
+        scratch.free_all()
+    return read_landed(spark, target, settings.apply_to_part(classifier.records(lines)).withColumns(stamp).schema)
 
 
 @reads_small_files
@@ -105,24 +147,47 @@ def curate_new_files(
     raw_zone: str,
     target: str,
     rejects: str,
-    checkpoint: str,
+    progress: str,
     run_no: int,
-    max_bytes: int | None = None,
+    classifier: Classifier = Classifier(),
+    settings: Curation = Curation(),
 ) -> DataFrame:
     """Curate the raw files that no earlier run took, append them, and return the whole target.
 
-    ``checkpoint`` remembers files rather than hours, so a late file in an old folder is found.
-    Rows become visible together with that progress, so a run that stops is simply run again. Each
-    row is stamped with ``run_no``, and empty columns are kept so that all runs have one schema.
+    ``progress`` remembers files rather than hours, so a late file in an old folder is found, and a
+    run that stops is simply run again. Each row is stamped with ``run_no``, and empty columns are
+    kept so that all runs have one schema. A file is not read again if it changes later.
     """
-    storage.check_apart(spark, raw_zone, target, rejects, checkpoint)
-    lines = stream_lines(spark, raw_zone, max_bytes)
-    records = curated_records(raw_zone_partitions(lines)).withColumn("run_no", F.lit(run_no))
-    runs.finish(
-        runs.append_files(records, target, f"{checkpoint}/records"),
-        runs.append_files(malformed_lines(lines), rejects, f"{checkpoint}/rejects"),
-    )
-    return read_parquet(spark, target, records.schema)
+    storage.check_apart(spark, raw_zone, target, rejects, progress)
+    # Listed first, so that the scan knows every file that is noted as taken.
+    files = list_files(spark, raw_zone)
+    lines = raw_zone_partitions(read_lines(spark, raw_zone))
+    return _append_new_files(files, lines, (target, rejects, progress), run_no, classifier, settings)
+
+
+@reads_small_files
+def curate_table_increment(
+    spark: SparkSession,
+    job_name: str,
+    database: str,
+    table: str,
+    target: str,
+    run_no: int,
+    rejects: str | None = None,
+    settings: Curation = Curation(),
+) -> DataFrame:
+    """Like :func:`curate_new_files`, for the files that a crawled table has gained since ``job_name`` last ran.
+
+    The job's progress is hidden within ``target``, and ``rejects`` is by default beside it.
+    """
+    with job_description(spark, job_name):
+        classifier = crawling.classifier_of(spark, database, table)
+        if classifier is None:
+            raise ValueError(f"{database}.{table} was not registered by a crawl")
+        name = crawling.lines_table(table)
+        lines, files = crawling.read_registered_lines(spark, database, name), crawling.registered_files(spark, database, name)
+        folders = (target, rejects or f"{target.rstrip('/')}_rejects", f"{target}/_progress/{job_name}")
+        return _append_new_files(files, lines, folders, run_no, classifier, settings)
 
 
 def curate_keeping_choices(crawled: DataFrame, target: str) -> DataFrame:

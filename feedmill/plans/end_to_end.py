@@ -1,61 +1,72 @@
-"""The whole chain, from exported files to published counts."""
+"""The whole chain, from exported files or a live stream to published counts."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedmill import storage
+from feedmill.feed import Classifier, Curation
+from feedmill.operators.inference import CLASS_COUNTS, infer_types
+from feedmill.operators.partitions import day_key
 from feedmill.plans import crawling, curation, loading, publishing
 from feedmill.schema import DAY_LEVELS
-from feedmill.session import job_description
+from feedmill.session import job_description, run_together
 from feedmill.sinks.endpoint import BATCH_SIZE, Connect, StandInEndpoint
-from feedmill.sinks.keyed import KeyedTable
+from feedmill.sinks.keyed import DELETED, KeyedTable
 from feedmill.sources import catalog
 from feedmill.sources.text import reads_small_files
+from feedmill.streaming import delivery
+
+_DAYS_SCHEMA = (
+    "day string, listing long, curated_in int,"
+    " tokens array<struct<position: int, n_long: long, n_double: long, n_string: long>>"
+)
 
 
 @dataclass(frozen=True)
 class ChainConfig:
     """Every setting of the chain. The stages' folders derive from ``root``, so they always meet.
 
-    ``refusals`` may name a Parquet log of file_name, line_no and error_code for the stand-in
-    endpoint to replay.
+    Without ``exports`` the raw zone is fed by a stream or by others. ``refusals`` may name a Parquet
+    log of file_name, line_no and error_code for the stand-in endpoint to replay. The mapping must
+    give ``signal``, ``orgs_bvid`` and the three day levels.
     """
 
-    exports: str
+    exports: str | None
     root: str
     database: str = "feedmill"
     table: str = "raw_signals"
     batch_size: int = BATCH_SIZE
     connect: Connect = StandInEndpoint
     refusals: str | None = None
+    classifier: Classifier = Classifier()
+    curation: Curation = Curation()
+    flush_bytes: int = delivery.FLUSH_BYTES
+    flush_interval: str | None = delivery.FLUSH_INTERVAL
 
     @property
     def ledger(self) -> str:
         return f"{self.root}/loaded_files"
 
+    @property
+    def stream_progress(self) -> str:
+        return f"{self.root}/delivered"
+
     @property
     def raw_zone(self) -> str:
         return f"{self.root}/raw"
 
     @property
     def lines_table(self) -> str:
-        return f"{self.table}_lines"
-
-    @property
-    def token_counts(self) -> str:
-        return f"{self.root}/token_counts"
+        return crawling.lines_table(self.table)
 
     @property
     def curated(self) -> str:
         return f"{self.root}/curated"
 
-    @property
-    def curated_days(self) -> str:
-        # Hidden within the output, so that whoever removes the output gets all of it made again.
-        return f"{self.curated}/_days"
-
     @property
     def rejects(self) -> str:
         return f"{self.root}/rejects"
@@ -65,46 +76,91 @@ class ChainConfig:
         return f"{self.root}/counts"
 
 
+def curated_days(spark: SparkSession, config: ChainConfig) -> KeyedTable:
+    """Per ``day``: a ``listing`` of its raw files, its token counts, and which refresh curated it, from 1.
+
+    It is hidden within the output, so that whoever removes the output gets all of it made again.
+    """
+    return KeyedTable(spark, f"{config.curated}/_days", _DAYS_SCHEMA, ["day"])
+
+
 @reads_small_files
 def run_chain(spark: SparkSession, config: ChainConfig) -> DataFrame:
     """Load, crawl, curate, count and publish, and return the result table.
 
-    After a failure, or when more exports have arrived, run it again. It sends only new exports and
-    reads only the days of the raw zone whose files have changed. Just the count, which needs two
-    columns, goes over the whole history. A day that leaves the raw zone whole stays curated.
+    After a failure, or when more has arrived, run it again. It sends only new exports, and parses
+    only the days whose raw files came, changed or went, each once. Just the count, which needs two
+    columns, goes over the whole history, and a run without changes neither counts nor writes.
     """
-    storage.check_apart(spark, config.exports, config.raw_zone, config.curated, config.rejects)
-    with job_description(spark, "load exports"):
-        rejections = None if config.refusals is None else spark.read.parquet(config.refusals)
-        loading.load_new_exports(
-            spark, config.exports, config.raw_zone, config.ledger, config.connect, config.batch_size, rejections
-        )
+    storage.check_apart(spark, *filter(None, [config.exports, config.raw_zone, config.curated, config.rejects]))
+    storage.make_folder(spark, config.raw_zone)
+    if config.exports is not None:
+        with job_description(spark, "load exports"):
+            rejections = None if config.refusals is None else spark.read.parquet(config.refusals)
+            loading.load_new_exports(
+                spark, config.exports, config.raw_zone, config.ledger, config.connect, config.batch_size, rejections
+            )
 
     with job_description(spark, "find changed days"):
-        listings = crawling.day_listings(spark, config.raw_zone)
-        done = KeyedTable(spark, config.curated_days, listings.schema, DAY_LEVELS)
-        changed = storage.materialize(listings.join(done.read(), listings.columns, "left_anti"), "changed_days")
-
-    if not changed.isEmpty() or not catalog.has_table(spark, config.database, config.table):
-        _refresh_days(config, changed)
-        done.upsert(changed, check=False)
-
-    with job_description(spark, "publish counts"):
-        return publishing.publish_counts(spark, config.curated, config.counts)
-
-
-def _refresh_days(config: ChainConfig, days: DataFrame) -> None:
-    """Bring the catalog up to date, and profile and curate ``days`` anew."""
-    spark = days.sparkSession
+        files, done = crawling.raw_files(spark, config.raw_zone), curated_days(spark, config)
+        listing = F.bit_xor(F.xxhash64("file_path", "n_bytes", "modified_at")).alias("listing")
+        days = files.groupBy(day_key().alias("day")).agg(listing)
+        days = days.join(done.read().select("day", F.col("listing").alias("earlier")), "day", "full")
+        changed = dict(days.where(~F.col("listing").eqNullSafe(F.col("earlier"))).select("day", "listing").collect())
+
+    counts = publishing.counts_table(spark, config.counts)
+    if changed or not counts.version or not catalog.has_table(spark, config.database, config.table):
+        _refresh_days(config, files, changed, done, counts)
+    return counts.read()
+
+
+def _refresh_days(
+    config: ChainConfig, files: DataFrame, changed: dict[str, int | None], done: KeyedTable, counts: KeyedTable
+) -> None:
+    """Curate the ``changed`` days anew and publish. They count as done only once all of that is through."""
+    spark, scratch, classifier = files.sparkSession, storage.Scratch(), config.classifier
+    # As a list of constants, the days prune the table's partitions before any file is listed.
+    is_changed = day_key().isin(list(changed))
     with job_description(spark, "crawl raw zone"):
         catalog.create_database(spark, config.database, f"{config.root}/catalog")
-        crawling.register_raw_lines(spark, config.raw_zone, config.database, config.lines_table)
-        # As a list of constants, the days prune the table's partitions before any file is listed.
-        day = F.concat_ws("/", *DAY_LEVELS)
-        wanted = day.isin([row[0] for row in days.select(day).collect()])
-        lines = crawling.read_registered_lines(spark, config.database, config.lines_table).where(wanted)
-        token_counts = crawling.update_token_counts(lines, config.token_counts)
-        crawling.register_records(token_counts, config.raw_zone, config.database, config.table)
-
-    with job_description(spark, "curate raw zone"):
-        curation.curate_days(lines, config.curated, config.rejects)
+        unknown = files.where(is_changed) if catalog.has_table(spark, config.database, config.table) else files
+        crawling.register_folders(unknown, config.raw_zone, config.database, config.lines_table)
+        lines = crawling.read_registered_lines(spark, config.database, config.lines_table).where(is_changed)
+        records, rejects = classifier.split(scratch.store(classifier.parse(lines), "parsed"))
+
+    def profile() -> DataFrame:
+        tokens = infer_types(records, classifier.columns, by=DAY_LEVELS).groupBy(day_key().alias("day"))
+        tokens = tokens.agg(F.collect_list(F.struct("position", *CLASS_COUNTS)).alias("tokens"))
+        listings = F.from_json(F.lit(json.dumps(changed)), "map<string, long>")
+        days = spark.range(1).select(F.explode(listings).alias("day", "listing")).join(tokens, "day", "left")
+        days = scratch.store(days.withColumn("curated_in", F.lit(done.version + 1)), "days")
+        all_days = done.read().where(~F.col("day").isin(list(changed))).unionByName(days)
+        token_counts = all_days.select(F.inline("tokens"))
+        crawling.register_records(token_counts, config.database, config.table, classifier)
+        return days
+
+    def curate_and_publish() -> None:
+        curation.replace_days(config.curation.apply_to_part(records), rejects, changed, config.curated, config.rejects)
+        publishing.replace_counts(publishing.count_files(spark, config.curated), counts)
+
+    with job_description(spark, "curate and publish"):
+        days, _ = run_together(spark, [profile, curate_and_publish])
+    if changed:
+        done.upsert(days.withColumn(DELETED, F.col("listing").isNull()), check=False)
+    scratch.free_all()
+
+
+def run_stream_chain(stream: DataFrame, config: ChainConfig) -> StreamingQuery:
+    """Deliver ``stream`` to the raw zone, and run the rest of the chain after each batch has landed.
+
+    The counts are in the table at ``config.counts``. A batch that fails is taken up again on restart.
+    """
+    spark = stream.sparkSession
+    return delivery.deliver(
+        stream,
+        config.raw_zone,
+        config.stream_progress,
+        config.flush_interval,
+        config.flush_bytes,
+        after_landing=lambda: run_chain(spark, config),
+    )

@@ -1,7 +1,11 @@
 """Loading exported files into the raw zone through a batched endpoint."""
 
+import itertools
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmill import storage
 from feedmill.functions.columns import digest, stored_bytes
@@ -9,14 +13,22 @@ from feedmill.operators.numbering import LINES_PER_BLOCK, block_offsets, with_li
 from feedmill.operators.partitions import raw_zone_partitions
 from feedmill.sinks.endpoint import BATCH_SIZE, Connect, StandInEndpoint, put_batches
 from feedmill.sinks.files import append_to_raw_zone, store
-from feedmill.sinks.keyed import KeyedTable
+from feedmill.sinks.landing import Landings, read_landed, write_raw_files
 from feedmill.sources.parquet import load_table
-from feedmill.sources.text import list_files, read_lines, read_lines_since, read_numbered_lines
+from feedmill.sources.text import (
+    FILES_PER_STEP,
+    lines_checksum,
+    list_files,
+    numbered_lines,
+    read_lines,
+    read_numbered_lines,
+)
 
 LINE_KEY = ["file_name", "line_no"]
 
 _EXPORT_NAMES = {"file_path": "file_name", "modified_at": "uploaded_at"}
-_LEDGER_SCHEMA = "file_name string, n_bytes bigint, uploaded_at timestamp, landed boolean"
+_LANDED = ["n_bytes", "uploaded_at", "n_lines", "checksum"]
+_LEDGER_SCHEMA = "file_name string, n_bytes long, uploaded_at timestamp, n_lines long, checksum decimal(38), load long"
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,44 +110,58 @@ def load_new_exports(
     spark: SparkSession,
     folder: str,
     raw_zone: str,
-    ledger_path: str,
+    ledger: str,
     connect: Connect = StandInEndpoint,
     batch_size: int = BATCH_SIZE,
     rejections: DataFrame | None = None,
 ) -> int:
     """Bring ``raw_zone`` up to date with the files in ``folder``; return how many were waiting.
 
-    A ledger notes each file before it is sent and again when it has landed, so an ordinary run
-    opens new files only. If a waiting file may be partly there, because a run stopped, the file
-    changed or the zone is older than the ledger, all exports are compared with the zone line by
-    line. ``rejections`` is a log for :func:`with_refusals`.
+    The lines of a load land together with its entries in the ``ledger``, or not at all, so a run
+    that stops is simply run again, and only waiting files are ever opened. Of a file that has grown
+    the new lines are sent, and of one that was rewritten all. Only the first load into a zone that
+    already holds files is compared with it line by line. ``rejections`` is for :func:`with_refusals`.
     """
-    ledger = KeyedTable(spark, ledger_path, _LEDGER_SCHEMA, ["file_name"])
-    files, known = list_files(spark, folder).withColumnsRenamed(_EXPORT_NAMES), ledger.read()
-    waiting = files.join(known.where("landed"), files.columns, "left_anti")
-    waiting = storage.materialize(waiting.join(known.select("file_name", "landed"), "file_name", "left"), "waiting")
-    n_waiting, n_known, oldest = waiting.agg(
-        F.count("*"), F.count("landed"), F.min(F.unix_micros("uploaded_at"))
-    ).first()
-    partly_there = n_known > 0 or (ledger.version == 0 and storage.exists(spark, raw_zone))
     storage.make_folder(spark, raw_zone)
+    landings = Landings(spark, f"{ledger}/landings")
+    adopts = not landings.count and next(storage.data_files_in(spark, raw_zone), None) is not None
+    entries = read_landed(spark, f"{ledger}/files", _LEDGER_SCHEMA)
+    latest = entries.groupBy("file_name").agg(F.max_by(F.struct(*_LANDED), "load").alias("landed"))
+    is_landed = (F.col("landed.n_bytes") == F.col("n_bytes")) & (F.col("landed.uploaded_at") == F.col("uploaded_at"))
+    files = list_files(spark, folder).withColumnsRenamed(_EXPORT_NAMES)
+    waiting = files.join(latest, "file_name", "left").where(~is_landed.eqNullSafe(True))
+    waiting = storage.materialize(waiting, "waiting")
+
+    n_waiting, n_known = waiting.agg(F.count("*"), F.count("landed")).first()
     if not n_waiting:
         return 0
-
-    ledger.upsert(waiting.withColumn("landed", F.lit(False)), check=False)
-    if partly_there or rejections is not None:
-        lines = read_exports(spark, folder)
-    else:
-        lines = read_lines_since(spark, folder, oldest).withColumnsRenamed(_EXPORT_NAMES)
-    if rejections is not None:
-        lines = with_refusals(lines, rejections)
-    # A file that has come since the listing is not in the ledger, and waits for the next run.
-    load, taken = (resume_load, ledger.read()) if partly_there else (load_lines, waiting)
-    load(lines.join(taken, "file_name", "left_semi"), raw_zone, connect, batch_size)
-    ledger.upsert(waiting.withColumn("landed", F.lit(True)), check=False)
+    names = (row.file_name for row in waiting.select("file_name").toLocalIterator())
+    for step in [None] if adopts else itertools.batched(names, FILES_PER_STEP):
+        with numbered_lines(spark, folder, step) as (lines, sizes):
+            lines, sizes = (rows.withColumnsRenamed(_EXPORT_NAMES) for rows in (lines, sizes))
+            if adopts:
+                lines = unsent_lines(lines.join(waiting, "file_name", "left_semi"), read_lines(spark, raw_zone))
+            elif n_known:
+                lines = _beyond_landed(lines, waiting)
+            if rejections is not None:
+                lines = with_refusals(lines, rejections)
+            accepted = put_batches(lines, connect, batch_size, keep=["uploaded_at", "line"])
+            entries = waiting.join(sizes, "file_name").select("file_name", *_LANDED, F.lit(landings.count).alias("load"))
+            entries = entries.to(StructType.fromDDL(_LEDGER_SCHEMA))
+            writers = {raw_zone: partial(write_raw_files, accepted, "uploaded_at"), f"{ledger}/files": entries.write.parquet}
+            landings.land(writers)
     return n_waiting
 
 
+def _beyond_landed(lines: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Leave out the first lines of each file if they are the ones that have ``landed`` before."""
+    known = waiting.select("file_name", "landed.n_lines", "landed.checksum").dropna()
+    heads = lines.join(known, "file_name").where(F.col("line_no") <= F.col("n_lines")).groupBy(*known.columns)
+    grown = heads.agg(lines_checksum().alias("found")).where("found = checksum").select("file_name", "n_lines")
+    rest = lines.join(storage.materialize(grown, "grown"), "file_name", "left")
+    return rest.where(F.col("line_no") > F.coalesce("n_lines", F.lit(0))).drop("n_lines")
+
+
 def send_with_receipts(
     lines: DataFrame, connect: Connect, receipts_path: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:

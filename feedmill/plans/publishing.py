@@ -13,9 +13,9 @@ from feedmill.operators.counting import signal_counts
 from feedmill.operators.mapping import filter_non_empty
 from feedmill.plans.curation import load_crawled_records
 from feedmill.schema import COUNTED_COLUMNS, COUNTS_SCHEMA, CURATED_SCHEMA
-from feedmill.sinks.endpoint import Connect, StandInEndpoint, put_batches
+from feedmill.sinks.endpoint import Connect, put_batches
 from feedmill.sinks.files import store
-from feedmill.sinks.keyed import KeyedTable
+from feedmill.sinks.keyed import DELETED, KeyedTable
 from feedmill.sources.parquet import load_signals, load_table, read_parquet, table_path
 
 log = logging.getLogger(__name__)
@@ -31,10 +31,21 @@ def counts_table(spark: SparkSession, path: str, keys: Sequence[str] = ("signal"
     return KeyedTable(spark, path, COUNTS_SCHEMA, keys)
 
 
+def count_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The organisations per signal in the Parquet files that match ``pattern``."""
+    return signal_counts(read_parquet(spark, pattern, _PAIR_SCHEMA))
+
+
+def replace_counts(counts: DataFrame, table: KeyedTable) -> None:
+    """Make ``counts`` the content of ``table`` in one commit, removing the signals that they lack."""
+    rows = counts.join(table.read().select("signal"), "signal", "full")
+    table.upsert(rows.withColumn(DELETED, F.col("orgs_count").isNull()), check=False)
+
+
 def publish_counts(spark: SparkSession, pattern: str, path: str) -> DataFrame:
     """Count the Parquet files that match ``pattern``, upsert by signal and return the table."""
     table = counts_table(spark, path)
-    table.upsert(signal_counts(read_parquet(spark, pattern, _PAIR_SCHEMA)))
+    table.upsert(count_files(spark, pattern))
     return table.read()
 
 
@@ -97,11 +108,6 @@ def publish_signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_counts(spark, pattern, storage.work_folder(spark, "counts"))
 
 
-def send_signal_counts(spark: SparkSession, data_dir: str, connect: Connect = StandInEndpoint) -> DataFrame:
-    """Count the distinct organisations of each signal and put them into an external store."""
-    return send_counts(signal_counts(load_signals(spark, data_dir)), connect)
-
-
 def republish_signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-key ``published_counts`` by signal, keeping the greatest count, and refresh the table."""
     path = storage.work_folder(spark, "counts")

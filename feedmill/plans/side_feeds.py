@@ -4,6 +4,7 @@ The input is one row per file, with ``file_path`` and ``content``; see ``read_wh
 """
 
 import hashlib
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from feedmill.operators.mapping import (
     field_at,
     leaf_fields,
 )
-from feedmill.operators.parsing import malformed_lines, parse_records, split_fields
+from feedmill.operators.parsing import malformed_lines, parse_records, reject_reason, split_fields
 from feedmill.schema import HEADER_NAMES, RECORD_FIELDS, FieldMapping
 from feedmill.session import empty_frame, run_together
 from feedmill.sinks.files import store, write_parquet
@@ -33,6 +34,8 @@ from feedmill.sources import catalog
 from feedmill.sources.parquet import load_table
 from feedmill.sources.text import split_into_lines
 
+log = logging.getLogger(__name__)
+
 # The fields of the feed that came before the present one, by their header names.
 OLD_FEED_HEADER = ("ID", "sentiment", "orgs_bvid", "signal")
 
@@ -205,7 +208,8 @@ def curate_feeds(files: DataFrame, target: str) -> DataFrame:
     """Write every feed below ``target`` with its discovered schema, and report the written fields.
 
     Columns get their inferred type, mixed ones become structs, and empty ones are left out. The
-    report is counted from the written files, one row per feed and column or struct field.
+    report is counted from the written files, one row per feed and column or struct field. Broken
+    lines, those of another width and those outside any feed go to ``_rejects/lines`` below ``target``.
     """
 
     def curate(feed: str, rows: DataFrame, types: list[str]) -> DataFrame:
@@ -224,10 +228,23 @@ def curate_feeds(files: DataFrame, target: str) -> DataFrame:
         ]
         return written.agg(F.array(*fields).alias("fields")).select(F.inline("fields"))
 
-    reports = discover_feeds(files).for_each(curate)
+    feeds = discover_feeds(files)
+    reports = feeds.for_each(curate)
+    _write_rejects(files, feeds.columns, f"{target}/_rejects/lines")
     return reduce(DataFrame.unionByName, reports, empty_frame(files.sparkSession, _FIELD_REPORT_SCHEMA))
 
 
+def _write_rejects(files: DataFrame, columns: DataFrame, rejects: str) -> None:
+    """Store the lines that no feed takes, with a ``reason``, and log their number per feed."""
+    widths = columns.groupBy("feed").agg(F.count("*").alias("width"))
+    lines = split_into_lines(files).withColumn("feed", first_folder(F.col("file_path")))
+    lines = split_fields(lines.where(F.col("line") != "")).drop("raw_fields").join(widths, "feed", "left")
+    reason = F.when(F.col("feed").isNull(), "no_feed").otherwise(reject_reason(F.col("width")))
+    written = store(lines.withColumn("reason", reason).drop("width").dropna(subset="reason"), rejects, "overwrite")
+    for feed, n_lines in written.groupBy("feed").count().toLocalIterator():
+        log.info("%d lines of %s are in %s", n_lines, feed or "files without a feed", rejects)
+
+
 def mapping_from_header(header: Sequence[str]) -> list[FieldMapping]:
     """Map a feed with some of the record's fields, in any order, onto all record columns."""
     sources = {name: f"col{position}" for position, name in enumerate(header)}

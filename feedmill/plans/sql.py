@@ -1,6 +1,7 @@
 """What the batch jobs return, as DuckDB SQL over the stored tables."""
 
 from feedmill.functions.sql import (
+    ARRIVAL_DAY,
     CRAWLED_RECORDS,
     CURATED,
     FIELDS,
@@ -78,6 +79,14 @@ FROM (SELECT *, true AS is_current FROM ({_FRESH_COUNTS})
 GROUP BY ALL
 """
 
+EXPIRED_COUNTS = f"""
+SELECT signal, count(DISTINCT orgs_bvid) AS orgs_before, count(*) FILTER (expired) AS n_expired,
+    count(*) FILTER (NOT expired) AS n_kept,
+    if(n_kept > 0, count(DISTINCT orgs_bvid) FILTER (NOT expired), NULL) AS orgs_count
+FROM (SELECT *, coalesce(({ARRIVAL_DAY}) < DATE '2019-12-01', false) AS expired FROM curated_signals)
+WHERE signal <> '' GROUP BY signal
+"""
+
 FOLDED_COUNTS = f"""
 SELECT signal, count(DISTINCT orgs_bvid) FILTER (old) AS orgs_before,
     count(DISTINCT orgs_bvid) - count(DISTINCT orgs_bvid) FILTER (old) AS orgs_added,

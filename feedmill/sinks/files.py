@@ -1,7 +1,7 @@
 """Parquet and text files."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +65,18 @@ def write_parquet(
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
+def replace_partitions(df: DataFrame, path: str, columns: Sequence[str], partitions: Iterable[Sequence[str | None]]) -> None:
+    """Replace the folders of ``partitions``, which cover ``df``, also those for which it has no rows."""
+    spark = df.sparkSession
+    paths = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    folders = {values: "/".join([path, *map(paths.getPartitionPathString, columns, values)]) for values in partitions}
+    earlier = {values: folder for values, folder in folders.items() if storage.exists(spark, folder)}
+    write_parquet(df, path, REPLACE_PARTITIONS, columns)
+    if earlier:
+        for values in earlier.keys() - set(map(tuple, df.select(*columns).distinct().collect())):
+            write_parquet(df.drop(*columns).limit(0), earlier[values], "overwrite", rebalance=False)
+
+
 def store(
     df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -123,13 +123,15 @@ class KeyedTable:
     def _key_columns(self) -> list[Column]:
         return [named(key) for key in self.keys]
 
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/versions/{version:012d}.json"
+
     def _current(self) -> dict | None:
-        latest = storage.last_match(self.spark, f"{self.path}/versions/*.json")
-        return json.loads(storage.read_small_file(self.spark, latest)) if latest else None
+        count = storage.count_numbered(self.spark, self._version_file)
+        return json.loads(storage.read_small_file(self.spark, self._version_file(count - 1))) if count else None
 
     def _commit(self, state: dict) -> None:
-        name = f"{self.path}/versions/{state['version']:012d}.json"
-        storage.create_small_file(self.spark, name, json.dumps(state))
+        storage.create_small_file(self.spark, self._version_file(state["version"]), json.dumps(state))
 
     def _write(self, rows: DataFrame, version: int) -> str:
         folder = storage.unique_name(f"v{version}")

@@ -1,16 +1,22 @@
 """Tables in the session catalog."""
 
+import hashlib
 import itertools
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill import storage
 from feedmill.functions.columns import quoted
+from feedmill.functions.paths import decoded
 
 PARTITIONS_PER_STATEMENT = 1000
 
+_SETTINGS = "feedmill.settings"
+_QUERY_DIGEST = "feedmill.query_digest"
+
 
 class MissingTableError(LookupError):
     """The catalog has no table of that name."""
@@ -21,14 +27,15 @@ def table_name(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """``text`` as a constant in SQL."""
     # A backslash before '{' keeps Spark from substituting ${...} variables in folder names.
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create ``database`` if it is absent, in the warehouse unless a location is given."""
-    where = f"LOCATION {_literal(storage.absolute(spark, location))}" if location else ""
+    where = f"LOCATION {literal(storage.absolute(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {where}")
 
 
@@ -78,25 +85,72 @@ def register_table(
     columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
     clauses = [f"CREATE TABLE {name} ({columns}) USING {file_format}"]
     if options:
-        settings = ", ".join(f"{_literal(key)} {_literal(text)}" for key, text in options.items())
+        settings = ", ".join(f"{literal(key)} {literal(text)}" for key, text in options.items())
         clauses.append(f"OPTIONS ({settings})")
     if partition_columns:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_columns))})")
-    spark.sql(" ".join([*clauses, f"LOCATION {_literal(location)}"]))
+    spark.sql(" ".join([*clauses, f"LOCATION {literal(location)}"]))
     return True
 
 
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+
+def location_of(spark: SparkSession, database: str, table: str) -> str:
+    return _details(spark, table_name(database, table))["Location"]
+
+
 def _check_is_external_over(spark: SparkSession, name: str, location: str) -> None:
-    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    details = _details(spark, name)
     if details.get("Type") != "EXTERNAL" or storage.absolute(spark, details["Location"]) != location:
         raise ValueError(f"{name} exists, but is not an external table over {location}")
 
 
+def register_view(spark: SparkSession, database: str, view: str, query: str, settings: str) -> bool:
+    """Define ``view`` as ``query``, with ``settings`` for its readers, and say whether that changed it.
+
+    Only a view that this function defined is ever replaced.
+    """
+    name = table_name(database, view)
+    properties = {_SETTINGS: settings, _QUERY_DIGEST: hashlib.sha256(query.encode()).hexdigest()}
+    if has_table(spark, database, view):
+        found = _properties(spark, name)
+        if _QUERY_DIGEST not in found:
+            raise ValueError(f"{name} exists, but is not a crawled table")
+        if properties.items() <= found.items():
+            return False
+    listed = ", ".join(f"{literal(key)} = {literal(text)}" for key, text in properties.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({listed}) AS {query}")
+    return True
+
+
+def view_settings(spark: SparkSession, database: str, table: str) -> str | None:
+    """The settings that :func:`register_view` stored, or None for any other table."""
+    if not has_table(spark, database, table):
+        raise MissingTableError(f"database {database!r} has no table {table!r}")
+    return _properties(spark, table_name(database, table)).get(_SETTINGS)
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
+def _partition(values: Mapping[str, str | None]) -> str:
+    spec = ", ".join(f"{quoted(key)} = {literal(text) if text else 'NULL'}" for key, text in values.items())
+    return f"PARTITION ({spec})"
+
+
+def drop_partitions(spark: SparkSession, database: str, table: str, partitions: Iterable[Mapping[str, str]]) -> None:
+    for chunk in itertools.batched(partitions, PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {table_name(database, table)} DROP IF EXISTS {', '.join(map(_partition, chunk))}")
+
+
 def add_partitions(
     spark: SparkSession,
     database: str,
     table: str,
-    partitions: Iterable[tuple[Mapping[str, str], str]],
+    partitions: Iterable[tuple[Mapping[str, str | None], str]],
 ) -> None:
     """Register each ``(values by column, folder)`` that the table does not know yet.
 
@@ -104,12 +158,15 @@ def add_partitions(
     """
     remaining = iter(partitions)
     while chunk := list(itertools.islice(remaining, PARTITIONS_PER_STATEMENT)):
-        clauses = []
-        for values, folder in chunk:
-            spec = ", ".join(f"{quoted(key)} = {_literal(text)}" for key, text in values.items())
-            clauses.append(f"PARTITION ({spec}) LOCATION {_literal(folder)}")
+        clauses = [f"{_partition(values)} LOCATION {literal(folder)}" for values, folder in chunk]
         spark.sql(f"ALTER TABLE {table_name(database, table)} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
+def partition_values(spark: SparkSession, database: str, table: str, column: str) -> DataFrame:
+    """The value of ``column`` in each partition that the catalog knows."""
+    values = F.str_to_map("partition", F.lit("/"), F.lit("="))
+    return spark.sql(f"SHOW PARTITIONS {table_name(database, table)}").select(decoded(values[column]).alias(column))
+
+
 def count_partitions(spark: SparkSession, database: str, table: str) -> int:
     return spark.sql(f"SHOW PARTITIONS {table_name(database, table)}").count()

@@ -1,6 +1,7 @@
 """Text files as unparsed lines."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 from typing import Concatenate
 
@@ -15,6 +16,9 @@ from feedmill.sources.streams import file_stream_options
 # About as many bytes as a core parses in the time that it takes to open a file.
 OPEN_COST_BYTES = 128 * 1024
 
+# The most files that an incremental job takes, and commits, in one step.
+FILES_PER_STEP = 50_000
+
 
 def reads_small_files[**P, T](
     job: Callable[Concatenate[SparkSession, P], T],
@@ -59,39 +63,57 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     return _scan(spark, root).select(_file_path(spark, root), F.col("value").alias("line"))
 
 
-def read_lines_since(spark: SparkSession, root: str, micros: int) -> DataFrame:
-    """:func:`read_lines` with ``modified_at``, of the files modified from ``micros`` since 1970 on.
-
-    Older files are not opened.
-    """
-    recent = _scan(spark, root).where(_modified_at() >= F.timestamp_micros(F.lit(micros)))
-    return recent.select(_file_path(spark, root), _modified_at(), F.col("value").alias("line"))
-
-
-def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """:func:`read_lines` with ``line_no``, from 1, and the file's ``modified_at``.
-
-    Large files stay split over many tasks and no text is sorted: a task's row counter is shifted by
-    the lines of the splits before it. The scan is stored first, because Spark may split files
-    differently a second time, once executors have come or gone.
-    """
-    scan = _scan(spark, root).select(
+def _counted_scan(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
+    scan = _scan(spark, root)
+    return (scan if only is None else scan.where(_file_path(spark, root).isin(*only))).select(
         _file_path(spark, root),
         _modified_at(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("counter"),
         F.col("value").alias("line"),
     )
-    lines, split = storage.materialize(scan, "scanned_lines"), ["file_path", "split_start"]
+
+
+def _numbered(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines with ``line_no``, and the ``n_lines`` and ``checksum`` of each split of each file.
+
+    Large files stay split over many tasks and no text is sorted: a task's row counter is shifted by
+    the lines of the splits before it.
+    """
+    split = ["file_path", "split_start"]
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("counter").alias("last"))
-        .select(*split, (lines_so_far - F.col("last")).alias("shift"))
-    )
-    line_no = (F.col("counter") + F.col("shift")).alias("line_no")
-    numbered = lines.join(storage.materialize(shifts, "line_shifts"), split)
-    return numbered.select("file_path", line_no, "modified_at", "line")
+    totals = [F.count("*").alias("n_lines"), lines_checksum().alias("checksum"), F.max("counter").alias("last")]
+    splits = lines.groupBy(*split).agg(*totals).withColumn("shift", lines_so_far - F.col("last"))
+    splits = storage.materialize(splits, "line_shifts")
+    is_counted = (F.col("last") - F.col("counter")).between(0, F.col("n_lines") - 1)
+    line_no = F.when(is_counted, F.col("counter") + F.col("shift")).otherwise(F.raise_error("the files' splits moved"))
+    return lines.join(splits, split, "left").select("file_path", line_no.alias("line_no"), "modified_at", "line"), splits
+
+
+def lines_checksum() -> Column:
+    """A sum over the ``line`` of a group, to which the sums of its parts add up."""
+    return F.sum(F.xxhash64("line").cast("decimal(28)"))
+
+
+def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`read_lines` with ``line_no``, from 1, and the file's ``modified_at``, for use at any later time.
+
+    The scan is stored first, because Spark may split files differently a second time, once
+    executors have come or gone. :func:`numbered_lines` needs no such copy.
+    """
+    return _numbered(storage.materialize(_counted_scan(spark, root), "scanned_lines"))[0]
+
+
+@contextmanager
+def numbered_lines(spark: SparkSession, root: str, only: Sequence[str] | None) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The numbered lines of the files at the paths ``only``, or of all, and each file's ``n_lines`` and ``checksum``.
+
+    No other file is opened and no text is copied. The lines must be used within the block, which
+    holds the size of the splits fixed.
+    """
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": str(expected_cores(spark))}):
+        lines, splits = _numbered(_counted_scan(spark, root, only))
+        yield lines, splits.groupBy("file_path").agg(*[F.sum(name).alias(name) for name in ("n_lines", "checksum")])
 
 
 def stream_lines(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:

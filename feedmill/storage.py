@@ -5,10 +5,12 @@ disk. Only a ``Scratch`` deletes, and only tables that it wrote itself; other wo
 to the retention rule of the shared folder.
 """
 
+import bisect
 import itertools
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,7 @@ from feedmill.session import default_settings
 
 # Once a result is stored, nothing reads the shuffle files that led to it.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|_landing_\w+|\.[^/]+\.crc)(/|$)")
 
 
 def unique_name(label: str) -> str:
@@ -51,25 +54,34 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
 
 
 class Scratch:
-    """The working tables of one job, which it can free as soon as later ones no longer need them."""
+    """The working folders of one job, which it can free as soon as it no longer needs them."""
 
     def __init__(self) -> None:
-        self._tables: list[tuple[DataFrame, str]] = []
+        self._made: list[tuple[SparkSession, str, DataFrame | None]] = []
 
     def store(self, df: DataFrame, label: str) -> DataFrame:
         """Like ``materialize``, into a new folder that ``free`` may remove."""
         path = work_folder(df.sparkSession, label)
         table = _write_and_read(df, path)
-        self._tables.append((table, path))
+        self._made.append((df.sparkSession, path, table))
         return table
 
-    def free(self, *tables: DataFrame) -> None:
+    def folder(self, spark: SparkSession, parent: str, label: str) -> str:
+        """A new path within ``parent``, and so on its file system, for the job to write to."""
+        path = f"{absolute(spark, parent)}/{unique_name(label)}"
+        self._made.append((spark, path, None))
+        return path
+
+    def free(self, *tables: DataFrame | None) -> None:
         """Remove those of ``tables`` that ``store`` returned. Any other DataFrame is left alone."""
-        for stored, path in self._tables:
+        for spark, path, stored in self._made:
             if any(stored is table for table in tables):
-                file_system, location = _locate(stored.sparkSession, path)
+                file_system, location = _locate(spark, path)
                 file_system.delete(location, True)
 
+    def free_all(self) -> None:
+        self.free(*(stored for _, _, stored in self._made))
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -144,11 +156,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that matches a glob, or None."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many files there are that are numbered from 0 without a gap, found by bisection and not by listing."""
+    limit = 1
+    while exists(spark, path_of(limit - 1)):
+        limit *= 2
+    return bisect.bisect(range(limit), False, limit // 2, limit - 1, key=lambda n: not exists(spark, path_of(n)))
+
+
+def data_files_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files below ``folder`` that are not hidden, as relative paths."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location) if file_system.exists(location) else ():
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            inner = data_files_in(spark, f"{folder}/{name}") if status.isDirectory() else [None]
+            yield from (name if path is None else f"{name}/{path}" for path in inner)
+
+
+def hidden_paths(spark: SparkSession, root: str, depth: int) -> list[str]:
+    """The files and folders up to ``depth`` folders below ``root`` that Spark's readers pass over."""
+    file_system, location = _locate(spark, root)
+    patterns = ["*/" * level + "[_.]*" for level in range(depth + 1)]
+    found = (file_system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(location, pattern)) for pattern in patterns)
+    paths = [status.getPath().toString() for statuses in found for status in statuses or ()]
+    return [path for path in paths if not _BOOKKEEPING.search(path.removeprefix(absolute(spark, root)))]
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:

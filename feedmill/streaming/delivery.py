@@ -1,5 +1,7 @@
 """Jobs that pass the lines of the delivery stream on: as raw files, as records, or once each."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,14 +13,14 @@ from feedmill.operators.parsing import malformed_lines
 from feedmill.operators.partitions import hourly_partitions
 from feedmill.operators.skew import thin_copies
 from feedmill.plans.curation import curated_records
-from feedmill.schema import CURATED_SCHEMA, HOUR_LEVELS, STREAM_SCHEMA
+from feedmill.schema import CURATED_SCHEMA, STREAM_SCHEMA
+from feedmill.sinks.landing import Landings, write_raw_files
 from feedmill.sources.parquet import read_parquet
 from feedmill.sources.streams import stream_table
 from feedmill.streaming import runs
 
 FLUSH_BYTES = 1024 * 1024
 FLUSH_INTERVAL = "300 seconds"
-TYPICAL_LINE_BYTES = 256
 
 _LINE_COLUMNS = ["line", "record_id", "arrived_at"]
 
@@ -34,18 +36,25 @@ def deliver(
     checkpoint: str,
     interval: str | None = FLUSH_INTERVAL,
     flush_bytes: int = FLUSH_BYTES,
-    line_bytes: int = TYPICAL_LINE_BYTES,
+    after_landing: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Land every ``line`` once, unparsed, in text files under the UTC hour of ``arrived_at``.
 
     A stream without that column is filed under the time of its batch. Files are closed every
-    ``interval``, or earlier at about ``flush_bytes``; Spark counts rows, so that size is turned
-    into a number of lines of ``line_bytes``. No state is kept and nothing is shuffled.
+    ``interval``, and none exceeds ``flush_bytes`` by more than its last line. No state is kept and
+    nothing is shuffled. ``after_landing`` is called after each batch, and again if that is repeated.
     """
     moment = "arrived_at" if "arrived_at" in stream.columns else None
-    filed = hourly_partitions(stream, moment).select(*HOUR_LEVELS, "line")
-    lines_per_file = max(1, flush_bytes // line_bytes)
-    return runs.append_files(filed, raw_zone, checkpoint, interval, "text", HOUR_LEVELS, lines_per_file)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        landings = Landings(batch.sparkSession, f"{checkpoint}/landings")
+        if batch_id >= landings.count:
+            landings.land({raw_zone: lambda path: write_raw_files(batch, moment, path, flush_bytes)})
+        if after_landing is not None:
+            after_landing()
+
+    storage.make_folder(stream.sparkSession, raw_zone)
+    return runs.start(stream, stream.writeStream.foreachBatch(land), checkpoint, interval)
 
 
 def reject_malformed(

@@ -4,7 +4,7 @@ Every job takes an ``interval``. With one, such as '300 seconds', it runs until
 None it takes what has arrived since its last run and then ends.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,15 +35,7 @@ def start(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def append_files(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    interval: str | None = None,
-    file_format: str = "parquet",
-    partition_by: Sequence[str] = (),
-    max_rows_per_file: int | None = None,
-) -> StreamingQuery:
+def append_files(stream: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append each row exactly once: readers of ``path`` see the files of committed batches only.
 
     That would also hide any files from before the stream, so a folder with such files is refused.
@@ -51,12 +43,7 @@ def append_files(
     spark = stream.sparkSession
     if not storage.is_stream_output(spark, path) and any(storage.names_in(spark, path)):
         raise FileExistsError(f"{path} holds files that the log of a stream would hide")
-    writer = stream.writeStream.format(file_format).option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if max_rows_per_file is not None:
-        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
-    return start(stream, writer, checkpoint, interval)
+    return start(stream, stream.writeStream.format("parquet").option("path", path), checkpoint, interval)
 
 
 def for_each_batch(

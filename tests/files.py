@@ -1,7 +1,15 @@
 """Small file trees for the tests."""
 
+import itertools
+import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
+import pytest
+
+from feedmill import storage
+
 
 def write_files(root: Path, files: dict[str, str | list[str]]) -> str:
     """Write each text as it is, or each list as lines, and return ``root``."""
@@ -28,3 +36,25 @@ def forget_last_commit(checkpoint: Path | str) -> None:
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for path in [commits / str(last), commits / f".{last}.crc"]:
         path.unlink(missing_ok=True)
+
+
+def spoil(path: Path) -> None:
+    """Corrupt a file behind the back of any listing, so that a test notices if it is read again."""
+    before = path.stat()
+    path.write_text("x" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+@contextmanager
+def stopping_at(monkeypatch: pytest.MonkeyPatch, point: str) -> Iterator[None]:
+    """Stop the block's landing before its 'receipt', or after it with a first file having made its 'move'."""
+    move, moved = storage.move, itertools.count()
+
+    def move_until_stopped(spark, source: str, target: str) -> None:
+        if point == "receipt" or (not target.endswith(".json") and next(moved)):
+            raise InterruptedError
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "move", move_until_stopped)
+        yield

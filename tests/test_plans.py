@@ -10,13 +10,12 @@ from feedmill.plans import curation, loading
 from feedmill.reports import counts, estimates, profiles, quality, raw_lines, trends
 from feedmill.session import default_settings
 from feedmill.sinks.endpoint import StandInEndpoint, put_batches
-from feedmill.sources.text import read_lines, read_lines_since, read_numbered_lines, reads_small_files
+from feedmill.sources.text import numbered_lines, read_lines, read_numbered_lines, reads_small_files
 from tests.files import write_files
 from tests.odd_tables import record_line
 
 # The JVM interprets a method of more bytes than this instead of compiling it.
 JIT_LIMIT = 8000
-YEAR_2100 = 4_102_444_800 * 10**6
 
 IN_THE_JVM = [
     counts.orgs_per_signal_rollup,
@@ -89,8 +88,8 @@ def test_the_large_files_of_a_zone_are_not_packed_into_one_task(spark, tmp_path)
 
 
 def test_old_files_are_not_scanned(spark, tree):
-    assert read_lines_since(spark, tree, 0).rdd.getNumPartitions() == 1
-    assert read_lines_since(spark, tree, YEAR_2100).rdd.getNumPartitions() == 0
+    with numbered_lines(spark, tree, ["other"]) as (lines, sizes):
+        assert lines.isEmpty() and sizes.isEmpty()
 
 
 @pytest.mark.parametrize("report", IN_THE_JVM, ids=lambda report: report.__name__)

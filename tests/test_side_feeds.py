@@ -44,6 +44,17 @@ def test_a_discovered_schema_keeps_every_value_and_no_empty_column(spark, tmp_pa
     assert rows_of(written) == [("A", 10, None, 1.5), ("B", None, "n/a", 2.0), ("C", None, None, 3.0)]
 
 
+def test_every_line_of_a_discovered_feed_is_a_row_a_reject_a_header_or_blank(spark, tmp_path):
+    files = {"f/one": 'org;staff\nA;1\n\nB;2\n"open;3\nC', "f/two": "D;4;wide\nE;5", "stray": "F;6"}
+    assert set(rows_of(side_feeds.curate_feeds(files_of(spark, files), str(tmp_path)).select("n_rows"))) == {(3,)}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/_rejects/lines").select("file_path", "line_no", "reason")) == [
+        ("f/one", 5, "bad_quote"),
+        ("f/one", 6, "too_few_fields"),
+        ("f/two", 1, "too_many_fields"),
+        ("stray", 1, "no_feed"),
+    ]
+
+
 def test_curated_feeds_hold_as_many_values_as_the_crawl_counts(spark, data_dir):
     crawled = side_feeds.crawl_side_feeds(spark, data_dir).where("inferred_type NOT IN ('string', 'void')")
     written = side_feeds.curate_feed_with_discovered_schema(spark, data_dir).groupBy("feed", "position").sum("n_values")

@@ -1,6 +1,7 @@
 """The batch stages on real files. The lines are made up, and some are corrupted on purpose."""
 
 import dataclasses
+import gzip
 import os
 from collections import Counter
 from pathlib import Path
@@ -9,14 +10,15 @@ import pytest
 from pyspark import TaskContext
 
 from feedmill import cli, storage
-from feedmill.plans import crawling, curation, loading, raw_zone
+from feedmill.feed import Classifier, Curation
+from feedmill.functions.delimited import Dialect
+from feedmill.plans import crawling, curation, loading, publishing, raw_zone
 from feedmill.plans.end_to_end import ChainConfig, run_chain
 from feedmill.schema import HOUR_LEVELS
-from feedmill.sinks.files import append_to_raw_zone
 from feedmill.sources import catalog
 from feedmill.sources.parquet import load_table
 from tests.comparing import rows_of
-from tests.files import forget_last_commit, visible_files, write_files
+from tests.files import spoil, stopping_at, visible_files, write_files
 from tests.odd_tables import HEADER_LINE, NEW_YEAR, record_line, write_tables
 
 A_X, A_Y, B_NONE = record_line("a", "x"), record_line("a", "y"), record_line("b", None)
@@ -114,15 +116,28 @@ def test_the_ledger_lets_each_export_land_once(spark, tmp_path, monkeypatch):
     write_exports(folder, {"one.csv": ["a", "b", "grown"]})
     assert load() == (1, {"a": 2, "b": 1, "c": 1, "grown": 1})
 
-    def land_and_stop(*args):
-        append_to_raw_zone(*args)
-        raise InterruptedError
+    write_exports(folder, {"one.csv": ["rewritten", "b", "grown", "e"]})
+    assert load() == (1, {"a": 2, "b": 2, "c": 1, "grown": 2, "rewritten": 1, "e": 1})
 
-    write_files(folder, {"three.csv": ["c", "d"]})
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(loading, "append_to_raw_zone", land_and_stop)
+
+@pytest.mark.parametrize("stop", ["receipt", "move"])
+def test_a_stopped_load_is_settled_without_opening_old_exports(spark, tmp_path, monkeypatch, stop):
+    folder, raw = tmp_path / "exports", f"{tmp_path}/raw"
+    refusals = spark.createDataFrame([("two.csv", 2, "busy")], "file_name string, line_no long, error_code string")
+
+    def load():
+        loading.load_new_exports(spark, str(folder), raw, f"{tmp_path}/ledger", rejections=refusals)
+        return sorted(b"".join(visible_files(raw).values()).decode().split())
+
+    write_exports(folder, {"one.csv": ["a", "b"]})
+    (folder / "old.csv.gz").write_bytes(gzip.compress(b"z\n"))
+    assert load() == ["a", "b", "z"]
+    (folder / "one.csv").unlink()
+    spoil(folder / "old.csv.gz")
+    write_exports(folder, {"two.csv": ["a", "c"]})
+    with stopping_at(monkeypatch, stop):
         load()
-    assert load() == (1, {"a": 2, "b": 1, "c": 2, "grown": 1, "d": 1})
+    assert load() == load() == ["a", "a", "b", "c", "z"]
 
 
 @pytest.mark.parametrize("block_size", [1000, 50_000, 10**9])
@@ -150,23 +165,55 @@ def test_a_crawl_registers_typed_columns_and_hours(spark, zone, database):
 
     first = definition()
     crawling.crawl_records(spark, zone, database, "2019")
-    assert definition() == first and catalog.count_partitions(spark, database, "2019") == 2
+    assert definition() == first and catalog.count_partitions(spark, database, "2019_lines") == 3
 
     write_files(Path(zone), {"2020/01/01/01/three.txt": ["n/a" + A_X[1:]]})
     crawling.crawl_records(spark, zone, database, "2019")
     assert catalog.read_table(spark, database, "2019").dtypes[0] == ("col0", "string")
-    assert catalog.count_partitions(spark, database, "2019") == 3
+    assert catalog.count_partitions(spark, database, "2019_lines") == 4
+
+
+def test_a_crawled_table_serves_exactly_the_records_at_every_depth(spark, tmp_path, zone, database, caplog):
+    levels = "/".join(f"{level}={value}" for level, value in zip(HOUR_LEVELS, ["2020", "01", "01", "00"]))
+    quoted = record_line('"say ""hi"";"', '""')
+    more = {f"{levels}/a.txt": [A_X], "2020/01/01/00/retry/b c.txt": [quoted, "bad"], "top.txt": [A_Y], "_x/y": [A_X]}
+    write_files(Path(zone), more)
+    crawling.crawl_records(spark, zone, database, "raw")
+    assert "1 hidden paths" in caplog.text
+
+    expected = curation.curate_files(spark, zone, f"{tmp_path}/a", f"{tmp_path}/a_rejects")
+    served = catalog.read_table(spark, database, "raw").select("col9", "col2", *HOUR_LEVELS)
+    assert rows_of(served) == rows_of(expected.select("signal", "orgs_bvid", *HOUR_LEVELS))
+    assert served.count() == 7
+    assert rows_of(curation.curate_table(spark, "job", database, "raw", f"{tmp_path}/b")) == rows_of(expected)
+    rejects = [rows_of(spark.read.parquet(f"{tmp_path}/{name}_rejects").select("file_path", "line")) for name in "ab"]
+    assert rejects[0] == rejects[1] and len(rejects[0]) == 3
+
+
+def test_another_feed_needs_only_other_settings(spark, tmp_path, database):
+    zone = write_files(tmp_path / "raw", {"2020/01/01/00/f.txt": ["ORG,kind,Staff", "+1,'a,b',7", "+2,c,many", "x;y"]})
+    classifier = Classifier(["org", "kind", "staff"], Dialect(",", "'"), ignore_header_case=True)
+    fields = [("col0", "orgs_bvid", "string"), ("col1", "signal", "string"), ("col2", "staff", "long")]
+    mapping = [(raw, kind, name, kind) for raw, name, kind in fields + [(c, c, "string") for c in HOUR_LEVELS]]
+    crawling.crawl_records(spark, zone, database, "orgs", classifier)
+    written = curation.curate_table(spark, "job", database, "orgs", f"{tmp_path}/orgs", Curation(mapping, "keep"))
+    assert rows_of(written.select("orgs_bvid", "signal", "staff.*")) == [("+1", "a,b", 7, None), ("+2", "c", None, "many")]
+
+    config = ChainConfig(None, str(tmp_path), database, classifier=classifier, curation=Curation(mapping, "keep"))
+    assert rows_of(run_chain(spark, config)) == [("a,b", 1), ("c", 1)]
+    with pytest.raises(Exception, match="not a long: many"):
+        curation.curate_table(spark, "job", database, "orgs", f"{tmp_path}/strict", Curation(mapping, "error"))
 
 
 def test_a_crawl_never_replaces_another_table(spark, tmp_path, zone, database):
     spark.range(1).write.saveAsTable(catalog.table_name(database, "taken"))
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="not a crawled table"):
         crawling.crawl_records(spark, zone, database, "taken")
     assert catalog.read_table(spark, database, "taken").count() == 1
 
 
 def test_recrawls_add_new_hours_and_reveal_late_files(spark, zone, database):
-    assert crawling.register_raw_lines(spark, zone, database, "lines") == 2
+    assert crawling.register_raw_lines(spark, zone, database, "lines") == 3
     first = storage.materialize(crawling.partition_sizes(spark, database, "lines"), "first_crawl")
     assert [row[4:] for row in rows_of(first)] == [(5, 1), (3, 1)]
     write_files(Path(zone), {"2019/12/31/23/late.txt": [""], "2020/01/01/it's/deep/new.txt": ["x"]})
@@ -229,17 +276,26 @@ def test_the_counted_columns_are_written_even_if_empty(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/curated").columns == ["id", "orgs_bvid", "signal"]
 
 
-def test_incremental_runs_take_each_file_once(spark, tmp_path, zone):
-    paths = [zone, *(f"{tmp_path}/{name}" for name in ("curated", "rejects", "progress"))]
-    assert curation.curate_new_files(spark, *paths, run_no=1).count() == 4
+@pytest.mark.parametrize(("stop", "late_run", "from_catalog"), [("receipt", 3, False), ("move", 2, True)])
+def test_incremental_runs_take_each_file_once(spark, tmp_path, zone, database, monkeypatch, stop, late_run, from_catalog):
+    target, rejects, progress = (f"{tmp_path}/{name}" for name in ("curated", "rejects", "progress"))
+
+    def run(run_no):
+        if not from_catalog:
+            return curation.curate_new_files(spark, zone, target, rejects, progress, run_no)
+        crawling.register_raw_lines(spark, zone, database, "raw_lines")
+        return curation.curate_table_increment(spark, "job", database, "raw", target, run_no, rejects)
+
+    (Path(zone) / "old.txt.gz").write_bytes(gzip.compress(b"\n"))
+    crawling.crawl_records(spark, zone, database, "raw")
+    assert run(1).count() == 4
+    spoil(Path(zone) / "old.txt.gz")
     write_exports(Path(zone), {"2019/12/31/23/late.txt": [record_line("late", "z"), "bad"]})
-    curation.curate_new_files(spark, *paths, run_no=2)
-    for output in ("records", "rejects"):
-        forget_last_commit(f"{tmp_path}/progress/{output}")
+    with stopping_at(monkeypatch, stop):
+        run(2)
     for run_no in (3, 4):
-        records = curation.curate_new_files(spark, *paths, run_no=run_no)
-        assert rows_of(records.select("signal", "run_no")) == [("a", 1)] * 3 + [("b", 1), ("late", 2)]
-    assert spark.read.parquet(paths[2]).count() == 3
+        assert rows_of(run(run_no).select("signal", "run_no")) == [("a", 1)] * 3 + [("b", 1), ("late", late_run)]
+    assert spark.read.parquet(rejects).count() == 3
 
 
 def test_compaction_keeps_every_line_in_its_folder(spark, tmp_path):
@@ -312,9 +368,7 @@ def test_the_chain_reads_only_the_days_that_changed(spark, tmp_path):
 
     # Spoil the old day behind the listing's back: reading it again would change the counts.
     (landed,) = Path(config.raw_zone).rglob("part-*")
-    before = landed.stat()
-    landed.write_text("x" * before.st_size)
-    os.utime(landed, ns=(before.st_atime_ns, before.st_mtime_ns))
+    spoil(landed)
 
     write_files(Path(config.raw_zone), {"2020/01/02/00/delivered.txt": [A_Y]})
     assert rows_of(run_chain(spark, config)) == [("a", 2), ("b", 0)]
@@ -329,6 +383,20 @@ def test_the_chain_reads_only_the_days_that_changed(spark, tmp_path):
     ]
 
 
+def test_the_chain_leaves_nothing_stale_and_idles_without_writing(spark, tmp_path):
+    config = ChainConfig(None, str(tmp_path), storage.unique_name("chain"))
+    zone = Path(write_files(Path(config.raw_zone), ZONE))
+    assert rows_of(run_chain(spark, config)) == [("a", 2), ("b", 0)]
+    run_chain(spark, config)
+    assert publishing.counts_table(spark, config.counts).version == 1
+
+    write_files(zone, {"2019/12/31/23/one.txt": [HEADER_LINE], "2020/01/01/00/two.txt": [A_Y]})
+    (zone / "2020/01/shallow.txt").unlink()
+    assert rows_of(run_chain(spark, config)) == [("a", 1)]
+    assert signals_of(spark.read.parquet(config.curated)) == [("a", "y")]
+    assert spark.read.parquet(config.rejects).isEmpty()
+
+
 def test_the_stages_connect_on_the_command_line(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     exports = write_exports(tmp_path / "exports", {"a.csv": [A_X, A_Y]})

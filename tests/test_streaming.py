@@ -8,8 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill import storage
 from feedmill.functions.sql import classified, levels_of, records, signal_counts
+from feedmill.plans.end_to_end import ChainConfig, run_stream_chain
 from feedmill.plans.loading import load_lines, read_raw_zone
+from feedmill.plans.publishing import counts_table
 from feedmill.schema import CURATED_SCHEMA, HOUR_LEVELS, STREAM_SCHEMA
 from feedmill.sources.parquet import load_table
 from feedmill.sources.streams import stream_parquet
@@ -45,7 +48,24 @@ def test_delivery_lands_each_line_once(spark, odd_dir, tmp_path, restarts):
         runs.finish(delivery.deliver(stream, f"{tmp_path}/raw", f"{tmp_path}/progress", None, flush_bytes=1024))
     expected = run_sql(f"SELECT {levels_of('arrived_at')}, line FROM stream_records", odd_dir)
     assert_same_rows(read_raw_zone(spark, f"{tmp_path}/raw").select(*HOUR_LEVELS, "line"), expected)
-    assert max(text.count(b"\n") for text in visible_files(tmp_path / "raw").values()) == 4
+    assert max(map(size_before_last_line, visible_files(tmp_path / "raw").values())) < 1024
+
+
+def size_before_last_line(text):
+    return text.rfind(b"\n", 0, -1) + 1
+
+
+def test_the_stream_chain_keeps_the_flush_size_with_long_lines_across_a_restart(spark, tmp_path):
+    config = ChainConfig(None, f"{tmp_path}/data", storage.unique_name("chain"), flush_interval=None)
+    for wave in "ab":
+        lines = [record_line(wave, f"org{n}").replace("title", "é" * 100_000) for n in range(12)]
+        inbox = write_files(tmp_path / "inbox", {f"{wave}.txt": lines})
+        runs.finish(run_stream_chain(stream_lines(spark, inbox), config))
+        forget_last_commit(config.stream_progress)
+    assert rows_of(counts_table(spark, config.counts).read()) == [("a", 12), ("b", 12)]
+    files = visible_files(config.raw_zone).values()
+    assert sum(text.count(b"\n") for text in files) == 24
+    assert 800_000 < max(map(size_before_last_line, files)) < config.flush_bytes
 
 
 def test_delivery_runs_on_its_interval_and_files_untimed_lines_by_the_clock(spark, tmp_path):
@@ -63,14 +83,18 @@ def test_delivery_runs_on_its_interval_and_files_untimed_lines_by_the_clock(spar
     assert rows_of(landed.select("line")) == [("one",), ("two",)]
 
 
-def test_loads_and_streams_cannot_hide_each_others_files(spark, tmp_path):
-    inbox = write_files(tmp_path / "inbox", {"a.txt": ["one"]})
-    stream, loaded = stream_lines(spark, inbox), write_files(tmp_path / "loaded", {"2020/01/01/00/a.txt": ["old"]})
+def test_loads_and_streams_share_a_zone_but_no_log_may_hide_files(spark, tmp_path):
+    stream, raw = stream_lines(spark, write_files(tmp_path / "inbox", {"a.txt": ["one"]})), f"{tmp_path}/raw"
+    exported = spark.createDataFrame([(NEW_YEAR, "two")], "uploaded_at timestamp, line string")
+    load_lines(exported, raw)
+    runs.finish(delivery.deliver(stream, raw, f"{tmp_path}/progress", None))
+    assert rows_of(read_raw_zone(spark, raw).select("line")) == [("one",), ("two",)]
+
     with pytest.raises(FileExistsError, match="hide"):
-        delivery.deliver(stream, loaded, f"{tmp_path}/progress", None)
-    runs.finish(delivery.deliver(stream, f"{tmp_path}/raw", f"{tmp_path}/progress", None))
+        runs.append_files(stream, raw, f"{tmp_path}/refused")
+    runs.finish(runs.append_files(stream, f"{tmp_path}/logged", f"{tmp_path}/appended"))
     with pytest.raises(ValueError, match="hide"):
-        load_lines(spark.createDataFrame([(NEW_YEAR, "two")], "uploaded_at timestamp, line string"), f"{tmp_path}/raw")
+        load_lines(exported, f"{tmp_path}/logged")
 
 
 def test_stream_curation(spark, odd_dir, tmp_path, restarts):
