@@ -2,7 +2,8 @@
 
 A word's features are its subsequences of three characters, the marks for its start and end
 included. Each is weighted down by the characters that it skips, so a word stays close to itself
-when characters are inserted, dropped or swapped.
+when characters are inserted, dropped or swapped. The normalised kernel k is used as k^2 + k^16: the
+first term tolerates such changes, and the second tells a word from its innocent neighbours.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,6 @@ from feedmill.llm.arrays import offsets_of, ranges, run_starts
 
 DECAY = 0.7
 MAX_SKIPPED = 3
-POWER = 2
 WORDS_AT_ONCE = 512
 
 
@@ -55,9 +55,9 @@ class Landmarks:
         self.offsets, self.owners, self.weights = offsets_of(sizes), owners[order], weights[order]
 
     def kernel(self, words: Sequence[str], coefficients: np.ndarray | None = None) -> np.ndarray:
-        """The normalised kernel to the ``POWER``, words by landmarks, or its product with ``coefficients``."""
+        """For each word a row of k^2 and then k^16 with each landmark, or its product with ``coefficients``."""
         width = len(self.words)
-        result = np.zeros((len(words), width) if coefficients is None else len(words), np.float32)
+        result = np.zeros((len(words), 2 * width) if coefficients is None else len(words), np.float32)
         for numbers, rows, keys, weights in _feature_batches(words):
             slots = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             shared = np.flatnonzero(self.keys[slots] == keys)
@@ -66,11 +66,15 @@ class Landmarks:
             postings = ranges(firsts, sizes)
             cells = np.repeat(rows[shared] * width, sizes) + self.owners[postings]
             products = np.repeat(weights[shared], sizes) * self.weights[postings]
-            values = np.bincount(cells, products, len(numbers) * width).reshape(-1, width) ** POWER
+            wide = np.square(np.bincount(cells, products, len(numbers) * width).astype(np.float32)).reshape(-1, width)
+            values = np.hstack([wide, np.square(np.square(np.square(wide * (wide > 0.1))))])
             result[numbers] = values if coefficients is None else values @ coefficients
         return result
 
     def whitening(self) -> np.ndarray:
         """The Nyström map: kernel rows times this matrix have the kernel as their inner products."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words).astype(np.float64))
+        width, rows = len(self.words), self.kernel(self.words).astype(np.float64)
+        gram = np.zeros((2 * width, 2 * width))
+        gram[:width, :width], gram[width:, width:] = np.hsplit(rows, 2)
+        values, vectors = np.linalg.eigh(gram)
         return vectors[:, values > 1e-5] / np.sqrt(values[values > 1e-5])

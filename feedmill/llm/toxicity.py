@@ -26,11 +26,14 @@ from feedmill.llm.words import Words, byte_strings
 
 THRESHOLD = 0.7
 MAX_WORD = 24
+MAX_SENTENCE = 20
 MIN_SPELLED = 3
+USUAL_WORDS = (100, 5000)
 CACHED_WORDS = 600_000
 TELLING_WORDS = 3
 STEM_CHARS = 5
 FOLDS = 4
+MISSPELT_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class Training:
     max_bytes: int = 8 << 20
     max_sentences: int = 6000
     n_landmarks: int = 256
-    cost: float = 1.0
+    cost: float = 3.0
     seed: int = 0
 
 
@@ -50,7 +53,8 @@ class Sentences:
     """The words of some texts: word ``codes[i]`` of the ``vocabulary`` is in sentence ``owners[i]``.
 
     Words are lower-cased and keep only letters and digits. Single characters in a row also count as
-    the word that they spell, and a very long word counts as its overlapping parts.
+    the word that they spell, a very long word counts as its overlapping parts, and a run-on sentence
+    as several, so that faint likenesses cannot add up to an insult.
     """
 
     vocabulary: np.ndarray
@@ -67,6 +71,8 @@ class Sentences:
         opens[1:] = np.isin(data[words.ends - 1], list(b".!?"))
         opens[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
         opens[words.offsets] = True
+        places = np.arange(len(opens))
+        opens = (places - np.maximum.accumulate(places * opens)) % MAX_SENTENCE == 0
         owners, text_of = np.cumsum(opens[:-1]) - 1, owners_of(words.counts)
 
         raw = pa.array([word.decode(errors="replace") for word in byte_strings(words.vocabulary)], pa.string())
@@ -94,11 +100,14 @@ class Sentences:
         return np.bincount(self.owners, word_values[self.codes], len(self.texts))
 
     def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """For each text: its highest margin, how much its sentences lean to toxic in all, and its length."""
-        highest = np.full(len(self.n_words), -1.0)
-        np.maximum.at(highest, self.texts, np.minimum(margins, 1))
-        leaning = np.bincount(self.texts, np.maximum(margins + 0.5, 0), len(self.n_words))
-        return np.column_stack([highest, np.log1p(leaning), np.log1p(self.n_words) / 8, np.ones(len(highest))])
+        """For each text: its two highest margins, all its positive ones together, its length, and 1."""
+        n_texts, order = len(self.n_words), np.lexsort([-margins, self.texts])
+        ranks = np.arange(len(order)) - np.searchsorted(self.texts, self.texts)
+        highest = np.full((n_texts, 2), -1.0)
+        highest[self.texts[ranks < 2], ranks[ranks < 2]] = np.clip(margins[order[ranks < 2]], -1, 1.5)
+        in_all = np.bincount(self.texts, np.maximum(margins, 0), n_texts)
+        length = np.log1p(np.clip(self.n_words, *USUAL_WORDS)) / 8
+        return np.column_stack([highest, np.log1p(in_all), length, np.ones(n_texts)])
 
 
 @dataclass(frozen=True)
@@ -164,14 +173,15 @@ def _telling_words(sample: Sentences, is_toxic: np.ndarray, used: np.ndarray) ->
     return places[(np.arange(len(places)) - best < TELLING_WORDS) & (strength >= strength[best] / 2)], strengths
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Weights, the bias last, that minimise the squared hinge loss, by Newton steps in the primal."""
     features = np.column_stack([features, np.ones(len(features))])
-    ridge = np.diag(np.append(np.ones(features.shape[1] - 1), 1e-3)) / (2 * cost)
+    ridge = np.diag(np.append(np.ones(features.shape[1] - 1), 1e-3)) / 2
     active = np.ones(len(signs), bool)
     for _ in range(20):
         rows = features[active]
-        weights = np.linalg.solve(rows.T @ rows + ridge, rows.T @ signs[active])
+        weighted = rows.T * costs[active]
+        weights = np.linalg.solve(weighted @ rows + ridge, weighted @ signs[active])
         active, before = signs * (features @ weights) < 1, active
         if np.array_equal(active, before) or not active.any():
             break
@@ -197,7 +207,7 @@ def _fit_machine(sample: Sentences, is_toxic: np.ndarray, used: np.ndarray, trai
         distinct, row_of = np.unique(sentences, return_inverse=True)
         places = np.flatnonzero(np.isin(sample.owners, distinct))
         places = places[np.argsort(sample.codes[places], kind="stable")]
-        rows = np.zeros((len(distinct), len(named_words)), np.float32)
+        rows = np.zeros((len(distinct), len(whitening)), np.float32)
         for some in np.array_split(places, len(places) // 20_000 + 1):
             codes, code_of = np.unique(sample.codes[some], return_inverse=True)
             values = landmarks.kernel(sample.vocabulary[codes])[code_of]
@@ -214,8 +224,10 @@ def _fit_machine(sample: Sentences, is_toxic: np.ndarray, used: np.ndarray, trai
     rows = np.vstack([toxic_rows, altered, kernel_rows(rng.permutation(clean)[: training.max_sentences])])
 
     def fitted(rows: np.ndarray) -> Machine:
-        weights = _fit_svm(rows @ whitening, np.where(np.arange(len(rows)) < 2 * len(telling), 1.0, -1.0), training.cost)
-        return Machine(landmarks, whitening @ weights[:-1], weights[-1])
+        kind = np.minimum(np.arange(len(rows)) // len(telling), 2)
+        costs = training.cost * np.where(kind == 1, MISSPELT_WEIGHT, 1)
+        weights = _fit_svm(rows @ whitening, np.where(kind < 2, 1.0, -1.0), costs)
+        return Machine(landmarks, (whitening @ weights[:-1]).astype(np.float32), weights[-1])
 
     margins = _margins(fitted(rows), sample, used & ~is_toxic)[clean]
     worst = np.argsort(-margins)[: min(training.max_sentences, np.count_nonzero(margins > -0.8))]
@@ -274,14 +286,19 @@ def fit_toxicity(
     labels = labels.select(named(id_column).cast("long"), named(label_column).cast("boolean")).toDF("doc", "toxic")
     labels = labels.dropna().groupBy("doc").agg(F.max("toxic").alias("toxic"))
     table, counts = _draw_sample(keyed_texts(docs, id_column, text_column), labels, training)
-    is_toxic, n_toxic, n_clean = table["toxic"].to_numpy().astype(bool), counts.get(True, 0), counts.get(False, 0)
+    return _fit_model(table, counts.get(True, 0), counts.get(False, 0), training)
+
+
+def _fit_model(table: pa.Table, n_toxic: int, n_clean: int, training: Training) -> ToxicityModel:
+    """Fit on a sample of ``n_toxic`` and ``n_clean`` texts, whose shares the curve restores."""
+    is_toxic = table["toxic"].to_numpy().astype(bool)
     sample = Sentences.of(table["text"].combine_chunks())
     machine = _fit_machine(sample, is_toxic, np.ones(len(table), bool), training)
     if machine is None:
-        return ToxicityModel(None, np.array([0, 0, 0, np.log((n_toxic + 1) / (n_clean + 1))]))
+        return ToxicityModel(None, np.array([0, 0, 0, 0, np.log((n_toxic + 1) / (n_clean + 1))]))
 
     folds = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic)) % FOLDS
-    evidence = np.zeros((len(table), 4))
+    evidence = np.zeros((len(table), 5))
     for held in (folds == fold for fold in range(FOLDS)):
         margins = _margins(_fit_machine(sample, is_toxic, ~held, training), sample, held)
         evidence[held] = sample.evidence(margins)[held]
