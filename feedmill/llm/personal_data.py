@@ -96,7 +96,7 @@ def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     edges = storage.materialize(edges, "pattern_edges")
     weight = F.when(F.col("is_open"), settings.unknown_weight).otherwise(1.0)
     sizes = edges.groupBy("pattern").agg(F.sum(weight).alias("size"), F.count("*").alias("n_values"))
-    sizes = sizes.where(F.col("n_values") >= settings.min_support)
+    sizes = storage.materialize(sizes.where(F.col("n_values") >= settings.min_support), "pattern_sizes")
     unknown = edges.where("is_open").select("pattern", "value")
     seeds = edges.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
 
@@ -112,6 +112,7 @@ def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
             .withColumn("confidence", F.col("mass") / (F.col("size") + F.col("settled") + settings.prior))
             .where(F.col("confidence") >= settings.min_confidence)
         )
+        trusted = storage.materialize(trusted.select("pattern", "kind", "confidence"), "trusted_patterns")
         votes = unknown.join(trusted, "pattern").where(is_plausible(F.col("kind"), F.col("value")))
         votes = votes.groupBy("value", "kind").agg((1 - F.product(1 - F.col("confidence"))).alias("confidence"))
         best = votes.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
