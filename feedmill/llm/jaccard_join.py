@@ -14,6 +14,7 @@ Pairs are never emitted: a comparison returns each set's number of links and a s
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from xxhash import xxh3_128_digest
 
 from feedmill.llm.arrays import fold, offsets_of, owners_of, pack, ranges, unpack
 from feedmill.llm.documents import KEY, KEY_FIELDS, NO_ID, Columns, chunks, keyed_texts, map_texts, with_facts
+from feedmill.llm.messages import delivered, each
 from feedmill.llm.words import Words
 from feedmill.operators.graphs import connected_components
 from feedmill.operators.skew import salted_lookup, with_group_values
@@ -32,11 +34,13 @@ from feedmill.storage import Scratch, unique_name
 SKETCH_SLOTS = 1 << 22
 SKETCH_SLICES = 16
 PREFIX_MATCHES = 3
+TOKENS_PER_FURTHER_MATCH = 30
 BLOCK_SETS = 2048
 COLUMNS_AT_ONCE = 2048
-_PROFILES = f"{KEY_FIELDS}, size long, fingerprint binary, prefix array<long>"
+_PROFILES = f"{KEY_FIELDS}, size long, needed long, fingerprint binary, prefix array<long>"
 _MEMBERS = "group long, block long, set long, copies long, tokens binary"
-_BLOCKS = "group long, block long, least long, most long, union binary, members binary, columns binary"
+_BLOCKS = "group long, least long, most long, n_tokens long, union binary, members binary, columns binary"
+_CONTENT = ["union", "members", "columns"]
 _LINKS = "set long, root long, n_links long"
 
 
@@ -73,28 +77,34 @@ class Similarity:
         yield pa.record_batch({"slice": range(SKETCH_SLICES), "counts": slices})
 
     def profiles(self, chunk: pa.RecordBatch, heat: np.ndarray) -> Columns:
-        """Prefixes are long enough for linked sets to share ``PREFIX_MATCHES`` tokens there, or all they share."""
+        """Each set's prefix, and how many of its tokens are ``needed`` in the prefix of any partner.
+
+        A prefix is n tokens longer than what the set may lack in a partner, so it holds the first n
+        that they share. That n grows with the size, and a partner is at least as large as the overlap.
+        """
         sets = self.token_sets(chunk["text"])
-        prefixes = []
-        for tokens in sets:
-            length = len(tokens) - self.overlap_needed(len(tokens)) + PREFIX_MATCHES
-            prefixes.append(tokens[np.argsort(heat[tokens % SKETCH_SLOTS], kind="stable")[:length]])
+        sizes = np.fromiter(map(len, sets), np.int64)
+        overlaps = self.overlap_needed(sizes)
+        lengths = sizes - overlaps + PREFIX_MATCHES + sizes // TOKENS_PER_FURTHER_MATCH
+        orders = (np.argsort(heat[tokens % SKETCH_SLOTS], kind="stable") for tokens in sets)
         return {
             **{name: chunk[name] for name in KEY},
-            "size": [len(tokens) for tokens in sets],
+            "size": sizes,
+            "needed": np.minimum(overlaps, PREFIX_MATCHES + overlaps // TOKENS_PER_FURTHER_MATCH),
             "fingerprint": [xxh3_128_digest(tokens) if len(tokens) else None for tokens in sets],
-            "prefix": prefixes,
+            "prefix": [tokens[order[:length]] for tokens, order, length in zip(sets, orders, lengths)],
         }
 
     def members(self, chunk: pa.RecordBatch) -> Columns:
         tokens = [part.tobytes() for part in self.token_sets(chunk["text"])]
         return {**{name: chunk[name] for name in ("group", "block", "set", "copies")}, "tokens": tokens}
 
-    def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["is_same"].to_pylist())
-            found = [self._links(Block.of(a), Block.of(b), is_same) for a, b, is_same in sides]
-            yield pa.record_batch(dict(zip(("set", "root", "n_links"), np.hstack([np.zeros((3, 0), int), *found]))))
+    def compare(self, _: int, rows: Iterator[dict]) -> Iterator[Columns]:
+        """Compare a block, which comes first, with itself and with each block that was sent to it."""
+        host = Block.of(next(rows))
+        for guest in chain([host], map(Block.of, rows)):
+            if (found := self._links(guest, host, guest is host)).size:
+                yield dict(zip(("set", "root", "n_links"), found))
 
     def _links(self, a: "Block", b: "Block", is_same: bool) -> np.ndarray:
         """The sets with links between two blocks, the least set that each reaches, and their counts."""
@@ -115,6 +125,8 @@ class Similarity:
             overlap += (left @ right.T).astype(np.int32)
         above, below = self.threshold.as_integer_ratio()
         linked = (above + below) * overlap >= above * a.sizes[rows_a, None] + above * b.sizes[rows_b]
+        if is_same:
+            np.fill_diagonal(linked, True)
 
         sets_a, sets_b = a.sets[rows_a], b.sets[rows_b]
         roots_a, roots_b = _least_reachable(linked, sets_a, sets_b)
@@ -191,31 +203,29 @@ def _store_block(members: pa.Table) -> pa.Table:
     tokens = np.frombuffer(b"".join(members["tokens"].to_pylist()), np.int64)
     sizes = pc.binary_length(members["tokens"]).to_numpy().astype(np.int64) // 8
     union, columns = np.unique(tokens, return_inverse=True)
-    block = {"group": members["group"][:1], "block": members["block"][:1], "least": [sizes.min()], "most": [sizes.max()]}
+    block = {"group": members["group"][:1], "least": [sizes.min()], "most": [sizes.max()], "n_tokens": [len(tokens)]}
     facts = pack(members["set"].to_numpy(), members["copies"].to_numpy(), sizes)
     return pa.table({**block, "union": [union.tobytes()], "members": [facts], "columns": [pack(columns)]})
 
 
-def _grouped(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _grouped(sets: DataFrame) -> DataFrame:
     """The sets that share enough prefix tokens with others, each in the group of its most shared one."""
     entries = sets.select("set", F.explode("prefix").alias("token"))
-    shared = entries.groupBy("token").count().where(F.col("count") > 1)
-    pivot = F.max(F.struct("count", "token"))["token"]
-    members = entries.join(shared, "token").groupBy("set").agg(pivot.alias("group"), F.collect_list("token").alias("shared"))
-    above, below = similarity.threshold.as_integer_ratio()
-    needed = F.least(F.lit(PREFIX_MATCHES), F.expr(f"(size * {above} + {below - 1}) div {below}"))
-    members = members.join(sets.select("set", *KEY, "copies", "size", needed.alias("needed")), "set")
+    counts = entries.groupBy("token").count().where(F.col("count") > 1)
+    pivot, shared = F.max(F.struct("count", "token"))["token"], F.collect_list("token")
+    members = entries.join(counts, "token").groupBy("set").agg(pivot.alias("group"), shared.alias("shared"))
+    members = members.join(sets.drop("fingerprint", "prefix"), "set")
     return members.where(F.size("shared") >= F.col("needed"))
 
 
 def _group_pairs(members: DataFrame) -> DataFrame:
-    """Each group with itself, and with every later one that has enough of its prefix tokens."""
+    """The groups that have enough prefix tokens in common, each pair once. Several sets pair their own group."""
     matrix = members.select("group", "needed", F.explode("shared").alias("token"))
-    matrix = matrix.groupBy("token", "group").agg(F.min("needed").alias("needed"))
-    a, b = (matrix.toDF("token", f"group_{side}", f"needed_{side}") for side in "ab")
-    meetings = a.join(b, "token").where("group_a <= group_b").groupBy("group_a", "group_b")
+    matrix = matrix.groupBy("token", "group").agg(F.min("needed").alias("needed"), F.count("*").alias("n_sets"))
+    a, b = (matrix.toDF("token", f"group_{side}", f"needed_{side}", f"n_sets_{side}") for side in "ab")
+    meetings = a.join(b, "token").where("group_a < group_b OR group_a = group_b AND n_sets_a > 1")
     enough = F.count("*") >= F.greatest(F.min("needed_a"), F.min("needed_b"))
-    return meetings.agg(enough.alias("enough")).where("enough").drop("enough")
+    return meetings.groupBy("group_a", "group_b").agg(enough.alias("enough")).where("enough").drop("enough")
 
 
 def _blocks(members: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
@@ -223,37 +233,38 @@ def _blocks(members: DataFrame, texts: DataFrame, similarity: Similarity, block_
     n_blocks = F.ceil(F.sum(F.greatest(F.col("size") / 256, F.lit(1))) / block_sets)
     placed = members.join(members.groupBy("group").agg(n_blocks.alias("n_blocks")), "group")
     placed = placed.select(*KEY, "group", F.pmod(F.xxhash64("set"), "n_blocks").alias("block"), "set", "copies")
-    tokens = map_texts(texts.join(placed, KEY).dropDuplicates(KEY), similarity.members, _MEMBERS)
-    return tokens.groupBy("group", "block").applyInArrow(_store_block, _BLOCKS)
+    tokens = map_texts(texts.join(placed.hint("merge"), KEY).dropDuplicates(KEY), similarity.members, _MEMBERS)
+    blocks = tokens.groupBy("group", "block").applyInArrow(_store_block, _BLOCKS)
+    return blocks.withColumn("number", F.monotonically_increasing_id())
 
 
-def _block_pairs(group_pairs: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    above, below = similarity.threshold.as_integer_ratio()
-    pairs = group_pairs
-    for side in "ab":
-        names = ("group", "block", "least", "most")
-        pairs = pairs.join(blocks.select(*[F.col(name).alias(f"{name}_{side}") for name in names]), f"group_{side}")
-    pairs = pairs.where("group_a < group_b OR block_a <= block_b")
-    pairs = pairs.where(f"most_a * {below} >= least_b * {above} AND most_b * {below} >= least_a * {above}")
+def _meetings(group_pairs: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each block, followed by the smaller ones of paired groups whose sets are of a size to link with its own."""
+    pairs, (above, below) = group_pairs, similarity.threshold.as_integer_ratio()
     for side in "ab":
-        key = [f"group_{side}", f"block_{side}"]
-        pairs = pairs.join(blocks.select("group", "block", F.struct("union", "members", "columns")).toDF(*key, side), key)
-    return pairs.select("a", "b", F.expr("group_a = group_b AND block_a = block_b").alias("is_same"))
+        summary = F.struct("n_tokens", "number", "least", "most").alias(side)
+        pairs = pairs.join(blocks.select(F.col("group").alias(f"group_{side}"), summary), f"group_{side}")
+    pairs = pairs.where("group_a < group_b OR a.number < b.number")
+    pairs = pairs.where(f"a.most * {below} >= b.least * {above} AND b.most * {below} >= a.least * {above}")
+    pairs = pairs.select(F.greatest("a", "b")["number"].alias("to"), F.least("a", "b")["number"].alias("sender"))
+    guests = pairs.join(blocks.select(F.col("number").alias("sender"), *_CONTENT), "sender")
+    return delivered(blocks.select(F.col("number").alias("to"), F.lit(-1).alias("sender"), *_CONTENT), guests)
 
 
 def _class_facts(texts: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     """For each row key: ``size``, ``n_links``, and the least key ``keeper`` of its component."""
     scratch, heat = Scratch(), _token_heat(texts, similarity)
     profiles = scratch.store(map_texts(texts, lambda chunk: similarity.profiles(chunk, heat), _PROFILES), "profiles")
-    first = F.min(F.struct(*KEY, "size", "prefix")).alias("first")
+    first = F.min(F.struct(*KEY, "size", "needed", "prefix")).alias("first")
     sets = profiles.where("size > 0").groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
     sets = sets.select(F.monotonically_increasing_id().alias("set"), "fingerprint", "copies", "first.*")
     sets = scratch.store(sets, "sets")
 
-    members = scratch.store(_grouped(sets, similarity), "members")
-    blocks = scratch.store(_blocks(members, texts, similarity, block_sets), "blocks")
-    links = _block_pairs(_group_pairs(members), blocks, similarity).mapInArrow(similarity.compare, _LINKS)
-    links = scratch.store(links, "links")
+    members = scratch.store(_grouped(sets), "members")
+    group_pairs = scratch.store(_group_pairs(members), "group_pairs")
+    paired = members.join(group_pairs.select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct(), "group")
+    blocks = scratch.store(_blocks(paired, texts, similarity, block_sets), "blocks")
+    links = scratch.store(each(_meetings(group_pairs, blocks, similarity), similarity.compare, _LINKS), "links")
     components = connected_components(links.select(F.col("set").alias("a"), F.col("root").alias("b")))
 
     classes = (
@@ -273,7 +284,7 @@ def _class_facts(texts: DataFrame, similarity: Similarity, block_sets: int) -> D
     facts = salted_lookup(rows, keepers.select("fingerprint", "keeper", "n_links"), "fingerprint", KEY, "left")
     keeper, n_links = F.coalesce("keeper", F.struct(*KEY)), F.coalesce("n_links", F.lit(0))
     facts = scratch.store(facts.select(*KEY, "size", keeper.alias("keeper"), n_links.alias("n_links")), "classes")
-    scratch.free(profiles, sets, members, blocks, links, classes)
+    scratch.free(profiles, sets, members, group_pairs, blocks, links, classes)
     return facts
 
 
