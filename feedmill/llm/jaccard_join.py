@@ -29,7 +29,7 @@ from feedmill.llm.messages import delivered, each
 from feedmill.llm.words import Words
 from feedmill.operators.graphs import connected_components
 from feedmill.operators.skew import salted_lookup, with_group_values
-from feedmill.storage import Scratch, unique_name
+from feedmill.storage import Scratch, materialize, unique_name
 
 SKETCH_SLOTS = 1 << 22
 SKETCH_SLICES = 16
@@ -208,10 +208,11 @@ def _store_block(members: pa.Table) -> pa.Table:
     return pa.table({**block, "union": [union.tobytes()], "members": [facts], "columns": [pack(columns)]})
 
 
-def _grouped(sets: DataFrame) -> DataFrame:
+def _grouped(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """The sets that share enough prefix tokens with others, each in the group of its most shared one."""
     entries = sets.select("set", F.explode("prefix").alias("token"))
-    counts = entries.groupBy("token").count().where(F.col("count") > 1)
+    # Stored, so that adaptive execution is free to split the entries of a hot token in the join.
+    counts = scratch.store(entries.groupBy("token").count().where(F.col("count") > 1), "shared_tokens")
     pivot, shared = F.max(F.struct("count", "token"))["token"], F.collect_list("token")
     members = entries.join(counts, "token").groupBy("set").agg(pivot.alias("group"), shared.alias("shared"))
     members = members.join(sets.drop("fingerprint", "prefix"), "set")
@@ -228,10 +229,14 @@ def _group_pairs(members: DataFrame) -> DataFrame:
     return meetings.groupBy("group_a", "group_b").agg(enough.alias("enough")).where("enough").drop("enough")
 
 
-def _blocks(members: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    """A block has about ``block_sets`` sets of up to 256 tokens, or fewer and larger ones."""
+def _blocks(
+    members: DataFrame, group_pairs: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int
+) -> DataFrame:
+    """The paired groups in blocks of about ``block_sets`` sets of up to 256 tokens, or fewer and larger ones."""
     n_blocks = F.ceil(F.sum(F.greatest(F.col("size") / 256, F.lit(1))) / block_sets)
-    placed = members.join(members.groupBy("group").agg(n_blocks.alias("n_blocks")), "group")
+    paired = group_pairs.select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct()
+    groups = members.groupBy("group").agg(n_blocks.alias("n_blocks")).join(paired, "group")
+    placed = salted_lookup(members.drop("shared"), groups, "group", ["set"])
     placed = placed.select(*KEY, "group", F.pmod(F.xxhash64("set"), "n_blocks").alias("block"), "set", "copies")
     tokens = map_texts(texts.join(placed.hint("merge"), KEY).dropDuplicates(KEY), similarity.members, _MEMBERS)
     blocks = tokens.groupBy("group", "block").applyInArrow(_store_block, _BLOCKS)
@@ -260,10 +265,9 @@ def _class_facts(texts: DataFrame, similarity: Similarity, block_sets: int) -> D
     sets = sets.select(F.monotonically_increasing_id().alias("set"), "fingerprint", "copies", "first.*")
     sets = scratch.store(sets, "sets")
 
-    members = scratch.store(_grouped(sets), "members")
+    members = scratch.store(_grouped(sets, scratch), "members")
     group_pairs = scratch.store(_group_pairs(members), "group_pairs")
-    paired = members.join(group_pairs.select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct(), "group")
-    blocks = scratch.store(_blocks(paired, texts, similarity, block_sets), "blocks")
+    blocks = scratch.store(_blocks(members, group_pairs, texts, similarity, block_sets), "blocks")
     links = scratch.store(each(_meetings(group_pairs, blocks, similarity), similarity.compare, _LINKS), "links")
     components = connected_components(links.select(F.col("set").alias("a"), F.col("root").alias("b")))
 
@@ -283,8 +287,8 @@ def _class_facts(texts: DataFrame, similarity: Similarity, block_sets: int) -> D
     rows = profiles.select(*KEY, "size", "fingerprint").distinct()
     facts = salted_lookup(rows, keepers.select("fingerprint", "keeper", "n_links"), "fingerprint", KEY, "left")
     keeper, n_links = F.coalesce("keeper", F.struct(*KEY)), F.coalesce("n_links", F.lit(0))
-    facts = scratch.store(facts.select(*KEY, "size", keeper.alias("keeper"), n_links.alias("n_links")), "classes")
-    scratch.free(profiles, sets, members, group_pairs, blocks, links, classes)
+    facts = materialize(facts.select(*KEY, "size", keeper.alias("keeper"), n_links.alias("n_links")), "classes")
+    scratch.free_all()
     return facts
 
 
