@@ -158,6 +158,7 @@ def redact(text: ColumnOrName, spans: ColumnOrName = "spans") -> Column:
         marked = F.when(span["start"] >= position, F.concat(done, between, F.lit("<"), span["kind"], F.lit(">")))
         return state(F.coalesce(marked, done), F.greatest(position, span["end"]))
 
-    return F.aggregate(
-        ordered, state(F.lit(""), F.lit(0)), step, lambda end: F.concat(end["done"], F.substr(text, end["position"] + 1))
-    )
+    def finish(so_far: Column) -> Column:
+        return F.concat(so_far["done"], F.substr(text, so_far["position"] + 1))
+
+    return F.aggregate(ordered, state(F.lit(""), F.lit(0)), step, finish)

@@ -250,7 +250,8 @@ def _to_cells(stripes: DataFrame, n_stripes: int, sender: int) -> list[DataFrame
     """A copy of each stripe for its row of cells, from ``sender``, and for its column, from the next."""
     copies = stripes.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_stripes - 1))))
     cells = [F.col("to") * n_stripes + F.col("other"), F.col("other") * n_stripes + F.col("to")]
-    return [copies.select(to.alias("to"), F.lit(sender + side).alias("sender"), "body") for side, to in enumerate(cells)]
+    sent = [copies.select(cell, F.lit(sender + side), "body") for side, cell in enumerate(cells)]
+    return [rows.toDF("to", "sender", "body") for rows in sent]
 
 
 def _code_blocks(texts: DataFrame, settings: Settings, scratch: Scratch) -> tuple[DataFrame, Franchise]:

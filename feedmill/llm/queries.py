@@ -113,8 +113,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether that reaches the threshold."""
     docs = load_table(spark, data_dir, "documents")
     score = toxicity.toxicity_score(toxicity_model(spark, docs, data_dir), F.col("text"))
-    predicted = (score >= toxicity.THRESHOLD).cast("int")
-    return docs.select("doc_id", is_held_out(TOXICITY_FOLDS), score, predicted).toDF("doc_id", "held_out", "score", "predicted")
+    predicted = (score >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return docs.select("doc_id", is_held_out(TOXICITY_FOLDS).alias("held_out"), score.alias("score"), predicted)
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

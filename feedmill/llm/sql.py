@@ -24,7 +24,8 @@ FROM docs LEFT JOIN found USING (doc_id)
 
 URL_VERDICTS = """
 WITH rules(domain, prefix, verdict) AS (
-    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')),
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')),
 urls AS (
     SELECT page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
@@ -41,7 +42,8 @@ WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
 lines AS (SELECT doc_id, unnest(parts) AS text, generate_subscripts(parts, 1) AS position FROM split),
 keyed AS (SELECT *, regexp_replace({_LOWER}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key FROM lines),
 common AS (
-    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
 judged AS (SELECT *, coalesce(doc_id <> keeper, false) AS lost FROM keyed LEFT JOIN common USING (key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (lost) AS n_dropped,
        sha256(coalesce(string_agg(text, chr(10) ORDER BY position) FILTER (NOT lost), '')) AS kept_sha256

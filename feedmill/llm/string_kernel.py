@@ -23,7 +23,7 @@ def _features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     characters = words.view(np.uint32).reshape(len(words), -1).astype(np.int64) & 0xFFFFF
     characters = np.pad(characters, [(0, 0), (1, 1)], constant_values=ord(" "))
     width = characters.shape[1]
-    triples = [(i, *rest) for i in range(width) for rest in combinations(range(i + 1, min(width, i + 3 + MAX_SKIPPED)), 2)]
+    triples = [(i, *rest) for i in range(width) for rest in combinations(range(width)[i + 1 : i + 3 + MAX_SKIPPED], 2)]
     a, b, c = np.array(triples).T
     coded = np.sort(characters[:, a] << 43 | characters[:, b] << 23 | characters[:, c] << 3 | c - a - 2).ravel()
     is_first = run_starts(coded >> 3)

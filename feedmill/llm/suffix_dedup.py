@@ -161,8 +161,8 @@ def repeated_spans(
     shared = anchors.groupBy("seed").agg((F.min("doc") < F.max("doc")).alias("is_shared")).where("is_shared")
     # Stored, so that adaptive execution is free to split the anchors of a hot seed in the join.
     shared = scratch.store(shared, "shared_seeds")
-    positions = anchors.join(shared, "seed", "left_semi").groupBy(*KEY).agg(F.collect_set("position").alias("positions"))
-    positions = scratch.store(positions, "shared_anchors")
+    positions = anchors.join(shared, "seed", "left_semi").groupBy(*KEY)
+    positions = scratch.store(positions.agg(F.collect_set("position").alias("positions")), "shared_anchors")
     scratch.free(anchors, shared)
     suffixes = map_texts(texts.join(positions.hint("merge"), KEY).dropDuplicates(KEY), sampling.suffixes, _SUFFIXES)
     suffixes = scratch.store(suffixes, "suffixes")

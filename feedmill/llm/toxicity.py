@@ -256,8 +256,8 @@ def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray)
 def _draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Table, dict[bool, int]]:
     """Distinct labelled texts in the order of their hashes, and how many there are of each label."""
     sized = texts.where(F.col("text").isNotNull()).select(*KEY, F.octet_length("text").alias("bytes"))
-    labelled = sized.join(labels, "doc").groupBy("digest", "bytes").agg(F.min("doc").alias("doc"), F.max("toxic").alias("toxic"))
-    labelled = storage.materialize(labelled, "labelled")
+    labelled = sized.join(labels, "doc").groupBy("digest", "bytes")
+    labelled = storage.materialize(labelled.agg(F.min("doc").alias("doc"), F.max("toxic").alias("toxic")), "labelled")
     chosen = []
     for label in (False, True):
         room, rows = training.max_bytes, labelled.where(F.col("toxic") == label).orderBy("digest")
@@ -311,6 +311,8 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     return text_function(model.score, "score double", text)["score"]
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text"
+) -> DataFrame:
     """The rows of ``docs``, unchanged, that score below ``threshold``. Every row is judged by itself."""
     return docs.where(toxicity_score(model, named(text_column)) < threshold)

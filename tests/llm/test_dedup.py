@@ -22,7 +22,8 @@ def test_common_lines_stay_in_their_largest_id(spark, small_batches):
     pool = [*(text_of(prose(seed, 12)) for seed in range(60)), "é" * 39, "é" * 40, ""]
     hot = "A line that nearly every document holds, and more than once"
     rows = [(n, "\n".join([*rng.choices(pool, k=4), f" {hot.upper()}\r", hot][: 4 + n % 3])) for n in range(70)]
-    rows += [*odd_rows(), (80, hot), (80, hot), (None, pool[0]), *[(n, "é" * 39 + "\n" + "é" * 40) for n in range(90, 95)]]
+    rows += [*odd_rows(), (80, hot), (80, hot), (None, pool[0])]
+    rows += [(n, "é" * 39 + "\n" + "é" * 40) for n in range(90, 95)]
 
     def key(line):
         return line.encode().strip().lower().decode()
@@ -34,7 +35,8 @@ def test_common_lines_stay_in_their_largest_id(spark, small_batches):
 
     def cleaned(doc_id, text):
         lines = (text or "").split("\n")
-        kept = [x for x in lines if len(key(x)) < 40 or len(holders[key(x)]) < 5 or max(holders[key(x)]) == rank(doc_id)]
+        common = {text for text in map(key, lines) if len(text) >= 40 and len(holders[text]) >= 5}
+        kept = [line for line in lines if key(line) not in common or max(holders[key(line)]) == rank(doc_id)]
         return doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
     found = drop_repeated_lines(documents(spark, rows))
@@ -55,7 +57,8 @@ def repeats(rows, size):
 
 
 def found_repeats(spark, rows, size):
-    found = bag(drop_repeated_passages(documents(spark, rows), size), "doc_id", "n_words", "n_repeated", "n_removed", "text")
+    cleaned = drop_repeated_passages(documents(spark, rows), size)
+    found = bag(cleaned, "doc_id", "n_words", "n_repeated", "n_removed", "text")
     return ordered((*row[:4], (row[4] or "").split()) for row in found)
 
 
@@ -63,7 +66,8 @@ def test_passages_of_fifty_words_are_cut_from_all_but_their_first_holder(spark):
     passage = prose(0, 120)
     cuts = [(0, 120), (0, 49), (3, 53), (30, 120), (70, 120), (10, 61)]
     rows = [(n, text_of(prose(n + 1, n * 7), passage[a:b], prose(n + 50, 9))) for n, (a, b) in enumerate(cuts)]
-    rows += [*odd_rows(), (None, text_of(passage)), (20, "la " * 300), (21, "la\n" * 55), (22, text_of(prose(7, 60) * 2))]
+    rows += [*odd_rows(), (None, text_of(passage))]
+    rows += [(20, "la " * 300), (21, "la\n" * 55), (22, text_of(prose(7, 60) * 2))]
     assert found_repeats(spark, rows, 50) == ordered(repeats(rows, 50))
 
 

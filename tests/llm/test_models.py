@@ -60,7 +60,8 @@ def model(spark):
     rng = random.Random(0)
     rows = [(n, sentences(n, *rng.choices(INSULTS, k=rng.randint(1, 3) * (n % 4 == 0)))) for n in range(400)]
     labels = [*((n, int(n % 4 == 0)) for n in range(400)), (0, 1), (1, None), (None, 1), (900, 1), (901, 0), (999, 1)]
-    return toxicity.fit_toxicity(documents(spark, rows + odd_rows()), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    docs = documents(spark, rows + odd_rows())
+    return toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
 
 
 @pytest.mark.parametrize(

@@ -32,9 +32,11 @@ def seeds(text):
 
 def test_seeds_are_the_leftmost_valid_matches(spark):
     rng = random.Random(0)
-    parts = ["a@b.c", "_x@y.z", "@", ".", " ", "-", "+", "😀", "\n", "1.2.3.4", "0255", "256", "4111 1111-1111 1111", "+1 (555) 010-9999"]
+    parts = ["a@b.c", "_x@y.z", "@", ".", " ", "-", "+", "😀", "\n", "1.2.3.4", "0255", "256"]
+    parts += ["4111 1111-1111 1111", "+1 (555) 010-9999"]
     rows = [(n, "".join(rng.choices(parts, k=12))) for n in range(300)]
-    rows += [*odd_rows(), rows[0], (0, rows[1][1]), (None, rows[2][1]), (400, "1 " * 50_000), (401, "a@" + "b." * 30_000)]
+    rows += [*odd_rows(), rows[0], (0, rows[1][1]), (None, rows[2][1])]
+    rows += [(400, "1 " * 50_000), (401, "a@" + "b." * 30_000)]
     found = bag(find_personal_data(documents(spark, rows)), "doc_id", "spans")
     spans = ((doc_id, [tuple(span)[:3] for span in spans if span.is_seed]) for doc_id, spans in found)
     assert ordered(spans) == ordered((doc_id, seeds(text)) for doc_id, text in rows)

@@ -18,12 +18,14 @@ def corpus_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     rows = [(n, sentences(n, *INSULTS[n % 3 : n % 3 + 2] * (n % 4 == 0))) for n in range(200)]
     rows += [(n, f"{sentences(n)}\n{BOILERPLATE}") for n in range(300, 306)]
-    rows += [(TOXIC, sentences(TOXIC, *INSULTS)), (NEAR_COPY, f"{sentences(1)} end"), (LEAK, text_of(prose(1, 9), ITEM[4:15]))]
+    rows += [(TOXIC, sentences(TOXIC, *INSULTS)), (NEAR_COPY, f"{sentences(1)} end")]
+    rows += [(LEAK, text_of(prose(1, 9), ITEM[4:15]))]
     docs = documents(spark, rows + odd_rows()).withColumn("n_chars", F.length("text").cast("long"))
     docs.withColumn("n_dropped", F.lit("mine")).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n % 4 == 0)) for n in range(200)]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, text_of(ITEM))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = spark.createDataFrame([(1, text_of(ITEM))], "item_id long, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return folder
 
 

@@ -30,7 +30,8 @@ def test_top_k_is_exact_with_ties_signs_and_odd_vectors(spark):
     quantised = {n: [math.floor(256 * x) for x in vector] for n, vector in good.items()}
     expected = []
     for query in sorted(n for n in good if n % 5 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(quantised[query], v)), n) for n, v in quantised.items() if n != query)
+        others = (n for n in quantised if n != query)
+        scores = sorted((-sum(a * b for a, b in zip(quantised[query], quantised[n])), n) for n in others)
         expected += [(query, place, n, -score) for place, (score, n) in enumerate(scores[:5], 1)]
     assert nearest(spark, rows, 5, block_rows=100, block_queries=25) == expected
 
