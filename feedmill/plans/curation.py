@@ -100,7 +100,7 @@ def curate_files(
     classifier: Classifier = Classifier(),
     settings: Curation = Curation(),
 ) -> DataFrame:
-    """Replace ``target`` by the records below ``raw_zone``, which it returns, and ``rejects`` by the malformed lines."""
+    """Replace ``target`` by the records below ``raw_zone`` and return them; ``rejects`` gets the malformed lines."""
     storage.check_apart(spark, raw_zone, target, rejects)
     return _curate_lines(raw_zone_partitions(read_lines(spark, raw_zone)), target, rejects, classifier, settings)
 
@@ -185,7 +185,8 @@ def curate_table_increment(
         if classifier is None:
             raise ValueError(f"{database}.{table} was not registered by a crawl")
         name = crawling.lines_table(table)
-        lines, files = crawling.read_registered_lines(spark, database, name), crawling.registered_files(spark, database, name)
+        files = crawling.registered_files(spark, database, name)
+        lines = crawling.read_registered_lines(spark, database, name)
         folders = (target, rejects or f"{target.rstrip('/')}_rejects", f"{target}/_progress/{job_name}")
         return _append_new_files(files, lines, folders, run_no, classifier, settings)
 

@@ -125,8 +125,9 @@ def load_new_exports(
     storage.make_folder(spark, raw_zone)
     landings = Landings(spark, f"{ledger}/landings")
     adopts = not landings.count and next(storage.data_files_in(spark, raw_zone), None) is not None
-    entries = read_landed(spark, f"{ledger}/files", _LEDGER_SCHEMA)
-    latest = entries.groupBy("file_name").agg(F.max_by(F.struct(*_LANDED), "load").alias("landed"))
+    listed = f"{ledger}/files"
+    earlier = read_landed(spark, listed, _LEDGER_SCHEMA)
+    latest = earlier.groupBy("file_name").agg(F.max_by(F.struct(*_LANDED), "load").alias("landed"))
     is_landed = (F.col("landed.n_bytes") == F.col("n_bytes")) & (F.col("landed.uploaded_at") == F.col("uploaded_at"))
     files = list_files(spark, folder).withColumnsRenamed(_EXPORT_NAMES)
     waiting = files.join(latest, "file_name", "left").where(~is_landed.eqNullSafe(True))
@@ -146,10 +147,9 @@ def load_new_exports(
             if rejections is not None:
                 lines = with_refusals(lines, rejections)
             accepted = put_batches(lines, connect, batch_size, keep=["uploaded_at", "line"])
-            entries = waiting.join(sizes, "file_name").select("file_name", *_LANDED, F.lit(landings.count).alias("load"))
-            entries = entries.to(StructType.fromDDL(_LEDGER_SCHEMA))
-            writers = {raw_zone: partial(write_raw_files, accepted, "uploaded_at"), f"{ledger}/files": entries.write.parquet}
-            landings.land(writers)
+            entries = waiting.join(sizes, "file_name").withColumn("load", F.lit(landings.count))
+            write_entries = entries.to(StructType.fromDDL(_LEDGER_SCHEMA)).write.parquet
+            landings.land({raw_zone: partial(write_raw_files, accepted, "uploaded_at"), listed: write_entries})
     return n_waiting
 
 

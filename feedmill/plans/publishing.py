@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 # Key-value stores take few items in one call.
 ITEMS_PER_CALL = 25
+SEEN_BUCKETS = 32
 
 _PAIR_SCHEMA = StructType([CURATED_SCHEMA[name] for name in COUNTED_COLUMNS])
 
@@ -57,6 +58,21 @@ def send_counts(counts: DataFrame, connect: Connect, batch_size: int = ITEMS_PER
     return storage.materialize(put_batches(counts, connect, batch_size).drop("error_code"), "sent_counts")
 
 
+def _unseen(pairs: DataFrame, seen_path: str, step: int) -> DataFrame:
+    """The stored ``pairs`` that no earlier step saw. Only the buckets of their organisations are read.
+
+    The history is filtered by the batch and not the other way round, so it is not shuffled while
+    the batch is small enough for Spark to broadcast.
+    """
+    schema = StructType(list(_PAIR_SCHEMA)).add("step", "long").add("bucket", "integer")
+    buckets = [row.bucket for row in pairs.select("bucket").distinct().collect()]
+    seen = read_parquet(pairs.sparkSession, seen_path, schema)
+    seen = seen.where((F.col("step") < step) & F.col("bucket").isin(buckets))
+    same_pair = all_of(F.col(f"seen.{column}").eqNullSafe(F.col(f"new.{column}")) for column in COUNTED_COLUMNS)
+    known = seen.alias("seen").join(pairs.alias("new"), same_pair, "left_semi")
+    return pairs.alias("new").join(known, same_pair, "left_anti")
+
+
 def fold_into_counts(signals: DataFrame, seen_path: str, table: KeyedTable) -> DataFrame:
     """Add a batch to exact running counts, without reading earlier batches again.
 
@@ -64,15 +80,12 @@ def fold_into_counts(signals: DataFrame, seen_path: str, table: KeyedTable) -> D
     each step saw first. A step's pairs only count once ``table`` has committed that step, so a run
     that stops in between is simply repeated. Returns every signal's count before and after.
     """
-    spark = signals.sparkSession
     step = table.last_batch_id + 1
-    pairs = filter_non_empty(signals.select(*COUNTED_COLUMNS), "signal").distinct()
+    bucket = F.pmod(F.xxhash64("orgs_bvid"), F.lit(SEEN_BUCKETS)).cast("int")
+    pairs = filter_non_empty(signals.select(*COUNTED_COLUMNS), "signal").distinct().withColumn("bucket", bucket)
     if step > 0:
-        schema = StructType(list(_PAIR_SCHEMA)).add("step", "long")
-        seen = read_parquet(spark, seen_path, schema).where(F.col("step") < step)
-        same_pair = all_of(pairs[column].eqNullSafe(seen[column]) for column in COUNTED_COLUMNS)
-        pairs = pairs.join(seen, same_pair, "left_anti")
-    new_pairs = store(pairs, f"{seen_path}/step={step}", "overwrite")
+        pairs = _unseen(storage.materialize(pairs, "pairs"), seen_path, step)
+    new_pairs = store(pairs, f"{seen_path}/step={step}", "overwrite", partition_by=["bucket"])
 
     added = new_pairs.groupBy("signal").agg(F.count("orgs_bvid").alias("added"))
     before, gain = F.coalesce("orgs_count", F.lit(0)), F.coalesce("added", F.lit(0))

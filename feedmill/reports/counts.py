@@ -4,8 +4,6 @@ Unless a report says otherwise, an id of '' counts as one organisation, a null i
 text is compared exactly.
 """
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,11 +28,11 @@ def orgs_by_signal_and_source(signals: DataFrame) -> DataFrame:
 
 
 def _composed(text: Column) -> Column:
-    """``text`` in Unicode NFC, which Spark has no function for. Each spelling is done once a batch."""
+    """``text`` in Unicode NFC, which Spark has no function for."""
 
     @F.pandas_udf("string")
     def compose(texts: pd.Series) -> pd.Series:
-        return texts.map({t: unicodedata.normalize("NFC", t) for t in texts.dropna().unique()})
+        return texts.str.normalize("NFC")
 
     return compose(text)
 
@@ -42,15 +40,13 @@ def _composed(text: Column) -> Column:
 def cleaned_counts(signals: DataFrame) -> DataFrame:
     """Organisations per signal once spellings are merged and fields with several ids are split.
 
-    Cleaning runs on the distinct pairs, which are far fewer than the rows.
+    Ids are cleaned on the distinct pairs, and only the distinct spellings of signals go to Python.
     """
-    pairs = filter_non_empty(signals.select(*COUNTED_COLUMNS), "signal").distinct()
-    cleaned = pairs.select(
-        ascii_lower(F.trim(_composed(F.col("signal")))).alias("signal"),
-        F.col("signal").alias("spelling"),
-        "orgs_bvid",
-        F.explode_outer(F.split("orgs_bvid", ",")).alias("piece"),
-    )
+    pairs = filter_non_empty(signals.select(*COUNTED_COLUMNS), "signal").distinct().toDF("spelling", "orgs_bvid")
+    spellings = pairs.select("spelling").distinct()
+    spellings = spellings.withColumn("signal", ascii_lower(F.trim(_composed(F.col("spelling")))))
+    cleaned = salted_lookup(pairs, spellings, "spelling", ["orgs_bvid"])
+    cleaned = cleaned.withColumn("piece", F.explode_outer(F.split("orgs_bvid", ",")))
     org = ascii_upper(F.trim("piece"))
     counts = cleaned.groupBy("signal").agg(
         F.count_distinct(F.when(non_empty(org), org)).alias("orgs_count"),

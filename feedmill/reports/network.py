@@ -56,7 +56,8 @@ def exposure_hops(signals: DataFrame, signal: str, links_per_salt: int = LINKS_P
     """How many shared stories lie between each organisation and the nearest one with ``signal``.
 
     A breadth-first search that stores each ring of newly reached organisations. A ring's neighbours
-    can only lie in it or in the rings next to it, so a step never reads the older ones.
+    can only lie in it or in the rings next to it, so a step never reads the older ones. Both
+    frontiers are stored, so that Spark broadcasts a small one and leaves the links where they are.
     """
     spark = signals.sparkSession
     links = _story_links(signals, links_per_salt)
@@ -70,7 +71,7 @@ def exposure_hops(signals: DataFrame, signal: str, links_per_salt: int = LINKS_P
     nearest = F.min("nearest_bvid").alias("nearest_bvid")
     while not ring.isEmpty():
         hops += 1
-        stories = links.send(ring, "org", "story").agg(nearest)
+        stories = storage.materialize(links.send(ring, "org", "story").agg(nearest), "stories")
         reached = links.send(stories, "story", "org").agg(nearest).join(known, "org", "left_anti")
         next_ring = store(reached, f"{folder}/hops={hops}")
         ring, known = next_ring, ring.unionByName(next_ring)

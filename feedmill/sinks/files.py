@@ -65,7 +65,9 @@ def write_parquet(
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
-def replace_partitions(df: DataFrame, path: str, columns: Sequence[str], partitions: Iterable[Sequence[str | None]]) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, columns: Sequence[str], partitions: Iterable[tuple[str | None, ...]]
+) -> None:
     """Replace the folders of ``partitions``, which cover ``df``, also those for which it has no rows."""
     spark = df.sparkSession
     paths = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils

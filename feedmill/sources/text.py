@@ -41,7 +41,8 @@ def reads_small_files[**P, T](
     return tuned
 
 
-def _file_path(spark: SparkSession, root: str) -> Column:
+def path_below(spark: SparkSession, root: str) -> Column:
+    """``file_path`` for a scan of files below ``root``. A filter on it keeps other files from being opened."""
     uri = F.col("_metadata.file_path")
     return relative_path(uri, storage.folder_depth(spark, root)).alias("file_path")
 
@@ -60,13 +61,13 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     Paths are relative to ``root``. LF, CRLF and CR each end a line, and a last line needs no
     terminator. As everywhere in Spark, names that start with '_' or '.' are hidden.
     """
-    return _scan(spark, root).select(_file_path(spark, root), F.col("value").alias("line"))
+    return _scan(spark, root).select(path_below(spark, root), F.col("value").alias("line"))
 
 
 def _counted_scan(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
     scan = _scan(spark, root)
-    return (scan if only is None else scan.where(_file_path(spark, root).isin(*only))).select(
-        _file_path(spark, root),
+    return (scan if only is None else scan.where(path_below(spark, root).isin(*only))).select(
+        path_below(spark, root),
         _modified_at(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("counter"),
@@ -87,7 +88,8 @@ def _numbered(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     splits = storage.materialize(splits, "line_shifts")
     is_counted = (F.col("last") - F.col("counter")).between(0, F.col("n_lines") - 1)
     line_no = F.when(is_counted, F.col("counter") + F.col("shift")).otherwise(F.raise_error("the files' splits moved"))
-    return lines.join(splits, split, "left").select("file_path", line_no.alias("line_no"), "modified_at", "line"), splits
+    numbered = lines.join(splits, split, "left")
+    return numbered.select("file_path", line_no.alias("line_no"), "modified_at", "line"), splits
 
 
 def lines_checksum() -> Column:
@@ -123,19 +125,19 @@ def stream_lines(spark: SparkSession, root: str, max_bytes: int | None = None) -
     """
     options = file_stream_options(spark, max_bytes)
     lines = spark.readStream.options(recursiveFileLookup=True, **options).text(root)
-    return lines.select(_file_path(spark, root), F.col("value").alias("line"))
+    return lines.select(path_below(spark, root), F.col("value").alias("line"))
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_path``, ``n_bytes`` and ``modified_at`` of the non-empty files, without opening them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(_file_path(spark, root), F.col("length").alias("n_bytes"), _modified_at())
+    return files.select(path_below(spark, root), F.col("length").alias("n_bytes"), _modified_at())
 
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` and ``content`` of small files, one row each."""
     files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
-    return files.select(_file_path(spark, root), F.col("value").alias("content"))
+    return files.select(path_below(spark, root), F.col("value").alias("content"))
 
 
 def split_into_lines(files: DataFrame) -> DataFrame:

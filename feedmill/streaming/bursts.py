@@ -2,6 +2,7 @@
 
 Spark's session windows either drop late rows or rewrite every session in every batch. Here no row
 is too late, so each batch is merged into the stored bursts of just the organisations that it names.
+The batch is stored first, so that Spark knows when it can be broadcast instead of shuffling those.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,6 +43,13 @@ def _spans(rows: DataFrame, max_gap: int) -> DataFrame:
     )
 
 
+def _within_reach(stored: DataFrame, spans: DataFrame, max_gap: int) -> DataFrame:
+    """The stored bursts near the time of ``spans``, by a filter that lets the scan skip older files."""
+    first, last = spans.agg(F.min(F.unix_seconds("started_at")), F.max(F.unix_seconds("ended_at"))).first()
+    earliest, latest = (F.timestamp_seconds(F.lit(time)) for time in ((first or 0) - max_gap, (last or 0) + max_gap))
+    return stored.where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
+
+
 def burst_changes(spans: DataFrame, stored: DataFrame, max_gap: int) -> DataFrame:
     """The bursts that new ``spans`` create, extend or join, and deletions of those they replace."""
     is_new = F.col("is_new")
@@ -83,8 +91,10 @@ def track_bursts(
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Row counts are added up, so a batch that was stored just before a failure is skipped.
         if batch_id > table.last_batch_id:
-            changes = burst_changes(_spans(batch, max_gap), table.read(), max_gap)
-            table.upsert(changes, check=False, batch_id=batch_id)
+            scratch = storage.Scratch()
+            spans = scratch.store(_spans(batch, max_gap), "spans")
+            table.upsert(burst_changes(spans, _within_reach(table.read(), spans, max_gap), max_gap), False, batch_id)
+            scratch.free_all()
 
     return table, [runs.for_each_batch(rows, merge, f"{folder}/progress", interval)]
 

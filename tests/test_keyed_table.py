@@ -99,3 +99,17 @@ def test_a_fold_that_stopped_before_its_commit_is_repeated(spark, tmp_path, monk
     assert rows_of(fold_into_counts(batch, seen, table)) == [("a", 1, 1, 2), ("b", 0, 0, 0), ("c", 0, 0, 0)]
     assert rows_of(fold_into_counts(batch, seen, table)) == [("a", 2, 0, 2), ("b", 0, 0, 0), ("c", 0, 0, 0)]
     assert rows_of(table.read()) == [("a", 2), ("b", 0), ("c", 0)]
+
+
+def test_a_small_batch_reads_only_the_buckets_of_its_organisations(spark, tmp_path):
+    def fold(rows):
+        signals = spark.createDataFrame(rows, "signal string, orgs_bvid string")
+        return rows_of(fold_into_counts(signals, f"{tmp_path}/seen", table))
+
+    table = counts_table(spark, f"{tmp_path}/counts")
+    fold([("a", f"org{n}") for n in range(200)])
+    (own,) = spark.read.parquet(f"{tmp_path}/seen").where("orgs_bvid = 'org7'").collect()
+    for path in (tmp_path / "seen").rglob("*.parquet"):
+        if path.parent.name != f"bucket={own.bucket}":
+            path.write_text("would fail if it were read")
+    assert fold([("a", "org7"), ("b", "org7")]) == [("a", 200, 0, 200), ("b", 0, 1, 1)]

@@ -197,7 +197,8 @@ def test_another_feed_needs_only_other_settings(spark, tmp_path, database):
     mapping = [(raw, kind, name, kind) for raw, name, kind in fields + [(c, c, "string") for c in HOUR_LEVELS]]
     crawling.crawl_records(spark, zone, database, "orgs", classifier)
     written = curation.curate_table(spark, "job", database, "orgs", f"{tmp_path}/orgs", Curation(mapping, "keep"))
-    assert rows_of(written.select("orgs_bvid", "signal", "staff.*")) == [("+1", "a,b", 7, None), ("+2", "c", None, "many")]
+    flattened = written.select("orgs_bvid", "signal", "staff.*")
+    assert rows_of(flattened) == [("+1", "a,b", 7, None), ("+2", "c", None, "many")]
 
     config = ChainConfig(None, str(tmp_path), database, classifier=classifier, curation=Curation(mapping, "keep"))
     assert rows_of(run_chain(spark, config)) == [("a,b", 1), ("c", 1)]
@@ -277,7 +278,9 @@ def test_the_counted_columns_are_written_even_if_empty(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("stop", "late_run", "from_catalog"), [("receipt", 3, False), ("move", 2, True)])
-def test_incremental_runs_take_each_file_once(spark, tmp_path, zone, database, monkeypatch, stop, late_run, from_catalog):
+def test_incremental_runs_take_each_file_once(
+    spark, tmp_path, zone, database, monkeypatch, stop, late_run, from_catalog
+):
     target, rejects, progress = (f"{tmp_path}/{name}" for name in ("curated", "rejects", "progress"))
 
     def run(run_no):
