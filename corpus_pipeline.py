@@ -24,12 +24,12 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Every document stays, also one that loses all its lines.
     """
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    # Within a struct the input's columns cannot clash with the results. The text travels beside it.
+    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "doc_id", "text")
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
-    rows = rows.withColumn("row", F.col("row").withField("text", F.lit(None).cast("string")))
     return line_dedup.drop_repeated_lines(rows).select(row.alias("row")).select("row.*")
 
 
