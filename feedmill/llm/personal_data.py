@@ -3,7 +3,7 @@
 Strictly validated e-mail addresses, IP addresses, card and phone numbers are the *seeds*. The words
 around a mention are its *patterns*. On the graph of patterns and distinct values, a pattern earns
 confidence from the known values of a kind that it surrounds, and confident patterns vouch for
-identifier-like values that no seed rule matches. Those then count as known in the next round.
+identifier-like values that no seed rule matches. Those then count as known in the next iteration.
 """
 
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ class Bootstrap:
     ``min_confidence`` on, and only if it has ``min_support`` known values.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 5
     min_confidence: float = 0.7
     unknown_weight: float = 0.25
@@ -101,7 +101,7 @@ def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     seeds = edges.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
 
     found, n_found = seeds.select("value", "kind", "confidence").limit(0), 0
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         known = seeds.unionByName(unknown.join(found, "value").withColumn("is_open", F.lit(True)))
         support = known.groupBy("pattern", "kind").agg(
             F.count("*").alias("support"), F.sum("confidence").alias("mass"), F.sum(1 - weight).alias("settled")

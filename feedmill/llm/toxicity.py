@@ -6,7 +6,7 @@ labelled from them: those of clean documents are clean, and those of a toxic doc
 most telling words are toxic. A logistic curve, fitted on documents that the machine did not see,
 turns the margins of a document's sentences into its score.
 
-Fitting uses a bounded sample on the driver. Scoring is one scan without a shuffle.
+Fitting collects a bounded sample. Scoring is one scan without a shuffle.
 """
 
 from dataclasses import dataclass, field

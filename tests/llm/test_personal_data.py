@@ -42,7 +42,7 @@ def test_seeds_are_the_leftmost_valid_matches(spark):
     assert ordered(spans) == ordered((doc_id, seeds(text)) for doc_id, text in rows)
 
 
-def test_trusted_patterns_discover_identifiers_over_several_rounds(spark):
+def test_trusted_patterns_discover_identifiers_over_several_iterations(spark):
     local = [f"555-01{n:02d}" for n in range(12)]
     texts = [f"w{n}x hotline: +1 (555) 010-99{n:02d} q{n}" for n in range(40)]
     texts += [f"hotline: {number}." for number in local]
