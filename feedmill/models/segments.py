@@ -14,6 +14,7 @@ from feedmill.sources.parquet import load_signals
 
 SEGMENTS = 8
 MIN_ROWS = 5
+MAX_SIGNALS = 10_000
 
 _SCHEMA = "orgs_bvid string, n_rows bigint, segment int, distance double"
 
@@ -33,7 +34,10 @@ def signal_mixes(signals: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
         "org_counts",
     )
     used = counts.select(F.explode(F.map_keys("rows_by_signal")).alias("signal")).distinct()
-    vocabulary = F.lit(sorted(row.signal for row in used.collect())).cast("array<string>")
+    names = sorted(row.signal for row in used.take(MAX_SIGNALS + 1))
+    if len(names) > MAX_SIGNALS:
+        raise ValueError(f"over {MAX_SIGNALS} signals are too many for dense mixes; clean their spellings first")
+    vocabulary = F.lit(names).cast("array<string>")
     mix = F.transform(
         vocabulary,
         lambda signal: F.coalesce(F.try_element_at("rows_by_signal", signal), F.lit(0)) / F.col("n_rows"),

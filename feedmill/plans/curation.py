@@ -122,7 +122,7 @@ def _append_new_files(
     """Curate those ``files`` that the progress folder does not list, and return the whole target.
 
     Records, rejects and the names of their files land together or not at all. The names of taken
-    files are a table, so the driver holds no more of them than one step takes.
+    files are a table, so no more of them are held in memory than one step takes.
     """
     spark, (target, rejects, progress) = lines.sparkSession, folders
     landings, stamp = Landings(spark, f"{progress}/landings"), {"run_no": F.lit(run_no)}

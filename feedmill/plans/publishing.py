@@ -61,7 +61,7 @@ def send_counts(counts: DataFrame, connect: Connect, batch_size: int = ITEMS_PER
 def _unseen(pairs: DataFrame, seen_path: str, step: int) -> DataFrame:
     """The stored ``pairs`` that no earlier step saw. Only the buckets of their organisations are read.
 
-    The history is filtered by the batch and not the other way round, so it is not shuffled while
+    The history is first filtered by the batch, so it is not shuffled as long as
     the batch is small enough for Spark to broadcast.
     """
     schema = StructType(list(_PAIR_SCHEMA)).add("step", "long").add("bucket", "integer")
