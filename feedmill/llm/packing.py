@@ -1,81 +1,34 @@
 """Packing tokenised documents into sequences of a fixed capacity, by hierarchical best fit.
 
 Pieces are dealt into groups of bounded size, and each group packs best-fit decreasing. Nearly full
-bins are final. Underfull bins move up a tree of groups, where each is one item of a further round
+bins are final. Underfull bins move up a tree of groups, where each is one item of a further pass
 of best fit. Only lengths travel: the token ids stay where they are until sequences are assembled.
 """
 
 import math
 from collections import defaultdict
-from functools import partial, reduce
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from feedmill import storage
 from feedmill.functions.columns import named, quoted
 from feedmill.llm.arrays import offsets_of, owners_of, ranges
 from feedmill.llm.documents import Columns, map_texts
-from feedmill.llm.words import Words, byte_strings
+from feedmill.llm.encoding import Encoder
 
 CAPACITY = 4096
 GROUP_PIECES = 40_000
 FAN_IN = 8
 NEARLY_FULL = 0.99
-CACHED_WORDS = 500_000
+CHUNK_BYTES = 4 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-class Encoder:
-    """Token ids of texts. If white space only parts words, each distinct word is encoded once a task."""
-
-    def __init__(self, definition: str):
-        self.definition = definition
-        self.tokenizer: Tokenizer | None = None
-        self.cache: dict[bytes, bytes] = {}
-        parts = ["It's", "a", "12", "(b),", "é."]
-        encode = partial(Tokenizer.from_str(definition).encode, add_special_tokens=False)
-        apart = [token for part in parts for token in encode(part).ids]
-        self.by_word = all(encode(space.join(["", *parts, ""])).ids == apart for space in (" ", "\t\n\v\f\r "))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets that part them."""
-        if self.tokenizer is None:
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.no_truncation()
-            self.tokenizer.no_padding()
-        if not self.by_word:
-            return self._joined([self._ids(text) for text in byte_strings(texts)])
-
-        words = Words.of(texts, lower=False)
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        vocabulary = byte_strings(words.vocabulary).tolist()
-        self._learn([word for word in vocabulary if word not in self.cache])
-        ids, offsets = self._joined(list(map(self.cache.__getitem__, vocabulary)))
-        lengths = np.diff(offsets)[words.codes]
-        return ids[ranges(offsets[words.codes], lengths)], offsets_of(lengths)[words.offsets]
-
-    def _ids(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self.cache.update(zip(words, (ids[start:end] for start, end in zip(cuts, cuts[1:]))))
-
-    @staticmethod
-    def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(b"".join(parts), "<u4"), offsets_of(np.fromiter(map(len, parts), np.int64) // 4)
-
-
 def cut_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -90,10 +43,13 @@ def cut_pieces(
     unsigned 32-bit numbers. A null or empty text is one piece of the end id alone. Every row is
     cut, also one with a null or repeated id; other columns are ignored.
     """
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A Python worker keeps the value of a broadcast from task to task, and with it the encoder's cache.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def cut(chunk: pa.RecordBatch) -> Columns:
-        ids, offsets = encoder.encode(chunk["text"])
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        ids, offsets = shared.value["encoder"].encode(chunk["text"])
         ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         n_pieces = -(-totals // capacity)
         rows, pieces = owners_of(n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
@@ -107,7 +63,8 @@ def cut_pieces(
             "ids": pa.Array.from_buffers(pa.large_binary(), len(rows), buffers),
         }
 
-    return map_texts(docs.select(named(id_column), named(text_column)).toDF("doc_id", "text"), cut, _PIECES)
+    texts = docs.select(named(id_column), named(text_column)).toDF("doc_id", "text")
+    return map_texts(texts, cut, _PIECES, CHUNK_BYTES)
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,9 @@
 
 import itertools
 import math
+import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 
 from feedmill.llm import arrays, pitman_yor, string_kernel, top_k
 from feedmill.llm.decontamination import WuManber
+from feedmill.llm.encoding import Encoder
 from feedmill.llm.packing import best_fit
 from feedmill.llm.url_filter import GlobAutomaton
 from feedmill.llm.words import Words
@@ -83,7 +86,8 @@ def test_table_counts_follow_the_stirling_numbers(customers, weight):
         odds /= odds.sum()
     mean = odds @ np.arange(len(odds))
     spread = math.sqrt(odds @ (np.arange(len(odds)) - mean) ** 2)
-    drawn = pitman_yor.draw_tables(np.full(20_000, customers), np.full(20_000, weight), discount, np.random.default_rng(1))
+    rng = np.random.default_rng(1)
+    drawn = pitman_yor.draw_tables(np.full(20_000, customers), np.full(20_000, weight), discount, rng)
     assert drawn.mean() == pytest.approx(mean, rel=0.04)
     assert drawn.std() == pytest.approx(spread, rel=0.1)
 
@@ -98,10 +102,24 @@ def test_the_string_kernel_sums_gap_weighted_subsequences():
         return {key: weight / math.hypot(*found.values()) for key, weight in found.items()}
 
     def kernel(a, b):
-        return sum(weight * features(b).get(key, 0) for key, weight in features(a).items()) ** string_kernel.POWER
+        return sum(weight * features(b).get(key, 0) for key, weight in features(a).items())
 
     landmarks, words = ["banana", "bandana", "é"], ["banana", "bananna", "nab", "é", "zzz"]
     index = string_kernel.Landmarks(landmarks)
-    assert np.allclose(index.kernel(words), [[kernel(a, b) for b in landmarks] for a in words], atol=1e-6)
+    expected = [[kernel(a, b) ** power for power in (2, 16) for b in landmarks] for a in words]
+    assert np.allclose(index.kernel(words), expected, atol=1e-5)
     mapped = index.kernel(landmarks) @ index.whitening()
-    assert np.allclose(mapped @ mapped.T, index.kernel(landmarks), atol=1e-5)
+    assert np.allclose(mapped @ mapped.T, sum(np.hsplit(index.kernel(landmarks), 2)), atol=1e-5)
+
+
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def encoder(request):
+    return Encoder(Path(os.environ["TOKENIZER_DIR"], request.param).read_text())
+
+
+@unhurried
+@given(texts=st.lists(st.text("aAsé\u0301ÉßΣİ×1'.,!<| \n\xa0", max_size=20), max_size=5))
+def test_the_encoders_shortcuts_change_no_id(encoder, texts):
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in itertools.pairwise(offsets)] == expected
