@@ -107,12 +107,12 @@ def keep_bitmaps(
     lower-cased. A key of ``min_chars`` code points or more that ``min_docs`` or more ids hold loses
     all its lines, except in the largest of those ids. Keys are compared by 128-bit hashes.
     """
-    texts = keyed_texts(docs, id_column, text_column)
+    scratch, texts = storage.Scratch(), keyed_texts(docs, id_column, text_column)
     occurrences = map_texts(texts, partial(_occurrences, min_chars=min_chars), _OCCURRENCES)
     order = [*_HASH, F.desc("doc"), "position"]
-    ordered = storage.materialize(occurrences, "lines").repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = scratch.store(occurrences, "lines").repartitionByRange(*order).sortWithinPartitions(*order)
     streamed = ordered.mapInArrow(partial(_stream_runs, min_docs=min_docs), f"{_OCCURRENCES}, in_doubt boolean")
-    streamed = storage.materialize(streamed, "line_runs")
+    streamed = scratch.store(streamed, "line_runs")
 
     by_key = Window.partitionBy(*_HASH)
     settled = (
@@ -125,7 +125,9 @@ def keep_bitmaps(
     lost = streamed.where("NOT in_doubt").unionByName(settled)
     dropped = lost.groupBy(*KEY, "n_lines").agg(F.flatten(F.collect_set("positions")).alias("dropped"))
     bitmaps = dropped.select(*KEY, F.arrow_udf(_keep_bitmap, "binary")("n_lines", "dropped").alias("keep"))
-    return storage.materialize(bitmaps, "keep_bitmaps")
+    bitmaps = storage.materialize(bitmaps, "keep_bitmaps")
+    scratch.free_all()
+    return bitmaps
 
 
 def _apply_bitmaps(chunk: pa.RecordBatch) -> Columns:
