@@ -192,11 +192,12 @@ def _token_heat(texts: DataFrame, similarity: Similarity) -> np.ndarray:
     """
     fields = "slice long, counts binary"
     slices = texts.select("text").mapInArrow(similarity.count_tokens, fields).groupBy("slice")
-    counts = np.zeros((SKETCH_SLICES, SKETCH_SLOTS // SKETCH_SLICES), np.int64)
+    counts = np.zeros((SKETCH_SLICES, SKETCH_SLOTS // SKETCH_SLICES), np.float32)
     for number, part in slices.applyInArrow(_add_slice, fields).collect():
         counts[number] = unpack(bytes(part))[0]
-    usual = np.median(counts)
-    return np.log2(1 + np.maximum(counts.ravel() - usual - 2 * np.sqrt(usual) - 1, 0)).astype(np.uint8)
+    usual = np.median(counts[0])
+    noise = usual + 2 * np.sqrt(usual) + 1
+    return np.concatenate([np.log2(1 + np.maximum(part - noise, 0)).astype(np.uint8) for part in counts])
 
 
 def _store_block(members: pa.Table) -> pa.Table:

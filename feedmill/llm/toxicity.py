@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedmill import storage
 from feedmill.functions.columns import named
 from feedmill.llm.arrays import owners_of, run_starts
-from feedmill.llm.documents import KEY, Columns, keyed_texts, text_function
+from feedmill.llm.documents import KEY, Columns, chunks, keyed_texts, text_function
 from feedmill.llm.string_kernel import Landmarks
 from feedmill.llm.words import Words, byte_strings
 
@@ -96,6 +96,21 @@ class Sentences:
         owners = np.append(owners[usual], owners[[place for place, _ in extra]])
         return cls(vocabulary, (np.cumsum(used) - 1)[codes], owners, text_of[opens[:-1]], words.counts)
 
+    @classmethod
+    def of_many(cls, table: pa.Table) -> "Sentences":
+        """Like :meth:`of` for a column ``text`` of any size, with the working memory of one chunk."""
+        numbers, parts, n_sentences, n_texts = {}, [], 0, 0
+        for batch in table.to_batches():
+            for part in (cls.of(chunk["text"]) for chunk in chunks(batch)):
+                codes = np.array([numbers.setdefault(word, len(numbers)) for word in part.vocabulary], np.int32)
+                owners = (part.owners + n_sentences).astype(np.int32)
+                parts.append((codes[part.codes], owners, part.texts + n_texts, part.n_words))
+                n_sentences, n_texts = n_sentences + len(part.texts), n_texts + len(part.n_words)
+        pa.default_memory_pool().release_unused()
+        if not parts:
+            return cls.of(pa.array([], pa.string()))
+        return cls(np.array(list(numbers), object), *map(np.concatenate, zip(*parts)))
+
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         return np.bincount(self.owners, word_values[self.codes], len(self.texts))
 
@@ -149,7 +164,10 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 def _association(texts: np.ndarray, codes: np.ndarray, is_toxic: np.ndarray, n_codes: int) -> np.ndarray:
     """The G statistic of each code's documents being toxic more often than chance has it, else 0."""
-    texts, codes = np.divmod(np.unique(texts * n_codes + codes), n_codes)
+    pairs = texts.astype(np.int64) * n_codes + codes
+    pairs.sort()
+    texts, codes = np.divmod(pairs[run_starts(pairs)], n_codes)
+    del pairs
     toxic, total = np.bincount(codes, is_toxic[texts], n_codes), np.maximum(np.bincount(codes, minlength=n_codes), 1)
     share, clean = np.clip(toxic.sum() / max(len(codes), 1), 1e-6, 1 - 1e-6), total - toxic
     g = sum(n * np.log(np.maximum(n, 1) / (total * p)) for n, p in ((toxic, share), (clean, 1 - share)))
@@ -158,11 +176,11 @@ def _association(texts: np.ndarray, codes: np.ndarray, is_toxic: np.ndarray, n_c
 
 def _telling_words(sample: Sentences, is_toxic: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each toxic document's few words that go most with the label: their places, and all strengths."""
-    texts = sample.texts[sample.owners]
-    places = np.flatnonzero(used[texts])
+    texts = sample.texts.astype(np.int32)[sample.owners]
+    places = np.flatnonzero(used[texts]).astype(np.int32)
     stems, stem_of = np.unique(sample.vocabulary.astype(f"U{STEM_CHARS}"), return_inverse=True)
     of_word = _association(texts[places], sample.codes[places], is_toxic, len(sample.vocabulary))
-    of_stem = _association(texts[places], stem_of[sample.codes[places]], is_toxic, len(stems))
+    of_stem = _association(texts[places], stem_of.astype(np.int32)[sample.codes[places]], is_toxic, len(stems))
     strengths = np.where(of_word > 0, np.maximum(of_word, (of_word + of_stem[stem_of]) / 2), 0)
 
     places = places[is_toxic[texts[places]] & (strengths[sample.codes[places]] > 0)]
@@ -208,7 +226,7 @@ def _fit_machine(sample: Sentences, is_toxic: np.ndarray, used: np.ndarray, trai
         places = np.flatnonzero(np.isin(sample.owners, distinct))
         places = places[np.argsort(sample.codes[places], kind="stable")]
         rows = np.zeros((len(distinct), len(whitening)), np.float32)
-        for some in np.array_split(places, len(places) // 20_000 + 1):
+        for some in np.array_split(places, len(places) // 5_000 + 1):
             codes, code_of = np.unique(sample.codes[some], return_inverse=True)
             values = landmarks.kernel(sample.vocabulary[codes])[code_of]
             np.add.at(rows, np.searchsorted(distinct, sample.owners[some]), values)
@@ -238,7 +256,7 @@ def _margins(machine: Machine | None, sample: Sentences, wanted: np.ndarray) ->
     """The margin of every sentence; right only for those of the ``wanted`` documents."""
     if machine is None:
         return np.full(len(sample.texts), -1.0)
-    codes, values = np.unique(sample.codes[wanted[sample.texts[sample.owners]]]), np.zeros(len(sample.vocabulary))
+    codes, values = np.unique(sample.codes[wanted[sample.texts][sample.owners]]), np.zeros(len(sample.vocabulary))
     values[codes] = machine.word_values(sample.vocabulary[codes])
     return machine.bias + sample.sums(values)
 
@@ -292,7 +310,7 @@ def fit_toxicity(
 def _fit_model(table: pa.Table, n_toxic: int, n_clean: int, training: Training) -> ToxicityModel:
     """Fit on a sample of ``n_toxic`` and ``n_clean`` texts, whose shares the curve restores."""
     is_toxic = table["toxic"].to_numpy().astype(bool)
-    sample = Sentences.of(table["text"].combine_chunks())
+    sample = Sentences.of_many(table)
     machine = _fit_machine(sample, is_toxic, np.ones(len(table), bool), training)
     if machine is None:
         return ToxicityModel(None, np.array([0, 0, 0, 0, np.log((n_toxic + 1) / (n_clean + 1))]))
