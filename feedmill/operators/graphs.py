@@ -1,50 +1,69 @@
 """Building blocks for graph jobs in which a single node may touch a large share of the links."""
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.operators.skew import salted_lookup
+from feedmill.session import expected_cores, run_together
+from feedmill.sources.catalog import store_bucketed
 
 LINKS_PER_SALT = 200_000
+LINKS_PER_BUCKET = 4_000_000
 MAX_HUBS = 10_000
+# Spark's default limit on the buckets of a table.
+MAX_BUCKETS = 100_000
 
 
 @dataclass(frozen=True)
 class Links:
     """The stored links between two kinds of node, ready for passing values along them.
 
-    A hub's links are split into as many salts as its ``<side>_fan`` says, and only a hub's value is
-    copied to meet them. Ordinary nodes have a fan of 1 and cost nothing extra.
+    They are stored once for each side, bucketed by that side's node, so however often values are
+    sent, only the values are shuffled. A hub's links are split into as many salts as its
+    ``<side>_fan`` says, and only a hub's value is copied to meet them. Ordinary nodes have a fan of
+    1 and cost nothing extra.
     """
 
-    rows: DataFrame
+    by_sender: Mapping[str, DataFrame]
 
     @classmethod
     def between(cls, pairs: DataFrame, links_per_salt: int = LINKS_PER_SALT) -> "Links":
         """Store the distinct rows of ``pairs``, whose two non-null columns are the two sides."""
-        links = rows = storage.materialize(pairs.distinct(), "pairs")
+        spark, scratch, sides = pairs.sparkSession, storage.Scratch(), pairs.columns
+        links = rows = scratch.store(pairs.distinct(), "pairs")
+        n_links = links.count()
         # With this floor no more than MAX_HUBS nodes can be hubs, so they may be broadcast.
-        per_salt = max(links_per_salt, links.count() // MAX_HUBS + 1)
-        for side in pairs.columns:
+        per_salt = max(links_per_salt, n_links // MAX_HUBS + 1)
+        for side in sides:
             fan = f"{side}_fan"
             degrees = links.groupBy(side).agg(F.ceil(F.count("*") / per_salt).alias(fan))
             hubs = F.broadcast(degrees.where(F.col(fan) > 1))
             rows = rows.join(hubs, side, "left").fillna({fan: 1})
-        return cls(storage.materialize(rows, "links"))
+        n_buckets = min(max(expected_cores(spark), math.ceil(n_links / LINKS_PER_BUCKET)), MAX_BUCKETS)
+
+        def stored_by(sender: str, receiver: str) -> DataFrame:
+            salted = rows.withColumn("salt", F.pmod(F.xxhash64(receiver), F.col(f"{sender}_fan")))
+            return store_bucketed(salted, "links", [sender, "salt"], n_buckets)
+
+        tables = run_together(spark, [partial(stored_by, *sides), partial(stored_by, *reversed(sides))])
+        scratch.free_all()
+        return cls(dict(zip(sides, tables)))
 
     def nodes(self, side: str) -> GroupedData:
         """The links grouped by the nodes of one side, each with its fan."""
-        return self.rows.groupBy(side, f"{side}_fan")
+        return self.by_sender[side].groupBy(side, f"{side}_fan")
 
     def send(self, values: DataFrame, sender: str, receiver: str) -> GroupedData:
         """Hand each row of ``values``, a sender with its fan, to its neighbours; group by those."""
         fan = f"{sender}_fan"
         copies = values.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col(fan) - 1))).drop(fan)
-        links = self.rows.withColumn("salt", F.pmod(F.xxhash64(receiver), F.col(fan))).drop(fan)
-        return links.join(copies, [sender, "salt"]).groupBy(receiver, f"{receiver}_fan")
+        return self.by_sender[sender].drop(fan).join(copies, [sender, "salt"]).groupBy(receiver, f"{receiver}_fan")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

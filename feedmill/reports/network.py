@@ -56,8 +56,8 @@ def exposure_hops(signals: DataFrame, signal: str, links_per_salt: int = LINKS_P
     """How many shared stories lie between each organisation and the nearest one with ``signal``.
 
     A breadth-first search that stores each ring of newly reached organisations. A ring's neighbours
-    can only lie in it or in the rings next to it, so a step never reads the older ones. Both
-    frontiers are stored, so that Spark broadcasts a small one and leaves the links where they are.
+    can only lie in it or in the rings next to it, so a step never reads the older ones. Only the
+    frontiers move; the links stay in their buckets.
     """
     spark = signals.sparkSession
     links = _story_links(signals, links_per_salt)

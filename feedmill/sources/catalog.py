@@ -46,6 +46,19 @@ def create_work_database(spark: SparkSession, folder: str) -> str:
     return database
 
 
+def store_bucketed(df: DataFrame, label: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Compute ``df`` once into the shared folder, bucketed so that joins on ``keys`` need not shuffle it.
+
+    Only a catalog table carries buckets, so the result gets a database of its own.
+    """
+    spark = df.sparkSession
+    folder = storage.work_folder(spark, label)
+    name = table_name(create_work_database(spark, folder), label)
+    writer = df.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
+    writer.option("path", f"{folder}/rows").saveAsTable(name, format="parquet")
+    return spark.table(name)
+
+
 def has_table(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(table_name(database, table))
 

@@ -59,7 +59,8 @@ def test_components_of_chains_stars_and_loops(spark):
 
 def test_only_hubs_are_split(skewed):
     links = Links.between(skewed, links_per_salt=100)
-    assert rows_of(links.rows.where("key_fan > 1 OR id_fan > 1").select("key", "key_fan").distinct()) == [(0, 10)]
+    for rows in links.by_sender.values():
+        assert rows_of(rows.where("key_fan > 1 OR id_fan > 1").select("key", "key_fan").distinct()) == [(0, 10)]
 
 
 def test_graph_reports_with_every_node_treated_as_large(spark, odd_dir):

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill import storage
+from feedmill.operators.graphs import Links
 from feedmill.plans import curation, loading
 from feedmill.reports import counts, estimates, profiles, quality, raw_lines, trends
 from feedmill.session import default_settings
@@ -87,6 +89,16 @@ def test_the_large_files_of_a_zone_are_not_packed_into_one_task(spark, tmp_path)
         assert reads_small_files(largest_task)(spark) < largest_task(spark) / 2
 
 
+@pytest.mark.parametrize(("sender", "receiver"), [("org", "story"), ("story", "org")])
+def test_values_are_sent_along_links_without_shuffling_the_links(spark, explain, sender, receiver):
+    links = Links.between(spark.range(500).select((F.col("id") % 7).alias("org"), (F.col("id") % 90).alias("story")))
+    values = storage.materialize(links.nodes(sender).agg(F.count("*").alias("value")), "values")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explain(links.send(values, sender, receiver).agg(F.sum("value")))
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == [receiver, sender]
+
+
 def test_old_files_are_not_scanned(spark, tree):
     with numbered_lines(spark, tree, ["other"]) as (lines, sizes):
         assert lines.isEmpty() and sizes.isEmpty()
