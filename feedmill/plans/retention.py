@@ -24,7 +24,8 @@ def expire_days(spark: SparkSession, database: str, table: str, cutoff: datetime
 
     Rows without an arrival day stay, and no other day is touched. The counts are corrected first, so
     a run that stops is finished by the next, and one that finds no expired day changes nothing. The
-    files of an external table are left to the retention rule of their store.
+    catalog deletes the days' files if it manages the table; those of an external table are left to
+    the retention rule of their store.
     """
     rows = catalog.read_table(spark, database, table)
     is_expired = F.coalesce(arrival_day() < cutoff, F.lit(False))
@@ -35,10 +36,10 @@ def expire_days(spark: SparkSession, database: str, table: str, cutoff: datetime
 
 
 def expire_old_days(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
-    """Store and count ``curated_signals``, expire the old days, and show each signal before and after."""
+    """Copy ``curated_signals`` to a managed table, expire its old days, and show each count before and after."""
     folder, signals = storage.work_folder(spark, "retention"), load_signals(spark, data_dir)
     table = (catalog.create_work_database(spark, folder), "curated_signals")
-    writer = rebalanced(signals, DAY_LEVELS).write.partitionBy(*DAY_LEVELS).option("path", f"{folder}/rows")
+    writer = rebalanced(signals, DAY_LEVELS).write.partitionBy(*DAY_LEVELS)
     writer.saveAsTable(catalog.table_name(*table), format="parquet")
 
     def sizes(name: str) -> DataFrame:
