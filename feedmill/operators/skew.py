@@ -1,6 +1,6 @@
 """Joins and group totals that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +49,12 @@ def thin_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows that repeat ``keys`` within one Arrow batch, without a shuffle.
 
     ``dropDuplicates`` on a stream has no map-side step, so every copy of a hot key would travel to
-    one task. After this, at most one per batch does.
+    one task. After this, at most one per batch does. Only the keys are sent to Python.
     """
-    keys = list(keys)
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = rows.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    def is_first(rows: pa.Array) -> pa.Array:
+        table, numbers = pa.Table.from_struct_array(rows), np.arange(len(rows))
+        groups = table.append_column("_row", [numbers]).group_by(table.column_names, use_threads=False)
+        return pa.array(np.isin(numbers, groups.aggregate([("_row", "min")])["_row_min"].to_numpy()))
 
-    return df.mapInArrow(first_of_each, df.schema)
+    return df.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(F.struct(*keys)))
