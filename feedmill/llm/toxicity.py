@@ -6,10 +6,12 @@ labelled from them: those of clean documents are clean, and those of a toxic doc
 most telling words are toxic. A logistic curve, fitted on documents that the machine did not see,
 turns the margins of a document's sentences into its score.
 
-Fitting collects a bounded sample. Scoring is one scan without a shuffle.
+A task fits on a bounded sample and returns the model as one small row. Scoring is one scan without
+a shuffle.
 """
 
 from dataclasses import dataclass, field
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from feedmill import storage
 from feedmill.functions.columns import named
 from feedmill.llm.arrays import owners_of, run_starts
-from feedmill.llm.documents import KEY, Columns, chunks, keyed_texts, text_function
+from feedmill.llm.documents import KEY, KEY_FIELDS, Columns, arrow_schema, chunks, keyed_texts, text_function
 from feedmill.llm.string_kernel import Landmarks
 from feedmill.llm.words import Words, byte_strings
 
@@ -34,6 +36,7 @@ TELLING_WORDS = 3
 STEM_CHARS = 5
 FOLDS = 4
 MISSPELT_WEIGHT = 0.1
+MODEL_FIELDS = "landmarks array<string>, coefficients array<float>, bias double, curve array<double>"
 
 
 @dataclass(frozen=True)
@@ -145,6 +148,28 @@ class ToxicityModel:
     curve: np.ndarray
     cache: dict[str, float] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def constant(cls, n_toxic: int, n_clean: int) -> "ToxicityModel":
+        """Every text gets the smoothed share of toxic ones."""
+        return cls(None, np.array([0, 0, 0, 0, np.log((n_toxic + 1) / (n_clean + 1))]))
+
+    @classmethod
+    def from_row(cls, row: Columns) -> "ToxicityModel":
+        if row["landmarks"] is None:
+            return cls(None, np.array(row["curve"]))
+        machine = Machine(Landmarks(row["landmarks"]), np.array(row["coefficients"], np.float32), row["bias"])
+        return cls(machine, np.array(row["curve"]))
+
+    def to_row(self) -> dict[str, Any]:
+        """The model as plain values of ``MODEL_FIELDS``, fit for storing in a table."""
+        machine = self.machine
+        return {
+            "landmarks": machine and machine.landmarks.words,
+            "coefficients": machine and machine.coefficients.tolist(),
+            "bias": machine and float(machine.bias),
+            "curve": self.curve.tolist(),
+        }
+
     def score(self, chunk: pa.RecordBatch) -> Columns:
         sentences = Sentences.of(chunk["text"])
         margins = np.full(len(sentences.texts), -1.0)
@@ -271,21 +296,18 @@ def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray)
     return curve
 
 
-def _draw_sample(texts: DataFrame, labels: DataFrame, training: Training) -> tuple[pa.Table, dict[bool, int]]:
-    """Distinct labelled texts in the order of their hashes, and how many there are of each label."""
-    sized = texts.where(F.col("text").isNotNull()).select(*KEY, F.octet_length("text").alias("bytes"))
-    labelled = sized.join(labels, "doc").groupBy("digest", "bytes")
-    labelled = storage.materialize(labelled.agg(F.min("doc").alias("doc"), F.max("toxic").alias("toxic")), "labelled")
+def _draw_sample(texts: DataFrame, labelled: DataFrame, training: Training) -> DataFrame:
+    """The ``labelled`` texts that come first by their hashes, as far as ``training`` has room for each label."""
     chosen = []
     for label in (False, True):
         room, rows = training.max_bytes, labelled.where(F.col("toxic") == label).orderBy("digest")
         for row in rows.limit(training.max_documents).collect():
             if row.bytes <= room:
                 room -= row.bytes
-                chosen.append(row.digest)
-    keys = F.broadcast(labelled.where(F.col("digest").isin(chosen)).select(*KEY, "toxic"))
-    sample = texts.join(keys, KEY).dropDuplicates(["digest"]).select("digest", "text", "toxic").toArrow()
-    return sample.sort_by("digest"), dict(labelled.groupBy("toxic").count().collect())
+                chosen.append(row.asDict())
+    keys = pa.Table.from_pylist(chosen, arrow_schema(f"{KEY_FIELDS}, toxic boolean"))
+    sample = texts.join(F.broadcast(texts.sparkSession.createDataFrame(keys)), KEY)
+    return sample.dropDuplicates(["digest"]).select("digest", "text", "toxic")
 
 
 def fit_toxicity(
@@ -303,8 +325,19 @@ def fit_toxicity(
     """
     labels = labels.select(named(id_column).cast("long"), named(label_column).cast("boolean")).toDF("doc", "toxic")
     labels = labels.dropna().groupBy("doc").agg(F.max("toxic").alias("toxic"))
-    table, counts = _draw_sample(keyed_texts(docs, id_column, text_column), labels, training)
-    return _fit_model(table, counts.get(True, 0), counts.get(False, 0), training)
+    scratch, texts = storage.Scratch(), keyed_texts(docs, id_column, text_column)
+    sized = texts.where(F.col("text").isNotNull()).select(*KEY, F.octet_length("text").alias("bytes"))
+    labelled = sized.join(labels, "doc").groupBy("digest", "bytes")
+    labelled = scratch.store(labelled.agg(F.min("doc").alias("doc"), F.max("toxic").alias("toxic")), "labelled")
+    n_toxic, n_clean = labelled.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    schema = arrow_schema(MODEL_FIELDS)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([_fit_model(sample.sort_by("digest"), n_toxic, n_clean, training).to_row()], schema)
+
+    models = _draw_sample(texts, labelled, training).groupBy().applyInArrow(fit, MODEL_FIELDS).collect()
+    scratch.free_all()
+    return ToxicityModel.from_row(models[0]) if models else ToxicityModel.constant(n_toxic, n_clean)
 
 
 def _fit_model(table: pa.Table, n_toxic: int, n_clean: int, training: Training) -> ToxicityModel:
@@ -313,7 +346,7 @@ def _fit_model(table: pa.Table, n_toxic: int, n_clean: int, training: Training)
     sample = Sentences.of_many(table)
     machine = _fit_machine(sample, is_toxic, np.ones(len(table), bool), training)
     if machine is None:
-        return ToxicityModel(None, np.array([0, 0, 0, 0, np.log((n_toxic + 1) / (n_clean + 1))]))
+        return ToxicityModel.constant(n_toxic, n_clean)
 
     folds = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic)) % FOLDS
     evidence = np.zeros((len(table), 5))

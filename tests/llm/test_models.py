@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,12 @@ def test_disguised_insults_are_caught_and_clean_rows_stay(spark, model, insults)
     assert sorted(bag(kept, "doc_id"), key=repr) == sorted(((doc_id,) for doc_id, _ in clean), key=repr)
 
 
+def test_a_model_stored_in_a_table_scores_the_same(spark, model):
+    stored = spark.createDataFrame([model.to_row()], toxicity.MODEL_FIELDS).first()
+    texts = pa.record_batch({"text": [sentences(1), sentences(2, *INSULTS), "", None]})
+    assert toxicity.ToxicityModel.from_row(stored).score(texts)["score"] == pytest.approx(model.score(texts)["score"])
+
+
 @pytest.mark.parametrize("labels", [[], [(905, 0)], [(905, 1)]])
 def test_without_both_labels_every_text_gets_one_score(spark, labels):
     docs = documents(spark, odd_rows()[5:] if labels else [])
