@@ -8,13 +8,16 @@ apart from its closing punctuation and past the normaliser's regular expressions
 
 import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from feedmill.llm.arrays import offsets_of, ranges
-from feedmill.llm.words import Words, byte_strings
+from feedmill.llm.words import Words, byte_strings, text_bytes
 
 CACHED_WORDS = 1_500_000
 _LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
@@ -23,6 +26,40 @@ _PLAIN_PROBES = ["a", "Élan,", "camelCase.", "STRAßE!?", "naïve;", "thethethe
 _PROBES = ["It's", "12", "(b),", *_PLAIN_PROBES]
 
 
+class WordCache:
+    """The ids of about ``capacity`` words, in flat arrays that are far smaller than a dictionary.
+
+    A word is looked up by its hash and then compared, so a collision only makes it be learned again.
+    """
+
+    def __init__(self, capacity: int = CACHED_WORDS):
+        self.capacity = capacity
+        self._clear()
+
+    def _clear(self) -> None:
+        """Keep only the empty word, under the largest hash, so that every search ends at an entry."""
+        self.words = self.ids = pa.array([b""], pa.large_binary())
+        self.hashes, self.slots = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def get(self, words: pa.Array, learn: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The ids of distinct ``words``. Those that are new are passed to ``learn``, and kept."""
+        if len(self.words) > self.capacity:
+            self._clear()
+        hashes = np.fromiter(map(xxh3_64_intdigest, byte_strings(words)), np.uint64)
+        order = np.argsort(hashes)
+        places, slots = np.searchsorted(self.hashes, hashes[order]), np.empty(len(words), np.int32)
+        slots[order] = self.slots[places]
+        is_new = pc.not_equal(self.words.take(slots), words).to_numpy(zero_copy_only=False)[order]
+        new, places = order[is_new], places[is_new]
+        ids = learn([word.decode(errors="replace") for word in byte_strings(words.take(new))])
+        slots[new] = len(self.words) + np.arange(len(new))
+        self.hashes, self.slots = np.insert(self.hashes, places, hashes[new]), np.insert(self.slots, places, slots[new])
+        self.words = pa.concat_arrays([self.words, words.take(new)])
+        self.ids = pa.concat_arrays([self.ids, pa.array(ids, pa.large_binary())])
+        pa.default_memory_pool().release_unused()
+        return self.ids.take(slots)
+
+
 class Encoder:
     """Ids are little-endian unsigned 32-bit numbers, without added special tokens."""
 
@@ -30,44 +67,42 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache: dict[bytes | str, bytes] = {}
+        self.words, self.stems = WordCache(), WordCache()
         apart = b"".join(map(self._whole, _PROBES))
         self.by_word = all(self._whole(space.join(["", *_PROBES, ""])) == apart for space in (" ", "\t\n\v\f\r "))
 
         self.spelling = {ord(letter): self._as_the_model_reads(letter) for letter in _LETTERS}
         self.ignores_case = all(self.spelling[ord(x)] == self.spelling[ord(x.lower())] for x in _LETTERS)
-        self.tokenize = self.tokenizer.model.tokenize
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_stem = not any(map(_PLAIN_WORD.fullmatch, added)) and all(
-            self._plain(*_PLAIN_WORD.fullmatch(word).groups()) == self._whole(word) for word in _PLAIN_PROBES
-        )
-        self.cache.clear()
+        agrees = self._by_stems(_PLAIN_PROBES) == self._each_whole(_PLAIN_PROBES)
+        self.by_stem = agrees and not any(map(_PLAIN_WORD.fullmatch, added))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them."""
         if not self.by_word:
-            return _joined([self._whole(text.decode(errors="replace")) for text in byte_strings(texts)])
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        words, known = Words.of(texts, lower=False), self.cache.get
-        ids, offsets = _joined([known(word) or self._learn(word) for word in byte_strings(words.vocabulary).tolist()])
+            whole = self._each_whole([text.decode(errors="replace") for text in byte_strings(texts)])
+            return _joined(pa.array(whole, pa.large_binary()))
+        words, learn = Words.of(texts, lower=False), self._by_stems if self.by_stem else self._each_whole
+        ids, offsets = _joined(self.words.get(words.vocabulary, learn))
         lengths = np.diff(offsets).take(words.codes)
         return ids.take(ranges(offsets.take(words.codes), lengths)), offsets_of(lengths)[words.offsets]
 
-    def _learn(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = self.by_stem and _PLAIN_WORD.fullmatch(text)
-        ids = self.cache[word] = self._plain(*plain.groups()) if plain else self._whole(text)
-        return ids
-
-    def _plain(self, stem: str, punctuation: str) -> bytes:
-        key = stem.lower().encode() if self.ignores_case else stem.encode()
-        if (ids := self.cache.get(key)) is None:
-            tokens = self.tokenize(stem.translate(self.spelling))
-            ids = self.cache[key] = array("I", [token.id for token in tokens]).tobytes()
-        if punctuation and punctuation not in self.cache:
-            self.cache[punctuation] = self._whole(punctuation)
-        return ids + self.cache[punctuation] if punctuation else ids
+    def _by_stems(self, words: list[str]) -> list[bytes]:
+        """A plain word is its stem and then its punctuation. Any other has an empty stem."""
+        matches = map(_PLAIN_WORD.fullmatch, words)
+        parts = [plain.groups() if plain else ("", word) for plain, word in zip(matches, words)]
+        stems = pa.array([stem.lower() if self.ignores_case else stem for stem, _ in parts], pa.large_binary())
+        stems = stems.dictionary_encode()
+        heads = byte_strings(self.stems.get(stems.dictionary, self._each_stem).take(stems.indices))
+        tails = {rest: self._whole(rest) for rest in {rest for _, rest in parts}}
+        return [head + tails[rest] for head, (_, rest) in zip(heads, parts)]
+
+    def _each_stem(self, stems: list[str]) -> list[bytes]:
+        tokenize, spelling = self.tokenizer.model.tokenize, self.spelling
+        return [array("I", [token.id for token in tokenize(stem.translate(spelling))]).tobytes() for stem in stems]
+
+    def _each_whole(self, texts: list[str]) -> list[bytes]:
+        return list(map(self._whole, texts))
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -78,5 +113,6 @@ class Encoder:
         return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
 
 
-def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(parts), "<u4"), offsets_of(np.fromiter(map(len, parts), np.int64) // 4)
+def _joined(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(parts)
+    return np.frombuffer(data, "<u4"), offsets // 4

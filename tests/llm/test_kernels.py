@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from feedmill.llm import arrays, pitman_yor, string_kernel, top_k
 from feedmill.llm.decontamination import WuManber
-from feedmill.llm.encoding import Encoder
+from feedmill.llm.encoding import Encoder, WordCache
 from feedmill.llm.packing import best_fit
 from feedmill.llm.url_filter import GlobAutomaton
 from feedmill.llm.words import Words
@@ -123,3 +123,28 @@ def test_the_encoders_shortcuts_change_no_id(encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids[start:end].tolist() for start, end in itertools.pairwise(offsets)] == expected
+
+
+@unhurried
+@given(st.lists(st.lists(st.text("abé", max_size=3), unique=True, max_size=8), max_size=8), st.booleans())
+def test_the_word_cache_is_exact_when_it_overflows_and_when_hashes_collide(batches, collide):
+    cache = WordCache(capacity=10)
+    with pytest.MonkeyPatch.context() as patch:
+        if collide:
+            patch.setattr("feedmill.llm.encoding.xxh3_64_intdigest", len)
+        for words in batches:
+            found = cache.get(pa.array(words, pa.large_binary()), lambda new: [2 * word.encode() for word in new])
+            assert found.to_pylist() == [2 * word.encode() for word in words]
+            assert len(cache.words) <= 10 + len(words)
+
+
+def test_the_word_cache_learns_each_word_once():
+    cache, learned = WordCache(), []
+
+    def learn(new):
+        learned.extend(new)
+        return [word.encode() for word in new]
+
+    for words in (["a", "b"], ["c", "a"], ["b", "c", "d"]):
+        cache.get(pa.array(words, pa.large_binary()), learn)
+    assert sorted(learned) == ["a", "b", "c", "d"]
