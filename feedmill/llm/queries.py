@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm import (
     decontamination,
+    embedding_dedup,
     jaccard_join,
     line_dedup,
     packing,
@@ -143,3 +144,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that share nine tenths of their three-word shingles."""
     linked = jaccard_join.link_similar_documents(load_table(spark, data_dir, "documents"), CLOSE_COPIES)
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings of one label that a cosine of 0.93 links, and which of each stays."""
+    return embedding_dedup.link_near_duplicates(load_table(spark, data_dir, "embeddings"))

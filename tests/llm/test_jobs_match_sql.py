@@ -13,6 +13,7 @@ JOBS = [
     (queries.repeated_lines, sql.REPEATED_LINES),
     (queries.nearest_embeddings, sql.NEAREST_EMBEDDINGS),
     (queries.similar_documents, sql.SIMILAR_DOCUMENTS),
+    (queries.near_duplicate_embeddings, sql.NEAR_DUPLICATE_EMBEDDINGS),
 ]
 
 
