@@ -1,45 +1,66 @@
 """What a job needs to know about a feed: how its lines are parsed, and what its fields become."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import named
 from feedmill.functions.delimited import FEED_DIALECT, Dialect
-from feedmill.operators.mapping import apply_mapping, as_choice
-from feedmill.operators.parsing import malformed_lines, parse_records, records_and_rejects
+from feedmill.operators.mapping import apply_mapping, as_choice, resolved_choices
+from feedmill.operators.parsing import HEADER_MODES, malformed_lines, parse_rows
 from feedmill.schema import CURATED_MAPPING, HEADER_NAMES, FieldMapping, positional_names
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A record is an unbroken line of the ``dialect`` that is as wide as the ``header`` but is none."""
+    """A record is an unbroken line of the ``dialect`` that is as wide as the ``header`` but is none.
+
+    By ``header_mode`` a header is any line of exactly those names ('unknown'), the first line of that
+    width in each file ('present'), or no line at all ('absent'). A classifier without names fits any
+    width, and that of one column only if ``allow_single_column``.
+    """
 
     header: Sequence[str] = tuple(HEADER_NAMES)
     dialect: Dialect = FEED_DIALECT
     ignore_header_case: bool = False
+    header_mode: str = "unknown"
+    allow_single_column: bool = True
+
+    def __post_init__(self) -> None:
+        if self.header_mode not in HEADER_MODES:
+            raise ValueError(f"header_mode must be one of {HEADER_MODES}, not {self.header_mode!r}")
 
     @property
     def columns(self) -> list[str]:
         return positional_names(len(self.header))
 
+    def fitted_to(self, width: int | None) -> "Classifier | None":
+        """The classifier for lines that mostly have ``width`` fields, or None if it does not fit them."""
+        if not width or (self.header and width != len(self.header)) or (width == 1 and not self.allow_single_column):
+            return None
+        if self.header:
+            return self
+        mode = "present" if self.header_mode == "present" else "absent"
+        return replace(self, header=tuple(positional_names(width)), header_mode=mode)
+
+    @property
+    def header_pattern(self) -> str:
+        """Matches the lines that are headers."""
+        if self.header_mode == "present":
+            raise ValueError("a first line cannot be told by its text; register such files with crawl_targets")
+        if self.header_mode == "absent":
+            return r"\A(?!)"
+        return self.dialect.header_pattern(self.header, self.ignore_header_case)
+
     def records(self, lines: DataFrame) -> DataFrame:
-        return parse_records(lines, self.header, self.dialect, self.ignore_header_case)
+        return parse_rows(lines.where(~F.col("line").rlike(self.header_pattern)), len(self.header), self.dialect)
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         return malformed_lines(lines, len(self.header), self.dialect)
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """Records and rejects from one scan; :meth:`split` takes them apart once they are stored."""
-        return records_and_rejects(lines, self.header, self.dialect, self.ignore_header_case)
-
-    def split(self, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        is_record = F.col("reason").isNull()
-        return parsed.where(is_record).drop("line", "n_fields", "reason"), parsed.where(~is_record).drop(*self.columns)
-
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
@@ -61,14 +82,29 @@ class Curation:
         """The mapped records. With 'keep', only the columns that are mixed become structs."""
         return apply_mapping(records, self.mapping, self.on_mismatch)
 
+    def fitted_to(self, records: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """:meth:`apply` for several reads of the same ``records``: which columns are mixed is found only once."""
+        if self.on_mismatch != "keep":
+            return self.apply
+        choices = resolved_choices(self._as_texts(records), self._number_types)
+        return lambda rows: self._as_texts(rows).withColumns(choices)
+
     def apply_to_part(self, records: DataFrame) -> DataFrame:
         """Like :meth:`apply`, but all parts get one schema: with 'keep', every number column is a struct."""
         if self.on_mismatch != "keep":
             return self.apply(records)
-        fields = [FieldMapping(*entry) for entry in self.mapping]
-        texts = apply_mapping(records, [(field.source, "string", field.target, "string") for field in fields])
-        numbers = [field for field in fields if field.source_type != "string"]
-        return texts.withColumns({field.target: as_choice(named(field.target), field.source_type) for field in numbers})
+        choices = {name: as_choice(named(name), kind) for name, kind in self._number_types.items()}
+        return self._as_texts(records).withColumns(choices)
+
+    def _as_texts(self, records: DataFrame) -> DataFrame:
+        return apply_mapping(records, [(source, "string", target, "string") for source, _, target, _ in self.mapping])
+
+    @property
+    def _number_types(self) -> dict[str, str]:
+        return {target: kind for _, kind, target, _ in self.mapping if kind != "string"}
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
 
     @classmethod
     def from_json(cls, text: str) -> "Curation":

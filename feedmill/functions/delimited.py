@@ -18,12 +18,14 @@ class Dialect:
     """How a line is cut into fields.
 
     A field that starts with ``quote`` runs to the next quote that is not doubled. Any other field
-    runs to the next ``sep``. Nothing is trimmed and backslashes are ordinary. A line is *broken* if
-    a quoted field is not closed, or is followed by anything but ``sep`` or the end of the line.
+    runs to the next ``sep``. Backslashes are ordinary, and values lose their outer spaces only with
+    ``trim``. A line is *broken* if a quoted field is not closed, or is followed by anything but ``sep``
+    or the end of the line.
     """
 
     sep: str = ";"
     quote: str = '"'
+    trim: bool = False
 
     def __post_init__(self) -> None:
         if len(self.sep) != 1 or len(self.quote) != 1 or self.sep == self.quote:
@@ -61,7 +63,8 @@ class Dialect:
         """The value of a field. A bare empty field is null and a quoted one is ''."""
         inner = F.substring(raw_field, F.lit(2), F.length(raw_field) - 2)
         unescaped = F.replace(inner, F.lit(self.quote * 2), F.lit(self.quote))
-        return F.when(raw_field.startswith(self.quote), unescaped).when(raw_field != "", raw_field)
+        value = F.when(raw_field.startswith(self.quote), unescaped).when(raw_field != "", raw_field)
+        return F.trim(value) if self.trim else value
 
     def has_width(self, line: Column, width: int) -> Column:
         """Whether ``line`` is unbroken and has ``width`` fields, without extracting them."""
@@ -79,12 +82,12 @@ class Dialect:
         return line.rlike(self.header_pattern(names, ignore_case))
 
     def header_pattern(self, names: Sequence[str], ignore_case: bool = False) -> str:
-        spellings = []
+        spellings, quote, padding = [], re.escape(self.quote), " *" if self.trim else ""
         for name in names:
-            forms = [self.quote + name.replace(self.quote, self.quote * 2) + self.quote]
+            forms = [quote + padding + re.escape(name.replace(self.quote, self.quote * 2)) + padding + quote]
             if name and self.sep not in name and not name.startswith(self.quote):
-                forms.append(name)
-            spellings.append("(?:" + "|".join(map(re.escape, forms)) + ")")
+                forms.append(padding + re.escape(name) + padding)
+            spellings.append("(?:" + "|".join(forms) + ")")
         flags = "(?i)" if ignore_case else ""
         return rf"{flags}\A{re.escape(self.sep).join(spellings)}\z"
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import named
@@ -16,6 +16,16 @@ def type_from_counts() -> Column:
     return inferred_type(*map(F.col, CLASS_COUNTS))
 
 
+def _token_classes(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> GroupedData:
+    return df.select(*by, *[token_class(named(c)).alias(f"class_{i}") for i, c in enumerate(columns)]).groupBy(*by)
+
+
+def tally_tokens(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group one ``tally``, which adds up over groups: its rows, then each column's tokens by class."""
+    counts = [f"count_if(class_{i} = '{name}')" for i in range(len(columns)) for name in TOKEN_CLASSES]
+    return _token_classes(df, columns, by).agg(F.expr(f"array(count(*), {', '.join(counts)})").alias("tally"))
+
+
 def infer_types(
     df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -26,9 +36,6 @@ def infer_types(
     depend on file order. It takes one scan, and only the counters are shuffled.
     """
     columns = [c for c in df.columns if c not in by] if columns is None else columns
-    classes = df.select(
-        *by, *[token_class(named(c)).alias(f"class_{i}") for i, c in enumerate(columns)]
-    )
     profiles = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -42,7 +49,7 @@ def infer_types(
         for position, name in enumerate(columns)
     ]
     return (
-        classes.groupBy(*by)
+        _token_classes(df, columns, by)
         .agg(F.array(*profiles).alias("profiles"))
         .select(*by, F.inline("profiles"))
         .withColumn("inferred_type", type_from_counts())

@@ -98,8 +98,13 @@ def resolve_choice(df: DataFrame, number_types: Mapping[str, str]) -> DataFrame:
     A column that mixes numbers with other tokens becomes a struct with one field per type, of which
     each row sets one. A column of a single type stays plain. Telling them apart takes one pass.
     """
+    return df.withColumns(resolved_choices(df, number_types))
+
+
+def resolved_choices(df: DataFrame, number_types: Mapping[str, str]) -> dict[str, Column]:
+    """What :func:`resolve_choice` makes of each column that it changes."""
     if not number_types:
-        return df
+        return {}
     seen = df.agg(
         *[
             F.struct(
@@ -114,7 +119,7 @@ def resolve_choice(df: DataFrame, number_types: Mapping[str, str]) -> DataFrame:
             resolved[name] = as_type(named(name), kind)
         elif has_numbers:
             resolved[name] = as_choice(named(name), kind)
-    return df.withColumns(resolved)
+    return resolved
 
 
 def choice_fields(df: DataFrame, column: str, number_type: str) -> tuple[Column, Column]:
@@ -153,13 +158,21 @@ def drop_null_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     values; only the fields that they leave open are scanned in full. Input without any value is
     returned unchanged, since a table needs a column.
     """
+    empty, is_certain = seemingly_null_fields(df, keep)
+    return without_fields(df, empty if is_certain or not empty else _fields_without_values(df, empty))
+
+
+def seemingly_null_fields(df: DataFrame, keep: Sequence[str] = ()) -> tuple[list[FieldPath], bool]:
+    """The fields outside ``keep`` that are null in the first rows, and whether those were all rows."""
     fields = [path for path in leaf_fields(df.schema) if path[0] not in keep]
     probe = df.select(*[field_at(path).isNull() for path in fields]).take(PROBE_ROWS)
-    empty = [path for i, path in enumerate(fields) if probe and all(row[i] for row in probe)]
-    if empty and len(probe) == PROBE_ROWS:
-        empty = _fields_without_values(df, empty)
-    kept = _without(df.schema, set(empty), ())
-    return df.select(*kept) if empty and kept else df
+    return [path for i, path in enumerate(fields) if probe and all(row[i] for row in probe)], len(probe) < PROBE_ROWS
+
+
+def without_fields(df: DataFrame, fields: Sequence[FieldPath]) -> DataFrame:
+    """``df`` without these columns and struct fields, unless that would leave none."""
+    kept = _without(df.schema, set(fields), ())
+    return df.select(*kept) if fields and kept else df
 
 
 def _without(schema: StructType, dropped: set[FieldPath], parent: FieldPath) -> list[Column]:

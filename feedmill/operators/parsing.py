@@ -82,12 +82,15 @@ def parse_records(
     ignore_header_case: bool = False,
 ) -> DataFrame:
     """Keep the records among ``lines``, with the text columns ``col0..`` in place of ``line``."""
-    line = F.col("line")
-    candidates = lines.where((line != "") & ~dialect.is_header(line, header, ignore_header_case))
+    return parse_rows(lines.where(~dialect.is_header(F.col("line"), header, ignore_header_case)), len(header), dialect)
+
+
+def parse_rows(lines: DataFrame, width: int, dialect: Dialect = FEED_DIALECT) -> DataFrame:
+    """Keep the unbroken ``lines`` of ``width`` fields, with the text columns ``col0..`` in place of ``line``."""
     return (
-        split_fields(candidates, dialect)
-        .where(F.col("n_fields") == len(header))
-        .withColumns(_field_values(len(header), dialect))
+        split_fields(lines.where(F.col("line") != ""), dialect)
+        .where(F.col("n_fields") == width)
+        .withColumns(_field_values(width, dialect))
         .drop("line", "raw_fields", "n_fields")
     )
 
@@ -116,23 +119,6 @@ def reject_reason(width: int | Column) -> Column:
     )
 
 
-def records_and_rejects(
-    lines: DataFrame,
-    header: Sequence[str] = HEADER_NAMES,
-    dialect: Dialect = FEED_DIALECT,
-    ignore_header_case: bool = False,
-) -> DataFrame:
-    """Records, with ``col0..``, and malformed lines, with ``line`` and a ``reason``, from a single split."""
-    line, reason = F.col("line"), reject_reason(len(header))
-    candidates = lines.where((line != "") & ~dialect.is_header(line, header, ignore_header_case))
-    rejected = {"line": F.when(reason.isNotNull(), line), "reason": reason}
-    return (
-        split_fields(candidates, dialect)
-        .withColumns({**rejected, **_field_values(len(header), dialect)})
-        .drop("raw_fields")
-    )
-
-
 def apply_header(
     df: DataFrame,
     names: Sequence[str] | None = HEADER_NAMES,

@@ -22,8 +22,8 @@ def path_partitions(df: DataFrame, depth: int = 4, skip: int = 0) -> DataFrame:
     return folders.withColumns(levels).drop("folders")
 
 
-def raw_zone_partitions(df: DataFrame) -> DataFrame:
-    """Add the four arrival levels of a raw zone from ``file_path``.
+def raw_zone_partitions(df: DataFrame, path: ColumnOrName = "file_path") -> DataFrame:
+    """Add the four arrival levels of a raw zone from a file's ``path``.
 
     Delivery services write ``2019/12/31/23`` and Spark writes ``partition_0=2019/...``; one zone may
     hold both. Any other folder name is taken as it is.
@@ -34,7 +34,7 @@ def raw_zone_partitions(df: DataFrame) -> DataFrame:
         return F.when(folder.startswith(f"{name}="), folder_value(folder)).otherwise(folder)
 
     levels = {name: level(position, name) for position, name in enumerate(HOUR_LEVELS)}
-    folders = df.withColumn("folders", folder_names(F.col("file_path")))
+    folders = df.withColumn("folders", folder_names(as_column(path)))
     return folders.withColumns(levels).drop("folders")
 
 

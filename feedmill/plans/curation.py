@@ -1,24 +1,34 @@
-"""Turning raw text into typed Parquet, in full or incrementally."""
+"""Turning raw text into typed Parquet, in full or incrementally.
 
-import itertools
-from collections.abc import Iterable, Sequence
+Lines go from their files to the output without a shuffle or a copy in between. The writes count what
+passes them, so every run can check that it has accounted for all lines.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedmill import storage
 from feedmill.feed import Classifier, Curation
-from feedmill.operators.mapping import apply_mapping, choice_fields, drop_null_fields
+from feedmill.operators.mapping import apply_mapping, choice_fields, field_at, seemingly_null_fields, without_fields
 from feedmill.operators.parsing import drop_header_rows, parse_records
 from feedmill.operators.partitions import raw_zone_partitions
-from feedmill.plans import crawling
-from feedmill.schema import COUNTED_COLUMNS, CURATED_MAPPING, DAY_LEVELS, FieldMapping
-from feedmill.session import job_description, run_together
-from feedmill.sinks.files import replace_partitions, store, write_parquet
-from feedmill.sinks.landing import Landings, read_landed
+from feedmill.plans.crawling import Crawler, lines_table
+from feedmill.plans.line_tables import read_registered_lines
+from feedmill.schema import COUNTED_COLUMNS, CURATED_MAPPING, DAY_LEVELS, HOUR_LEVELS, FieldMapping
+from feedmill.session import empty_frame, job_description, observed, run_together
+from feedmill.sinks.files import partition_folder, replace_partitions, store, write_parquet
+from feedmill.sinks.landing import Landings, Writer, read_landed
 from feedmill.sources import catalog
+from feedmill.sources.manifest import Manifest
 from feedmill.sources.parquet import load_table, read_parquet, table_path
-from feedmill.sources.text import FILES_PER_STEP, list_files, read_lines, reads_small_files
+from feedmill.sources.text import read_lines, reads_small_files
+
+log = logging.getLogger(__name__)
 
 # The number columns of a record, and the short names of their (number, string) pairs.
 _CHOICE_PAIRS = {
@@ -41,10 +51,61 @@ def load_crawled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_crawled_rows(load_table(spark, data_dir, "crawled_rows"))
 
 
-def write_curated(records: DataFrame, target: str, rebalance: bool = True) -> DataFrame:
-    """Replace ``target`` by ``records`` without their empty columns; read it back with all."""
-    filled = drop_null_fields(records, keep=COUNTED_COLUMNS)
-    write_parquet(filled, target, "overwrite", rebalance=rebalance)
+class LostLinesError(RuntimeError):
+    """What a run wrote and skipped does not add up to the lines that it read."""
+
+
+class LineAccount:
+    """Splits ``lines`` into records and rejects, and checks afterwards that none was lost or doubled.
+
+    The two come from separate scans and separate patterns, so the sum is no foregone conclusion.
+    """
+
+    def __init__(self, lines: DataFrame, classifier: Classifier) -> None:
+        self.lines, self.classifier = lines, classifier
+        self._seen: list[Observation] = []
+
+    def _counted(self, df: DataFrame, **totals) -> DataFrame:
+        df, seen = observed(df, **totals)
+        self._seen.append(seen)
+        return df
+
+    def records(self, mapped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The ``mapped`` records. Their first action must be the write that is to be checked."""
+        line, header = F.col("line"), self.classifier.header_pattern
+        skipped = {"n_blank": F.count_if(line == ""), "n_headers": F.count_if(line.rlike(header))}
+        lines = self._counted(self.lines, n_lines=F.count("*"), **skipped)
+        return self._counted(mapped(self.classifier.records(lines)), n_records=F.count("*"))
+
+    def rejects(self) -> DataFrame:
+        """The malformed lines, likewise."""
+        return self._counted(self.classifier.rejects(self.lines), n_rejected=F.count("*"))
+
+    def settle(self) -> dict[str, int]:
+        """The counts of both writes. Raises unless records, rejects, headers and blanks add up to the lines."""
+        counts = {name: count for seen in self._seen for name, count in seen.get.items()}
+        if counts["n_lines"] != sum(counts[name] for name in ("n_records", "n_rejected", "n_headers", "n_blank")):
+            raise LostLinesError(f"the lines do not add up: {counts}")
+        log.info("curated %s", counts)
+        return counts
+
+
+def write_curated(
+    records: DataFrame, target: str, rebalance: bool = True, counted: DataFrame | None = None
+) -> DataFrame:
+    """Replace ``target`` by ``records`` without their empty columns; read it back with all.
+
+    The fields that the first rows leave empty are left out, and the write counts their values on the
+    way. Only if it finds some is it done again. ``counted`` may be the same rows with counters on them.
+    """
+    left_out, _ = seemingly_null_fields(records, keep=COUNTED_COLUMNS)
+    rows = records if counted is None else counted
+    rows = rows.hint("rebalance") if rebalance else rows
+    counts = {f"n_{number}": F.count(field_at(path)) for number, path in enumerate(left_out)}
+    rows, seen = observed(rows, n_rows=F.count("*"), **counts)
+    write_parquet(without_fields(rows, left_out), target, "overwrite", rebalance=False)
+    if (empty := [path for name, path in zip(counts, left_out) if not seen.get[name]]) != left_out:
+        write_parquet(without_fields(records, empty), target, "overwrite", rebalance=rebalance)
     return read_parquet(records.sparkSession, target, records.schema)
 
 
@@ -65,11 +126,11 @@ def curate_table(
     Any other table must have the text columns ``col0..`` of the signal feed.
     """
     with job_description(spark, job_name):
-        classifier = crawling.classifier_of(spark, database, table)
-        if classifier is None:
+        crawler = Crawler.of_table(spark, database, table)
+        if crawler is None:
             return write_curated(settings.apply(drop_header_rows(catalog.read_table(spark, database, table))), target)
-        lines = crawling.read_registered_lines(spark, database, crawling.lines_table(table))
-        return _curate_lines(lines, target, rejects or f"{target.rstrip('/')}_rejects", classifier, settings)
+        lines = read_registered_lines(spark, database, lines_table(table))
+        return _curate_lines(lines, target, rejects or f"{target.rstrip('/')}_rejects", crawler.classifier, settings)
 
 
 def curated_records(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -78,20 +139,18 @@ def curated_records(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def _curate_lines(lines: DataFrame, target: str, rejects: str, classifier: Classifier, settings: Curation) -> DataFrame:
-    """Parse once, and write both outputs from that. The scan packs small files, so nothing is shuffled."""
-    spark, scratch = lines.sparkSession, storage.Scratch()
-    storage.check_apart(spark, target, rejects)
-    records, malformed = classifier.split(scratch.store(classifier.parse(lines), "parsed"))
+    storage.check_apart(lines.sparkSession, target, rejects)
+    account, records = LineAccount(lines, classifier), classifier.records(lines)
+    mapped = settings.fitted_to(records)
     writes = [
-        lambda: write_curated(settings.apply(records), target, rebalance=False),
-        lambda: write_parquet(malformed, rejects, "overwrite", rebalance=False),
+        lambda: write_curated(mapped(records), target, rebalance=False, counted=account.records(mapped)),
+        lambda: write_parquet(account.rejects(), rejects, "overwrite", rebalance=False),
     ]
-    written, _ = run_together(spark, writes)
-    scratch.free_all()
+    written, _ = run_together(lines.sparkSession, writes)
+    account.settle()
     return written
 
 
-@reads_small_files
 def curate_files(
     spark: SparkSession,
     raw_zone: str,
@@ -105,43 +164,61 @@ def curate_files(
     return _curate_lines(raw_zone_partitions(read_lines(spark, raw_zone)), target, rejects, classifier, settings)
 
 
-def replace_days(records: DataFrame, malformed: DataFrame, days: Iterable[str], target: str, rejects: str) -> None:
-    """Replace the records and the malformed lines of ``days``, given by ``day_key``, even by nothing."""
-    partitions = [tuple(level or None for level in day.split("/")) for day in days]
-    kept = [*COUNTED_COLUMNS, *DAY_LEVELS]
-    writes = [
-        lambda: replace_partitions(drop_null_fields(records, keep=kept), target, DAY_LEVELS, partitions),
-        lambda: replace_partitions(malformed, rejects, DAY_LEVELS, partitions),
-    ]
-    run_together(records.sparkSession, writes)
-
+class CuratedFolders:
+    """The ``target`` and ``rejects`` of runs that each curate some files, and stamp their rows with a ``run_no``.
 
-def _append_new_files(
-    files: DataFrame, lines: DataFrame, folders: Sequence[str], run_no: int, classifier: Classifier, settings: Curation
-) -> DataFrame:
-    """Curate those ``files`` that the progress folder does not list, and return the whole target.
-
-    Records, rejects and the names of their files land together or not at all. The names of taken
-    files are a table, so no more of them are held in memory than one step takes.
+    Empty columns are kept, so that all runs have one schema.
     """
-    spark, (target, rejects, progress) = lines.sparkSession, folders
-    landings, stamp = Landings(spark, f"{progress}/landings"), {"run_no": F.lit(run_no)}
-    taken = read_landed(spark, f"{progress}/taken", "file_path string")
-    new = storage.materialize(files.select("file_path").join(taken, "file_path", "left_anti"), "new_files")
-    for step in itertools.batched((row.file_path for row in new.toLocalIterator()), FILES_PER_STEP):
-        scratch, is_taken = storage.Scratch(), F.col("file_path").isin(list(step))
-        records, malformed = classifier.split(scratch.store(classifier.parse(lines.where(is_taken)), "parsed"))
-        outputs = {
-            target: settings.apply_to_part(records).withColumns(stamp),
-            rejects: malformed.withColumns(stamp),
-            f"{progress}/taken": new.where(is_taken),
-        }
-        landings.land({folder: rows.write.parquet for folder, rows in outputs.items()})
-        scratch.free_all()
-    return read_landed(spark, target, settings.apply_to_part(classifier.records(lines)).withColumns(stamp).schema)
+
+    def __init__(self, spark: SparkSession, target: str, rejects: str, classifier: Classifier, settings: Curation):
+        storage.check_apart(spark, target, rejects)
+        self.spark, self.target, self.rejects = spark, target, rejects
+        self.classifier, self.settings = classifier, settings
+
+    def _split(self, files: Manifest, run_no: int) -> tuple[dict[str, DataFrame], LineAccount]:
+        account = LineAccount(raw_zone_partitions(files.lines("file_path")), self.classifier)
+        outputs = {self.target: account.records(self.settings.apply_to_part), self.rejects: account.rejects()}
+        return {folder: rows.withColumn("run_no", F.lit(run_no)) for folder, rows in outputs.items()}, account
+
+    def append(self, files: Manifest, run_no: int, landings: Landings, also: dict[str, Writer], **note) -> None:
+        """Land the records and rejects of ``files`` together with what is ``also`` written, or nothing."""
+        outputs, account = self._split(files, run_no)
+        writers = {folder: rows.write.parquet for folder, rows in outputs.items()}
+        landings.land(writers | also, lambda: {**account.settle(), **note})
+
+    def read(self) -> DataFrame:
+        """All records that were appended."""
+        fields = ", ".join(f"{name} string" for name in [*self.classifier.columns, *HOUR_LEVELS, "file_path"])
+        schema = self.settings.apply_to_part(empty_frame(self.spark, fields)).schema
+        return read_landed(self.spark, self.target, StructType(list(schema)).add("run_no", "integer"))
+
+    def write_days(self, files: Manifest, run_no: int, replacing: Iterable[str] | None) -> dict[str, int]:
+        """Write ``files`` to day folders: in place of the days ``replacing``, even by nothing, or else in addition.
+
+        Records go first, so a token that the mapping refuses leaves both folders as they were.
+        """
+        outputs, account = self._split(files, run_no)
+        if replacing is None:
+            write = partial(write_parquet, mode="append", partition_by=DAY_LEVELS, rebalance=False)
+        else:
+            write = partial(replace_partitions, columns=DAY_LEVELS, partitions=list(map(_day_levels, replacing)))
+        for folder, rows in outputs.items():
+            write(rows, folder)
+        return account.settle()
+
+    def read_days(self, days: Iterable[str], fields: str) -> DataFrame:
+        """Some ``fields`` and the day levels of the records of ``days``. No other day is even listed."""
+        schema = ", ".join([fields, *(f"{level} string" for level in DAY_LEVELS)])
+        folders = (partition_folder(self.spark, self.target, DAY_LEVELS, _day_levels(day)) for day in days)
+        if found := [storage.literal_path(folder) for folder in folders if storage.exists(self.spark, folder)]:
+            return self.spark.read.schema(schema).option("basePath", self.target).parquet(*found)
+        return empty_frame(self.spark, schema)
+
+
+def _day_levels(day: str) -> tuple[str | None, ...]:
+    return tuple(level or None for level in day.split("/"))
 
 
-@reads_small_files
 def curate_new_files(
     spark: SparkSession,
     raw_zone: str,
@@ -151,21 +228,26 @@ def curate_new_files(
     run_no: int,
     classifier: Classifier = Classifier(),
     settings: Curation = Curation(),
+    within: Sequence[str] | None = None,
 ) -> DataFrame:
     """Curate the raw files that no earlier run took, append them, and return the whole target.
 
     ``progress`` remembers files rather than hours, so a late file in an old folder is found, and a
-    run that stops is simply run again. Each row is stamped with ``run_no``, and empty columns are
-    kept so that all runs have one schema. A file is not read again if it changes later.
+    run that stops is simply run again. No other file is opened, and no name passes through the
+    driver. A file is not read again if it changes later. ``within`` limits the listing to the
+    folders that may still get files.
     """
     storage.check_apart(spark, raw_zone, target, rejects, progress)
-    # Listed first, so that the scan knows every file that is noted as taken.
-    files = list_files(spark, raw_zone)
-    lines = raw_zone_partitions(read_lines(spark, raw_zone))
-    return _append_new_files(files, lines, (target, rejects, progress), run_no, classifier, settings)
+    scratch, landings = storage.Scratch(), Landings(spark, f"{progress}/landings")
+    folders = CuratedFolders(spark, target, rejects, classifier, settings)
+    listed = Manifest.walk(spark, raw_zone, scratch, within)
+    new = listed.files.join(read_landed(spark, f"{progress}/taken", "file_path string"), "file_path", "left_anti")
+    for step in Manifest.of(listed.root, new, scratch).steps(scratch):
+        folders.append(step, run_no, landings, {f"{progress}/taken": step.files.select("file_path").write.parquet})
+    scratch.free_all()
+    return folders.read()
 
 
-@reads_small_files
 def curate_table_increment(
     spark: SparkSession,
     job_name: str,
@@ -178,17 +260,21 @@ def curate_table_increment(
 ) -> DataFrame:
     """Like :func:`curate_new_files`, for the files that a crawled table has gained since ``job_name`` last ran.
 
-    The job's progress is hidden within ``target``, and ``rejects`` is by default beside it.
+    The crawls know those files, so nothing is listed, and the job's progress is the number of a
+    crawl. It is hidden within ``target``, and ``rejects`` is by default beside that.
     """
     with job_description(spark, job_name):
-        classifier = crawling.classifier_of(spark, database, table)
-        if classifier is None:
+        crawler = Crawler.of_table(spark, database, table)
+        if crawler is None:
             raise ValueError(f"{database}.{table} was not registered by a crawl")
-        name = crawling.lines_table(table)
-        files = crawling.registered_files(spark, database, name)
-        lines = crawling.read_registered_lines(spark, database, name)
-        folders = (target, rejects or f"{target.rstrip('/')}_rejects", f"{target}/_progress/{job_name}")
-        return _append_new_files(files, lines, folders, run_no, classifier, settings)
+        rejects = rejects or f"{target.rstrip('/')}_rejects"
+        folders = CuratedFolders(spark, target, rejects, crawler.classifier, settings)
+        scratch, landings = storage.Scratch(), Landings(spark, f"{target}/_progress/{job_name}")
+        done, latest = landings.note and landings.note["bookmark"], crawler.bookmark
+        if crawler.changes_between(done, latest).days:
+            folders.append(crawler.files_between(done, latest, scratch), run_no, landings, {}, bookmark=latest)
+        scratch.free_all()
+        return folders.read()
 
 
 def curate_keeping_choices(crawled: DataFrame, target: str) -> DataFrame:

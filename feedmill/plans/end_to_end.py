@@ -1,7 +1,8 @@
 """The whole chain, from exported files or a live stream to published counts."""
 
-import json
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,21 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill import storage
 from feedmill.feed import Classifier, Curation
-from feedmill.operators.inference import CLASS_COUNTS, infer_types
 from feedmill.operators.partitions import day_key
-from feedmill.plans import crawling, curation, loading, publishing
-from feedmill.schema import DAY_LEVELS
-from feedmill.session import job_description, run_together
+from feedmill.plans import loading
+from feedmill.plans.crawling import Crawler, lines_table
+from feedmill.plans.curation import CuratedFolders
+from feedmill.plans.publishing import counts_table
+from feedmill.plans.running_counts import RunningCounts
+from feedmill.session import job_description
 from feedmill.sinks.endpoint import BATCH_SIZE, Connect, StandInEndpoint
-from feedmill.sinks.keyed import DELETED, KeyedTable
 from feedmill.sources import catalog
-from feedmill.sources.text import reads_small_files
 from feedmill.streaming import delivery
 
-_DAYS_SCHEMA = (
-    "day string, listing long, curated_in int,"
-    " tokens array<struct<position: int, n_long: long, n_double: long, n_string: long>>"
-)
+_NEVER_RUN = {"run_no": 0, "settings": None, "bookmark": None, "unfinished": []}
 
 
 @dataclass(frozen=True)
@@ -33,6 +31,9 @@ class ChainConfig:
     Without ``exports`` the raw zone is fed by a stream or by others. ``refusals`` may name a Parquet
     log of file_name, line_no and error_code for the stand-in endpoint to replay. The mapping must
     give ``signal``, ``orgs_bvid`` and the three day levels.
+
+    With ``buffer_per_export`` each export lands in order, in raw files of its own. A day that only
+    gained files is written again whole, which also merges its small files, unless ``append_new_files``.
     """
 
     exports: str | None
@@ -46,6 +47,8 @@ class ChainConfig:
     curation: Curation = Curation()
     flush_bytes: int = delivery.FLUSH_BYTES
     flush_interval: str | None = delivery.FLUSH_INTERVAL
+    buffer_per_export: bool = False
+    append_new_files: bool = False
 
     @property
     def ledger(self) -> str:
@@ -61,7 +64,7 @@ class ChainConfig:
 
     @property
     def lines_table(self) -> str:
-        return crawling.lines_table(self.table)
+        return lines_table(self.table)
 
     @property
     def curated(self) -> str:
@@ -76,91 +79,82 @@ class ChainConfig:
         return f"{self.root}/counts"
 
 
-def curated_days(spark: SparkSession, config: ChainConfig) -> KeyedTable:
-    """Per ``day``: a ``listing`` of its raw files, its token counts, and which refresh curated it, from 1.
-
-    It is hidden within the output, so that whoever removes the output gets all of it made again.
-    """
-    return KeyedTable(spark, f"{config.curated}/_days", _DAYS_SCHEMA, ["day"])
+def load_exports(spark: SparkSession, config: ChainConfig) -> None:
+    """The first stage of the chain alone: send the new exports, and land them in the raw zone."""
+    rejections = None if config.refusals is None else spark.read.parquet(config.refusals)
+    folders = (config.exports, config.raw_zone, config.ledger)
+    loading.load_new_exports(
+        spark, *folders, config.connect, config.batch_size, rejections, config.flush_bytes, config.buffer_per_export
+    )
 
 
-@reads_small_files
-def run_chain(spark: SparkSession, config: ChainConfig) -> DataFrame:
+def run_chain(spark: SparkSession, config: ChainConfig, within: Sequence[str] | None = None) -> DataFrame:
     """Load, crawl, curate, count and publish, and return the result table.
 
-    After a failure, or when more has arrived, run it again. It sends only new exports, and parses
-    only the days whose raw files came, changed or went, each once. Just the count, which needs two
-    columns, goes over the whole history, and a run without changes neither counts nor writes.
+    After a failure, or when more has arrived, run it again: a run costs what has changed. It sends
+    only new exports and curates only the days whose raw files came, changed or went, and those days
+    alone correct the counts. Another classifier or curation has all days made again, and a run
+    without changes writes nothing. ``within`` may name the only raw folders that can have changed.
     """
     storage.check_apart(spark, *filter(None, [config.exports, config.raw_zone, config.curated, config.rejects]))
     storage.make_folder(spark, config.raw_zone)
     if config.exports is not None:
         with job_description(spark, "load exports"):
-            rejections = None if config.refusals is None else spark.read.parquet(config.refusals)
-            loading.load_new_exports(
-                spark, config.exports, config.raw_zone, config.ledger, config.connect, config.batch_size, rejections
-            )
-
-    with job_description(spark, "find changed days"):
-        files, done = crawling.raw_files(spark, config.raw_zone), curated_days(spark, config)
-        listing = F.bit_xor(F.xxhash64("file_path", "n_bytes", "modified_at")).alias("listing")
-        days = files.groupBy(day_key().alias("day")).agg(listing)
-        days = days.join(done.read().select("day", F.col("listing").alias("earlier")), "day", "full")
-        changed = dict(days.where(~F.col("listing").eqNullSafe(F.col("earlier"))).select("day", "listing").collect())
-
-    counts = publishing.counts_table(spark, config.counts)
-    if changed or not counts.version or not catalog.has_table(spark, config.database, config.table):
-        _refresh_days(config, files, changed, done, counts)
-    return counts.read()
-
-
-def _refresh_days(
-    config: ChainConfig, files: DataFrame, changed: dict[str, int | None], done: KeyedTable, counts: KeyedTable
-) -> None:
-    """Curate the ``changed`` days anew and publish. They count as done only once all of that is through."""
-    spark, scratch, classifier = files.sparkSession, storage.Scratch(), config.classifier
-    # As a list of constants, the days prune the table's partitions before any file is listed.
-    is_changed = day_key().isin(list(changed))
+            load_exports(spark, config)
+
     with job_description(spark, "crawl raw zone"):
         catalog.create_database(spark, config.database, f"{config.root}/catalog")
-        unknown = files.where(is_changed) if catalog.has_table(spark, config.database, config.table) else files
-        crawling.register_folders(unknown, config.raw_zone, config.database, config.lines_table)
-        lines = crawling.read_registered_lines(spark, config.database, config.lines_table).where(is_changed)
-        records, rejects = classifier.split(scratch.store(classifier.parse(lines), "parsed"))
-
-    def profile() -> DataFrame:
-        tokens = infer_types(records, classifier.columns, by=DAY_LEVELS).groupBy(day_key().alias("day"))
-        tokens = tokens.agg(F.collect_list(F.struct("position", *CLASS_COUNTS)).alias("tokens"))
-        listings = F.from_json(F.lit(json.dumps(changed)), "map<string, long>")
-        days = spark.range(1).select(F.explode(listings).alias("day", "listing")).join(tokens, "day", "left")
-        days = scratch.store(days.withColumn("curated_in", F.lit(done.version + 1)), "days")
-        all_days = done.read().where(~F.col("day").isin(list(changed))).unionByName(days)
-        token_counts = all_days.select(F.inline("tokens"))
-        crawling.register_records(token_counts, config.database, config.table, classifier)
-        return days
-
-    def curate_and_publish() -> None:
-        curation.replace_days(config.curation.apply_to_part(records), rejects, changed, config.curated, config.rejects)
-        publishing.replace_counts(publishing.count_files(spark, config.curated), counts)
+        table = (config.database, config.table)
+        crawler = Crawler(spark, config.raw_zone, *table, config.classifier, f"{config.root}/crawls")
+        crawler.crawl(within if config.exports is None else None, record_idle=False)
 
+    counts = RunningCounts(counts_table(spark, config.counts), f"{config.root}/references")
     with job_description(spark, "curate and publish"):
-        days, _ = run_together(spark, [profile, curate_and_publish])
-    if changed:
-        done.upsert(days.withColumn(DELETED, F.col("listing").isNull()), check=False)
+        _catch_up(config, crawler, counts)
+    return counts.table.read()
+
+
+def _catch_up(config: ChainConfig, crawler: Crawler, counts: RunningCounts) -> None:
+    """Curate what the crawls have found since the last finished run, and correct the counts by it.
+
+    A run notes its days before it touches them, so whatever a stopped run left there is replaced by
+    the next, under any settings. The notes are hidden within the output, so that whoever removes the
+    output gets all of it made again.
+    """
+    journal, latest = storage.Journal(crawler.spark, f"{config.curated}/_runs"), crawler.bookmark
+    last = journal.last(_NEVER_RUN)
+    settings = f"{latest['series']} {config.classifier.to_json()} {config.curation.to_json()}"
+    settings = hashlib.sha256(settings.encode()).hexdigest()
+    done = last["bookmark"] if last["settings"] == settings and counts.is_started else None
+    changes = crawler.changes_between(done, latest)
+    if not (days := changes.days.union(last["unfinished"])):
+        return
+    appends = config.append_new_files and done is not None and changes.only_added and not last["unfinished"]
+
+    journal.append({**last, "unfinished": sorted(days)})
+    scratch, run_no = storage.Scratch(), last["run_no"] + 1
+    folders = CuratedFolders(crawler.spark, config.curated, config.rejects, config.classifier, config.curation)
+    files = crawler.files_between(done if appends else None, latest, scratch, days)
+    lines = folders.write_days(files, run_no, replacing=None if appends else days)
+    written = folders.read_days(days, "signal string, orgs_bvid string, run_no int").where(F.col("run_no") == run_no)
+    counts.update(written.withColumn("day", day_key()), replacing=() if appends else days)
+    journal.append({"run_no": run_no, "settings": settings, "bookmark": latest, "unfinished": [], "lines": lines})
     scratch.free_all()
 
 
 def run_stream_chain(stream: DataFrame, config: ChainConfig) -> StreamingQuery:
-    """Deliver ``stream`` to the raw zone, and run the rest of the chain after each batch has landed.
+    """Deliver ``stream`` to the raw zone, and run the rest of the chain on each batch that has landed.
 
-    The counts are in the table at ``config.counts``. A batch that fails is taken up again on restart.
+    The first batch after a start looks at the whole zone; later ones list only the hours that they
+    wrote, and append. The counts are in the table at ``config.counts``. A batch that fails is taken
+    up again on restart.
     """
-    spark = stream.sparkSession
-    return delivery.deliver(
-        stream,
-        config.raw_zone,
-        config.stream_progress,
-        config.flush_interval,
-        config.flush_bytes,
-        after_landing=lambda: run_chain(spark, config),
-    )
+    spark, is_first = stream.sparkSession, True
+
+    def run_rest(hours: Sequence[str]) -> None:
+        nonlocal is_first
+        run_chain(spark, replace(config, append_new_files=True), None if is_first else hours)
+        is_first = False
+
+    folders = (config.raw_zone, config.stream_progress)
+    return delivery.deliver(stream, *folders, config.flush_interval, config.flush_bytes, after_landing=run_rest)

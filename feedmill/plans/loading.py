@@ -1,6 +1,5 @@
 """Loading exported files into the raw zone through a batched endpoint."""
 
-import itertools
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,18 +10,15 @@ from feedmill import storage
 from feedmill.functions.columns import digest, stored_bytes
 from feedmill.operators.numbering import LINES_PER_BLOCK, block_offsets, with_line_block
 from feedmill.operators.partitions import raw_zone_partitions
+from feedmill.session import observed
 from feedmill.sinks.endpoint import BATCH_SIZE, Connect, StandInEndpoint, put_batches
 from feedmill.sinks.files import append_to_raw_zone, store
-from feedmill.sinks.landing import Landings, read_landed, write_raw_files
+from feedmill.sinks.landing import Landings, read_landed
+from feedmill.sinks.raw_files import read_flushes, write_flushes, write_raw_files
+from feedmill.sources.manifest import Manifest
 from feedmill.sources.parquet import load_table
-from feedmill.sources.text import (
-    FILES_PER_STEP,
-    lines_checksum,
-    list_files,
-    numbered_lines,
-    read_lines,
-    read_numbered_lines,
-)
+from feedmill.sources.text import lines_checksum, numbered_lines, read_lines, read_numbered_lines
+from feedmill.streaming.buffering import FlushRule, assign_buffers
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -114,6 +110,8 @@ def load_new_exports(
     connect: Connect = StandInEndpoint,
     batch_size: int = BATCH_SIZE,
     rejections: DataFrame | None = None,
+    flush_bytes: int | None = None,
+    buffer_per_export: bool = False,
 ) -> int:
     """Bring ``raw_zone`` up to date with the files in ``folder``; return how many were waiting.
 
@@ -121,36 +119,69 @@ def load_new_exports(
     that stops is simply run again, and only waiting files are ever opened. Of a file that has grown
     the new lines are sent, and of one that was rewritten all. Only the first load into a zone that
     already holds files is compared with it line by line. ``rejections`` is for :func:`with_refusals`.
+
+    A raw file is closed once it holds ``flush_bytes``. By default each task fills its own, and nothing
+    is shuffled; for ``buffer_per_export`` see :func:`send_through_buffers`.
     """
     storage.make_folder(spark, raw_zone)
-    landings = Landings(spark, f"{ledger}/landings")
+    scratch, landings, listed = storage.Scratch(), Landings(spark, f"{ledger}/landings"), f"{ledger}/files"
     adopts = not landings.count and next(storage.data_files_in(spark, raw_zone), None) is not None
-    listed = f"{ledger}/files"
-    earlier = read_landed(spark, listed, _LEDGER_SCHEMA)
-    latest = earlier.groupBy("file_name").agg(F.max_by(F.struct(*_LANDED), "load").alias("landed"))
-    is_landed = (F.col("landed.n_bytes") == F.col("n_bytes")) & (F.col("landed.uploaded_at") == F.col("uploaded_at"))
-    files = list_files(spark, folder).withColumnsRenamed(_EXPORT_NAMES)
-    waiting = files.join(latest, "file_name", "left").where(~is_landed.eqNullSafe(True))
-    waiting = storage.materialize(waiting, "waiting")
-
-    n_waiting, n_known = waiting.agg(F.count("*"), F.count("landed")).first()
-    if not n_waiting:
-        return 0
-    names = (row.file_name for row in waiting.select("file_name").toLocalIterator())
-    for step in [None] if adopts else itertools.batched(names, FILES_PER_STEP):
-        with numbered_lines(spark, folder, step) as (lines, sizes):
-            lines, sizes = (rows.withColumnsRenamed(_EXPORT_NAMES) for rows in (lines, sizes))
-            if adopts:
-                lines = unsent_lines(lines.join(waiting, "file_name", "left_semi"), read_lines(spark, raw_zone))
-            elif n_known:
-                lines = _beyond_landed(lines, waiting)
-            if rejections is not None:
-                lines = with_refusals(lines, rejections)
+    earlier = read_landed(spark, listed, _LEDGER_SCHEMA).groupBy(F.col("file_name").alias("file_path"))
+    latest = earlier.agg(F.max_by(F.struct(*_LANDED), "load").alias("landed"))
+    is_landed = (F.col("landed.n_bytes") == F.col("n_bytes")) & (F.col("landed.uploaded_at") == F.col("modified_at"))
+    exports = Manifest.walk(spark, folder, scratch)
+    waiting = exports.files.where("n_bytes > 0").join(latest, "file_path", "left").where(~is_landed.eqNullSafe(True))
+    waiting, seen = observed(waiting, n_known=F.count("landed"))
+    waiting = Manifest.of(exports.root, waiting, scratch)
+
+    for step in [waiting] if adopts and waiting.n_files else waiting.steps(scratch):
+        parts = (step.files, *numbered_lines(step, "modified_at"))
+        files, lines, sizes = (rows.withColumnsRenamed(_EXPORT_NAMES) for rows in parts)
+        if adopts:
+            lines = unsent_lines(lines, read_lines(spark, raw_zone))
+        elif seen.get["n_known"]:
+            lines = _beyond_landed(lines, files)
+        if rejections is not None:
+            lines = with_refusals(lines, rejections)
+        if buffer_per_export:
+            rule = FlushRule(flush_bytes or FlushRule.max_bytes)
+            write_lines = partial(send_through_buffers, lines, connect, batch_size, rule)
+        else:
             accepted = put_batches(lines, connect, batch_size, keep=["uploaded_at", "line"])
-            entries = waiting.join(sizes, "file_name").withColumn("load", F.lit(landings.count))
-            write_entries = entries.to(StructType.fromDDL(_LEDGER_SCHEMA)).write.parquet
-            landings.land({raw_zone: partial(write_raw_files, accepted, "uploaded_at"), listed: write_entries})
-    return n_waiting
+            write_lines = partial(write_raw_files, accepted, "uploaded_at", flush_bytes=flush_bytes)
+        entries = files.join(sizes, "file_name", "left").withColumn("load", F.lit(landings.count))
+        landings.land({raw_zone: write_lines, listed: entries.to(StructType.fromDDL(_LEDGER_SCHEMA)).write.parquet})
+    scratch.free_all()
+    return waiting.n_files
+
+
+def send_through_buffers(lines: DataFrame, connect: Connect, batch_size: int, rule: FlushRule, path: str) -> list[str]:
+    """Send each export in line order, and write its accepted lines as one raw file per full buffer.
+
+    A buffer fills in order of acceptance, so resent lines follow their batch. Both the batches and
+    the files of one export are spread over all tasks. This is a writer for a landing.
+    """
+    scratch, keep = storage.Scratch(), ["file_name", "uploaded_at", "batch_no", "position", "line"]
+    turn = 2 * F.col("batch_no") + F.col("error_code").isNotNull().cast("int")
+    accepted = put_batches(lines, connect, batch_size, file_column="file_name", keep=keep).select(
+        F.col("file_name").alias("shard"),
+        F.col("uploaded_at").alias("arrived_at"),
+        (turn * batch_size + F.col("position")).alias("record_id"),
+        "line",
+    )
+    accepted, seen = observed(accepted, n_records=F.count("*"))
+    accepted = scratch.store(accepted, "accepted")
+    buffers = assign_buffers(accepted, seen.get["n_records"], rule, scratch).withColumnRenamed("buffer_no", "flush_no")
+    flushed = accepted.join(buffers, ["shard", "record_id"]).withColumn("opened_at", F.col("arrived_at"))
+    attempts = write_flushes(flushed, path)
+    scratch.free_all()
+    return attempts
+
+
+def trace_exports(spark: SparkSession, raw_zone: str, ledger: str) -> DataFrame:
+    """The lines that landed through buffers: their export's ``file_name``, ``flush_no``, ``position`` and folder."""
+    exports = read_landed(spark, f"{ledger}/files", "file_name string").distinct().toDF("shard")
+    return read_flushes(spark, raw_zone, exports).withColumnRenamed("shard", "file_name")
 
 
 def _beyond_landed(lines: DataFrame, waiting: DataFrame) -> DataFrame:

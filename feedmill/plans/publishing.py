@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill import storage
-from feedmill.functions.columns import all_of
 from feedmill.operators.counting import signal_counts
 from feedmill.operators.mapping import filter_non_empty
-from feedmill.plans.curation import load_crawled_records
 from feedmill.schema import COUNTED_COLUMNS, COUNTS_SCHEMA, CURATED_SCHEMA
 from feedmill.sinks.endpoint import Connect, put_batches
-from feedmill.sinks.files import store
 from feedmill.sinks.keyed import DELETED, KeyedTable
 from feedmill.sources.parquet import load_signals, load_table, read_parquet, table_path
 
@@ -22,7 +19,6 @@ log = logging.getLogger(__name__)
 
 # Key-value stores take few items in one call.
 ITEMS_PER_CALL = 25
-SEEN_BUCKETS = 32
 
 _PAIR_SCHEMA = StructType([CURATED_SCHEMA[name] for name in COUNTED_COLUMNS])
 
@@ -58,53 +54,6 @@ def send_counts(counts: DataFrame, connect: Connect, batch_size: int = ITEMS_PER
     return storage.materialize(put_batches(counts, connect, batch_size).drop("error_code"), "sent_counts")
 
 
-def _unseen(pairs: DataFrame, seen_path: str, step: int) -> DataFrame:
-    """The stored ``pairs`` that no earlier step saw. Only the buckets of their organisations are read.
-
-    The history is first filtered by the batch, so it is not shuffled as long as
-    the batch is small enough for Spark to broadcast.
-    """
-    schema = StructType(list(_PAIR_SCHEMA)).add("step", "long").add("bucket", "integer")
-    buckets = [row.bucket for row in pairs.select("bucket").distinct().collect()]
-    seen = read_parquet(pairs.sparkSession, seen_path, schema)
-    seen = seen.where((F.col("step") < step) & F.col("bucket").isin(buckets))
-    same_pair = all_of(F.col(f"seen.{column}").eqNullSafe(F.col(f"new.{column}")) for column in COUNTED_COLUMNS)
-    known = seen.alias("seen").join(pairs.alias("new"), same_pair, "left_semi")
-    return pairs.alias("new").join(known, same_pair, "left_anti")
-
-
-def fold_into_counts(signals: DataFrame, seen_path: str, table: KeyedTable) -> DataFrame:
-    """Add a batch to exact running counts, without reading earlier batches again.
-
-    Distinct counts cannot be added up, so ``seen_path`` keeps the (signal, organisation) pairs that
-    each step saw first. A step's pairs only count once ``table`` has committed that step, so a run
-    that stops in between is simply repeated. Returns every signal's count before and after.
-    """
-    step = table.last_batch_id + 1
-    bucket = F.pmod(F.xxhash64("orgs_bvid"), F.lit(SEEN_BUCKETS)).cast("int")
-    pairs = filter_non_empty(signals.select(*COUNTED_COLUMNS), "signal").distinct().withColumn("bucket", bucket)
-    if step > 0:
-        pairs = _unseen(storage.materialize(pairs, "pairs"), seen_path, step)
-    new_pairs = store(pairs, f"{seen_path}/step={step}", "overwrite", partition_by=["bucket"])
-
-    added = new_pairs.groupBy("signal").agg(F.count("orgs_bvid").alias("added"))
-    before, gain = F.coalesce("orgs_count", F.lit(0)), F.coalesce("added", F.lit(0))
-    counts = (
-        table.read()
-        .join(added, "signal", "full")
-        .select(
-            "signal",
-            before.alias("orgs_before"),
-            gain.alias("orgs_added"),
-            (before + gain).alias("orgs_count"),
-            F.col("added").isNotNull().alias("changed"),
-        )
-    )
-    changed = counts.where("changed").select("signal", "orgs_count")
-    table.upsert(changed, check=False, batch_id=step)
-    return counts.drop("changed")
-
-
 def write_if_valid(rows: DataFrame, table: KeyedTable) -> DataFrame:
     """Upsert ``rows`` only if all their keys are valid, and return the violations."""
     violations = storage.materialize(table.violations(rows), "violations")
@@ -142,14 +91,6 @@ def upsert_counts_composite_key(spark: SparkSession, data_dir: str) -> DataFrame
     return flagged.fillna({"is_current": False})
 
 
-def fold_batch_into_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count ``curated_signals`` once, then update the counts from ``crawled_rows`` alone."""
-    folder = storage.work_folder(spark, "running_counts")
-    table, seen = counts_table(spark, f"{folder}/counts"), f"{folder}/seen"
-    fold_into_counts(load_signals(spark, data_dir), seen, table)
-    return fold_into_counts(load_crawled_records(spark, data_dir), seen, table)
-
-
 def check_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer ``curated_signals`` to a table keyed by signal and id; list the keys that it refuses."""
     path = storage.work_folder(spark, "records_by_id")

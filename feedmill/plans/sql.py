@@ -213,3 +213,19 @@ FROM {_SIDE_FIELDS}
 WHERE feed = 'old_signals' AND len(f) = 4
     AND [{ascii_lower("v")} FOR v IN f] IS DISTINCT FROM ['id', 'sentiment', 'orgs_bvid', 'signal']
 """
+
+RETRACTED_COUNTS = f"""
+WITH delivered AS (
+    SELECT signal, orgs_bvid, partition_0, partition_1, partition_2 FROM {CRAWLED_RECORDS}
+    WHERE partition_0 <> '' AND partition_1 <> '' AND partition_2 <> ''),
+pairs AS (
+    SELECT signal, orgs_bvid, bool_or(NOT is_after) AS had, bool_or(is_after) AS has FROM (
+        SELECT signal, orgs_bvid, false AS is_after FROM curated_signals
+        UNION ALL SELECT signal, orgs_bvid, true FROM delivered
+        UNION ALL SELECT signal, orgs_bvid, true
+        FROM curated_signals ANTI JOIN delivered USING (partition_0, partition_1, partition_2))
+    WHERE signal <> '' GROUP BY ALL)
+SELECT signal, count(orgs_bvid) FILTER (had) AS orgs_before, count(orgs_bvid) FILTER (NOT had) AS orgs_gained,
+    count(orgs_bvid) FILTER (NOT has) AS orgs_lost, if(bool_or(has), count(orgs_bvid) FILTER (has), NULL) AS orgs_count
+FROM pairs GROUP BY signal
+"""

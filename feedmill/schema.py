@@ -62,5 +62,7 @@ CURATED_SCHEMA = mapped_schema(CURATED_MAPPING)
 # The count reads these two, so they are written even when they hold no value.
 COUNTED_COLUMNS = ("signal", "orgs_bvid")
 
+EXPORT_SCHEMA = "file_name string, line_no bigint, uploaded_at timestamp, line string"
+LANDED_SCHEMA = "file_path string, line_no bigint, landed_at timestamp, line string"
 STREAM_SCHEMA = "record_id bigint, shard string, arrived_at timestamp, line string"
 COUNTS_SCHEMA = "signal string, orgs_count bigint"

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def max_task_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that the session gives one task: ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def expected_cores(spark: SparkSession) -> int:
     """The cores to plan for. A cluster may still be starting its executors, so it has a minimum."""
     context = spark.sparkContext
@@ -76,6 +81,12 @@ def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> li
     return [future.result() for future in futures]
 
 
+def observed(df: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
+    """``df``, and aggregates that its first action computes on the way, without a pass of their own."""
+    observation = Observation()
+    return df.observe(observation, *[total.alias(name) for name, total in totals.items()]), observation
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame without rows, which the optimizer removes from joins and unions."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -6,6 +6,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from feedmill.functions.times import whole_units
 from feedmill.operators.numbering import with_line_position
+from feedmill.task_files import exists, open_location, write_whole
 
 BATCH_SIZE = 500
 
@@ -53,6 +55,44 @@ class StandInEndpoint:
         return None
 
 
+class FolderEndpoint(StandInEndpoint):
+    """A stand-in for a service that keeps each ``batch_key`` and ``position`` once, however often it is sent.
+
+    It holds a Parquet file per batch in the folder at the absolute ``location``, with the records as
+    they were first offered, whether each ``was_refused`` then, and whether it ``is_held`` by now.
+    """
+
+    def __init__(self, location: str) -> None:
+        self.system, self.folder = open_location(location)
+
+    def put_batch(self, records: pa.Table) -> Sequence[str | None]:
+        if exists(self.system, path := self._path(records)):
+            self._hold(records)
+            return [None] * len(records)
+        answers = super().put_batch(records)
+        refused = np.array([answer is not None for answer in answers])
+        self._save(records.append_column("was_refused", [refused]).append_column("is_held", [~refused]), path)
+        return answers
+
+    def put_record(self, record: pa.Table) -> str | None:
+        self._hold(record)
+        return None
+
+    def _path(self, records: pa.Table) -> str:
+        return f"{self.folder}/{records['batch_key'][0]}.parquet"
+
+    def _hold(self, records: pa.Table) -> None:
+        with pq.ParquetFile(self._path(records), filesystem=self.system) as file:
+            batch = file.read(use_threads=False)
+        is_held = batch["is_held"].to_numpy() | np.isin(batch["position"], records["position"])
+        self._save(batch.drop_columns("is_held").append_column("is_held", [is_held]), self._path(records))
+
+    def _save(self, batch: pa.Table, path: str) -> None:
+        content = pa.BufferOutputStream()
+        pq.write_table(batch, content)
+        write_whole(self.system, path, content.getvalue())
+
+
 def resend_failed(
     endpoint: Endpoint, batch: pa.Table, answers: Sequence[str | None], retries: int = 1
 ) -> None:
@@ -94,6 +134,7 @@ def put_batches(
     retries: int = 1,
     file_column: str | None = None,
     keep: Sequence[str] | None = None,
+    presorted: bool = False,
 ) -> DataFrame:
     """Send ``records`` in batches of at most ``batch_size``, and resend the refused ones.
 
@@ -101,16 +142,15 @@ def put_batches(
     ``error_code`` of its first attempt. By default every task cuts its own rows into batches and
     nothing is shuffled. With ``file_column`` the batches follow the ``line_no`` order of each file
     instead, and records get ``batch_no`` and ``position`` within it; the batches of one file are
-    still spread over all tasks.
+    still spread over all tasks. ``presorted`` records come in their batches, each from ``position`` 0.
 
     Sending happens whenever the result is computed, so store it rather than use it twice. A task
     that Spark retries sends again: the endpoint sees each record at least once.
     """
     if batch_size < 1 or retries < 0:
         raise ValueError("batch_size must be positive and retries must not be negative")
-    presorted = file_column is not None
-    if presorted:
-        in_file = F.col("position")
+    if file_column is not None:
+        presorted, in_file = True, F.col("position")
         place = {
             "batch_no": whole_units(in_file, batch_size),
             "position": (in_file % batch_size).cast("int"),

@@ -1,14 +1,17 @@
 """Parquet and text files."""
 
+import json
 import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.columns import named
 from feedmill.operators.partitions import hourly_partitions
 from feedmill.schema import HOUR_LEVELS
+from feedmill.session import empty_frame, observed
 from feedmill.sources.parquet import read_parquet
 
 REPLACE_PARTITIONS = "replace_partitions"
@@ -65,18 +68,25 @@ def write_parquet(
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
+def partition_folder(spark: SparkSession, path: str, columns: Sequence[str], values: Sequence[str | None]) -> str:
+    """The folder below ``path`` in which Spark puts the rows with these ``values`` of ``columns``."""
+    paths = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return "/".join([path, *map(paths.getPartitionPathString, columns, values)])
+
+
 def replace_partitions(
     df: DataFrame, path: str, columns: Sequence[str], partitions: Iterable[tuple[str | None, ...]]
 ) -> None:
-    """Replace the folders of ``partitions``, which cover ``df``, also those for which it has no rows."""
-    spark = df.sparkSession
-    paths = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    folders = {values: "/".join([path, *map(paths.getPartitionPathString, columns, values)]) for values in partitions}
-    earlier = {values: folder for values, folder in folders.items() if storage.exists(spark, folder)}
-    write_parquet(df, path, REPLACE_PARTITIONS, columns)
-    if earlier:
-        for values in earlier.keys() - set(map(tuple, df.select(*columns).distinct().collect())):
-            write_parquet(df.drop(*columns).limit(0), earlier[values], "overwrite", rebalance=False)
+    """Replace the folders of ``partitions``, which cover ``df``, also those for which it has no rows.
+
+    ``df`` is computed once and not shuffled, so each of its tasks should hold few partitions. If that
+    fails, no folder has changed.
+    """
+    rows, seen = observed(df, filled=F.to_json(F.collect_set(F.array(*columns))))
+    write_parquet(rows, path, REPLACE_PARTITIONS, columns, rebalance=False)
+    for values in set(partitions) - set(map(tuple, json.loads(seen.get["filled"]))):
+        if storage.exists(df.sparkSession, folder := partition_folder(df.sparkSession, path, columns, values)):
+            write_parquet(empty_frame(df.sparkSession, df.drop(*columns).schema), folder, "overwrite", rebalance=False)
 
 
 def store(

@@ -5,8 +5,7 @@ upsert would not keep up with a stream. So every upsert goes to a new folder, an
 table when a small version file names it. Readers see a version whole or not at all.
 """
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +47,7 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.max_changes = max_changes
+        self._versions = storage.Journal(spark, f"{path}/versions")
         if not self.keys or not set(self.keys) <= set(self.schema.names):
             raise TableMismatchError(f"the keys {self.keys} must be among {self.schema.names}")
 
@@ -68,6 +68,24 @@ class KeyedTable:
         """The last ``batch_id`` that was committed, or -1, to tell a repeated batch from a new one."""
         return self._current()["batch_id"]
 
+    @property
+    def note(self) -> dict:
+        """What the last write noted about itself; empty if nothing."""
+        return self._current().get("note", {})
+
+    def note_of(self, version: int) -> dict:
+        return self._versions.entry(version).get("note", {})
+
+    def all_notes(self, fields: str) -> DataFrame:
+        """Every write's ``version`` with these ``fields`` of its note."""
+        versions = self.spark.read.schema(f"version int, note struct<{fields}>").json(self._versions.folder)
+        return versions.where("version > 0").select("version", "note.*")
+
+    def annotate(self, note: dict) -> None:
+        """Commit a version with the same rows and a new note."""
+        current = self._current()
+        self._commit({**current, "version": current["version"] + 1, "note": note})
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
         return self._rows_of(self._current())
@@ -87,13 +105,15 @@ class KeyedTable:
             .where(F.col("violation").isNotNull())
         )
 
-    def upsert(self, rows: DataFrame, check: bool = True, batch_id: int | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, check: bool = True, batch_id: int | None = None, note: Callable[[], dict] = dict
+    ) -> DataFrame:
         """Store ``rows``, each replacing any row with its key, and return them as stored.
 
         A row whose optional ``_deleted`` column is true removes its key instead. ``rows`` is
         computed once. If its keys are not valid and unique nothing is committed; ``check=False``
         saves that pass for rows that come from a grouping on valid keys. ``batch_id`` is committed
-        together with the rows.
+        together with the rows, and so is what ``note`` returns once they are written.
         """
         offered = rows.drop(DELETED).schema
         if _column_types(offered) != _column_types(self.schema):
@@ -113,7 +133,7 @@ class KeyedTable:
         else:
             folders = {"changes": [*current["changes"], folder]}
         applied = current["batch_id"] if batch_id is None else batch_id
-        state = {**current, **folders, "version": version, "batch_id": applied}
+        state = {**current, **folders, "version": version, "batch_id": applied, "note": note()}
         if len(state["changes"]) > self.max_changes:
             merged = self._rows_of(state).withColumn(DELETED, F.lit(False))
             state = {**state, "base": self._write(merged, version), "changes": []}
@@ -123,15 +143,11 @@ class KeyedTable:
     def _key_columns(self) -> list[Column]:
         return [named(key) for key in self.keys]
 
-    def _version_file(self, version: int) -> str:
-        return f"{self.path}/versions/{version:012d}.json"
-
     def _current(self) -> dict | None:
-        count = storage.count_numbered(self.spark, self._version_file)
-        return json.loads(storage.read_small_file(self.spark, self._version_file(count - 1))) if count else None
+        return self._versions.last()
 
     def _commit(self, state: dict) -> None:
-        storage.create_small_file(self.spark, self._version_file(state["version"]), json.dumps(state))
+        self._versions.append(state, state["version"])
 
     def _write(self, rows: DataFrame, version: int) -> str:
         folder = storage.unique_name(f"v{version}")

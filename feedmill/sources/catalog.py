@@ -46,6 +46,12 @@ def create_work_database(spark: SparkSession, folder: str) -> str:
     return database
 
 
+def state_folder(spark: SparkSession, database: str, table: str) -> str:
+    """Where the upkeep of ``table`` may keep files of its own, within the folder of its database."""
+    details = dict(spark.sql(f"DESCRIBE DATABASE {quoted(database)}").collect())
+    return f"{details['Location']}/{table}.state"
+
+
 def store_bucketed(df: DataFrame, label: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
     """Compute ``df`` once into the shared folder, bucketed so that joins on ``keys`` need not shuffle it.
 
@@ -110,10 +116,6 @@ def _details(spark: SparkSession, name: str) -> dict[str, str]:
     return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
 
 
-def location_of(spark: SparkSession, database: str, table: str) -> str:
-    return _details(spark, table_name(database, table))["Location"]
-
-
 def _check_is_external_over(spark: SparkSession, name: str, location: str) -> None:
     details = _details(spark, name)
     if details.get("Type") != "EXTERNAL" or storage.absolute(spark, details["Location"]) != location:

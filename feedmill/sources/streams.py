@@ -10,15 +10,19 @@ from feedmill.sources.parquet import table_path
 BATCH_BYTES_PER_CORE = 1024**3
 
 
+def batch_bytes(spark: SparkSession, max_bytes: int | None) -> int:
+    """``max_bytes``, by default a gigabyte per core, so that a failure within a long backlog costs one batch."""
+    return expected_cores(spark) * BATCH_BYTES_PER_CORE if max_bytes is None else max_bytes
+
+
 def file_stream_options(spark: SparkSession, max_bytes: int | None) -> dict[str, str]:
     """Options that all file streams share.
 
-    A batch takes about ``max_bytes`` of files, by default a gigabyte per core, so that a failure
-    within a long backlog costs one batch. Spark's age limit is lifted: it skips a file that is a
-    week older than the newest one, which would lose late files moved in with their old timestamp.
+    Spark's age limit is lifted: it skips a file that is a week older than the newest one, which would
+    lose late files moved in with their old timestamp. Such a stream therefore remembers every file's
+    name; ``sources.inbox`` remembers none, but moves the files.
     """
-    limit = expected_cores(spark) * BATCH_BYTES_PER_CORE if max_bytes is None else max_bytes
-    return {"maxBytesPerTrigger": str(limit), "maxFileAge": "36500d"}
+    return {"maxBytesPerTrigger": str(batch_bytes(spark, max_bytes)), "maxFileAge": "36500d"}
 
 
 def stream_parquet(

@@ -1,7 +1,6 @@
 """Text files as unparsed lines."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import wraps
 from typing import Concatenate
 
@@ -11,19 +10,17 @@ from pyspark.sql import functions as F
 from feedmill import storage
 from feedmill.functions.paths import relative_path
 from feedmill.session import default_settings, expected_cores
+from feedmill.sources.manifest import Manifest
 from feedmill.sources.streams import file_stream_options
 
-# About as many bytes as a core parses in the time that it takes to open a file.
+# About as many bytes as a core parses in the time that it takes Spark to open a file.
 OPEN_COST_BYTES = 128 * 1024
 
-# The most files that an incremental job takes, and commits, in one step.
-FILES_PER_STEP = 50_000
-
 
 def reads_small_files[**P, T](
     job: Callable[Concatenate[SparkSession, P], T],
 ) -> Callable[Concatenate[SparkSession, P], T]:
-    """Run ``job`` with settings for many small text files, unless its session has its own.
+    """Run ``job`` with settings for Spark's own scans of many small files, unless its session has its own.
 
     Spark would start a task to look up each file, and weighs opening one like reading 4 MB. That
     packs tasks by their number of files, so the first one gets all the large ones.
@@ -47,49 +44,13 @@ def path_below(spark: SparkSession, root: str) -> Column:
     return relative_path(uri, storage.folder_depth(spark, root)).alias("file_path")
 
 
-def _modified_at() -> Column:
-    return F.col("_metadata.file_modification_time").alias("modified_at")
-
-
-def _scan(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", True).text(root)
-
-
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of a file, or of all files in nested folders: ``file_path`` and ``line``.
 
-    Paths are relative to ``root``. LF, CRLF and CR each end a line, and a last line needs no
-    terminator. As everywhere in Spark, names that start with '_' or '.' are hidden.
-    """
-    return _scan(spark, root).select(path_below(spark, root), F.col("value").alias("line"))
-
-
-def _counted_scan(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
-    scan = _scan(spark, root)
-    return (scan if only is None else scan.where(path_below(spark, root).isin(*only))).select(
-        path_below(spark, root),
-        _modified_at(),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("counter"),
-        F.col("value").alias("line"),
-    )
-
-
-def _numbered(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines with ``line_no``, and the ``n_lines`` and ``checksum`` of each split of each file.
-
-    Large files stay split over many tasks and no text is sorted: a task's row counter is shifted by
-    the lines of the splits before it.
+    Paths are relative to ``root``, and names that start with '_' or '.' count like any other. See
+    :meth:`Manifest.lines` for what a line is.
     """
-    split = ["file_path", "split_start"]
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    totals = [F.count("*").alias("n_lines"), lines_checksum().alias("checksum"), F.max("counter").alias("last")]
-    splits = lines.groupBy(*split).agg(*totals).withColumn("shift", lines_so_far - F.col("last"))
-    splits = storage.materialize(splits, "line_shifts")
-    is_counted = (F.col("last") - F.col("counter")).between(0, F.col("n_lines") - 1)
-    line_no = F.when(is_counted, F.col("counter") + F.col("shift")).otherwise(F.raise_error("the files' splits moved"))
-    numbered = lines.join(splits, split, "left")
-    return numbered.select("file_path", line_no.alias("line_no"), "modified_at", "line"), splits
+    return Manifest.walk(spark, root).lines("file_path")
 
 
 def lines_checksum() -> Column:
@@ -97,31 +58,32 @@ def lines_checksum() -> Column:
     return F.sum(F.xxhash64("line").cast("decimal(28)"))
 
 
-def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """:func:`read_lines` with ``line_no``, from 1, and the file's ``modified_at``, for use at any later time.
+def numbered_lines(manifest: Manifest, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The lines with ``file_path``, ``line_no`` from 1 and ``columns``; and each file's ``n_lines`` and ``checksum``.
 
-    The scan is stored first, because Spark may split files differently a second time, once
-    executors have come or gone. :func:`numbered_lines` needs no such copy.
+    Large files stay split over many tasks and no text is shuffled or copied: a first scan counts the
+    lines of every split, and each split is told how many come before it.
     """
-    return _numbered(storage.materialize(_counted_scan(spark, root), "scanned_lines"))[0]
-
+    totals = {"n_lines": F.count("*"), "checksum": lines_checksum()}
+    splits = manifest.lines("file_path", "start").groupBy("file_path", "start")
+    splits = storage.materialize(splits.agg(*[total.alias(name) for name, total in totals.items()]), "split_sizes")
+    before = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("start")) - F.col("n_lines")
+    shifts = splits.select("file_path", "start", before.alias("lines_before"))
+    lines = manifest.lines("file_path", "line_no", "lines_before", *columns, facts=shifts)
+    lines = lines.withColumn("line_no", F.col("lines_before") + F.col("line_no")).drop("lines_before")
+    return lines, splits.groupBy("file_path").agg(*[F.sum(name).alias(name) for name in totals])
 
-@contextmanager
-def numbered_lines(spark: SparkSession, root: str, only: Sequence[str] | None) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The numbered lines of the files at the paths ``only``, or of all, and each file's ``n_lines`` and ``checksum``.
 
-    No other file is opened and no text is copied. The lines must be used within the block, which
-    holds the size of the splits fixed.
-    """
-    with default_settings(spark, {"spark.sql.files.minPartitionNum": str(expected_cores(spark))}):
-        lines, splits = _numbered(_counted_scan(spark, root, only))
-        yield lines, splits.groupBy("file_path").agg(*[F.sum(name).alias(name) for name in ("n_lines", "checksum")])
+def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`read_lines` with ``line_no``, from 1, and the file's ``modified_at``."""
+    return numbered_lines(Manifest.walk(spark, root), "modified_at")[0]
 
 
 def stream_lines(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:
     """The rows of :func:`read_lines` as a stream, about ``max_bytes`` of files at a time.
 
-    Files must appear whole, and are not read again if they change later.
+    Files must appear whole, so a name that starts with '_' or '.' is taken for one that is still being
+    written. They are not read again if they change later.
     """
     options = file_stream_options(spark, max_bytes)
     lines = spark.readStream.options(recursiveFileLookup=True, **options).text(root)
@@ -130,12 +92,11 @@ def stream_lines(spark: SparkSession, root: str, max_bytes: int | None = None) -
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``file_path``, ``n_bytes`` and ``modified_at`` of the non-empty files, without opening them."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(path_below(spark, root), F.col("length").alias("n_bytes"), _modified_at())
+    return Manifest.walk(spark, root).files.where(F.col("n_bytes") > 0).drop("folder")
 
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``content`` of small files, one row each."""
+    """``file_path`` and ``content`` of small files with visible names, one row each."""
     files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     return files.select(path_below(spark, root), F.col("value").alias("content"))
 

@@ -7,10 +7,11 @@ to the retention rule of the shared folder.
 
 import bisect
 import itertools
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,6 @@ from feedmill.session import default_settings
 
 # Once a result is stored, nothing reads the shuffle files that led to it.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_BOOKKEEPING = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|_landing_\w+|\.[^/]+\.crc)(/|$)")
 
 
 def unique_name(label: str) -> str:
@@ -47,6 +47,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return _write_and_read(df, work_folder(df.sparkSession, label))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the few rows that steer tasks: each stays in its partition."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_folder(df.sparkSession, "checkpoints"))
+    return df.checkpoint()
+
+
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     with default_settings(df.sparkSession, _FREE_SHUFFLE_FILES):
         df.write.parquet(path)
@@ -156,12 +164,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
-    """How many files there are that are numbered from 0 without a gap, found by bisection and not by listing."""
-    limit = 1
-    while exists(spark, path_of(limit - 1)):
-        limit *= 2
-    return bisect.bisect(range(limit), False, limit // 2, limit - 1, key=lambda n: not exists(spark, path_of(n)))
+def literal_path(path: str) -> str:
+    """``path`` as a glob that matches only itself, since Spark's readers take every path for one."""
+    return re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path)
 
 
 def data_files_in(spark: SparkSession, folder: str) -> Iterator[str]:
@@ -174,15 +179,6 @@ def data_files_in(spark: SparkSession, folder: str) -> Iterator[str]:
             yield from (name if path is None else f"{name}/{path}" for path in inner)
 
 
-def hidden_paths(spark: SparkSession, root: str, depth: int) -> list[str]:
-    """The files and folders up to ``depth`` folders below ``root`` that Spark's readers pass over."""
-    file_system, location = _locate(spark, root)
-    patterns = ["*/" * level + "[_.]*" for level in range(depth + 1)]
-    found = (file_system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(location, pattern)) for pattern in patterns)
-    paths = [status.getPath().toString() for statuses in found for status in statuses or ()]
-    return [path for path in paths if not _BOOKKEEPING.search(path.removeprefix(absolute(spark, root)))]
-
-
 def read_small_file(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -202,3 +198,43 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     move(spark, pending, path)
+
+
+class Journal:
+    """Small JSON entries in ``folder``, numbered from 0. Each appears whole, and only one writer gets a number."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+
+    @property
+    def count(self) -> int:
+        """Found by bisection, so that a long journal need not be listed."""
+
+        def is_absent(number: int) -> bool:
+            return not exists(self.spark, self._path(number))
+
+        limit = 1
+        while not is_absent(limit - 1):
+            limit *= 2
+        return bisect.bisect(range(limit), False, limit // 2, limit - 1, key=is_absent)
+
+    def entry(self, number: int) -> dict:
+        return json.loads(read_small_file(self.spark, self._path(number)))
+
+    def last(self, default: dict | None = None) -> dict | None:
+        return self.entry(count - 1) if (count := self.count) else default
+
+    def append(self, entry: dict, number: int | None = None) -> None:
+        """Add ``entry``. With the ``number`` that it should get, this fails if another writer came first."""
+        create_small_file(self.spark, self._path(self.count if number is None else number), json.dumps(entry))
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:012d}.json"
+
+
+def first_settings(spark: SparkSession, folder: str, **settings) -> dict:
+    """The ``settings`` of the first call for ``folder``, for what a job must keep the same across restarts."""
+    journal = Journal(spark, folder)
+    if not journal.count:
+        journal.append(settings)
+    return journal.entry(0)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from feedmill import storage
 from feedmill.functions.columns import stored_bytes
@@ -35,6 +36,7 @@ _SUMMARY_SCHEMA = (
     " bytes_before array<long>, n_opened array<long>, last_opened array<long>, last_bytes array<long>"
 )
 _START_SCHEMA = "shard string, block int, start long, buffers_before long"
+_ASSIGNED_SCHEMA = "shard string, arrived long, record_id long, n_bytes long, buffer_no long"
 _PIECE_SCHEMA = (
     "shard string, buffer_no long, opened long, first_record_id long, n_records long, n_bytes long"
 )
@@ -58,7 +60,7 @@ class _Block:
 
     def __init__(self, records: pa.Table, rule: FlushRule) -> None:
         ordered = records.sort_by([("arrived", "ascending"), ("record_id", "ascending")])
-        self.size = len(ordered)
+        self.records, self.size = ordered, len(ordered)
         self.ids = ordered["record_id"].to_numpy()
         self.arrivals = ordered["arrived"].to_numpy()
         self.bytes_before = np.concatenate([[0], np.cumsum(ordered["n_bytes"].to_numpy())])
@@ -118,13 +120,25 @@ def _chain(summaries: Iterator[pa.RecordBatch], rule: FlushRule) -> Iterator[pa.
         )
 
 
-def _cut(records: pa.Table, entry: pa.Table, rule: FlushRule) -> pa.Table:
-    block, (place,) = _Block(records, rule), entry.to_pylist()
+def _bounds(block: _Block, place: dict) -> tuple[list[int], int]:
+    """Where the block's buffers start and the last ends, and the number of the first."""
     # Records before the block's start finish the buffer that was open.
     bounds = [0] if place["start"] == 0 else [0, place["start"]]
-    first_no = place["buffers_before"] + (place["start"] == 0)
     while bounds[-1] < block.size:
         bounds.append(block.ends[bounds[-1]])
+    return bounds, place["buffers_before"] + (place["start"] == 0)
+
+
+def _assign(records: pa.Table, entry: pa.Table, rule: FlushRule) -> pa.Table:
+    block = _Block(records, rule)
+    bounds, first_no = _bounds(block, entry.to_pylist()[0])
+    numbers = np.repeat(first_no + np.arange(len(bounds) - 1), np.diff(bounds))
+    return block.records.drop_columns("block").append_column("buffer_no", [numbers])
+
+
+def _cut(records: pa.Table, entry: pa.Table, rule: FlushRule) -> pa.Table:
+    block, (place,) = _Block(records, rule), entry.to_pylist()
+    bounds, first_no = _bounds(block, place)
     firsts = np.array(bounds[:-1])
     return pa.table(
         {
@@ -138,15 +152,15 @@ def _cut(records: pa.Table, entry: pa.Table, rule: FlushRule) -> pa.Table:
     )
 
 
-def flush_buffers(
-    records: DataFrame, rule: FlushRule = FlushRule(), block_size: int = RECORDS_PER_BLOCK
-) -> DataFrame:
-    """Cut each shard, in order of ``arrived_at`` and ``record_id``, into buffers; one row each."""
+def _blocks_with_starts(
+    records: DataFrame, n_records: int, rule: FlushRule, block_size: int, scratch: storage.Scratch
+) -> PandasCogroupedOps:
+    """The sizes of each block's records, beside the row that tells where its first buffer opens."""
     arrived = F.unix_micros("arrived_at").alias("arrived")
     sizes = records.select("shard", arrived, "record_id", stored_bytes("line").alias("n_bytes"))
-    n_blocks = max(expected_cores(records.sparkSession), math.ceil(records.count() / block_size))
+    n_blocks = max(expected_cores(records.sparkSession), math.ceil(n_records / block_size))
     ranged = sizes.repartitionByRange(n_blocks, "shard", "arrived", "record_id")
-    blocks = storage.materialize(ranged.withColumn("block", F.spark_partition_id()), "shard_blocks")
+    blocks = scratch.store(ranged.withColumn("block", F.spark_partition_id()), "shard_blocks")
 
     def summarise(key: tuple, table: pa.Table) -> pa.Table:
         return _summarise(key, table, rule)
@@ -158,11 +172,21 @@ def flush_buffers(
         .sortWithinPartitions("shard", "block")
         .mapInArrow(lambda summaries: _chain(summaries, rule), _START_SCHEMA)
     )
-    pieces = (
-        blocks.groupBy("shard", "block")
-        .cogroup(starts.groupBy("shard", "block"))
-        .applyInArrow(lambda table, entry: _cut(table, entry, rule), _PIECE_SCHEMA)
-    )
+    return blocks.groupBy("shard", "block").cogroup(starts.groupBy("shard", "block"))
+
+
+def assign_buffers(records: DataFrame, n_records: int, rule: FlushRule, scratch: storage.Scratch) -> DataFrame:
+    """Each record's ``shard``, ``arrived`` in microseconds, ``record_id``, ``n_bytes`` and ``buffer_no``, from 1."""
+    blocks = _blocks_with_starts(records, n_records, rule, RECORDS_PER_BLOCK, scratch)
+    return blocks.applyInArrow(lambda table, entry: _assign(table, entry, rule), _ASSIGNED_SCHEMA)
+
+
+def flush_buffers(
+    records: DataFrame, rule: FlushRule = FlushRule(), block_size: int = RECORDS_PER_BLOCK
+) -> DataFrame:
+    """Cut each shard, in order of ``arrived_at`` and ``record_id``, into buffers; one row each."""
+    blocks = _blocks_with_starts(records, records.count(), rule, block_size, storage.Scratch())
+    pieces = blocks.applyInArrow(lambda table, entry: _cut(table, entry, rule), _PIECE_SCHEMA)
     return (
         pieces.groupBy("shard", "buffer_no")
         .agg(

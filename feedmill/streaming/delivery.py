@@ -1,20 +1,25 @@
 """Jobs that pass the lines of the delivery stream on: as raw files, as records, or once each."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedmill import storage
 from feedmill.functions.columns import digest
+from feedmill.functions.times import epoch_hour, hour_start
 from feedmill.operators.mapping import filter_non_empty
 from feedmill.operators.parsing import malformed_lines
 from feedmill.operators.partitions import hourly_partitions
 from feedmill.operators.skew import thin_copies
 from feedmill.plans.curation import curated_records
 from feedmill.schema import CURATED_SCHEMA, STREAM_SCHEMA
-from feedmill.sinks.landing import Landings, write_raw_files
+from feedmill.session import observed
+from feedmill.sinks.landing import Landings
+from feedmill.sinks.raw_files import hour_folder, write_raw_files
 from feedmill.sources.parquet import read_parquet
 from feedmill.sources.streams import stream_table
 from feedmill.streaming import runs
@@ -36,22 +41,29 @@ def deliver(
     checkpoint: str,
     interval: str | None = FLUSH_INTERVAL,
     flush_bytes: int = FLUSH_BYTES,
-    after_landing: Callable[[], object] | None = None,
+    after_landing: Callable[[Sequence[str]], object] | None = None,
 ) -> StreamingQuery:
     """Land every ``line`` once, unparsed, in text files under the UTC hour of ``arrived_at``.
 
     A stream without that column is filed under the time of its batch. Files are closed every
     ``interval``, and none exceeds ``flush_bytes`` by more than its last line. No state is kept and
-    nothing is shuffled. ``after_landing`` is called after each batch, and again if that is repeated.
+    nothing is shuffled. ``after_landing`` is called with the hourly folders of each batch, and again
+    if that is repeated. To flush each shard on its own, and early when full, see ``open_buffers``.
     """
-    moment = "arrived_at" if "arrived_at" in stream.columns else None
+    if "arrived_at" not in stream.columns:
+        stream = stream.withColumn("arrived_at", F.current_timestamp())
 
     def land(batch: DataFrame, batch_id: int) -> None:
         landings = Landings(batch.sparkSession, f"{checkpoint}/landings")
         if batch_id >= landings.count:
-            landings.land({raw_zone: lambda path: write_raw_files(batch, moment, path, flush_bytes)})
+            hours = F.transform(F.collect_set(epoch_hour(F.col("arrived_at"))), lambda at: hour_folder(hour_start(at)))
+            batch, seen = observed(batch, hours=F.to_json(hours), n_untimed=F.count_if(F.col("arrived_at").isNull()))
+            landings.land(
+                {raw_zone: lambda path: write_raw_files(batch, "arrived_at", path, flush_bytes)},
+                lambda: {"folders": [""] if seen.get["n_untimed"] else json.loads(seen.get["hours"])},
+            )
         if after_landing is not None:
-            after_landing()
+            after_landing(landings.note["folders"])
 
     storage.make_folder(stream.sparkSession, raw_zone)
     return runs.start(stream, stream.writeStream.foreachBatch(land), checkpoint, interval)

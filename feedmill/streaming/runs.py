@@ -4,7 +4,7 @@ Every job takes an ``interval``. With one, such as '300 seconds', it runs until
 None it takes what has arrived since its last run and then ends.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +13,9 @@ from feedmill import storage
 from feedmill.session import default_settings, expected_cores
 from feedmill.sinks.keyed import KeyedTable
 
+# The interval at which each batch starts as soon as the one before has ended.
+AT_ONCE = "0 seconds"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -35,7 +38,9 @@ def start(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def append_files(stream: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def append_files(
+    stream: DataFrame, path: str, checkpoint: str, interval: str | None = None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append each row exactly once: readers of ``path`` see the files of committed batches only.
 
     That would also hide any files from before the stream, so a folder with such files is refused.
@@ -43,7 +48,8 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, interval: str |
     spark = stream.sparkSession
     if not storage.is_stream_output(spark, path) and any(storage.names_in(spark, path)):
         raise FileExistsError(f"{path} holds files that the log of a stream would hide")
-    return start(stream, stream.writeStream.format("parquet").option("path", path), checkpoint, interval)
+    writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    return start(stream, writer, checkpoint, interval)
 
 
 def for_each_batch(
@@ -70,6 +76,14 @@ def upsert_changes(
     return for_each_batch(totals, upsert, checkpoint, interval)
 
 
+def drain(query: StreamingQuery) -> None:
+    """Stop a query that runs on an interval, once it has dealt with all that has arrived."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all ``queries`` have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

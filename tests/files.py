@@ -1,6 +1,5 @@
 """Small file trees for the tests."""
 
-import itertools
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from feedmill import storage
+from feedmill.sinks import landing
 
 
 def write_files(root: Path, files: dict[str, str | list[str]]) -> str:
@@ -48,13 +48,20 @@ def spoil(path: Path) -> None:
 @contextmanager
 def stopping_at(monkeypatch: pytest.MonkeyPatch, point: str) -> Iterator[None]:
     """Stop the block's landing before its 'receipt', or after it with a first file having made its 'move'."""
-    move, moved = storage.move, itertools.count()
 
-    def move_until_stopped(spark, source: str, target: str) -> None:
-        if point == "receipt" or (not target.endswith(".json") and next(moved)):
-            raise InterruptedError
-        move(spark, source, target)
+    def fail_to_commit(*_) -> None:
+        raise InterruptedError
+
+    def move_one_file(_, moves: list[tuple[str, str]]) -> None:
+        source, target = (Path(folder.removeprefix("file:")) for folder in moves[0])
+        path = min(visible_files(source))
+        (target / path).parent.mkdir(parents=True, exist_ok=True)
+        (source / path).rename(target / path)
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(storage, "move", move_until_stopped)
+        if point == "receipt":
+            patch.setattr(storage, "move", fail_to_commit)
+        else:
+            patch.setattr(landing, "put_in_place", move_one_file)
         yield

@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from feedmill import storage
-from feedmill.plans.publishing import counts_table, fold_into_counts, publish_counts, write_if_valid
+from feedmill.plans.publishing import counts_table, publish_counts, write_if_valid
 from feedmill.schema import COUNTS_SCHEMA
 from feedmill.sinks.keyed import DELETED, KeyedTable, KeyViolationError, TableMismatchError
 from tests.comparing import rows_of
@@ -83,33 +82,3 @@ def test_publishing_reads_a_pattern_and_a_second_run_adds_nothing(spark, tmp_pat
     for _ in range(2):
         published = publish_counts(spark, f"{tmp_path}/curated/*.parquet", f"{tmp_path}/counts")
         assert rows_of(published) == [("a", 2), ("b", 0)]
-
-
-def test_a_fold_that_stopped_before_its_commit_is_repeated(spark, tmp_path, monkeypatch):
-    table, seen = counts_table(spark, f"{tmp_path}/counts"), f"{tmp_path}/seen"
-    fold_into_counts(pairs(spark, ("a", "x"), ("b", None)), seen, table)
-    batch = pairs(spark, ("a", "x"), ("a", "y"), ("b", None), ("c", None))
-
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(storage, "create_small_file", stop)
-        fold_into_counts(batch, seen, table)
-    assert rows_of(fold_into_counts(batch, seen, table)) == [("a", 1, 1, 2), ("b", 0, 0, 0), ("c", 0, 0, 0)]
-    assert rows_of(fold_into_counts(batch, seen, table)) == [("a", 2, 0, 2), ("b", 0, 0, 0), ("c", 0, 0, 0)]
-    assert rows_of(table.read()) == [("a", 2), ("b", 0), ("c", 0)]
-
-
-def test_a_small_batch_reads_only_the_buckets_of_its_organisations(spark, tmp_path):
-    def fold(rows):
-        signals = spark.createDataFrame(rows, "signal string, orgs_bvid string")
-        return rows_of(fold_into_counts(signals, f"{tmp_path}/seen", table))
-
-    table = counts_table(spark, f"{tmp_path}/counts")
-    fold([("a", f"org{n}") for n in range(200)])
-    (own,) = spark.read.parquet(f"{tmp_path}/seen").where("orgs_bvid = 'org7'").collect()
-    for path in (tmp_path / "seen").rglob("*.parquet"):
-        if path.parent.name != f"bucket={own.bucket}":
-            path.write_text("would fail if it were read")
-    assert fold([("a", "org7"), ("b", "org7")]) == [("a", 200, 0, 200), ("b", 0, 1, 1)]

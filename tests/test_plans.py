@@ -12,7 +12,7 @@ from feedmill.plans import curation, loading
 from feedmill.reports import counts, estimates, profiles, quality, raw_lines, trends
 from feedmill.session import default_settings
 from feedmill.sinks.endpoint import StandInEndpoint, put_batches
-from feedmill.sources.text import numbered_lines, read_lines, read_numbered_lines, reads_small_files
+from feedmill.sources.text import read_lines, read_numbered_lines, reads_small_files
 from tests.files import write_files
 from tests.odd_tables import record_line
 
@@ -82,11 +82,12 @@ def test_the_large_files_of_a_zone_are_not_packed_into_one_task(spark, tmp_path)
     files = {f"{no}.txt": ["x" * 999] * (1000 if no < 16 else 1) for no in range(160)}
     root = write_files(tmp_path, files)
 
-    def largest_task(spark):
-        return read_lines(spark, root).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    def largest_task(spark, scan=lambda spark, root: spark.read.text(root)):
+        return scan(spark, root).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
     with default_settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
         assert reads_small_files(largest_task)(spark) < largest_task(spark) / 2
+    assert largest_task(spark, read_lines) < 1.6 * 16_000 / min(spark.sparkContext.defaultParallelism, 16)
 
 
 @pytest.mark.parametrize(("sender", "receiver"), [("org", "story"), ("story", "org")])
@@ -99,11 +100,6 @@ def test_values_are_sent_along_links_without_shuffling_the_links(spark, explain,
     assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == [receiver, sender]
 
 
-def test_old_files_are_not_scanned(spark, tree):
-    with numbered_lines(spark, tree, ["other"]) as (lines, sizes):
-        assert lines.isEmpty() and sizes.isEmpty()
-
-
 @pytest.mark.parametrize("report", IN_THE_JVM, ids=lambda report: report.__name__)
 def test_reports_use_no_python_no_cross_join_and_no_single_task(spark, sample_dir, explain, report):
     plan = explain(report(spark, sample_dir))
