@@ -1,24 +1,31 @@
 """The command line: one command per stage, and one for the whole chain."""
 
 import argparse
+import json
 import logging
 import pkgutil
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.feed import Classifier, Curation
 from feedmill.plans import crawling, curation, loading, publishing, raw_zone, retention
 from feedmill.plans.end_to_end import ChainConfig, run_chain, run_stream_chain
-from feedmill.schema import STREAM_SCHEMA
+from feedmill.plans.targets import crawl_targets
+from feedmill.schema import EXPORT_SCHEMA, LANDED_SCHEMA, STREAM_SCHEMA
 from feedmill.session import build_session
 from feedmill.sinks.endpoint import BATCH_SIZE, StandInEndpoint
 from feedmill.sinks.files import write_parquet
 from feedmill.sources import catalog
+from feedmill.sources.inbox import stream_inbox
 from feedmill.sources.streams import stream_parquet
 from feedmill.streaming import delivery, live_counts, runs
+from feedmill.streaming.buffering import FlushRule
+from feedmill.streaming.deadlines import DEADLINE, DeadlineWatch
+from feedmill.streaming.forwarding import Forwarder
+from feedmill.streaming.open_buffers import BufferedDelivery
 
 Args = argparse.Namespace
 
@@ -26,6 +33,7 @@ Args = argparse.Namespace
 def _run(spark: SparkSession, args: Args) -> DataFrame:
     """Load, crawl, curate, count and publish."""
     config = ChainConfig(args.exports, args.root, args.database, args.table, args.batch_size, args.endpoint)
+    config = replace(config, flush_bytes=args.flush_bytes, buffer_per_export=args.buffer_per_export)
     return run_chain(spark, replace(config, classifier=args.classifier, curation=args.curation))
 
 
@@ -38,7 +46,8 @@ def _run_stream(spark: SparkSession, args: Args) -> None:
 
 def _load(spark: SparkSession, args: Args) -> None:
     """Send the exported files that the ledger does not list as landed in the raw zone."""
-    loading.load_new_exports(spark, args.exports, args.raw_zone, args.ledger, args.endpoint, args.batch_size)
+    folders, buffers = (args.exports, args.raw_zone, args.ledger), (args.flush_bytes, args.buffer_per_export)
+    loading.load_new_exports(spark, *folders, args.endpoint, args.batch_size, None, *buffers)
 
 
 def _crawl(spark: SparkSession, args: Args) -> DataFrame:
@@ -47,6 +56,13 @@ def _crawl(spark: SparkSession, args: Args) -> DataFrame:
     return crawling.crawl_records(spark, args.raw_zone, args.database, args.table, args.classifier)
 
 
+def _crawl_targets(spark: SparkSession, args: Args) -> DataFrame:
+    """Register each target, given as name=folder, by the first classifier that fits it."""
+    catalog.create_database(spark, args.database)
+    classifiers = [Classifier.from_json(json.dumps(settings)) for settings in json.loads(args.classifiers)]
+    return crawl_targets(spark, dict(target.split("=", 1) for target in args.targets), classifiers, args.database)
+
+
 def _curate(spark: SparkSession, args: Args) -> None:
     """Replace the curated Parquet by the records of the whole raw zone."""
     curation.curate_files(spark, args.raw_zone, args.target, args.rejects, args.classifier, args.curation)
@@ -90,6 +106,29 @@ def _deliver(spark: SparkSession, args: Args) -> None:
     runs.finish(delivery.deliver(stream, args.raw_zone, args.checkpoint, args.interval, args.flush_bytes))
 
 
+def _deliver_buffered(spark: SparkSession, args: Args) -> None:
+    """Land such a stream as one raw file per flush of each shard's buffer."""
+    buffers = BufferedDelivery(spark, args.raw_zone, args.checkpoint, FlushRule(args.flush_bytes, args.flush_seconds))
+    runs.finish(buffers.start(stream_parquet(spark, args.inbox, STREAM_SCHEMA), args.interval, args.idle_seconds))
+    if args.close:
+        buffers.close()
+
+
+def _forward(spark: SparkSession, args: Args) -> DataFrame:
+    """Send such a stream to an endpoint under stable keys, and keep a receipt for each batch."""
+    forwarder = Forwarder(spark, args.folder, args.endpoint, args.batch_size)
+    runs.finish(forwarder.start(stream_parquet(spark, args.inbox, STREAM_SCHEMA), args.interval))
+    return forwarder.receipts().drop("record_ids")
+
+
+def _watch_deadlines(spark: SparkSession, args: Args) -> None:
+    """Judge whether uploaded lines land in time. The Parquet files of both inboxes move to the job's folder."""
+    exports = stream_inbox(spark, args.exports_inbox, f"{args.folder}/read/exports", EXPORT_SCHEMA)
+    landings = stream_inbox(spark, args.landings_inbox, f"{args.folder}/read/landings", LANDED_SCHEMA)
+    watch = DeadlineWatch(spark, args.folder, timedelta(seconds=args.deadline_seconds), args.tolerance)
+    (runs.finish if args.interval else runs.drain)(watch.start(exports, landings, args.interval or runs.AT_ONCE))
+
+
 def _count_live(spark: SparkSession, args: Args) -> DataFrame:
     """Keep the counts current from a stream of Parquet record files."""
     stream = stream_parquet(spark, args.inbox, STREAM_SCHEMA)
@@ -119,12 +158,19 @@ def build_parser() -> argparse.ArgumentParser:
     for runner in (chain, live_chain):
         runner.add_argument("--database", default=ChainConfig.database)
         runner.add_argument("--table", default=ChainConfig.table)
-    for sender in (chain, command("load", _load, "exports", "raw_zone", "ledger")):
+    load = command("load", _load, "exports", "raw_zone", "ledger")
+    for loader in (chain, load):
+        loader.add_argument("--buffer-per-export", action="store_true", help="keep each export's lines in order")
+    forward = command("forward", _forward, "inbox", "folder")
+    for sender in (chain, load, forward):
         sender.add_argument("--batch-size", type=int, default=BATCH_SIZE)
         sender.add_argument(
             "--endpoint", type=pkgutil.resolve_name, default=StandInEndpoint, help="a client, as module:class"
         )
     crawl = command("crawl", _crawl, "raw_zone", "database", "table")
+    targets = command("crawl-targets", _crawl_targets, "database")
+    targets.add_argument("classifiers", help="a JSON list of classifiers")
+    targets.add_argument("targets", nargs="+")
     whole = command("curate", _curate, "raw_zone", "target", "rejects")
     incremental = command("curate-new", _curate_new, "raw_zone", "target", "rejects", "checkpoint")
     incremental.add_argument("run_no", type=int)
@@ -132,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     from_catalog.add_argument("--rejects", help="a folder for malformed lines, by default beside the target")
     from_catalog.add_argument("--run-no", type=int, help="append only the new files, stamped with this number")
     for reader in (chain, live_chain, crawl, whole, incremental):
-        settings = "JSON with any of header, dialect (sep, quote) and ignore_header_case"
+        settings = "JSON with any of header, header_mode, ignore_header_case and dialect (sep, quote, trim)"
         reader.add_argument("--classifier", type=Classifier.from_json, default=Classifier(), help=settings)
     for mapper in (chain, live_chain, whole, incremental, from_catalog):
         settings = "JSON with any of mapping (source, type, target, type) and on_mismatch (null, keep, error)"
@@ -143,10 +189,18 @@ def build_parser() -> argparse.ArgumentParser:
     command("compact", _compact, "raw_zone")
 
     deliver = command("deliver", _deliver, "inbox", "raw_zone", "checkpoint")
-    for lander in (deliver, live_chain):
+    buffered = command("deliver-buffered", _deliver_buffered, "inbox", "raw_zone", "checkpoint")
+    buffered.add_argument("--flush-seconds", type=int, default=FlushRule.max_seconds)
+    buffered.add_argument("--idle-seconds", type=float, help="also flush a shard that is silent for this long")
+    buffered.add_argument("--close", action="store_true", help="after --drain, flush the buffers that are open")
+    watch = command("watch-deadlines", _watch_deadlines, "exports_inbox", "landings_inbox", "folder")
+    watch.add_argument("--deadline-seconds", type=float, default=DEADLINE.total_seconds())
+    watch.add_argument("--tolerance", default="0 seconds", help="how far each stream may be out of order")
+    for lander in (chain, load, deliver, buffered, live_chain):
         lander.add_argument("--flush-bytes", type=int, default=delivery.FLUSH_BYTES)
-    for streamer in (deliver, live_chain, command("count-live", _count_live, "inbox", "folder")):
-        streamer.add_argument("--interval", default=delivery.FLUSH_INTERVAL)
+    periodic = (deliver, live_chain, command("count-live", _count_live, "inbox", "folder"))
+    for streamer in (*periodic, buffered, forward, watch):
+        streamer.add_argument("--interval", default=delivery.FLUSH_INTERVAL if streamer in periodic else runs.AT_ONCE)
         streamer.add_argument(
             "--drain", dest="interval", action="store_const", const=None, help="take what is there, then end"
         )

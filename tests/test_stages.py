@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from feedmill import cli, storage
 from feedmill.feed import Classifier, Curation
 from feedmill.functions.delimited import Dialect
-from feedmill.plans import crawling, curation, loading, publishing, raw_zone
+from feedmill.plans import crawling, curation, line_tables, loading, publishing, raw_zone
 from feedmill.plans.end_to_end import ChainConfig, run_chain
 from feedmill.schema import HOUR_LEVELS
 from feedmill.sources import catalog
@@ -173,21 +173,20 @@ def test_a_crawl_registers_typed_columns_and_hours(spark, zone, database):
     assert catalog.count_partitions(spark, database, "2019_lines") == 4
 
 
-def test_a_crawled_table_serves_exactly_the_records_at_every_depth(spark, tmp_path, zone, database, caplog):
+def test_a_crawled_table_serves_exactly_the_records_at_every_depth(spark, tmp_path, zone, database):
     levels = "/".join(f"{level}={value}" for level, value in zip(HOUR_LEVELS, ["2020", "01", "01", "00"]))
     quoted = record_line('"say ""hi"";"', '""')
     more = {f"{levels}/a.txt": [A_X], "2020/01/01/00/retry/b c.txt": [quoted, "bad"], "top.txt": [A_Y], "_x/y": [A_X]}
-    write_files(Path(zone), more)
+    write_files(Path(zone), more | {"2020/01/01/00/.a b%41": [A_Y, "hidden and bad"]})
     crawling.crawl_records(spark, zone, database, "raw")
-    assert "1 hidden paths" in caplog.text
 
     expected = curation.curate_files(spark, zone, f"{tmp_path}/a", f"{tmp_path}/a_rejects")
     served = catalog.read_table(spark, database, "raw").select("col9", "col2", *HOUR_LEVELS)
     assert rows_of(served) == rows_of(expected.select("signal", "orgs_bvid", *HOUR_LEVELS))
-    assert served.count() == 7
+    assert served.count() == 9
     assert rows_of(curation.curate_table(spark, "job", database, "raw", f"{tmp_path}/b")) == rows_of(expected)
     rejects = [rows_of(spark.read.parquet(f"{tmp_path}/{name}_rejects").select("file_path", "line")) for name in "ab"]
-    assert rejects[0] == rejects[1] and len(rejects[0]) == 3
+    assert rejects[0] == rejects[1] and len(rejects[0]) == 4
 
 
 def test_another_feed_needs_only_other_settings(spark, tmp_path, database):
@@ -214,13 +213,13 @@ def test_a_crawl_never_replaces_another_table(spark, tmp_path, zone, database):
 
 
 def test_recrawls_add_new_hours_and_reveal_late_files(spark, zone, database):
-    assert crawling.register_raw_lines(spark, zone, database, "lines") == 3
-    first = storage.materialize(crawling.partition_sizes(spark, database, "lines"), "first_crawl")
+    assert line_tables.register_raw_lines(spark, zone, database, "lines") == 3
+    first = storage.materialize(line_tables.partition_sizes(spark, database, "lines"), "first_crawl")
     assert [row[4:] for row in rows_of(first)] == [(5, 1), (3, 1)]
     write_files(Path(zone), {"2019/12/31/23/late.txt": [""], "2020/01/01/it's/deep/new.txt": ["x"]})
-    assert crawling.register_raw_lines(spark, zone, database, "lines") == 1
-    assert crawling.register_raw_lines(spark, zone, database, "lines") == 0
-    growth = crawling.partition_growth(first, crawling.partition_sizes(spark, database, "lines"))
+    assert line_tables.register_raw_lines(spark, zone, database, "lines") == 1
+    assert line_tables.register_raw_lines(spark, zone, database, "lines") == 0
+    growth = line_tables.partition_growth(first, line_tables.partition_sizes(spark, database, "lines"))
     assert sorted(rows_of(growth)) == [
         ("2019", "12", "31", "23", 1, 5, 6, 2),
         ("2020", "01", "01", "00", 1, 3, 3, 1),
@@ -286,7 +285,7 @@ def test_incremental_runs_take_each_file_once(
     def run(run_no):
         if not from_catalog:
             return curation.curate_new_files(spark, zone, target, rejects, progress, run_no)
-        crawling.register_raw_lines(spark, zone, database, "raw_lines")
+        crawling.crawl_records(spark, zone, database, "raw")
         return curation.curate_table_increment(spark, "job", database, "raw", target, run_no, rejects)
 
     (Path(zone) / "old.txt.gz").write_bytes(gzip.compress(b"\n"))
@@ -422,3 +421,14 @@ def test_streams_and_reports_on_the_command_line(spark, tmp_path, capsys, monkey
     assert capsys.readouterr().out.count("|a     |2         |") == 2
     cli.main(["report", "feedmill.streaming.delivery:stream_drop_replays", data, "--out", f"{data}/lines"])
     assert spark.read.parquet(f"{data}/lines").count() == 2
+
+
+def test_live_delivery_and_targets_on_the_command_line(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    data = write_tables(tmp_path, stream_records=[(1, "s", NEW_YEAR, "1|a"), (2, "s", NEW_YEAR, "2.5|b")])
+    inbox, raw = f"{data}/stream_records.parquet", f"{data}/raw"
+    cli.main(["forward", inbox, f"{data}/forwarded", "--drain"])
+    assert "|0       |2        |[]    |" in capsys.readouterr().out
+    cli.main(["deliver-buffered", inbox, raw, f"{data}/delivered", "--drain", "--close"])
+    cli.main(["crawl-targets", storage.unique_name("cli"), '[{}, {"header": [], "dialect": {"sep": "|"}}]', f"r={raw}"])
+    assert "|r     |0       |2         |2     |1     |1       |0       |double       |" in capsys.readouterr().out
