@@ -1,8 +1,7 @@
 """Segments of organisations that have a similar mix of signals."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,53 +13,67 @@ from feedmill.sources.parquet import load_signals
 
 SEGMENTS = 8
 MIN_ROWS = 5
-MAX_SIGNALS = 10_000
+# For k-means the weightiest signals get an axis each, and all others are hashed onto as many more.
+OWN_AXES = 256
 
 _SCHEMA = "orgs_bvid string, n_rows bigint, segment int, distance double"
 
 
-def signal_mixes(signals: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Per organisation with enough rows, the share of its rows in each signal of the vocabulary."""
-    counts = storage.materialize(
+def signal_shares(signals: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """The mixes in sparse form: per organisation with enough rows and per signal, its ``share`` of ``n_rows``."""
+    return (
         filter_non_empty(signals, *COUNTED_COLUMNS)
         .groupBy(*COUNTED_COLUMNS)
         .agg(F.count("*").alias("n"))
         .groupBy("orgs_bvid")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.map_from_entries(F.collect_list(F.struct("signal", "n"))).alias("rows_by_signal"),
-        )
-        .where(F.col("n_rows") >= min_rows),
-        "org_counts",
+        .agg(F.sum("n").alias("n_rows"), F.collect_list(F.struct("signal", "n")).alias("signals"))
+        .where(F.col("n_rows") >= min_rows)
+        .select("orgs_bvid", "n_rows", F.inline("signals"))
+        .select("orgs_bvid", "n_rows", "signal", (F.col("n") / F.col("n_rows")).alias("share"))
     )
-    used = counts.select(F.explode(F.map_keys("rows_by_signal")).alias("signal")).distinct()
-    names = sorted(row.signal for row in used.take(MAX_SIGNALS + 1))
-    if len(names) > MAX_SIGNALS:
-        raise ValueError(f"over {MAX_SIGNALS} signals are too many for dense mixes; clean their spellings first")
-    vocabulary = F.lit(names).cast("array<string>")
-    mix = F.transform(
-        vocabulary,
-        lambda signal: F.coalesce(F.try_element_at("rows_by_signal", signal), F.lit(0)) / F.col("n_rows"),
-    )
-    return counts.select("orgs_bvid", "n_rows", mix.alias("mix"))
+
+
+def _features(shares: DataFrame, weightiest: list[str]) -> DataFrame:
+    """Each organisation's mix on twice as many axes as there are ``weightiest`` signals."""
+    own = F.array_position(F.lit(weightiest), F.col("signal"))
+    axis = F.when(own > 0, own - 1).otherwise(len(weightiest) + F.pmod(F.xxhash64("signal"), len(weightiest)))
+    axes = shares.groupBy("orgs_bvid", axis.alias("axis")).agg(F.sum("share").alias("share"))
+    mixes = axes.groupBy("orgs_bvid").agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("mix"))
+    all_axes = F.sequence(F.lit(0).cast("long"), F.lit(2 * len(weightiest) - 1))
+    dense = F.transform(all_axes, lambda axis: F.coalesce(F.try_element_at("mix", axis), F.lit(0.0)))
+    return storage.materialize(mixes, "org_mixes").select("orgs_bvid", array_to_vector(dense).alias("features"))
 
 
 def segment_orgs(
     signals: DataFrame, segments: int = SEGMENTS, min_rows: int = MIN_ROWS, seed: int = 0
 ) -> DataFrame:
-    """Assign organisations to segments by k-means, with their distance from the segment's mean."""
-    mixes = signal_mixes(signals, min_rows).withColumn("features", array_to_vector("mix"))
-    if mixes.isEmpty():
+    """Assign organisations to segments by k-means, with their distance from the segment's mean.
+
+    Means and distances are taken exactly from the sparse mixes, so there may be any number of signals.
+    """
+    shares, share = storage.materialize(signal_shares(signals, min_rows), "signal_shares"), F.col("share")
+    weights = shares.groupBy("signal").agg(F.round(F.sum(share * share), 6).alias("weight"))
+    if not (weightiest := [row.signal for row in weights.orderBy(F.desc("weight"), "signal").take(OWN_AXES)]):
         return empty_frame(signals.sparkSession, _SCHEMA)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(mixes)
-    members = model.transform(mixes)
+    features = _features(shares, weightiest)
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(features)
+    members = storage.materialize(shares.join(model.transform(features).drop("features"), "orgs_bvid"), "members")
 
-    # The fitted centres trail the last assignment by one step, so the true means are taken anew.
-    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
-    centres = F.broadcast(members.groupBy("segment").agg(mean))
-    offsets = F.zip_with("mix", "centre", lambda own, centre: own - centre)
-    distance = F.sqrt(F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset))
-    return members.join(centres, "segment").select("orgs_bvid", "n_rows", "segment", distance.alias("distance"))
+    # Each member's shares add up to 1, so those of a segment add up to its size.
+    sums = members.groupBy("segment", "signal").agg(F.sum(share).alias("total"))
+    total, centre = F.col("total"), F.col("total") / F.col("size")
+    size = F.round(F.sum(total))
+    centres = sums.groupBy("segment").agg(
+        size.alias("size"), (F.sum(total * total) / (size * size)).alias("squared"), F.count("*").alias("n_signals")
+    )
+    on_other_signals = F.when(F.count("*") < F.first("n_signals"), F.first("squared") - F.sum(centre * centre))
+    squared = F.sum((share - centre) * (share - centre)) + F.greatest(on_other_signals, F.lit(0.0))
+    return (
+        members.join(sums, ["segment", "signal"])
+        .join(F.broadcast(centres), "segment")
+        .groupBy("orgs_bvid", "n_rows", "segment")
+        .agg(F.sqrt(squared).alias("distance"))
+    )
 
 
 def segment_orgs_by_signal_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,3 +111,10 @@ def test_segments_are_tight_and_distances_are_from_their_means(spark, request, t
 
 def test_no_organisations_give_no_segments(spark, empty_dir):
     assert segments.segment_orgs_by_signal_mix(spark, empty_dir).collect() == []
+
+
+def test_segments_take_any_number_of_signals(spark):
+    signal = "if(id % 4 = 0, concat('rare', id), concat('common', id DIV 200 % 8)) AS signal"
+    found = segments.segment_orgs(spark.range(48_000).selectExpr(signal, "string(id DIV 200) AS orgs_bvid")).toPandas()
+    assert found.groupby("segment").size().tolist() == [30] * 8
+    assert np.allclose(found.distance, np.sqrt(50 * 29 / 30) / 200)
