@@ -23,11 +23,11 @@ from feedmill.functions.columns import named
 from feedmill.llm.arrays import distinct, pack, run_starts, split_keys, unpack
 from feedmill.llm.documents import Columns, map_texts
 from feedmill.llm.messages import delivered, each
+from feedmill.llm.seating import draw_tables
 from feedmill.llm.words import Words
 from feedmill.storage import Scratch
 
 BLOCK_BYTES = 8 << 20
-EXACT_CUSTOMERS = 64
 LOG_RESOLUTION = 1 << 20
 _END_HASH = 0
 _BLOCKS = "ids array<long>, train array<boolean>, tokens binary, words array<long>, counts array<long>, n long"
@@ -50,36 +50,6 @@ class Settings:
     seed: int = 0
 
 
-def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Draw for each dish its number of tables t, in proportion to S(customers, t) * weight^t.
-
-    S is the generalised Stirling number, which sums over all seatings at t tables. The draw is
-    exact up to ``EXACT_CUSTOMERS``, and beyond that the tables after the first come from the normal
-    limit at the saddle point.
-    """
-    tables = np.minimum(customers, 1)
-    weights = np.maximum(weights, 1e-300)
-    log_stirling, dishes = np.zeros(1), np.flatnonzero(customers > 1)
-    for count in range(2, EXACT_CUSTOMERS + 1):
-        options = np.arange(1, count + 1)
-        joins = log_stirling + np.log(count - 1 - discount * options[:-1])
-        log_stirling = np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, log_stirling))
-        now, dishes = dishes[customers[dishes] == count], dishes[customers[dishes] > count]
-        odds = log_stirling + np.log(weights[now, None]) * options
-        tables[now] = 1 + np.argmax(odds + rng.gumbel(size=odds.shape), axis=1)
-
-    count, weight = customers[dishes], weights[dishes]
-    log_point, step = np.full(len(dishes), -350.0), 175.0
-    for _ in range(50):
-        expected = np.log(weight) + np.log(-np.expm1(log_point)) + (discount - 1) * log_point
-        log_point, step = log_point + np.where(expected > np.log(count), step, -step), step / 2
-    point = np.exp(log_point)
-    mean = weight * -np.expm1(discount * log_point) / discount
-    variance = mean - count * point / (1 - discount * (1 - point))
-    tables[dishes] = np.clip(1 + np.rint(rng.normal(mean, np.sqrt(np.maximum(variance, 0)))), 1, count)
-    return tables
-
-
 def _split_block(chunk: pa.RecordBatch) -> Columns:
     """Code 0 is the end of a text, which is also the context of the next one's first word."""
     words = Words.of(chunk["text"])
@@ -290,7 +260,8 @@ def score_documents(
     ``score`` (by the model) and ``perplexity``. Unseen words share the probability of one word.
 
     A null or empty text is the end token alone. Every row counts and is returned, also with a null
-    or repeated id, and other columns are ignored. Without training rows all scores are 0.
+    or repeated id, and other columns are ignored. Texts of any length are scored whole. Without
+    training rows all scores are 0, and an empty table gives no rows.
     """
     scratch = Scratch()
     texts = docs.select(named(id_column).cast("long"), named(text_column), F.coalesce(train, F.lit(False)))

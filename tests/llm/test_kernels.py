@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedmill.llm import arrays, pitman_yor, string_kernel, top_k
+from feedmill.llm import arrays, seating, string_kernel, top_k
 from feedmill.llm.decontamination import WuManber
 from feedmill.llm.encoding import Encoder, WordCache
 from feedmill.llm.packing import best_fit
@@ -78,18 +78,27 @@ def test_sliced_numbers_add_up():
     assert np.array_equal(top_k.add_slices(sliced(a, 9), sliced(b, 5)), sliced(a + b, 10))
 
 
-@pytest.mark.parametrize(("customers", "weight"), [(2, 0.5), (12, 2.0), (64, 9.0), (200, 30.0)])
-def test_table_counts_follow_the_stirling_numbers(customers, weight):
-    discount, odds = 0.8, np.array([0.0, 1.0])
+@pytest.mark.parametrize("discount", [0.3, 0.9])
+@pytest.mark.parametrize(
+    ("customers", "weight"), [(2, 0.5), (12, 2.0), (64, 9.0), (65, 30.0), (70, 900.0), (500, 0.4), (500, 200.0)]
+)
+def test_table_counts_follow_the_stirling_numbers(customers, weight, discount):
+    odds = np.array([0.0, 1.0])
     for seated in range(1, customers):
         odds = np.append(odds * (seated - discount * np.arange(len(odds))), 0) + weight * np.append(0, odds)
         odds /= odds.sum()
-    mean = odds @ np.arange(len(odds))
-    spread = math.sqrt(odds @ (np.arange(len(odds)) - mean) ** 2)
-    rng = np.random.default_rng(1)
-    drawn = pitman_yor.draw_tables(np.full(20_000, customers), np.full(20_000, weight), discount, rng)
-    assert drawn.mean() == pytest.approx(mean, rel=0.04)
-    assert drawn.std() == pytest.approx(spread, rel=0.1)
+    drawn = seating.draw_tables(np.full(8000, customers), np.full(8000, weight), discount, np.random.default_rng(1))
+    # The Kolmogorov-Smirnov distance, which an exact sampler exceeds once in a thousand times.
+    assert np.abs(np.cumsum(np.bincount(drawn, minlength=len(odds)) / 8000 - odds)).max() < 1.95 / math.sqrt(8000)
+
+
+@pytest.mark.parametrize("customers", [65, 3000, 10**8])
+def test_the_integral_obeys_the_recurrence_of_the_stirling_numbers(customers):
+    tables = np.geomspace(2, min(customers, 10**6), 40).astype(int)
+    n = np.full(40, customers)
+    joins, opens = seating.log_stirling(n, tables, 0.9), seating.log_stirling(n, tables - 1, 0.9)
+    expected = np.logaddexp(joins + np.log(n - 0.9 * tables), opens) - np.log(n + 1)
+    assert np.allclose(seating.log_stirling(n + 1, tables, 0.9), expected, rtol=0, atol=1e-6)
 
 
 def test_the_string_kernel_sums_gap_weighted_subsequences():
