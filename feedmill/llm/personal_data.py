@@ -87,16 +87,16 @@ def _mentions(texts: DataFrame) -> DataFrame:
     )
 
 
-def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
+def _discover(mentions: DataFrame, settings: Bootstrap, scratch: storage.Scratch) -> DataFrame:
     """The ``value``, ``kind`` and ``confidence`` of the candidates that trusted patterns vouch for.
 
     A match that fails its validation counts against its patterns and is never discovered.
     """
     edges = mentions.select(F.explode("patterns").alias("pattern"), "value", "kind", "is_open").distinct()
-    edges = storage.materialize(edges, "pattern_edges")
+    edges = scratch.store(edges, "pattern_edges")
     weight = F.when(F.col("is_open"), settings.unknown_weight).otherwise(1.0)
     sizes = edges.groupBy("pattern").agg(F.sum(weight).alias("size"), F.count("*").alias("n_values"))
-    sizes = storage.materialize(sizes.where(F.col("n_values") >= settings.min_support), "pattern_sizes")
+    sizes = scratch.store(sizes.where(F.col("n_values") >= settings.min_support), "pattern_sizes")
     unknown = edges.where("is_open").select("pattern", "value")
     seeds = edges.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
 
@@ -112,17 +112,26 @@ def _discover(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
             .withColumn("confidence", F.col("mass") / (F.col("size") + F.col("settled") + settings.prior))
             .where(F.col("confidence") >= settings.min_confidence)
         )
-        trusted = storage.materialize(trusted.select("pattern", "kind", "confidence"), "trusted_patterns")
+        trusted = scratch.store(trusted.select("pattern", "kind", "confidence"), "trusted_patterns")
         votes = unknown.join(trusted, "pattern").where(is_plausible(F.col("kind"), F.col("value")))
         votes = votes.groupBy("value", "kind").agg((1 - F.product(1 - F.col("confidence"))).alias("confidence"))
         best = votes.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        found = storage.materialize(best.select("value", "best.kind", "best.confidence"), "discovered")
+        found = scratch.store(best.select("value", "best.kind", "best.confidence"), "discovered")
         n_before, n_found = n_found, found.count()
         if n_found == n_before:
             break
     return found
 
 
+def _spans(mentions: DataFrame, discovered: DataFrame) -> DataFrame:
+    seeds = mentions.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
+    others = mentions.where("is_open").drop("kind").join(discovered, "value")
+    rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    span = F.struct("kind", "start", "end", (~F.col("is_open")).alias("is_seed"), "confidence")
+    ranked = F.sort_array(F.collect_list(F.struct(rank.alias("rank"), span.alias("span"))))
+    return seeds.unionByName(others).groupBy(*KEY).agg(ranked["span"].alias("spans"))
+
+
 def find_personal_data(
     docs: DataFrame, settings: Bootstrap = Bootstrap(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -131,15 +140,15 @@ def find_personal_data(
     Positions count code points, and the end is exclusive. Seeds of one kind never overlap, but
     those of different kinds may. Every row stays; a null or empty text has no spans. Null and
     repeated ids do not matter, and a value counts once however often it is repeated. An input
-    column named ``spans`` is replaced.
+    column named ``spans`` is replaced. Texts of any length are searched whole, and an empty table stays
+    empty. Only the spans stay in the shared folder: the values are removed, also after a failure.
     """
-    mentions = storage.materialize(_mentions(keyed_texts(docs, id_column, text_column)), "mentions")
-    seeds = mentions.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
-    discovered = mentions.where("is_open").drop("kind").join(_discover(mentions, settings), "value")
-    rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    span = F.struct("kind", "start", "end", (~F.col("is_open")).alias("is_seed"), "confidence")
-    ranked = F.sort_array(F.collect_list(F.struct(rank.alias("rank"), span.alias("span"))))
-    facts = seeds.unionByName(discovered).groupBy(*KEY).agg(ranked["span"].alias("spans"))
+    scratch = storage.Scratch()
+    try:
+        mentions = scratch.store(_mentions(keyed_texts(docs, id_column, text_column)), "mentions")
+        facts = storage.materialize(_spans(mentions, _discover(mentions, settings, scratch)), "spans")
+    finally:
+        scratch.free_all()
     none = F.array().cast(SPANS)
     return with_facts(docs, facts, lambda row: {"spans": F.coalesce(row["spans"], none)}, id_column, text_column)
 

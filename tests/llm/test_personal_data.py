@@ -1,9 +1,13 @@
 """Seeds against the plain expressions, and discovery by context. Every identifier here is made up."""
 
+import hashlib
 import random
 import re
 
+from feedmill import storage
 from feedmill.llm.personal_data import find_personal_data, redact
+from feedmill.llm.queries import personal_data_spans
+from feedmill.sources.parquet import load_table
 from tests.llm.corpora import bag, documents, odd_rows, ordered
 
 
@@ -62,3 +66,22 @@ def test_overlapping_spans_are_redacted_once_and_no_python_runs(spark):
     assert [row[0] for row in found.orderBy("doc_id").select(redact("text")).collect()] == ["😀 <ip>!", None, ""]
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
     assert find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_no_identifier_stays_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "work_folder", lambda _, label: f"{tmp_path}/{storage.unique_name(label)}")
+    assert find_personal_data(documents(spark, [(1, "write to jo@made-up.example")])).first().spans
+    (left,) = tmp_path.iterdir()
+    assert "made-up" not in str(spark.read.parquet(str(left)).collect())
+
+
+def test_the_job_counts_and_digests_the_seeds(spark, sample_dir):
+    def described(doc_id, text):
+        found = seeds(text)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
+        counts = [sum(span[0] == kind for span in found) for kind in RULES]
+        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
+
+    docs = load_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    found = personal_data_spans(spark, sample_dir).drop("spans")
+    assert bag(found, *found.columns) == ordered(described(*doc) for doc in docs)
