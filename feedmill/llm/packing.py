@@ -1,7 +1,7 @@
 """Packing tokenised documents into sequences of a fixed capacity, by hierarchical best fit.
 
 Pieces are dealt into groups of bounded size, and each group packs best-fit decreasing. Nearly full
-bins are final. Underfull bins move up a tree of groups, where each is one item of a further pass
+bins are final. All underfull bins move up a tree of groups, where each is one item of a further pass
 of best fit. Only lengths travel: the token ids stay where they are until sequences are assembled.
 """
 
@@ -20,11 +20,13 @@ from feedmill.functions.columns import named, quoted
 from feedmill.llm.arrays import offsets_of, owners_of, ranges
 from feedmill.llm.documents import Columns, map_texts
 from feedmill.llm.encoding import Encoder
+from feedmill.session import observed
 
 CAPACITY = 4096
 GROUP_PIECES = 40_000
-FAN_IN = 8
 NEARLY_FULL = 0.99
+# Bins that can take no more never fit one group, so merging also ends once a pass saves less than this share.
+LEAST_SAVING = 1e-4
 CHUNK_BYTES = 4 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -41,7 +43,8 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian
     unsigned 32-bit numbers. A null or empty text is one piece of the end id alone. Every row is
-    cut, also one with a null or repeated id; other columns are ignored.
+    cut, also one with a null or repeated id, and a text of any length is tokenised whole. Other
+    columns are ignored, and an empty table gives no pieces.
     """
     # A Python worker keeps the value of a broadcast from task to task, and with it the encoder's cache.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
@@ -86,19 +89,14 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _pack_group(rows: pa.Table, capacity: int, pass_on: int) -> pa.Table:
-    """Pack the bins that ``rows`` are in into new ones, each named after its least item.
-
-    The emptiest bins stay open, up to ``pass_on`` pieces in all, which bounds the next group.
-    """
+def _pack_group(rows: pa.Table, capacity: int) -> pa.Table:
+    """Pack the bins that ``rows`` are in into new ones, each named after its least item. Underfull ones stay open."""
     items, item_of = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)
     sizes = np.bincount(item_of, rows["length"].to_numpy()).astype(np.int64)
     bins, offsets = best_fit(sizes, capacity)
     names = items[np.unique(bins, return_index=True)[1]]
     fills, bin_of = np.bincount(bins, sizes), bins[item_of]
-    emptiest = np.argsort(fills, kind="stable")
     is_open = fills < NEARLY_FULL * capacity
-    is_open[emptiest[np.cumsum(np.bincount(bin_of)[emptiest]) > pass_on]] = False
     placed = {
         "sequence_id": names[bin_of],
         "offset": rows["offset"].to_numpy() + offsets[item_of],
@@ -121,19 +119,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int =
     if n_fitting < n_rows:
         raise ValueError(f"{n_rows - n_fitting} pieces have no length from 1 to {capacity}")
 
-    n_groups = max(1, math.ceil(n_rows / group_pieces))
-    group = F.pmod(F.xxhash64("sequence_id"), n_groups)
-    rows = rows.withColumns({"group": group, "offset": F.lit(0).cast("long"), "is_open": F.lit(True)})
-    finished = []
+    rows = rows.withColumns({"offset": F.lit(0).cast("long"), "is_open": F.lit(True)})
+    finished, n_items, starts_bin, is_open = [], n_rows, F.col("offset") == 0, F.col("is_open")
     while True:
-        pass_on = group_pieces // FAN_IN if n_groups > 1 else 0
-        packed = rows.groupBy("group").applyInArrow(lambda table: _pack_group(table, capacity, pass_on), rows.schema)
+        n_groups = max(1, math.ceil(n_rows / group_pieces))
+        rows = rows.withColumn("group", F.pmod(F.xxhash64("sequence_id", F.lit(len(finished))), n_groups))
+        packed = rows.groupBy("group").applyInArrow(lambda table: _pack_group(table, capacity), rows.schema)
+        packed, seen = observed(
+            packed, bins=F.count_if(starts_bin), open_bins=F.count_if(starts_bin & is_open), rows=F.count_if(is_open)
+        )
         packed = storage.materialize(packed, "bins")
-        finished.append(packed.where("NOT is_open"))
-        if n_groups == 1:
+        if n_groups == 1 or (finished and n_items - seen.get["bins"] <= LEAST_SAVING * n_items):
+            finished.append(packed)
             break
-        n_groups = math.ceil(n_groups / FAN_IN)
-        rows = packed.where("is_open").withColumn("group", F.floor(F.col("group") / FAN_IN))
+        finished.append(packed.where(~is_open))
+        rows, n_rows, n_items = packed.where(is_open), seen.get["rows"], seen.get["open_bins"]
     originals = [f"row.{quoted(name)}" for name in carried.columns]
     return reduce(DataFrame.unionByName, finished).select(*originals, "sequence_id", "offset")
 

@@ -24,33 +24,40 @@ BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
 QUERIES_AT_ONCE = 8
 DIGIT_BITS = 4
-_INDEX = "block long, ids array<long>, minimums array<long>, n_slices int, slices binary"
-_MATCHES = "query_id long, vec_id long, score long"
+_INDEX = "block long, ids array<long>, minimums array<double>, n_slices int, slices binary"
+_MATCHES = "query_id long, vec_id long, score long, excess long"
 
 
 def quantise(
     vectors: DataFrame, scale: int = SCALE, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
-    """``vec_id`` and ``vector``, whose components are ``floor(scale * x)``.
+    """``vec_id`` and ``vector``, whose components are ``floor(scale * x)``, as doubles so that any size fits.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if its
-    squared length reaches 2^62, beyond which scores could overflow. Of the rows with one id, the
-    least vector counts. Other columns are ignored.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. Of the
+    rows with one id, the least vector counts. Other columns are ignored.
     """
-    scaled = F.transform(named(vector_column), lambda x: x.cast("double") * scale)
-    rows = vectors.select(named(id_column).cast("long").alias("vec_id"), scaled.alias("vector"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
-    return usable.groupBy("vec_id").agg(F.min(F.transform("vector", lambda x: F.floor(x))).alias("vector"))
+
+    def floored(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("double")
+
+    rows = vectors.select(named(id_column).cast("long"), named(vector_column)).toDF("vec_id", "vector")
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < math.inf))
+    return usable.groupBy("vec_id").agg(F.min(F.transform("vector", floored)).alias("vector"))
+
+
+def _integers(values: np.ndarray) -> np.ndarray:
+    """Whole doubles as machine words, or if too large as Python's integers, on which the same steps work."""
+    return values.astype(np.int64) if np.abs(values).max() < 2**61 else np.frompyfunc(int, 1, 1)(values)
 
 
 def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
-    """The vectors as rows of ``width`` components, by default the most; missing ones are zero."""
+    """The vectors as rows of ``width`` integers, by default the most; missing ones are zero."""
     lengths = vectors.value_lengths().to_numpy()
     width = width or max(1, lengths.max())
-    matrix = np.zeros((len(vectors), max(width, lengths.max())), np.int64)
+    matrix = np.zeros((len(vectors), max(width, lengths.max())))
     matrix[owners_of(lengths), ranges(np.zeros_like(lengths), lengths)] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+    return _integers(matrix[:, :width])
 
 
 def _bitmaps(bits: np.ndarray) -> np.ndarray:
@@ -67,7 +74,7 @@ def _slice_block(rows: pa.Table) -> pa.Table:
     raised = components - minimums[:, None]
     n_slices = max(1, int(raised.max()).bit_length())
     slices = np.stack([_bitmaps((raised >> bit & 1).astype(bool)) for bit in range(n_slices)])
-    block = {"block": rows["block"][:1], "ids": [rows["vec_id"].to_numpy()], "minimums": [minimums]}
+    block = {"block": rows["block"][:1], "ids": [rows["vec_id"].to_numpy()], "minimums": [minimums.astype(float)]}
     return pa.table({**block, "n_slices": pa.array([n_slices], pa.int32()), "slices": [slices.tobytes()]})
 
 
@@ -107,7 +114,7 @@ def _weighted_sums(multiples: np.ndarray, weights: np.ndarray) -> np.ndarray:
     components, negative, sizes = np.arange(weights.shape[1])[:, None], (weights.T < 0) * 1, np.abs(weights.T)
     scores = None
     for shift in reversed(range(0, max(1, int(sizes.max()).bit_length()), DIGIT_BITS)):
-        terms = multiples[:, components, negative, sizes >> shift & (1 << DIGIT_BITS) - 1]
+        terms = multiples[:, components, negative, (sizes >> shift & (1 << DIGIT_BITS) - 1).astype(np.int64)]
         while (n_terms := terms.shape[1]) > 1:
             if n_terms % 2:
                 terms = np.concatenate([terms, np.zeros_like(terms[:, :1])], axis=1)
@@ -131,7 +138,7 @@ def _best_rows(scores: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.n
 
 def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for task in (row for batch in batches for row in batch.to_struct_array()):
-        ids, minimums = task["ids"].values.to_numpy(), task["minimums"].values.to_numpy()
+        ids, minimums = task["ids"].values.to_numpy(), _integers(task["minimums"].values.to_numpy())
         slices = np.frombuffer(task["slices"].as_py(), "<u8").reshape(task["n_slices"].as_py(), len(minimums), -1)
         query_ids, vectors = task["queries"].values.flatten()
         query_ids, weights = query_ids.to_numpy(), _matrix(vectors, len(minimums))
@@ -144,16 +151,21 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
 
         queries, rows = map(np.concatenate, zip(*found))
         bits = (slices[:, :, rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)).astype(np.int64)
-        components = np.tensordot(1 << np.arange(len(slices)), bits, 1).T + minimums
-        scores = (components * weights[queries]).sum(axis=1)
-        yield pa.record_batch({"query_id": query_ids[queries], "vec_id": ids[rows], "score": scores})
+        bound = ((1 << len(slices)) + int(np.abs(minimums).max())) * (int(np.abs(weights).max()) + 1) * len(minimums)
+        powers = np.array([1 << bit for bit in range(len(slices))], np.int64 if bound < 2**63 else object)
+        scores = ((np.tensordot(powers, bits, 1).T + minimums) * weights[queries]).sum(axis=1)
+        fitting = np.clip(scores, -(2**63), 2**63 - 1)
+        numbers = {"score": fitting.astype(np.int64), "excess": np.sign(scores - fitting).astype(np.int64)}
+        yield pa.record_batch({"query_id": query_ids[queries], "vec_id": ids[rows], **numbers})
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """The ``k`` highest inner products of each quantised query: ``query_id, rank, vec_id, score``.
 
     A query does not find the row with its own id. Ties go to the smaller id, and with fewer than
-    ``k`` rows all are returned. Components that a shorter vector lacks count as zero.
+    ``k`` rows all are returned. Components that a shorter vector lacks count as zero. Vectors may
+    be of any length and size; the search fails only if a score to return does not fit a long. Without
+    queries or without rows there is no result row.
     """
 
     def each_of(count: int) -> Column:
@@ -166,5 +178,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = BL
     grid = index.withColumn("part", each_of(n_parts)).hint("merge")
     grid = grid.join(parts.withColumn("block", each_of(n_blocks)), ["block", "part"])
     matches = grid.mapInArrow(partial(_search_blocks, k=k), _MATCHES)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "vec_id"))
+    problem = F.concat(F.lit("a score does not fit a long, for the query "), "query_id")
+    score = F.when(F.col("excess") == 0, F.col("score")).otherwise(F.raise_error(problem)).alias("score")
+    return matches.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score)

@@ -2,12 +2,13 @@
 
 import math
 import os
+import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from feedmill.llm import packing, top_k
+from feedmill.llm import packing, queries, top_k
 from tests.llm.corpora import bag, documents, odd_rows, ordered, prose, text_of
 
 VECTORS = "vec_id long, embedding array<double>, vector string"
@@ -24,7 +25,7 @@ def test_top_k_is_exact_with_ties_signs_and_odd_vectors(spark):
     rng = np.random.default_rng(0)
     good = {n: (rng.integers(-2, 3, 5) * rng.choice([0.01, 0.3, 40])).tolist() for n in range(-10, 200)}
     good |= {n: [0.5] * 5 for n in range(200, 290)} | {300: [0.0] * 5, 305: [0.7], 310: [], 315: [0.1] * 9}
-    bad = [None, [None, 1.0], [math.nan], [math.inf, 0.0], [1e30]]
+    bad = [None, [None, 1.0], [math.nan], [math.inf, 0.0]]
     rows = [*good.items(), (0, good[0]), (None, [9.0]), *((400 + 5 * n, vector) for n, vector in enumerate(bad))]
 
     quantised = {n: [math.floor(256 * x) for x in vector] for n, vector in good.items()}
@@ -36,6 +37,19 @@ def test_top_k_is_exact_with_ties_signs_and_odd_vectors(spark):
     assert nearest(spark, rows, 5, block_rows=100, block_queries=25) == expected
 
 
+def test_huge_finite_vectors_take_part_and_only_a_score_to_return_must_fit(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [1e7, 0.0]), (50, [0.0, 9e6]), (3, [-1e30, 0.25])]
+    assert nearest(spark, rows, 2) == [
+        (0, 1, 2, 655_360_000_000),
+        (0, 2, 1, 32_768),
+        (50, 1, 3, 147_456_000_000),
+        (50, 2, 0, 0),
+    ]
+    assert nearest(spark, [(0, [1e30, 1e30, 1.0]), (1, [3.0, -3.0, 2.0]), (2, [-1.0])], 1) == [(0, 1, 1, 131_072)]
+    with pytest.raises(Exception, match="does not fit a long"):
+        nearest(spark, [(0, [1.0]), (1, [1e30])], 1)
+
+
 def test_fewer_rows_than_k_and_none(spark):
     assert nearest(spark, [(0, [1.0]), (1, [-1.0])], 5) == [(0, 1, 1, -65536)]
     assert nearest(spark, [(0, [1.0])], 5) == nearest(spark, [], 5) == []
@@ -67,5 +81,20 @@ def test_underfull_bins_merge_up_the_tree(spark):
     assert bag(placed, "offset") == ordered((n,) for n in range(200))
     halves = packing.pack_pieces(spark.createDataFrame([(5,)] * 300, "length int"), capacity=10, group_pieces=16)
     assert halves.select("sequence_id").distinct().count() == 150
+    # Every group's few short pieces must find a long one, however many underfull bins there are.
+    lengths = spark.range(3000).selectExpr("CASE WHEN id < 300 THEN 600 + id WHEN id < 600 THEN 700 - id ELSE 920 END")
+    paired = packing.pack_pieces(lengths.toDF("length"), capacity=1000, group_pieces=1000)
+    assert paired.select("sequence_id").distinct().count() <= 2700 + 15
     with pytest.raises(ValueError, match="no length"):
         packing.pack_pieces(spark.createDataFrame([(None,), (11,)], "length int"), capacity=10)
+
+
+def test_the_packing_job_describes_every_piece_also_of_very_long_texts(spark):
+    rows = [*((n, text_of(prose(n, 90 * n))) for n in range(40)), *odd_rows()]
+    tokenizer, expected = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)), []
+    for doc_id, text in rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        pieces = enumerate(np.split(ids, range(4096, len(ids), 4096)))
+        expected += [(doc_id, n, 4096 * n, len(piece), zlib.crc32(piece)) for n, piece in pieces]
+    plan = queries.packing_plan(documents(spark, rows))
+    assert bag(plan, "doc_id", "piece", "start", "length", "ids_crc32") == ordered(expected)
