@@ -144,6 +144,7 @@ def find_benchmark_passages(
     words of a shorter item. A word is hit if it lies within an occurrence of a window.
 
     Tasks get the benchmark in shards of ``shard_bytes``; each further shard costs one more scan.
+    Texts and items of any length are read whole. An empty table stays empty; an empty benchmark hits nothing.
 
     Every row is judged by itself, so null or repeated ids do not matter. Null and empty texts have
     no words. A repeated item is listed once, and one with a null id hits words but is not listed.

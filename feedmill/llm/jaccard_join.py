@@ -305,7 +305,8 @@ def link_similar_documents(
     The component id is the smallest id that links reach. Words lie between ASCII white space, with
     A-Z lower-cased. A text with fewer words than a shingle is one shingle. A null or wordless text
     has none and links with nothing. Every row stays, repeated rows link with each other, and a null
-    id names a component only if it has no other. Input columns named like the results are replaced.
+    id names a component only if it has no other. Texts of any length are compared whole, an empty
+    table stays empty, and input columns named like the results are replaced.
     """
 
     def results(facts: Column) -> dict[str, Column]:

@@ -154,7 +154,8 @@ def drop_repeated_lines(
 
     Every row stays. A null or empty text has one empty line and is unchanged; a text that loses all
     lines becomes empty. Rows that share an id count as one document, and a null id is the largest.
-    Input columns named like the results are replaced.
+    Texts and lines of any length are read whole, an empty table stays empty, and input columns named
+    like the results are replaced.
     """
 
     def cleaned(facts: Column) -> dict[str, Column]:

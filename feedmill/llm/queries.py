@@ -1,6 +1,6 @@
 """The corpus operators as jobs over a data folder, with production settings.
 
-Each returns a row per input row, with counts and digests in place of long texts and lists.
+Most return a row per input row, with counts and digests in place of long texts and lists.
 """
 
 import os
@@ -24,6 +24,7 @@ from feedmill.llm import (
 )
 from feedmill.llm.identifiers import KINDS
 from feedmill.sources.parquet import load_table
+from feedmill.storage import materialize
 
 URL_RULES = (
     url_filter.Rule("block", "net", "/"),
@@ -63,8 +64,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which rule."""
-    judged = url_filter.judge_urls(load_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether each page's URL is allowed or blocked: by which rule, or else by the patterns of unwanted pages."""
+    judged = url_filter.judge_urls(load_table(spark, data_dir, "pages"), URL_RULES, fallbacks=url_filter.UNWANTED)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -101,7 +102,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest quantised inner product."""
-    vectors = top_k.quantise(load_table(spark, data_dir, "embeddings"))
+    vectors = materialize(top_k.quantise(load_table(spark, data_dir, "embeddings")), "quantised")
     return top_k.search(top_k.build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
@@ -134,6 +135,11 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that occurs again, in its own document or in another."""
+    return suffix_dedup.find_repeated_passages(load_table(spark, data_dir, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words in passages of 50 or more that others hold too, and which of them it loses."""
     cleaned = suffix_dedup.drop_repeated_passages(load_table(spark, data_dir, "documents"))
     removed = F.array_join(F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"])), ",")

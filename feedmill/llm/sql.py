@@ -32,7 +32,11 @@ urls AS (
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages)
-SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+SELECT page_id, host, path, domain || prefix AS rule,
+       CASE WHEN verdict IS NOT NULL THEN verdict
+            WHEN regexp_matches('.' || host, '(?s)casino|porn|[.]xxx$|[.]ads.?[.]|[.]adserver')
+              OR regexp_matches(path, '(?s)/wp-admin/|/wp-login|/cart/|/checkout/|/tag/.*/page/') THEN 'block'
+            ELSE 'allow' END AS verdict
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
 """

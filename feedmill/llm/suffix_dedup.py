@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.columns import named
-from feedmill.llm.arrays import fold, owners_of, ranges, run_starts
+from feedmill.llm.arrays import fold, offsets_of, owners_of, ranges, run_starts
 from feedmill.llm.documents import (
     KEY,
     KEY_FIELDS,
+    NO_ID,
     Columns,
     arrow_schema,
     fields_of,
@@ -38,7 +39,8 @@ from feedmill.storage import Scratch
 MIN_WORDS = 50
 _ANCHORS = f"seed long, {KEY_FIELDS}, position int"
 _SUFFIXES = f"{_ANCHORS}, left binary, right binary"
-_MATCHES = f"{KEY_FIELDS}, start int, end int, is_copy boolean, window long, last_doc long"
+_MATCHES = f"{KEY_FIELDS}, start int, end int, is_copy boolean, window long, repeats boolean"
+_PASSAGES = "doc_id long, start long, n_words long, n_copied long, passage string"
 _CLEANED = "n_words long, n_repeated long, n_removed long, removed array<struct<start: int, end: int>>, text string"
 
 
@@ -47,6 +49,11 @@ class Sampling:
     """A window of ``min_words`` has a seed of about half its length, and a ``flank`` of other words."""
 
     min_words: int
+    within_documents: bool = False
+
+    def holder(self, position: str) -> Column:
+        """What must differ for two occurrences to be a repeat: the document, or just the place."""
+        return F.struct("doc", position) if self.within_documents else F.col("doc")
 
     @property
     def flank(self) -> int:
@@ -107,6 +114,7 @@ class Sampling:
                 np.frombuffer(text_bytes(batch[side])[0], ">u4").astype(np.uint32).reshape(len(batch), self.flank)
                 for side in ("left", "right")
             )
+            holder = np.unique(doc, return_inverse=True)[1] << 32 | position if self.within_documents else doc
             by_left = np.lexsort([*left.T[::-1], seed])
             left_common, right_common = _common_words(seed[by_left], left[by_left]), _common_words(seed, right)
             left_room, right_room = np.count_nonzero(left, axis=1), np.count_nonzero(right, axis=1)
@@ -115,24 +123,24 @@ class Sampling:
 
             def spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, **rest) -> pa.RecordBatch:
                 found = {name: batch[name].take(rows) for name in KEY} | {"start": starts, "end": ends}
-                blank = {name: pa.nulls(len(rows)) for name in ("is_copy", "window", "last_doc")}
+                blank = {name: pa.nulls(len(rows)) for name in ("is_copy", "window", "repeats")}
                 return pa.RecordBatch.from_pydict(found | blank | rest, schema)
 
             for n_left in range(self.flank + 1):
                 n_right, left_class = self.flank - n_left, np.empty(len(batch), np.int64)
                 left_class[by_left] = np.cumsum(left_common < n_left)
                 _, window = np.unique(left_class << 32 | np.cumsum(right_common < n_right), return_inverse=True)
-                first_doc, last_doc = np.full(len(batch), doc.max()), np.full(len(batch), doc.min())
-                np.minimum.at(first_doc, window, doc)
-                np.maximum.at(last_doc, window, doc)
+                first, last = np.full(len(batch), holder.max()), np.full(len(batch), holder.min())
+                np.minimum.at(first, window, holder)
+                np.maximum.at(last, window, holder)
                 fits = (left_room >= n_left) & (right_room >= n_right)
-                repeated[:, n_left] = fits & (first_doc != last_doc)[window]
-                copied[:, n_left] = fits & (doc != first_doc[window])
+                repeated[:, n_left] = fits & (first != last)[window]
+                copied[:, n_left] = fits & (holder != first[window])
 
                 rows = np.flatnonzero(fits & is_cut & ~copied[:, n_left])
                 digests = fold([seed[rows].view(np.uint64), *left[rows, :n_left].T, *right[rows, :n_right].T])
                 starts, digests = position[rows] - n_left, digests.view(np.int64) ^ n_left
-                yield spans(rows, starts, starts + self.min_words, window=digests, last_doc=last_doc[window[rows]])
+                yield spans(rows, starts, starts + self.min_words, window=digests, repeats=repeated[rows, n_left])
 
             for is_copy, windows in ((False, repeated & ~copied), (True, copied)):
                 rows = np.flatnonzero(windows.any(axis=1))
@@ -148,17 +156,23 @@ def _common_words(seeds: np.ndarray, flanks: np.ndarray) -> np.ndarray:
 
 
 def repeated_spans(
-    docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    within_documents: bool = False,
 ) -> DataFrame:
     """The row key and the ``spans`` of words that another id holds too; ``is_copy`` if a smaller one does.
 
     Words lie between ASCII white space and keep their case. Spans may overlap. Together they cover
-    exactly the runs of at least ``min_words`` words that repeat, which must be 3 or more.
+    exactly the runs of at least ``min_words`` words that repeat, which must be 3 or more. With
+    ``within_documents`` another place of the same id counts too, and an earlier one makes a copy.
     """
-    sampling, scratch = Sampling(min_words), Scratch()
+    sampling, scratch = Sampling(min_words, within_documents), Scratch()
     texts = keyed_texts(docs, id_column, text_column)
     anchors = scratch.store(map_texts(texts, sampling.anchors, _ANCHORS), "anchors")
-    shared = anchors.groupBy("seed").agg((F.min("doc") < F.max("doc")).alias("is_shared")).where("is_shared")
+    holder = sampling.holder("position")
+    shared = anchors.groupBy("seed").agg((F.min(holder) < F.max(holder)).alias("is_shared")).where("is_shared")
     # Stored, so that adaptive execution is free to split the anchors of a hot seed in the join.
     shared = scratch.store(shared, "shared_seeds")
     positions = anchors.join(shared, "seed", "left_semi").groupBy(*KEY)
@@ -172,23 +186,62 @@ def repeated_spans(
     compare = partial(sampling.matches, schema=arrow_schema(_MATCHES))
     matches = scratch.store(suffix_array.mapInArrow(compare, _MATCHES), "matches")
     cut = matches.where(F.col("window").isNotNull())
-    holders = cut.groupBy("window").agg(F.min("doc").alias("first"), F.max("last_doc").alias("last"))
-    settled = cut.join(holders.where("first < last"), "window").withColumn("is_copy", F.col("doc") > F.col("first"))
-    spans = matches.where(F.col("window").isNull()).unionByName(settled.drop("first", "last"))
+    holder = sampling.holder("start")
+    is_shared = (F.bool_or("repeats") | (F.min(holder) < F.max(holder))).alias("is_shared")
+    holders = cut.groupBy("window").agg(F.min(holder).alias("first"), is_shared)
+    settled = cut.join(holders.where("is_shared"), "window").withColumn("is_copy", holder > F.col("first"))
+    spans = matches.where(F.col("window").isNull()).unionByName(settled.drop("first", "is_shared"))
     spans = spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end", "is_copy")).alias("spans"))
     spans = scratch.store(spans, "repeated_spans")
     scratch.free(positions, suffixes, matches)
     return spans
 
 
-def _cut_out(chunk: pa.RecordBatch) -> Columns:
-    words = Words.of(chunk["text"], lower=False)
+def _covered(chunk: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Which words lie in any of the ``spans`` of their text, and which in a copy."""
     rows = owners_of(chunk["spans"].value_lengths().fill_null(0).to_numpy())
     starts, ends, is_copy = (field.to_numpy(zero_copy_only=False) for field in chunk["spans"].flatten().flatten())
     repeated, removed = np.zeros((2, len(words.codes)), bool)
     for covered, chosen in ((repeated, slice(None)), (removed, is_copy)):
         covered[ranges((words.offsets[rows] + starts)[chosen], (ends - starts)[chosen])] = True
+    return repeated, removed
+
+
+def _passages(chunk: pa.RecordBatch) -> Columns:
+    words = Words.of(chunk["text"], lower=False)
+    repeated, copied = _covered(chunk, words)
+    places = np.flatnonzero(repeated)
+    opens = run_starts(words.text_of(places), places - np.arange(len(places)))
+    firsts, lasts = places[opens], places[np.roll(opens, -1)]
+    rows, copied_before = words.text_of(firsts), offsets_of(copied)
+    passages = [words.data[start:end] for start, end in zip(words.starts[firsts], words.ends[lasts])]
+    return {
+        "doc_id": chunk["doc"].take(rows),
+        "start": firsts - words.offsets[rows],
+        "n_words": lasts - firsts + 1,
+        "n_copied": copied_before[lasts + 1] - copied_before[firsts],
+        "passage": pa.array(passages, pa.binary()).view(pa.string()),
+    }
 
+
+def find_repeated_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row per stretch of a text that is covered by runs of ``min_words`` words which occur more than once.
+
+    The other occurrence may be in any document, the same one included. A row has the ``doc_id``, the
+    ``start`` in words, ``n_words``, the ``passage`` as written, and ``n_copied``: its words in runs that
+    a smaller id or an earlier place holds too. Null, empty and short texts have no passage, long ones
+    are searched whole, repeated rows count once, and other columns are ignored.
+    """
+    spans = repeated_spans(docs, min_words, id_column, text_column, within_documents=True)
+    texts = keyed_texts(docs, id_column, text_column).join(spans.hint("merge"), KEY).dropDuplicates(KEY)
+    return map_texts(texts, _passages, _PASSAGES).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+
+
+def _cut_out(chunk: pa.RecordBatch) -> Columns:
+    words = Words.of(chunk["text"], lower=False)
+    repeated, removed = _covered(chunk, words)
     places = np.flatnonzero(removed)
     holders = words.text_of(places)
     opens = run_starts(holders, places - np.arange(len(places)))
@@ -215,8 +268,9 @@ def drop_repeated_passages(
 
     Adds ``n_words``, ``n_repeated`` (words in passages that any other id holds), ``n_removed`` and
     the word ranges ``removed``. The white space around a cut stays. Every row stays, and null, empty
-    and short texts are unchanged. Repeats within one id are kept, and a null id is the largest.
-    Input columns named like the results are replaced.
+    and short texts are unchanged. Repeats within one id are kept, and a null id is the largest. Texts
+    of any length are searched whole, an empty table stays empty, and input columns named like the
+    results are replaced.
     """
 
     def cleaned(facts: Column) -> dict[str, Column]:

@@ -27,9 +27,11 @@ from feedmill.llm.string_kernel import Landmarks
 from feedmill.llm.words import Words, byte_strings
 
 THRESHOLD = 0.7
+# A longer word counts as its overlapping parts, and a longer sentence as several. No text is dropped.
 MAX_WORD = 24
 MAX_SENTENCE = 20
 MIN_SPELLED = 3
+# The curve takes a text's length into account within these limits.
 USUAL_WORDS = (100, 5000)
 CACHED_WORDS = 600_000
 TELLING_WORDS = 3
@@ -41,7 +43,10 @@ MODEL_FIELDS = "landmarks array<string>, coefficients array<float>, bias double,
 
 @dataclass(frozen=True)
 class Training:
-    """The sample has at most ``max_documents`` distinct texts and ``max_bytes`` of each label."""
+    """The sample has at most ``max_documents`` distinct texts and ``max_bytes`` of each label.
+
+    From it the machine learns ``max_sentences`` clean sentences, as many hard ones, and half as many toxic ones.
+    """
 
     max_documents: int = 2000
     max_bytes: int = 8 << 20
@@ -365,5 +370,8 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that score below ``threshold``. Every row is judged by itself."""
+    """The rows of ``docs``, unchanged, that score below ``threshold``.
+
+    Every row is judged by itself and whole, however long or repeated, so an empty table stays empty.
+    """
     return docs.where(toxicity_score(model, named(text_column)) < threshold)

@@ -2,7 +2,8 @@
 
 Each rule takes one bit per pattern byte in a row of 64-bit words. Reading a byte of a URL shifts
 the row and masks it (Shift-And), which advances every rule at once; a ``*`` is a bit that stays
-set. The work per URL is its length times the number of words, whatever the rules backtrack.
+set. The work per URL is its length times the number of words, whatever the rules backtrack. A long
+list of rules is run in shards, best rules first, so that a task holds the masks of one shard only.
 """
 
 from collections.abc import Sequence
@@ -17,9 +18,9 @@ from feedmill.functions.columns import ascii_lower, named
 from feedmill.llm.documents import Columns, fields_of, text_function
 from feedmill.llm.words import text_bytes
 
-MAX_STATES = 1 << 19
+SHARD_STATES = 1 << 16
 STATE_WORDS_AT_ONCE = 1 << 18
-_VERDICT = "rule string, verdict string"
+_VERDICT = "rule string, verdict string, fallback string"
 
 # Parts host from path in a canonical URL. Neither can hold it, and no wildcard matches it.
 _DIVIDER = "#"
@@ -53,6 +54,13 @@ class Rule:
         return b"*." + self.host.encode().lower() + f"{_DIVIDER}{self.path}*".encode()
 
 
+# Hosts and paths that rarely hold prose worth training on: gambling, adult sites, ads, logins, shops and listings.
+UNWANTED = (
+    *(Rule("block", host) for host in ("*casino*", "*porn*", "xxx", "ads.*", "ads?.*", "adserver*")),
+    *(Rule("block", "*", path) for path in ("*/wp-admin/", "*/wp-login", "*/cart/", "*/checkout/", "*/tag/*/page/")),
+)
+
+
 class GlobAutomaton:
     """Globs as a Shift-And automaton. A byte ``enters`` the next state or ``stays`` in the present one."""
 
@@ -69,8 +77,6 @@ class GlobAutomaton:
                     wild = byte == ord("?")
                     enters.append(_ANY_BYTE & ~_CONTINUATION_BYTE if wild else _BYTES == byte)
                     stays.append(_CONTINUATION_BYTE if wild else _NO_BYTE)
-            if len(enters) > MAX_STATES:
-                raise ValueError(f"the rules need over {MAX_STATES} states; apply them in several parts")
 
         states = np.arange(len(enters) + 1)
         self.last_states = np.array([*firsts, len(enters)][1:], np.int64) - 1
@@ -120,21 +126,46 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return ascii_lower(host), path
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow", url_column: str = "url") -> DataFrame:
+def first_matches(globs: Sequence[bytes], texts: pa.Array) -> np.ndarray:
+    """:meth:`GlobAutomaton.first_match` for any number of globs. A text that has matched reads no further shard."""
+    winners, waiting = np.full(len(texts), len(globs)), np.arange(len(texts))
+    shards = np.cumsum([len(glob) + 1 for glob in globs]) // SHARD_STATES
+    for first, size in zip(*np.unique(shards, return_index=True, return_counts=True)[1:]):
+        if len(waiting):
+            matches = GlobAutomaton(globs[first : first + size]).first_match(texts.take(waiting))
+            winners[waiting[matches < size]] = first + matches[matches < size]
+            waiting = waiting[matches == size]
+    return winners
+
+
+def _best_first(rules: Sequence[Rule]) -> list[Rule]:
+    return sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
+
+
+def judge_urls(
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    default: str = "allow",
+    url_column: str = "url",
+    fallbacks: Sequence[Rule] = (),
+) -> DataFrame:
     """Add ``host``, ``path``, the name of the longest ``rule`` that fits, and its ``verdict``.
 
     Among rules of one length blocking wins, and then the first name. Where none fits, the rule is
-    null and the verdict is ``default``. A null URL, or one without ``://``, has an empty host and
-    path. Every row is judged by itself. Input columns named like the results are replaced.
+    null and the verdict is that of the best ``fallback``, or else ``default``. There may be any number
+    of both. A null URL, or one without ``://``, has an empty host and path, and one of any length is
+    read whole. Every row is judged by itself, so an empty table stays empty. Input columns named like
+    the results are replaced.
     """
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
-    automaton = GlobAutomaton([rule.glob for rule in ranked])
+    ranked = [*_best_first(rules), *_best_first(fallbacks)]
+    globs, n_rules = [rule.glob for rule in ranked], len(rules)
     names = pa.array([*(rule.name for rule in ranked), None], pa.string())
     verdicts = pa.array([*(rule.verdict for rule in ranked), default])
 
     def judge(chunk: pa.RecordBatch) -> Columns:
-        winners = automaton.first_match(chunk["text"])
-        return {"rule": names.take(winners), "verdict": verdicts.take(winners)}
+        winners = first_matches(globs, chunk["text"])
+        rule, fallback = (names.take(pa.array(winners, mask=mask)) for mask in (winners >= n_rules, winners < n_rules))
+        return {"rule": rule, "verdict": verdicts.take(winners), "fallback": fallback}
 
     host, path = host_and_path(named(url_column))
     verdict = text_function(judge, _VERDICT, F.concat(F.lit("."), host, F.lit(_DIVIDER), path))

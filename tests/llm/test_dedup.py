@@ -9,7 +9,7 @@ import pytest
 from feedmill.llm.documents import NO_ID
 from feedmill.llm.jaccard_join import Similarity, drop_near_duplicates, link_similar_documents
 from feedmill.llm.line_dedup import drop_repeated_lines
-from feedmill.llm.suffix_dedup import drop_repeated_passages
+from feedmill.llm.suffix_dedup import drop_repeated_passages, find_repeated_passages
 from tests.llm.corpora import bag, documents, odd_rows, ordered, prose, text_of
 
 
@@ -76,6 +76,31 @@ def test_repeats_are_exact_when_seeds_are_frequent_and_cut(spark, small_batches)
     assert found_repeats(spark, rows, 9) == ordered(repeats(rows, 9))
 
 
+@pytest.mark.parametrize(("size", "n_types"), [(50, 5000), (9, 2)])
+def test_passages_are_found_within_and_across_documents(spark, request, size, n_types):
+    rows = [(n, text_of(prose(n, 25, n_types))) for n in range(12)]
+    rows += [(20, "la " * (size + 1)), (21, "lo " * size), (22, text_of(prose(7, 60), ["between"], prose(7, 55)))]
+    if n_types == 2:
+        request.getfixturevalue("small_batches")
+    else:
+        rows += [*odd_rows(), (None, text_of(prose(901, 52)))]
+    texts, places = [(doc_id, (text or "").split()) for doc_id, text in set(rows)], defaultdict(set)
+    for doc_id, words in texts:
+        for start in range(len(words) - size + 1):
+            places[tuple(words[start : start + size])].add((rank(doc_id), start))
+
+    def passages(doc_id, words):
+        windows = [(i, places[tuple(words[i : i + size])]) for i in range(len(words) - size + 1)]
+        repeated = {i + j for i, found in windows if len(found) > 1 for j in range(size)}
+        copied = {i + j for i, found in windows if min(found) < (rank(doc_id), i) for j in range(size)}
+        edges = sorted(repeated ^ {place + 1 for place in repeated})
+        for start, end in zip(edges[::2], edges[1::2]):
+            yield doc_id, start, end - start, len(copied & set(range(start, end))), text_of(words[start:end])
+
+    found = find_repeated_passages(documents(spark, rows), size)
+    assert bag(found, *found.columns) == ordered(row for text in texts for row in passages(*text))
+
+
 def similar_rows():
     rng, base, chain = random.Random(1), prose(0, 150), prose(1, 400)
     edited = [[f"edit{n}" if rng.random() < 0.012 else word for word in base] for n in range(40)]
@@ -115,6 +140,8 @@ def test_one_row_of_each_component_stays(spark):
     assert bag(kept, "doc_id", "text") == [rows[1], *rows[4:]]
 
 
-@pytest.mark.parametrize("operator", [drop_repeated_lines, drop_repeated_passages, link_similar_documents])
+@pytest.mark.parametrize(
+    "operator", [drop_repeated_lines, drop_repeated_passages, find_repeated_passages, link_similar_documents]
+)
 def test_an_empty_table_stays_empty(spark, operator):
     assert operator(documents(spark, [])).collect() == []

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.llm.decontamination import drop_contaminated, find_benchmark_passages
-from feedmill.llm.queries import URL_RULES
+from feedmill.llm.queries import URL_RULES, url_verdicts
+from feedmill.llm.sql import URL_VERDICTS
 from feedmill.llm.url_filter import Rule, judge_urls
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import bag, documents, odd_rows, ordered, prose, text_of
 
 ITEM = prose(1, 25)
@@ -56,7 +58,7 @@ def test_only_contaminated_rows_are_dropped(spark):
 
 
 def judged(spark, urls, rules):
-    pages = spark.createDataFrame([(url, "old") for url in urls], "url string, host string")
+    pages = spark.createDataFrame([(url, "old") for url in urls], "url string, host string").coalesce(1)
     return {row.url: (row.host, row.path, row.rule, row.verdict) for row in judge_urls(pages, rules).collect()}
 
 
@@ -85,3 +87,17 @@ def test_wildcards_ties_and_no_rules_or_rows(spark):
     assert judged(spark, [], rules) == {}
     with pytest.raises(ValueError):
         Rule("maybe", "net")
+
+
+def test_the_longest_of_a_hundred_thousand_rules_wins(spark):
+    rules = [*(Rule("block", f"h{n}.io") for n in range(100_000)), Rule("allow", "io"), Rule("allow", "h7.io", "/open")]
+    found = judged(spark, ["s://a.h99999.io/", "s://h7.io/open", "s://h7.io/", "s://h100000.io/", "s://a.b"], rules)
+    assert [row[2] for row in found.values()] == ["h99999.io", "h7.io/open", "h7.io", "io", None]
+
+
+def test_fallbacks_decide_only_where_no_rule_fits(spark, tmp_path):
+    urls = ["s://mycasino.org/fr/", "s://mycasino.org/en/", "s://x.ads2.io", "s://a.io/b/tag/c/page/2", "s://roads.io"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = url_verdicts(spark, str(tmp_path))
+    assert [row.verdict for row in verdicts.sort("page_id").collect()] == ["allow", "block", "block", "block", "allow"]
+    assert_same_rows(verdicts, run_sql(URL_VERDICTS, str(tmp_path)))

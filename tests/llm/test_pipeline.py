@@ -51,3 +51,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir):
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_keeps_an_empty_table_empty(spark, corpus_dir, stage):
     assert stage(spark, documents(spark, []), corpus_dir).collect() == []
+
+
+def test_a_column_n_chars_that_holds_no_count_is_left_alone(spark, corpus_dir):
+    docs = documents(spark, [(n, BOILERPLATE) for n in range(5)]).withColumn("n_chars", F.lit("mine"))
+    kept = corpus_pipeline.drop_boilerplate_lines(spark, docs, corpus_dir)
+    assert bag(kept, "text", "n_chars") == [("", "mine")] * 4 + [(BOILERPLATE, "mine")]
