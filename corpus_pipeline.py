@@ -2,12 +2,13 @@
 
 Every stage takes the session, the documents that the stage before kept, and the data folder. All
 but the last return the columns that they were given, whatever those are. Rows with a null id or
-text pass through like any other, and an empty table stays empty. The tokenizer is read from the
-folder that ``TOKENIZER_DIR`` names.
+text pass through like any other, texts of any length are read whole, and an empty table stays empty.
+The tokenizer is read from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from feedmill import storage
 from feedmill.llm import decontamination, jaccard_join, line_dedup, queries, toxicity
@@ -15,19 +16,23 @@ from feedmill.sources.parquet import load_table
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labels, and drop the documents that the model rejects."""
+    """Learn toxicity from the folder's labels, and drop the documents that the model rejects.
+
+    Each row is judged by its own text, so repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, docs, data_dir))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep each long line that five documents share in only one of them, and update ``n_chars``.
+    """Keep each long line that five documents share in only one of them.
 
-    Every document stays, also one that loses all its lines.
+    Every document stays, also one that loses all its lines, and repeated rows count as one. A column
+    ``n_chars`` is updated if it is an int or a long.
     """
     # Within a struct the input's columns cannot clash with the results. The text travels beside it.
     rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "doc_id", "text")
     row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
+    if "n_chars" in docs.columns and docs.schema["n_chars"].dataType in (IntegerType(), LongType()):
         n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
     return line_dedup.drop_repeated_lines(rows).select(row.alias("row")).select("row.*")
@@ -42,12 +47,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item, or all of a shorter item."""
+    """Drop the documents that hold ten words in a row of a benchmark item, or all of a shorter item.
+
+    Repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, load_table(spark, data_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4096 tokens."""
+    """Place every piece of every document in a sequence of at most 4096 tokens. A repeated row is placed again."""
     return queries.packing_plan(docs)
 
 

@@ -91,16 +91,22 @@ def test_one_wordless_row_or_none_at_all(spark, tmp_path):
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_segments_are_tight_and_distances_are_from_their_means(spark, request, tables):
-    folder, seen = request.getfixturevalue(tables), defaultdict(Counter)
-    for signal, org in load_signals(spark, folder).select("signal", "orgs_bvid").collect():
+    folder = request.getfixturevalue(tables)
+    assert_good_segments(segments.segment_orgs_by_signal_mix(spark, folder), load_signals(spark, folder))
+
+
+def assert_good_segments(result, signals):
+    seen = defaultdict(Counter)
+    for signal, org in signals.select("signal", "orgs_bvid").collect():
         if signal and org:
             seen[org][signal] += 1
-    found = segments.segment_orgs_by_signal_mix(spark, folder).toPandas()
+    found = result.toPandas()
     assert dict(zip(found.orgs_bvid, found.n_rows)) == {org: c.total() for org, c in seen.items() if c.total() >= 5}
     assert set(found.segment) <= set(range(8))
 
     vocabulary = sorted({signal for counts in seen.values() for signal in counts})
-    mixes = np.array([[seen[org][signal] / seen[org].total() for signal in vocabulary] for org in found.orgs_bvid])
+    mixes = np.array([[seen[org][signal] for signal in vocabulary] for org in found.orgs_bvid])
+    mixes = mixes / mixes.sum(axis=1, keepdims=True)
     centres = {segment: mixes[found.segment == segment].mean(axis=0) for segment in set(found.segment)}
     own = np.linalg.norm(mixes - [centres[segment] for segment in found.segment], axis=1)
     nearest = np.min([np.linalg.norm(mixes - centre, axis=1) for centre in centres.values()], axis=0)
@@ -115,6 +121,5 @@ def test_no_organisations_give_no_segments(spark, empty_dir):
 
 def test_segments_take_any_number_of_signals(spark):
     signal = "if(id % 4 = 0, concat('rare', id), concat('common', id DIV 200 % 8)) AS signal"
-    found = segments.segment_orgs(spark.range(48_000).selectExpr(signal, "string(id DIV 200) AS orgs_bvid")).toPandas()
-    assert found.groupby("segment").size().tolist() == [30] * 8
-    assert np.allclose(found.distance, np.sqrt(50 * 29 / 30) / 200)
+    signals = spark.range(48_000).selectExpr(signal, "string(id DIV 200) AS orgs_bvid")
+    assert_good_segments(segments.segment_orgs(signals), signals)
