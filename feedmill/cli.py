@@ -30,6 +30,12 @@ from feedmill.streaming.open_buffers import BufferedDelivery
 Args = argparse.Namespace
 
 
+def _records(spark: SparkSession, args: Args) -> DataFrame:
+    if args.archive is None:
+        return stream_parquet(spark, args.inbox, STREAM_SCHEMA)
+    return stream_inbox(spark, args.inbox, args.archive, STREAM_SCHEMA)
+
+
 def _run(spark: SparkSession, args: Args) -> DataFrame:
     """Load, crawl, curate, count and publish."""
     config = ChainConfig(args.exports, args.root, args.database, args.table, args.batch_size, args.endpoint)
@@ -41,7 +47,7 @@ def _run_stream(spark: SparkSession, args: Args) -> None:
     """Deliver a stream of Parquet record files, and crawl, curate, count and publish after each batch."""
     config = ChainConfig(None, args.root, args.database, args.table, classifier=args.classifier, curation=args.curation)
     config = replace(config, flush_bytes=args.flush_bytes, flush_interval=args.interval)
-    runs.finish(run_stream_chain(stream_parquet(spark, args.inbox, STREAM_SCHEMA), config))
+    runs.finish(run_stream_chain(_records(spark, args), config))
 
 
 def _load(spark: SparkSession, args: Args) -> None:
@@ -102,14 +108,14 @@ def _compact(spark: SparkSession, args: Args) -> DataFrame:
 
 def _deliver(spark: SparkSession, args: Args) -> None:
     """Land a stream of Parquet record files in the raw zone."""
-    stream = stream_parquet(spark, args.inbox, STREAM_SCHEMA)
+    stream = _records(spark, args)
     runs.finish(delivery.deliver(stream, args.raw_zone, args.checkpoint, args.interval, args.flush_bytes))
 
 
 def _deliver_buffered(spark: SparkSession, args: Args) -> None:
     """Land such a stream as one raw file per flush of each shard's buffer."""
     buffers = BufferedDelivery(spark, args.raw_zone, args.checkpoint, FlushRule(args.flush_bytes, args.flush_seconds))
-    runs.finish(buffers.start(stream_parquet(spark, args.inbox, STREAM_SCHEMA), args.interval, args.idle_seconds))
+    runs.finish(buffers.start(_records(spark, args), args.interval, args.idle_seconds))
     if args.close:
         buffers.close()
 
@@ -117,7 +123,7 @@ def _deliver_buffered(spark: SparkSession, args: Args) -> None:
 def _forward(spark: SparkSession, args: Args) -> DataFrame:
     """Send such a stream to an endpoint under stable keys, and keep a receipt for each batch."""
     forwarder = Forwarder(spark, args.folder, args.endpoint, args.batch_size)
-    runs.finish(forwarder.start(stream_parquet(spark, args.inbox, STREAM_SCHEMA), args.interval))
+    runs.finish(forwarder.start(_records(spark, args), args.interval))
     return forwarder.receipts().drop("record_ids")
 
 
@@ -131,7 +137,7 @@ def _watch_deadlines(spark: SparkSession, args: Args) -> None:
 
 def _count_live(spark: SparkSession, args: Args) -> DataFrame:
     """Keep the counts current from a stream of Parquet record files."""
-    stream = stream_parquet(spark, args.inbox, STREAM_SCHEMA)
+    stream = _records(spark, args)
     return live_counts.drained(live_counts.count_signals(stream, args.folder, args.interval))
 
 
@@ -198,12 +204,14 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("--tolerance", default="0 seconds", help="how far each stream may be out of order")
     for lander in (chain, load, deliver, buffered, live_chain):
         lander.add_argument("--flush-bytes", type=int, default=delivery.FLUSH_BYTES)
-    periodic = (deliver, live_chain, command("count-live", _count_live, "inbox", "folder"))
+    live_count = command("count-live", _count_live, "inbox", "folder")
+    periodic = (deliver, live_chain, live_count)
     for streamer in (*periodic, buffered, forward, watch):
         streamer.add_argument("--interval", default=delivery.FLUSH_INTERVAL if streamer in periodic else runs.AT_ONCE)
-        streamer.add_argument(
-            "--drain", dest="interval", action="store_const", const=None, help="take what is there, then end"
-        )
+        mode = streamer.add_mutually_exclusive_group()
+        mode.add_argument("--drain", dest="interval", action="store_const", help="take what is there, then end")
+        if streamer not in (watch, live_count):
+            mode.add_argument("--archive", help="move the files that are read to this folder, and remember none")
 
     report = command("report", _report)
     report.add_argument("function", type=pkgutil.resolve_name)

@@ -1,6 +1,7 @@
 """Type inference for text columns."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -16,8 +17,13 @@ def type_from_counts() -> Column:
     return inferred_type(*map(F.col, CLASS_COUNTS))
 
 
+@cache
+def _class_of(column: str, position: int) -> Column:
+    return token_class(named(column)).alias(f"class_{position}")
+
+
 def _token_classes(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> GroupedData:
-    return df.select(*by, *[token_class(named(c)).alias(f"class_{i}") for i, c in enumerate(columns)]).groupBy(*by)
+    return df.select(*by, *map(_class_of, columns, range(len(columns)))).groupBy(*by)
 
 
 def tally_tokens(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

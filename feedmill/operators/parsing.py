@@ -1,6 +1,7 @@
 """From unparsed lines to positional text columns."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ def split_fields(lines: DataFrame, dialect: Dialect = FEED_DIALECT) -> DataFrame
     return split.withColumn("n_fields", dialect.field_count(F.col("raw_fields")))
 
 
+@cache
 def _field_values(width: int, dialect: Dialect) -> dict[str, Column]:
+    """Cached, because building them takes hundreds of calls to the JVM and a stream needs them for every batch."""
     raw_fields = F.col("raw_fields")
     return {
         name: dialect.unquote(F.get(raw_fields, position))

@@ -241,9 +241,11 @@ def curate_new_files(
     scratch, landings = storage.Scratch(), Landings(spark, f"{progress}/landings")
     folders = CuratedFolders(spark, target, rejects, classifier, settings)
     listed = Manifest.walk(spark, raw_zone, scratch, within)
-    new = listed.files.join(read_landed(spark, f"{progress}/taken", "file_path string"), "file_path", "left_anti")
-    for step in Manifest.of(listed.root, new, scratch).steps(scratch):
-        folders.append(step, run_no, landings, {f"{progress}/taken": step.files.select("file_path").write.parquet})
+    if landings.note.get("listing") != listed.checksum:
+        new = listed.files.join(read_landed(spark, f"{progress}/taken", "file_path string"), "file_path", "left_anti")
+        for step, is_last in Manifest.of(listed.root, new, scratch).steps(scratch):
+            taken = {f"{progress}/taken": step.files.select("file_path").write.parquet}
+            folders.append(step, run_no, landings, taken, listing=listed.checksum if is_last else None)
     scratch.free_all()
     return folders.read()
 
@@ -270,7 +272,7 @@ def curate_table_increment(
         rejects = rejects or f"{target.rstrip('/')}_rejects"
         folders = CuratedFolders(spark, target, rejects, crawler.classifier, settings)
         scratch, landings = storage.Scratch(), Landings(spark, f"{target}/_progress/{job_name}")
-        done, latest = landings.note and landings.note["bookmark"], crawler.bookmark
+        done, latest = landings.note.get("bookmark"), crawler.bookmark
         if crawler.changes_between(done, latest).days:
             folders.append(crawler.files_between(done, latest, scratch), run_no, landings, {}, bookmark=latest)
         scratch.free_all()

@@ -106,7 +106,7 @@ def run_chain(spark: SparkSession, config: ChainConfig, within: Sequence[str] |
         catalog.create_database(spark, config.database, f"{config.root}/catalog")
         table = (config.database, config.table)
         crawler = Crawler(spark, config.raw_zone, *table, config.classifier, f"{config.root}/crawls")
-        crawler.crawl(within if config.exports is None else None, record_idle=False)
+        crawler.crawl(within if config.exports is None else None, skip_idle=True)
 
     counts = RunningCounts(counts_table(spark, config.counts), f"{config.root}/references")
     with job_description(spark, "curate and publish"):

@@ -125,16 +125,19 @@ def load_new_exports(
     """
     storage.make_folder(spark, raw_zone)
     scratch, landings, listed = storage.Scratch(), Landings(spark, f"{ledger}/landings"), f"{ledger}/files"
+    exports = Manifest.walk(spark, folder, scratch)
+    if landings.note.get("listing") == exports.checksum:
+        scratch.free_all()
+        return 0
     adopts = not landings.count and next(storage.data_files_in(spark, raw_zone), None) is not None
     earlier = read_landed(spark, listed, _LEDGER_SCHEMA).groupBy(F.col("file_name").alias("file_path"))
     latest = earlier.agg(F.max_by(F.struct(*_LANDED), "load").alias("landed"))
     is_landed = (F.col("landed.n_bytes") == F.col("n_bytes")) & (F.col("landed.uploaded_at") == F.col("modified_at"))
-    exports = Manifest.walk(spark, folder, scratch)
     waiting = exports.files.where("n_bytes > 0").join(latest, "file_path", "left").where(~is_landed.eqNullSafe(True))
     waiting, seen = observed(waiting, n_known=F.count("landed"))
     waiting = Manifest.of(exports.root, waiting, scratch)
 
-    for step in [waiting] if adopts and waiting.n_files else waiting.steps(scratch):
+    for step, is_last in [(waiting, True)] if adopts and waiting.n_files else waiting.steps(scratch):
         parts = (step.files, *numbered_lines(step, "modified_at"))
         files, lines, sizes = (rows.withColumnsRenamed(_EXPORT_NAMES) for rows in parts)
         if adopts:
@@ -150,7 +153,8 @@ def load_new_exports(
             accepted = put_batches(lines, connect, batch_size, keep=["uploaded_at", "line"])
             write_lines = partial(write_raw_files, accepted, "uploaded_at", flush_bytes=flush_bytes)
         entries = files.join(sizes, "file_name", "left").withColumn("load", F.lit(landings.count))
-        landings.land({raw_zone: write_lines, listed: entries.to(StructType.fromDDL(_LEDGER_SCHEMA)).write.parquet})
+        writers = {raw_zone: write_lines, listed: entries.to(StructType.fromDDL(_LEDGER_SCHEMA)).write.parquet}
+        landings.land(writers, partial(dict, listing=exports.checksum if is_last else None))
     scratch.free_all()
     return waiting.n_files
 

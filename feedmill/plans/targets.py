@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.feed import Classifier
+from feedmill.functions.columns import quoted
 from feedmill.functions.delimited import Dialect
 from feedmill.operators.inference import CLASS_COUNTS, plain_type, tally_tokens
 from feedmill.operators.parsing import split_fields
@@ -58,9 +59,9 @@ def _register_copy(files: Manifest, classifier: Classifier, database: str, table
     columns = storage.materialize(tallied_columns(tally_tokens(rows, classifier.columns)), "target_columns")
     types = {column.column_name: plain_type(column.inferred_type) for column in columns.collect()}
     rows = rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
-    path = f"{catalog.state_folder(spark, database, table)}/rows"
-    rows.write.parquet(path, mode="overwrite")
-    catalog.register_table(spark, database, table, path, rows.schema, "parquet")
+    path = f"{catalog.state_folder(spark, database, table)}/{storage.unique_name('rows')}"
+    rows.write.parquet(path)
+    catalog.register_view(spark, database, table, f"SELECT * FROM parquet.{quoted(path)}", settings="")
     return columns
 
 

@@ -100,13 +100,8 @@ def read_flushes(spark: SparkSession, raw_zone: str, shards: DataFrame) -> DataF
 
     Each ``line`` has its ``shard``, ``flush_no`` and ``position`` from 1, and its file's ``folder`` and ``n_bytes``.
     """
-    lines, _ = numbered_lines(Manifest.walk(spark, raw_zone), "folder", "n_bytes")
+    listed, columns = Manifest.walk(spark, raw_zone), ["shard", "flush_no", "folder", "n_bytes"]
     key, number = (F.regexp_extract("file_path", _FLUSH_NAME, group) for group in (1, 2))
-    return lines.join(shards.select("shard"), key == F.md5("shard")).select(
-        "shard",
-        number.try_cast("long").alias("flush_no"),
-        F.col("line_no").alias("position"),
-        "line",
-        "folder",
-        "n_bytes",
-    )
+    flushes = listed.files.withColumn("flush_no", number.try_cast("long")).join(shards, key == F.md5("shard"))
+    lines, _ = numbered_lines(Manifest.of(listed.root, flushes, storage.Scratch()), *columns)
+    return lines.select("shard", "flush_no", F.col("line_no").alias("position"), "line", "folder", "n_bytes")

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,10 +59,11 @@ class Manifest:
     """``files`` below ``root``: their ``folder``, ``file_path``, ``n_bytes`` and ``modified_at``.
 
     Paths are relative, and the root's own folder is ''. ``n_files`` and ``n_bytes`` size the scan.
+    Equal listings have an equal ``checksum``, by which an idle run ends before it joins anything.
     """
 
-    def __init__(self, root: str, files: DataFrame, n_files: int, n_bytes: int) -> None:
-        self.root, self.files, self.n_files, self.n_bytes = root, files, n_files, n_bytes
+    def __init__(self, root: str, files: DataFrame, n_files: int, n_bytes: int, checksum: int | None = None) -> None:
+        self.root, self.files, self.n_files, self.n_bytes, self.checksum = root, files, n_files, n_bytes, checksum
         spark, work = files.sparkSession, n_bytes + n_files * OPEN_COST_BYTES
         self._task_bytes = min(max(work // expected_cores(spark) + 1, MIN_TASK_BYTES), max_task_bytes(spark))
         self._n_tasks = work // self._task_bytes + 1
@@ -84,15 +85,16 @@ class Manifest:
             within = [name]
         starts = F.lit([""] if within is None else list(within)).cast("array<string>")
         waiting = spark.range(1, numPartitions=1).select(F.explode(starts).alias("folder"))
-        passes, n_files, n_bytes = [], 0, 0
+        passes, totals = [], dict.fromkeys(_sizes(), 0)
         while True:
             found = waiting.mapInArrow(partial(_walk, root=location, n_folders=FOLDERS_PER_TASK), _LISTED)
             found, seen = observed(found, n_rows=F.count("*"), **_sizes())
             found = scratch.store(found, "manifest")
             passes.append(found.dropna(subset="file_path"))
-            n_files, n_bytes = n_files + seen.get["n_files"], n_bytes + seen.get["n_bytes"]
-            if not (n_left := seen.get["n_rows"] - seen.get["n_files"]):
-                return cls(location, reduce(DataFrame.union, passes), n_files, n_bytes)
+            counted = seen.get
+            totals = {name: total + counted[name] for name, total in totals.items()}
+            if not (n_left := counted["n_rows"] - counted["n_files"]):
+                return cls(location, reduce(DataFrame.union, passes), **totals)
             n_tasks = max(min(n_left, expected_cores(spark)), math.ceil(n_left / FOLDERS_PER_TASK))
             waiting = found.where(F.col("file_path").isNull()).select("folder").repartition(n_tasks, "folder")
 
@@ -102,12 +104,13 @@ class Manifest:
         files, seen = observed(files, **_sizes())
         return cls(root, scratch.store(files, "manifest"), **seen.get)
 
-    def steps(self, scratch: storage.Scratch) -> Iterator["Manifest"]:
-        """The files in portions to commit one by one, so that a failure within a backlog costs one portion."""
+    def steps(self, scratch: storage.Scratch) -> Iterator[tuple["Manifest", bool]]:
+        """The files in portions, each with whether it is the last. Committing each bounds what a failure costs."""
         n_steps = math.ceil((self.n_bytes + self.n_files) / BYTES_PER_STEP)
         step_of_file = F.pmod(F.xxhash64("file_path"), F.lit(n_steps))
         for step in range(n_steps):
-            yield self if n_steps == 1 else self.of(self.root, self.files.where(step_of_file == step), scratch)
+            portion = self if n_steps == 1 else self.of(self.root, self.files.where(step_of_file == step), scratch)
+            yield portion, step == n_steps - 1
 
     def lines(self, *columns: str, facts: DataFrame | None = None) -> DataFrame:
         """Every ``line`` of these files and of no other, after the named ``columns`` of its file.
@@ -149,8 +152,13 @@ class Manifest:
         return storage.checkpointed(dealt.drop("block", "task"))
 
 
-def _sizes() -> dict:
-    return {"n_files": F.count("file_path"), "n_bytes": F.coalesce(F.sum("n_bytes"), F.lit(0))}
+def _sizes() -> dict[str, Column]:
+    totals = {
+        "n_files": "count(file_path)",
+        "n_bytes": "sum(n_bytes)",
+        "checksum": "bit_xor(nvl2(file_path, xxhash64(file_path, n_bytes, modified_at), 0))",
+    }
+    return {name: F.expr(f"coalesce({total}, 0)") for name, total in totals.items()}
 
 
 def _walk(batches: Iterator[pa.RecordBatch], root: str, n_folders: int) -> Iterator[pa.RecordBatch]:

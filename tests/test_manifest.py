@@ -50,7 +50,7 @@ def test_a_wide_tree_is_walked_in_several_passes_or_only_in_part(spark, tmp_path
     assert Manifest.walk(spark, root, within=["1/2", "2/0/1", "absent"]).n_files == 3
 
     monkeypatch.setattr(manifest, "BYTES_PER_STEP", 24)
-    steps = [rows_of(step.files.select("file_path")) for step in listed.steps(storage.Scratch())]
+    steps = [rows_of(step.files.select("file_path")) for step, _ in listed.steps(storage.Scratch())]
     assert len(steps) == 2 and sorted(sum(steps, [])) == [(name,) for name in names]
 
 
