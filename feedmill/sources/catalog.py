@@ -55,14 +55,18 @@ def state_folder(spark: SparkSession, database: str, table: str) -> str:
 def store_bucketed(df: DataFrame, label: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
     """Compute ``df`` once into the shared folder, bucketed so that joins on ``keys`` need not shuffle it.
 
-    Only a catalog table carries buckets, so the result gets a database of its own.
+    Only a catalog table carries buckets. The DataFrame keeps them once it is resolved, so the external
+    table and its database are dropped at once, and the catalog stays as it was.
     """
     spark = df.sparkSession
     folder = storage.work_folder(spark, label)
-    name = table_name(create_work_database(spark, folder), label)
-    writer = df.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
-    writer.option("path", f"{folder}/rows").saveAsTable(name, format="parquet")
-    return spark.table(name)
+    database = create_work_database(spark, folder)
+    try:
+        writer = df.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
+        writer.option("path", f"{folder}/rows").saveAsTable(table_name(database, label), format="parquet")
+        return spark.table(table_name(database, label))
+    finally:
+        spark.sql(f"DROP DATABASE {quoted(database)} CASCADE")
 
 
 def has_table(spark: SparkSession, database: str, table: str) -> bool:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmill import storage
 from feedmill.operators.partitions import hourly_partitions, path_partitions, raw_zone_partitions
 from feedmill.schema import HOUR_LEVELS
+from feedmill.sources import catalog
 from feedmill.sources.parquet import read_parquet
 from feedmill.sources.text import (
     list_files,
@@ -88,6 +89,15 @@ def test_parquet_files_with_different_columns_read_as_one_table(spark, tmp_path)
     assert rows_of(read_parquet(spark, f"{tmp_path}/runs/*.parquet", merged.schema)) == rows_of(merged)
 
 
+def test_a_bucketed_table_needs_no_shuffle_and_leaves_the_catalog_as_it_was(spark):
+    databases = rows_of(spark.sql("SHOW DATABASES"))
+    stored = catalog.store_bucketed(spark.range(40).selectExpr("id % 4 AS key"), "keys", ["key"], 3)
+    counts = stored.groupBy("key").count()
+    assert rows_of(spark.sql("SHOW DATABASES")) == databases
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(counts) == [(key, 10) for key in range(4)]
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = storage.work_folder(spark, "job"), storage.work_folder(spark, "job")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
