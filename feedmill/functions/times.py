@@ -1,5 +1,7 @@
 """Arrival and event times. All are UTC, whatever the time zone of the session."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def arrival_day() -> Column:
     return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
 
 
+def arrived_before(cutoff: datetime.date | None) -> Column:
+    """Whether the :func:`arrival_day` lies before ``cutoff``. False if there is no such day, or no cutoff."""
+    return F.lit(False) if cutoff is None else F.coalesce(arrival_day() < cutoff, F.lit(False))
+
+
 def arrival_hour() -> Column:
     """The :func:`epoch_hour` that all four folder levels spell, or null."""
     hour = F.col(HOUR_LEVELS[3])

@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill import storage
 from feedmill.feed import Classifier, Curation
+from feedmill.functions.times import arrived_before
 from feedmill.operators.partitions import day_key
 from feedmill.plans import loading
 from feedmill.plans.crawling import Crawler, lines_table
@@ -22,6 +24,7 @@ from feedmill.sources import catalog
 from feedmill.streaming import delivery
 
 _NEVER_RUN = {"run_no": 0, "settings": None, "bookmark": None, "unfinished": []}
+_COUNTED_FIELDS = "signal string, orgs_bvid string, run_no int"
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,9 @@ class ChainConfig:
 
     With ``buffer_per_export`` each export lands in order, in raw files of its own. A day that only
     gained files is written again whole, which also merges its small files, unless ``append_new_files``.
+
+    Days that arrived before ``count_from`` are left out of the counts, also if they get late files;
+    records without an arrival day always count. No file is deleted for it, so it may move either way.
     """
 
     exports: str | None
@@ -49,6 +55,7 @@ class ChainConfig:
     flush_interval: str | None = delivery.FLUSH_INTERVAL
     buffer_per_export: bool = False
     append_new_files: bool = False
+    count_from: date | None = None
 
     @property
     def ledger(self) -> str:
@@ -95,6 +102,7 @@ def run_chain(spark: SparkSession, config: ChainConfig, within: Sequence[str] |
     only new exports and curates only the days whose raw files came, changed or went, and those days
     alone correct the counts. Another classifier or curation has all days made again, and a run
     without changes writes nothing. ``within`` may name the only raw folders that can have changed.
+    Days that ``count_from`` has passed are withdrawn from the counts without being read.
     """
     storage.check_apart(spark, *filter(None, [config.exports, config.raw_zone, config.curated, config.rejects]))
     storage.make_folder(spark, config.raw_zone)
@@ -127,21 +135,33 @@ def _catch_up(config: ChainConfig, crawler: Crawler, counts: RunningCounts) -> N
     settings = hashlib.sha256(settings.encode()).hexdigest()
     done = last["bookmark"] if last["settings"] == settings and counts.is_started else None
     changes = crawler.changes_between(done, latest)
-    if not (days := changes.days.union(last["unfinished"])):
+    days, crossing = changes.days.union(last["unfinished"]), _crossing_days(crawler, last, config.count_from)
+    if not days and not crossing:
         return
-    appends = config.append_new_files and done is not None and changes.only_added and not last["unfinished"]
+    appends = config.append_new_files and done is not None and changes.only_added
+    appends = appends and not last["unfinished"] and days.isdisjoint(crossing)
 
-    journal.append({**last, "unfinished": sorted(days)})
+    journal.append({**last, "unfinished": sorted(days | crossing)})
     scratch, run_no = storage.Scratch(), last["run_no"] + 1
     folders = CuratedFolders(crawler.spark, config.curated, config.rejects, config.classifier, config.curation)
-    files = crawler.files_between(done if appends else None, latest, scratch, days)
-    lines = folders.write_days(files, run_no, replacing=None if appends else days)
-    written = folders.read_days(days, "signal string, orgs_bvid string, run_no int").where(F.col("run_no") == run_no)
-    counts.update(written.withColumn("day", day_key()), replacing=() if appends else days)
-    journal.append({"run_no": run_no, "settings": settings, "bookmark": latest, "unfinished": [], "lines": lines})
+    entry = {"run_no": run_no, "settings": settings, "bookmark": latest, "unfinished": []}
+    if days:
+        files = crawler.files_between(done if appends else None, latest, scratch, days)
+        entry["lines"] = folders.write_days(files, run_no, replacing=None if appends else days)
+    written = folders.read_days(days, _COUNTED_FIELDS).where(F.col("run_no") == run_no)
+    records = written.union(folders.read_days(crossing - days, _COUNTED_FIELDS))
+    counted = records.where(~arrived_before(config.count_from)).withColumn("day", day_key())
+    counts.update(counted, replacing=crossing if appends else days | crossing)
+    journal.append({**entry, "count_from": config.count_from and config.count_from.isoformat()})
     scratch.free_all()
 
 
+def _crossing_days(crawler: Crawler, last_run: dict, count_from: date | None) -> set[str]:
+    """The days that leave or enter the counts because ``count_from`` has moved since the last finished run."""
+    before = last_run.get("count_from") and date.fromisoformat(last_run["count_from"])
+    return set() if before == count_from else crawler.days_where(arrived_before(before) != arrived_before(count_from))
+
+
 def run_stream_chain(stream: DataFrame, config: ChainConfig) -> StreamingQuery:
     """Deliver ``stream`` to the raw zone, and run the rest of the chain on each batch that has landed.
 

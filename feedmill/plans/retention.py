@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import storage
-from feedmill.functions.times import arrival_day
+from feedmill.functions.times import arrived_before
 from feedmill.operators.counting import signal_counts
 from feedmill.operators.mapping import filter_non_empty
 from feedmill.plans import publishing
@@ -28,7 +28,7 @@ def expire_days(spark: SparkSession, database: str, table: str, cutoff: datetime
     the retention rule of their store.
     """
     rows = catalog.read_table(spark, database, table)
-    is_expired = F.coalesce(arrival_day() < cutoff, F.lit(False))
+    is_expired = arrived_before(cutoff)
     if days := rows.where(is_expired).select(*DAY_LEVELS).distinct().collect():
         publishing.replace_counts(signal_counts(rows.where(~is_expired)), counts)
         catalog.drop_partitions(spark, database, table, [day.asDict() for day in days])

@@ -1,6 +1,7 @@
 """The chain after changed settings, stops and new files. The lines are made up, and some are corrupted on purpose."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -72,6 +73,33 @@ def test_a_new_file_opens_no_old_file_and_no_other_day_and_a_stop_doubles_nothin
     assert rows_of(day.select("id", "run_no")) == [(2, 2), (3, 2), (4, 3), (5, 3)]
 
 
+def test_old_days_leave_the_counts_unread_and_can_come_back(spark, config, monkeypatch):
+    config, zone = replace(config, append_new_files=True), Path(config.raw_zone)
+    write_files(zone, {"undated/e": ["6;u;x"]})
+    assert rows_of(run_chain(spark, config)) == [("a", 2), ("b", 1), ("u", 1)]
+
+    stored, recent = visible_files(config.curated), replace(config, count_from=date(2020, 1, 2))
+    for name in stored:
+        spoil(Path(config.curated, name))
+    assert rows_of(run_chain(spark, recent)) == [("a", 1), ("u", 1)]
+    assert visible_files(config.curated).keys() == stored.keys()
+    for name, content in stored.items():
+        Path(config.curated, name).write_bytes(content)
+
+    write_files(zone, {"2020/01/01/05/late": ["7;c;x"], "2020/01/02/05/new": ["8;a;z"]})
+    assert rows_of(run_chain(spark, recent)) == [("a", 2), ("u", 1)]
+    assert rows_of(run_chain(spark, config)) == [("a", 3), ("b", 1), ("c", 1), ("u", 1)]
+
+    def update_and_stop(*args, update=RunningCounts.update, **kwargs):
+        update(*args, **kwargs)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RunningCounts, "update", update_and_stop)
+        run_chain(spark, replace(config, count_from=date(2020, 1, 3)))
+    assert rows_of(run_chain(spark, config)) == [("a", 3), ("b", 1), ("c", 1), ("u", 1)]
+
+
 def test_a_run_fails_if_its_lines_do_not_add_up(spark, config, monkeypatch):
     monkeypatch.setattr(Classifier, "rejects", lambda self, lines: lines.where("line = 'never'"))
     folders = (config.raw_zone, config.curated, config.rejects, f"{config.root}/progress")
