@@ -19,6 +19,7 @@ from feedmill.session import build_session
 from feedmill.sinks.endpoint import BATCH_SIZE, StandInEndpoint
 from feedmill.sinks.files import write_parquet
 from feedmill.sources import catalog
+from feedmill.sources.follower import TreeFollower
 from feedmill.sources.inbox import stream_inbox
 from feedmill.sources.streams import stream_parquet
 from feedmill.streaming import delivery, live_counts, runs
@@ -40,13 +41,14 @@ def _run(spark: SparkSession, args: Args) -> DataFrame:
     """Load, crawl, curate, count and publish."""
     config = ChainConfig(args.exports, args.root, args.database, args.table, args.batch_size, args.endpoint)
     config = replace(config, flush_bytes=args.flush_bytes, buffer_per_export=args.buffer_per_export)
-    return run_chain(spark, replace(config, classifier=args.classifier, curation=args.curation))
+    config = replace(config, classifier=args.classifier, curation=args.curation, count_from=args.count_from)
+    return run_chain(spark, config)
 
 
 def _run_stream(spark: SparkSession, args: Args) -> None:
     """Deliver a stream of Parquet record files, and crawl, curate, count and publish after each batch."""
     config = ChainConfig(None, args.root, args.database, args.table, classifier=args.classifier, curation=args.curation)
-    config = replace(config, flush_bytes=args.flush_bytes, flush_interval=args.interval)
+    config = replace(config, flush_bytes=args.flush_bytes, flush_interval=args.interval, count_from=args.count_from)
     runs.finish(run_stream_chain(_records(spark, args), config))
 
 
@@ -112,6 +114,13 @@ def _deliver(spark: SparkSession, args: Args) -> None:
     runs.finish(delivery.deliver(stream, args.raw_zone, args.checkpoint, args.interval, args.flush_bytes))
 
 
+def _deliver_files(spark: SparkSession, args: Args) -> None:
+    """Follow a growing tree of text files, and land each line once in the raw zone."""
+    follower = TreeFollower(spark, args.tree, f"{args.checkpoint}/files")
+    folders = (args.raw_zone, f"{args.checkpoint}/delivered")
+    follower.feed(delivery.deliver(follower.lines(), *folders, runs.AT_ONCE, args.flush_bytes), args.poll_seconds)
+
+
 def _deliver_buffered(spark: SparkSession, args: Args) -> None:
     """Land such a stream as one raw file per flush of each shard's buffer."""
     buffers = BufferedDelivery(spark, args.raw_zone, args.checkpoint, FlushRule(args.flush_bytes, args.flush_seconds))
@@ -164,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     for runner in (chain, live_chain):
         runner.add_argument("--database", default=ChainConfig.database)
         runner.add_argument("--table", default=ChainConfig.table)
+        runner.add_argument("--count-from", type=date.fromisoformat, help="leave earlier arrival days uncounted")
     load = command("load", _load, "exports", "raw_zone", "ledger")
     for loader in (chain, load):
         loader.add_argument("--buffer-per-export", action="store_true", help="keep each export's lines in order")
@@ -195,6 +205,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("compact", _compact, "raw_zone")
 
     deliver = command("deliver", _deliver, "inbox", "raw_zone", "checkpoint")
+    follow = command("deliver-files", _deliver_files, "tree", "raw_zone", "checkpoint")
+    follow.add_argument("--poll-seconds", type=float, help="keep looking for new files; by default look once")
     buffered = command("deliver-buffered", _deliver_buffered, "inbox", "raw_zone", "checkpoint")
     buffered.add_argument("--flush-seconds", type=int, default=FlushRule.max_seconds)
     buffered.add_argument("--idle-seconds", type=float, help="also flush a shard that is silent for this long")
@@ -202,7 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     watch = command("watch-deadlines", _watch_deadlines, "exports_inbox", "landings_inbox", "folder")
     watch.add_argument("--deadline-seconds", type=float, default=DEADLINE.total_seconds())
     watch.add_argument("--tolerance", default="0 seconds", help="how far each stream may be out of order")
-    for lander in (chain, load, deliver, buffered, live_chain):
+    for lander in (chain, load, deliver, follow, buffered, live_chain):
         lander.add_argument("--flush-bytes", type=int, default=delivery.FLUSH_BYTES)
     live_count = command("count-live", _count_live, "inbox", "folder")
     periodic = (deliver, live_chain, live_count)

@@ -12,6 +12,7 @@ import sys
 from codecs import BOM_UTF8
 from collections import deque
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property, partial, reduce
 
 import numpy as np
@@ -104,9 +105,9 @@ class Manifest:
         files, seen = observed(files, **_sizes())
         return cls(root, scratch.store(files, "manifest"), **seen.get)
 
-    def steps(self, scratch: storage.Scratch) -> Iterator[tuple["Manifest", bool]]:
+    def steps(self, scratch: storage.Scratch, max_bytes: int | None = None) -> Iterator[tuple["Manifest", bool]]:
         """The files in portions, each with whether it is the last. Committing each bounds what a failure costs."""
-        n_steps = math.ceil((self.n_bytes + self.n_files) / BYTES_PER_STEP)
+        n_steps = min(math.ceil((self.n_bytes + self.n_files) / (max_bytes or BYTES_PER_STEP)), self.n_files)
         step_of_file = F.pmod(F.xxhash64("file_path"), F.lit(n_steps))
         for step in range(n_steps):
             portion = self if n_steps == 1 else self.of(self.root, self.files.where(step_of_file == step), scratch)
@@ -122,13 +123,18 @@ class Manifest:
         mark is dropped. A file that cannot be read, or no longer has its listed size, fails the job.
         """
         if facts is None:
-            splits = self._dealt_splits
+            splits = self.splits
         else:
             keys = [key for key in ("file_path", "start") if key in facts.columns]
             splits = self._dealt(self._splits().join(facts, keys, "left"))
         offered = StructType(list(splits.schema)).add("line_no", "long").add("line", "string")
         schema = StructType([offered[name] for name in (*columns, "line")])
-        return splits.mapInArrow(partial(_scan, root=self.root, columns=schema.names), schema)
+        return splits.mapInArrow(partial(scan_splits, root=self.root, columns=schema.names), schema)
+
+    def contents(self) -> DataFrame:
+        """``file_path`` and the whole ``content`` of each file, which must be small enough for one row."""
+        files = self._dealt(self.files.withColumns({"start": F.lit(0), "end": F.col("n_bytes")}))
+        return files.mapInArrow(partial(_read_whole, root=self.root), "file_path string, content string")
 
     def _splits(self) -> DataFrame:
         is_compressed = F.substring_index("file_path", ".", -1).isin(*_CODECS)
@@ -138,7 +144,8 @@ class Manifest:
         return splits.withColumn("end", F.least(F.col("start") + size, "n_bytes"))
 
     @cached_property
-    def _dealt_splits(self) -> DataFrame:
+    def splits(self) -> DataFrame:
+        """The byte ranges ``start`` to ``end`` of the files, in one partition for each task of a scan."""
         return self._dealt(self._splits())
 
     def _dealt(self, splits: DataFrame) -> DataFrame:
@@ -217,19 +224,39 @@ def read_split(stream: pa.NativeFile, start: int, end: float) -> Iterator[pa.Arr
         position, pending = position + whole, text[whole:]
 
 
-def _open_split(system: fs.FileSystem, path: str, split: dict) -> Iterator[pa.Array]:
+@contextmanager
+def _opened(system: fs.FileSystem, path: str, n_bytes: int) -> Iterator[pa.NativeFile]:
+    """The text of a file that was listed with ``n_bytes``. If it is compressed, the stream cannot seek."""
     with system.open_input_file(path) as file:
-        if file.size() != split["n_bytes"]:
-            raise OSError(f"{path} has {file.size()} bytes, but was listed with {split['n_bytes']}")
-        if (suffix := path.rpartition(".")[2]) not in _CODECS:
-            yield from read_split(file, split["start"], split["end"])
+        if file.size() != n_bytes:
+            raise OSError(f"{path} has {file.size()} bytes, but was listed with {n_bytes}")
+        if (suffix := path.rpartition(".")[2]) not in _CODECS or not n_bytes:
+            yield file
         elif _CODECS[suffix]:
-            yield from read_split(pa.CompressedInputStream(file, _CODECS[suffix]), 0, math.inf)
+            yield pa.CompressedInputStream(file, _CODECS[suffix])
         else:
             raise OSError(f"{path} is compressed in a format that tasks cannot read")
 
 
-def _scan(batches: Iterator[pa.RecordBatch], root: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _open_split(system: fs.FileSystem, path: str, split: dict) -> Iterator[pa.Array]:
+    with _opened(system, path, split["n_bytes"]) as text:
+        yield from read_split(text, split["start"], split["end"] if text.seekable() else math.inf)
+
+
+def _read_whole(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    system, base = open_location(root)
+    for files in batches:
+        first, contents, n_bytes = 0, [], 0
+        for end, file in enumerate(files.select(["file_path", "n_bytes"]).to_pylist(), 1):
+            with _opened(system, f"{base}/{file['file_path']}", file["n_bytes"]) as text:
+                contents.append(text.read().decode(errors="replace"))
+            if (n_bytes := n_bytes + len(contents[-1])) >= READ_BYTES or end == len(files):
+                yield pa.record_batch({"file_path": files["file_path"][first:end], "content": contents})
+                first, contents, n_bytes = end, [], 0
+
+
+def scan_splits(batches: Iterator[pa.RecordBatch], root: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Within a task: the lines of some :attr:`Manifest.splits` below ``root``, as ``columns``."""
     system, base = open_location(root)
 
     def joined(splits: pa.RecordBatch, pieces: list[tuple[int, int, pa.Array]]) -> pa.RecordBatch:

@@ -83,7 +83,8 @@ def stream_lines(spark: SparkSession, root: str, max_bytes: int | None = None) -
     """The rows of :func:`read_lines` as a stream, about ``max_bytes`` of files at a time.
 
     Files must appear whole, so a name that starts with '_' or '.' is taken for one that is still being
-    written. They are not read again if they change later.
+    written. They are not read again if they change later. The driver lists and remembers every file,
+    so this suits a small drop folder; ``sources.follower`` follows a tree of any size, under any names.
     """
     options = file_stream_options(spark, max_bytes)
     lines = spark.readStream.options(recursiveFileLookup=True, **options).text(root)
@@ -96,9 +97,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``content`` of small files with visible names, one row each."""
-    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
-    return files.select(path_below(spark, root), F.col("value").alias("content"))
+    """``file_path`` and ``content`` of small files, one row each, empty and hidden ones included."""
+    return Manifest.walk(spark, root).contents()
 
 
 def split_into_lines(files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from feedmill import storage
 from feedmill.sources import manifest
 from feedmill.sources.manifest import Manifest, read_split
-from feedmill.sources.text import read_lines
+from feedmill.sources.text import read_lines, read_whole_files
 from tests.comparing import rows_of
 from tests.files import spoil, write_files
 
@@ -38,6 +38,9 @@ def test_hidden_names_are_data_but_bookkeeping_is_not(spark, tmp_path):
     (tmp_path / "g.gz").write_bytes(gzip.compress(b"g.gz\n"))
     (tmp_path / "h.bz2").write_bytes(bz2.compress(b"h.bz2"))
     assert rows_of(read_lines(spark, root)) == sorted((name, name) for name in [*data, "g.gz", "h.bz2"])
+    write_files(tmp_path, {"empty.gz": ""})
+    contents = {name: f"{name}\n" for name in [*data, "g.gz"]} | {"h.bz2": "h.bz2", "empty.gz": ""}
+    assert rows_of(read_whole_files(spark, root)) == sorted(contents.items())
 
 
 def test_a_wide_tree_is_walked_in_several_passes_or_only_in_part(spark, tmp_path, monkeypatch):
