@@ -2,11 +2,12 @@
 
 1. Texts with the same set of shingles (*tokens*) are joined once, as one set.
 2. Tokens have one global order, rare ones first. Two linked sets share tokens in their *prefixes*
-   of that order, so sets that share a frequent prefix token form a group, and the prefix columns of
-   the matrix tell which groups can hold a link at all.
-3. Groups are cut into blocks of bounded size, each stored with the union of its tokens.
-4. A set's overlap with a union bounds its overlap with every member. Only where the bound reaches
-   the threshold is the block opened, and compared exactly by a matrix product.
+   of that order, so sets that share a frequent prefix token form a group. The matrix holds, for each
+   group, the union of its members' prefixes.
+3. A set's overlap with a union bounds its overlap with every member. Each set queries the matrix by
+   its prefix, before any text or set is shuffled, and visits only the groups that qualify.
+4. Those groups and their visitors are cut into blocks of bounded size, each stored with the union of
+   all its tokens. Sets that reach the bound there too are compared exactly, by a matrix product.
 
 Pairs are never emitted: a comparison returns each set's number of links and a spanning star.
 """
@@ -19,7 +20,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -36,10 +37,11 @@ SKETCH_SLICES = 16
 PREFIX_MATCHES = 3
 TOKENS_PER_FURTHER_MATCH = 30
 BLOCK_SETS = 2048
+BLOCKS_PER_MEETING = 4
 COLUMNS_AT_ONCE = 2048
 _PROFILES = f"{KEY_FIELDS}, size long, needed long, fingerprint binary, prefix array<long>"
-_MEMBERS = "group long, block long, set long, copies long, tokens binary"
-_BLOCKS = "group long, least long, most long, n_tokens long, union binary, members binary, columns binary"
+_MEMBERS = "places array<struct<group: long, block: long>>, set long, copies long, tokens binary"
+_BLOCKS = "group long, block long, least long, most long, union binary, members binary, columns binary"
 _CONTENT = ["union", "members", "columns"]
 _LINKS = "set long, root long, n_links long"
 
@@ -69,6 +71,11 @@ class Similarity:
     def overlap_needed(self, size: int | np.ndarray) -> int | np.ndarray:
         return -(-size * self.threshold.numerator // self.threshold.denominator)
 
+    def sizes_fit(self, a: tuple[str, str], b: tuple[str, str]) -> Column:
+        """Whether two ranges of sizes, each given by the columns of its least and most, allow a link."""
+        above, below = self.threshold.as_integer_ratio()
+        return (F.col(a[1]) * below >= F.col(b[0]) * above) & (F.col(b[1]) * below >= F.col(a[0]) * above)
+
     def count_tokens(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SKETCH_SLOTS, np.int64)
         for chunk in (chunk for batch in batches for chunk in chunks(batch)):
@@ -97,12 +104,12 @@ class Similarity:
 
     def members(self, chunk: pa.RecordBatch) -> Columns:
         tokens = [part.tobytes() for part in self.token_sets(chunk["text"])]
-        return {**{name: chunk[name] for name in ("group", "block", "set", "copies")}, "tokens": tokens}
+        return {**{name: chunk[name] for name in ("places", "set", "copies")}, "tokens": tokens}
 
-    def compare(self, _: int, rows: Iterator[dict]) -> Iterator[Columns]:
-        """Compare a block, which comes first, with itself and with each block that was sent to it."""
+    def compare(self, meeting: dict, rows: Iterator[dict]) -> Iterator[Columns]:
+        """Compare a block, which comes first, with each that follows; in its first meeting also with itself."""
         host = Block.of(next(rows))
-        for guest in chain([host], map(Block.of, rows)):
+        for guest in chain([] if meeting["turn"] else [host], map(Block.of, rows)):
             if (found := self._links(guest, host, guest is host)).size:
                 yield dict(zip(("set", "root", "n_links"), found))
 
@@ -204,57 +211,82 @@ def _store_block(members: pa.Table) -> pa.Table:
     tokens = np.frombuffer(b"".join(members["tokens"].to_pylist()), np.int64)
     sizes = pc.binary_length(members["tokens"]).to_numpy().astype(np.int64) // 8
     union, columns = np.unique(tokens, return_inverse=True)
-    block = {"group": members["group"][:1], "least": [sizes.min()], "most": [sizes.max()], "n_tokens": [len(tokens)]}
+    block = {"group": members["group"][:1], "block": members["block"][:1], "least": [sizes.min()], "most": [sizes.max()]}
     facts = pack(members["set"].to_numpy(), members["copies"].to_numpy(), sizes)
     return pa.table({**block, "union": [union.tobytes()], "members": [facts], "columns": [pack(columns)]})
 
 
 def _grouped(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """The sets that share enough prefix tokens with others, each in the group of its most shared one."""
+    """The sets that share enough prefix tokens with others, each with its most shared one as ``pivot``.
+
+    A pivot's ``token`` names a group, and its ``count`` orders the groups roughly by size.
+    """
     entries = sets.select("set", F.explode("prefix").alias("token"))
     # Stored, so that adaptive execution is free to split the entries of a hot token in the join.
     counts = scratch.store(entries.groupBy("token").count().where(F.col("count") > 1), "shared_tokens")
-    pivot, shared = F.max(F.struct("count", "token"))["token"], F.collect_list("token")
-    members = entries.join(counts, "token").groupBy("set").agg(pivot.alias("group"), shared.alias("shared"))
+    pivot, shared = F.max(F.struct("count", "token")), F.collect_list("token")
+    members = entries.join(counts, "token").groupBy("set").agg(pivot.alias("pivot"), shared.alias("shared"))
     members = members.join(sets.drop("fingerprint", "prefix"), "set")
     return members.where(F.size("shared") >= F.col("needed"))
 
 
-def _group_pairs(members: DataFrame) -> DataFrame:
-    """The groups that have enough prefix tokens in common, each pair once. Several sets pair their own group."""
-    matrix = members.select("group", "needed", F.explode("shared").alias("token"))
-    matrix = matrix.groupBy("token", "group").agg(F.min("needed").alias("needed"), F.count("*").alias("n_sets"))
-    a, b = (matrix.toDF("token", f"group_{side}", f"needed_{side}", f"n_sets_{side}") for side in "ab")
-    meetings = a.join(b, "token").where("group_a < group_b OR group_a = group_b AND n_sets_a > 1")
-    enough = F.count("*") >= F.greatest(F.min("needed_a"), F.min("needed_b"))
-    return meetings.groupBy("group_a", "group_b").agg(enough.alias("enough")).where("enough").drop("enough")
+def _openings(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``set`` with each ``group`` whose union holds enough of its prefix: its own, or a later one as a visitor.
+
+    Visits go one way only, so two sets of different groups meet once, and a large group stays where it is.
+    """
+    entries = members.select("set", "size", "needed", "pivot", F.explode("shared").alias("token"))
+    matrix = entries.groupBy("token", F.col("pivot").alias("host")).agg(
+        F.min("needed").alias("host_needs"),
+        F.min("size").alias("least"),
+        F.max("size").alias("most"),
+        F.count("*").alias("n_sets"),
+    )
+    shared = salted_lookup(entries, matrix, "token", ["set"]).where("pivot < host OR pivot = host AND n_sets > 1")
+    shared = shared.where(similarity.sizes_fit(("size", "size"), ("least", "most")))
+    queries = shared.groupBy("set", "size", F.col("host.token").alias("group"), F.expr("pivot < host AS is_visitor"))
+    enough = F.count("*") >= F.greatest(F.min("needed"), F.min("host_needs"))
+    return queries.agg(enough.alias("enough")).where("enough").drop("enough")
 
 
 def _blocks(
-    members: DataFrame, group_pairs: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int
+    members: DataFrame, openings: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int
 ) -> DataFrame:
-    """The paired groups in blocks of about ``block_sets`` sets of up to 256 tokens, or fewer and larger ones."""
+    """The opened groups in blocks of about ``block_sets`` sets of up to 256 tokens, or fewer and larger ones.
+
+    A group's visitors form blocks of their own, with negative numbers. A text is read once for all its places.
+    """
+    hosts = members.select("set", "size", F.col("pivot.token").alias("group"), F.lit(False).alias("is_visitor"))
+    present = hosts.unionByName(openings.where("is_visitor"))
+    present = present.select("set", "size", F.struct("group", "is_visitor").alias("side"))
     n_blocks = F.ceil(F.sum(F.greatest(F.col("size") / 256, F.lit(1))) / block_sets)
-    paired = group_pairs.select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct()
-    groups = members.groupBy("group").agg(n_blocks.alias("n_blocks")).join(paired, "group")
-    placed = salted_lookup(members.drop("shared"), groups, "group", ["set"])
-    placed = placed.select(*KEY, "group", F.pmod(F.xxhash64("set"), "n_blocks").alias("block"), "set", "copies")
+    sides = present.groupBy("side").agg(n_blocks.alias("n_blocks"))
+    sides = sides.join(openings.select("group").distinct(), F.col("side.group") == F.col("group"))
+
+    block = F.pmod(F.xxhash64("set"), "n_blocks")
+    place = F.struct("group", F.when(F.col("side.is_visitor"), -1 - block).otherwise(block).alias("block"))
+    placed = salted_lookup(present, sides, "side", ["set"]).groupBy("set").agg(F.collect_list(place).alias("places"))
+    placed = placed.join(members.select(*KEY, "set", "copies"), "set")
     tokens = map_texts(texts.join(placed.hint("merge"), KEY).dropDuplicates(KEY), similarity.members, _MEMBERS)
+    tokens = tokens.select(F.inline("places"), "set", "copies", "tokens")
     blocks = tokens.groupBy("group", "block").applyInArrow(_store_block, _BLOCKS)
     return blocks.withColumn("number", F.monotonically_increasing_id())
 
 
-def _meetings(group_pairs: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each block, followed by the smaller ones of paired groups whose sets are of a size to link with its own."""
-    pairs, (above, below) = group_pairs, similarity.threshold.as_integer_ratio()
-    for side in "ab":
-        summary = F.struct("n_tokens", "number", "least", "most").alias(side)
-        pairs = pairs.join(blocks.select(F.col("group").alias(f"group_{side}"), summary), f"group_{side}")
-    pairs = pairs.where("group_a < group_b OR a.number < b.number")
-    pairs = pairs.where(f"a.most * {below} >= b.least * {above} AND b.most * {below} >= a.least * {above}")
-    pairs = pairs.select(F.greatest("a", "b")["number"].alias("to"), F.least("a", "b")["number"].alias("sender"))
-    guests = pairs.join(blocks.select(F.col("number").alias("sender"), *_CONTENT), "sender")
-    return delivered(blocks.select(F.col("number").alias("to"), F.lit(-1).alias("sender"), *_CONTENT), guests)
+def _meetings(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each block of a group, followed by a few of the visitors and earlier blocks that it may link with.
+
+    A block hosts as many meetings as that takes, so the work on a large group spreads over the tasks.
+    """
+    a, b = (blocks.select("group", F.struct("block", "number", "least", "most").alias(side)) for side in "ab")
+    pairs = a.join(b, "group").where("a.block >= 0 AND b.block <= a.block")
+    pairs = pairs.where(similarity.sizes_fit(("a.least", "a.most"), ("b.least", "b.most")))
+    place = F.row_number().over(Window.partitionBy("a.number").orderBy(F.desc("b.block"))) - 1
+    to = F.struct(F.col("a.number").alias("host"), F.floor(place / BLOCKS_PER_MEETING).alias("turn"))
+    pairs = pairs.select(to.alias("to"), F.col("b.number").alias("sender"))
+    hosts = pairs.select("to").distinct().select("to", F.lit(-1).alias("sender"), F.col("to.host").alias("number"))
+    guests = pairs.where("sender <> to.host").withColumn("number", F.col("sender"))
+    return delivered(hosts.unionByName(guests).join(blocks.select("number", *_CONTENT), "number").drop("number"))
 
 
 def _class_facts(texts: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
@@ -267,9 +299,9 @@ def _class_facts(texts: DataFrame, similarity: Similarity, block_sets: int) -> D
     sets = scratch.store(sets, "sets")
 
     members = scratch.store(_grouped(sets, scratch), "members")
-    group_pairs = scratch.store(_group_pairs(members), "group_pairs")
-    blocks = scratch.store(_blocks(members, group_pairs, texts, similarity, block_sets), "blocks")
-    links = scratch.store(each(_meetings(group_pairs, blocks, similarity), similarity.compare, _LINKS), "links")
+    openings = scratch.store(_openings(members, similarity), "openings")
+    blocks = scratch.store(_blocks(members, openings, texts, similarity, block_sets), "blocks")
+    links = scratch.store(each(_meetings(blocks, similarity), similarity.compare, _LINKS), "links")
     components = connected_components(links.select(F.col("set").alias("a"), F.col("root").alias("b")))
 
     classes = (

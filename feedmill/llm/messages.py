@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ def delivered(*messages: DataFrame) -> DataFrame:
     return together.repartition("to").sortWithinPartitions("to", "sender")
 
 
-def each(rows: DataFrame, handle: Callable[[int, Iterator[dict]], Iterator[Columns]], fields: str) -> DataFrame:
+def each(rows: DataFrame, handle: Callable[[Any, Iterator[dict]], Iterator[Columns]], fields: str) -> DataFrame:
     """Pass each run of rows with one ``to`` to ``handle``, one row at a time, so that no run is held whole."""
     schema = arrow_schema(fields)
 

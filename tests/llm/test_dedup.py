@@ -5,7 +5,9 @@ from collections import defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedmill.llm import jaccard_join
 from feedmill.llm.documents import NO_ID
 from feedmill.llm.jaccard_join import Similarity, drop_near_duplicates, link_similar_documents
 from feedmill.llm.line_dedup import drop_repeated_lines
@@ -131,6 +133,25 @@ def test_links_and_components_are_exact(spark, similarity, block_sets):
     assert bag(found, "doc_id", "n_shingles", "component_id", "n_links") == ordered(linked(rows, similarity))
 
 
+def test_boilerplate_sends_few_sets_and_no_meeting_holds_a_large_group(spark, monkeypatch):
+    rng, pool, base = random.Random(2), [prose(seed, 12, 10**6) for seed in range(60)], prose(99, 200, 10**6)
+    rows = [(n, text_of(*rng.sample(pool, 6))) for n in range(1500)]
+    rows += [(2000 + n, text_of(base, [f"tail{n}"])) for n in range(400)]
+    seen, meetings = {}, jaccard_join._meetings
+
+    def measured(blocks, similarity):
+        sent = meetings(blocks, similarity)
+        n_bytes = F.sum(F.length("union") + F.length("members") + F.length("columns"))
+        _, seen["bytes"], seen["blocks"] = zip(*sent.groupBy("to").agg(n_bytes, F.count("*")).collect())
+        return sent
+
+    monkeypatch.setattr(jaccard_join, "_meetings", measured)
+    found = link_similar_documents(documents(spark, rows), Similarity(3, Fraction(9, 10)), block_sets=40)
+    assert set(bag(found.where("doc_id >= 2000"), "component_id", "n_links")) == {(2000, 399)}
+    assert max(seen["blocks"]) == jaccard_join.BLOCKS_PER_MEETING + 1
+    assert sum(seen["bytes"]) < 2 * sum(len(text) for _, text in rows)
+
+
 def test_one_row_of_each_component_stays(spark):
     text = text_of(prose(0, 200))
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (5, None), (6, None), (7, "other")]
