@@ -1,12 +1,13 @@
-"""The gap-weighted subsequence kernel (Lodhi et al., 2002) between words and a few landmark words.
+"""The gap-weighted subsequence kernel (Lodhi et al., 2002) between words or phrases and a few landmarks.
 
-A word's features are its subsequences of three characters, the marks for its start and end
+A word's features are all its subsequences of three characters, the marks for its start and end
 included. Each is weighted down by the characters that it skips, so a word stays close to itself
 when characters are inserted, dropped or swapped. The normalised kernel k is used as k^2 + k^16: the
 first term tolerates such changes, and the second tells a word from its innocent neighbours.
 """
 
 from collections.abc import Sequence
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -14,23 +15,30 @@ import numpy as np
 from feedmill.llm.arrays import offsets_of, ranges, run_starts
 
 DECAY = 0.7
-MAX_SKIPPED = 3
-WORDS_AT_ONCE = 512
+# A subsequence is one integer: 19 bits hold any letter or digit, and 6 bits what it skips.
+MAX_CHARACTERS = 63
+FEATURES_AT_ONCE = 1 << 15
+
+
+@cache
+def _triples(length: int) -> np.ndarray:
+    """The places of every subsequence in a word of that length between its two marks."""
+    if length > MAX_CHARACTERS:
+        raise ValueError(f"cut strings into parts of at most {MAX_CHARACTERS} characters")
+    return np.array(list(combinations(range(length + 2), 3)))
 
 
 def _features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, subsequence and weight of each feature of equally long words, scaled to unit length."""
-    characters = words.view(np.uint32).reshape(len(words), -1).astype(np.int64) & 0xFFFFF
+    characters = words.view(np.uint32).reshape(len(words), -1).astype(np.int64) & 0x7FFFF
+    a, b, c = _triples(characters.shape[1]).T
     characters = np.pad(characters, [(0, 0), (1, 1)], constant_values=ord(" "))
-    width = characters.shape[1]
-    triples = [(i, *rest) for i in range(width) for rest in combinations(range(width)[i + 1 : i + 3 + MAX_SKIPPED], 2)]
-    a, b, c = np.array(triples).T
-    coded = np.sort(characters[:, a] << 43 | characters[:, b] << 23 | characters[:, c] << 3 | c - a - 2).ravel()
-    is_first = run_starts(coded >> 3)
-    is_first[:: len(triples)] = True
+    coded = np.sort(characters[:, a] << 44 | characters[:, b] << 25 | characters[:, c] << 6 | c - a - 2).ravel()
+    is_first = run_starts(coded >> 6)
+    is_first[:: len(a)] = True
     firsts = np.flatnonzero(is_first)
-    rows, weights = firsts // len(triples), np.add.reduceat((DECAY ** np.arange(8))[coded & 7], firsts)
-    return rows, coded[firsts] >> 3, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+    rows, weights = firsts // len(a), np.add.reduceat((DECAY ** np.arange(64))[coded & 63], firsts)
+    return rows, coded[firsts] >> 6, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
 def _feature_batches(words: Sequence[str]):
@@ -38,8 +46,8 @@ def _feature_batches(words: Sequence[str]):
     words = np.asarray(words, object)
     lengths = np.fromiter(map(len, words), np.int64)
     for length in np.unique(lengths):
-        numbers = np.flatnonzero(lengths == length)
-        for some in np.split(numbers, range(WORDS_AT_ONCE, len(numbers), WORDS_AT_ONCE)):
+        numbers, step = np.flatnonzero(lengths == length), FEATURES_AT_ONCE // len(_triples(length)) + 1
+        for some in np.split(numbers, range(step, len(numbers), step)):
             yield some, *_features(words[some].astype(f"U{length}"))
 
 

@@ -1,16 +1,20 @@
 """Scoring toxicity with a string-kernel support vector machine over sentences.
 
 The kernel between two sentences sums a subsequence kernel over their pairs of words, and Nyström
-landmarks turn it into features for a linear machine. Labels come per document, so sentences are
-labelled from them: those of clean documents are clean, and those of a toxic document that hold its
-most telling words are toxic. A logistic curve, fitted on documents that the machine did not see,
-turns the margins of a document's sentences into its score.
+landmarks turn it into features for a linear machine. A *phrase*, two words that tell more together
+than apart, counts as one more word, weighted down by the words in between; so subsequences cross
+words, and their order matters.
+
+Labels come per document, so sentences are labelled from them: those of clean documents are clean,
+and those of a toxic document that hold its most telling words are toxic. A logistic curve, fitted on
+documents that the machine did not see, turns the margins of a document's sentences into its score.
 
 A task fits on a bounded sample and returns the model as one small row. Scoring is one scan without
 a shuffle.
 """
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 import numpy as np
@@ -21,9 +25,9 @@ from pyspark.sql import functions as F
 
 from feedmill import storage
 from feedmill.functions.columns import named
-from feedmill.llm.arrays import owners_of, run_starts
+from feedmill.llm.arrays import distinct, owners_of, run_starts
 from feedmill.llm.documents import KEY, KEY_FIELDS, Columns, arrow_schema, chunks, keyed_texts, text_function
-from feedmill.llm.string_kernel import Landmarks
+from feedmill.llm.string_kernel import DECAY, Landmarks
 from feedmill.llm.words import Words, byte_strings
 
 THRESHOLD = 0.7
@@ -38,7 +42,9 @@ TELLING_WORDS = 3
 STEM_CHARS = 5
 FOLDS = 4
 MISSPELT_WEIGHT = 0.1
-MODEL_FIELDS = "landmarks array<string>, coefficients array<float>, bias double, curve array<double>"
+MODEL_FIELDS = (
+    "landmarks array<string>, coefficients array<float>, bias double, curve array<double>, phrases array<string>"
+)
 
 
 @dataclass(frozen=True)
@@ -46,6 +52,7 @@ class Training:
     """The sample has at most ``max_documents`` distinct texts and ``max_bytes`` of each label.
 
     From it the machine learns ``max_sentences`` clean sentences, as many hard ones, and half as many toxic ones.
+    Of the words and the ``n_phrases`` most telling phrases, ``n_landmarks`` become landmarks.
     """
 
     max_documents: int = 2000
@@ -54,6 +61,7 @@ class Training:
     n_landmarks: int = 256
     cost: float = 3.0
     seed: int = 0
+    n_phrases: int = 64
 
 
 @dataclass(frozen=True)
@@ -62,7 +70,7 @@ class Sentences:
 
     Words are lower-cased and keep only letters and digits. Single characters in a row also count as
     the word that they spell, a very long word counts as its overlapping parts, and a run-on sentence
-    as several, so that faint likenesses cannot add up to an insult.
+    as several, so that faint likenesses cannot add up to an insult. Words have ``weights`` of 1.
     """
 
     vocabulary: np.ndarray
@@ -70,6 +78,7 @@ class Sentences:
     owners: np.ndarray
     texts: np.ndarray
     n_words: np.ndarray
+    weights: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
@@ -102,7 +111,8 @@ class Sentences:
         used = np.bincount(codes, minlength=len(spelled.dictionary)) > 0
         vocabulary = spelled.dictionary.filter(used).to_numpy(zero_copy_only=False)
         owners = np.append(owners[usual], owners[[place for place, _ in extra]])
-        return cls(vocabulary, (np.cumsum(used) - 1)[codes], owners, text_of[opens[:-1]], words.counts)
+        codes, weights = (np.cumsum(used) - 1)[codes], np.ones(len(codes), np.float32)
+        return cls(vocabulary, codes, owners, text_of[opens[:-1]], words.counts, weights)
 
     @classmethod
     def of_many(cls, table: pa.Table) -> "Sentences":
@@ -112,15 +122,38 @@ class Sentences:
             for part in (cls.of(chunk["text"]) for chunk in chunks(batch)):
                 codes = np.array([numbers.setdefault(word, len(numbers)) for word in part.vocabulary], np.int32)
                 owners = (part.owners + n_sentences).astype(np.int32)
-                parts.append((codes[part.codes], owners, part.texts + n_texts, part.n_words))
+                parts.append((codes[part.codes], owners, part.texts + n_texts, part.n_words, part.weights))
                 n_sentences, n_texts = n_sentences + len(part.texts), n_texts + len(part.n_words)
         pa.default_memory_pool().release_unused()
         if not parts:
             return cls.of(pa.array([], pa.string()))
         return cls(np.array(list(numbers), object), *map(np.concatenate, zip(*parts)))
 
+    def with_phrases(self, phrases: Sequence[str]) -> "Sentences":
+        """Add a phrase wherever its second word follows its first in a sentence, at any distance."""
+        if not phrases:
+            return self
+        words, size = pa.array([word for phrase in phrases for word in phrase.split()]), len(self.vocabulary)
+        known = pc.index_in(words, pa.array(self.vocabulary, pa.string())).fill_null(size).to_numpy().astype(np.int64)
+        keys = known[::2] * (size + 1) + known[1::2]
+        order = np.argsort(self.owners, kind="stable")
+        codes, owners, by_key = self.codes[order], self.owners[order], np.argsort(keys)
+
+        firsts, parts, gap = np.flatnonzero(np.isin(codes, known[::2])), [(self.codes, self.owners, self.weights)], 0
+        while len(firsts := firsts[firsts + gap + 1 < len(codes)]):
+            firsts = firsts[owners[firsts + gap + 1] == owners[firsts]]
+            pairs = codes[firsts].astype(np.int64) * (size + 1) + codes[firsts + gap + 1]
+            numbers = by_key[np.minimum(np.searchsorted(keys[by_key], pairs), len(keys) - 1)]
+            found = keys[numbers] == pairs
+            weights = np.full(found.sum(), DECAY**gap, np.float32)
+            parts.append(((size + numbers[found]).astype(codes.dtype), owners[firsts[found]], weights))
+            gap += 1
+        codes, owners, weights = map(np.concatenate, zip(*parts))
+        vocabulary = np.append(self.vocabulary, np.array(phrases, object))
+        return replace(self, vocabulary=vocabulary, codes=codes, owners=owners, weights=weights)
+
     def sums(self, word_values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners, word_values[self.codes], len(self.texts))
+        return np.bincount(self.owners, word_values[self.codes] * self.weights, len(self.texts))
 
     def evidence(self, margins: np.ndarray) -> np.ndarray:
         """For each text: its two highest margins, all its positive ones together, its length, and 1."""
@@ -151,6 +184,7 @@ class ToxicityModel:
 
     machine: Machine | None
     curve: np.ndarray
+    phrases: Sequence[str] = ()
     cache: dict[str, float] = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -163,7 +197,7 @@ class ToxicityModel:
         if row["landmarks"] is None:
             return cls(None, np.array(row["curve"]))
         machine = Machine(Landmarks(row["landmarks"]), np.array(row["coefficients"], np.float32), row["bias"])
-        return cls(machine, np.array(row["curve"]))
+        return cls(machine, np.array(row["curve"]), row["phrases"])
 
     def to_row(self) -> dict[str, Any]:
         """The model as plain values of ``MODEL_FIELDS``, fit for storing in a table."""
@@ -173,10 +207,11 @@ class ToxicityModel:
             "coefficients": machine and machine.coefficients.tolist(),
             "bias": machine and float(machine.bias),
             "curve": self.curve.tolist(),
+            "phrases": list(self.phrases),
         }
 
     def score(self, chunk: pa.RecordBatch) -> Columns:
-        sentences = Sentences.of(chunk["text"])
+        sentences = Sentences.of(chunk["text"]).with_phrases(self.phrases)
         margins = np.full(len(sentences.texts), -1.0)
         if self.machine:
             if len(self.cache) > CACHED_WORDS:
@@ -204,10 +239,25 @@ def _association(texts: np.ndarray, codes: np.ndarray, is_toxic: np.ndarray, n_c
     return np.where(toxic > share * total, g, 0)
 
 
+def _telling_phrases(sample: Sentences, is_toxic: np.ndarray, n_phrases: int) -> list[str]:
+    """Neighbouring words that go with the label twice as strongly as either alone.
+
+    Chance would make about one of n pairs as strong as log n, so they must also be twice as strong as that.
+    """
+    texts, size = sample.texts.astype(np.int32)[sample.owners], len(sample.vocabulary)
+    of_word = _association(texts, sample.codes, is_toxic, size)
+    firsts = np.flatnonzero(sample.owners[1:] == sample.owners[:-1]).astype(np.int32)
+    pairs, pair_of = distinct(sample.codes[firsts].astype(np.int64) * size + sample.codes[firsts + 1])
+    strengths, (a, b) = _association(texts[firsts], pair_of, is_toxic, len(pairs)), np.divmod(pairs, max(size, 1))
+    telling = np.flatnonzero(strengths > 2 * np.maximum(np.maximum(of_word[a], of_word[b]), np.log1p(len(pairs))))
+    telling = telling[np.argsort(-strengths[telling], kind="stable")[:n_phrases]]
+    return [f"{sample.vocabulary[a[pair]]} {sample.vocabulary[b[pair]]}" for pair in telling]
+
+
 def _telling_words(sample: Sentences, is_toxic: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each toxic document's few words that go most with the label: their places, and all strengths."""
     texts = sample.texts.astype(np.int32)[sample.owners]
-    places = np.flatnonzero(used[texts]).astype(np.int32)
+    places = np.flatnonzero(used[texts] & (sample.weights == 1)).astype(np.int32)
     stems, stem_of = np.unique(sample.vocabulary.astype(f"U{STEM_CHARS}"), return_inverse=True)
     of_word = _association(texts[places], sample.codes[places], is_toxic, len(sample.vocabulary))
     of_stem = _association(texts[places], stem_of.astype(np.int32)[sample.codes[places]], is_toxic, len(stems))
@@ -239,7 +289,7 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.n
 def _fit_machine(sample: Sentences, is_toxic: np.ndarray, used: np.ndarray, training: Training) -> Machine | None:
     """Fit on the ``used`` documents, then again with the clean sentences that came out worst.
 
-    Each toxic sentence is also shown with a character inserted into its telling word.
+    Each toxic sentence is also shown with one or two characters inserted into its telling word.
     """
     rng = np.random.default_rng(training.seed)
     telling, strengths = _telling_words(sample, is_toxic, used)
@@ -252,19 +302,20 @@ def _fit_machine(sample: Sentences, is_toxic: np.ndarray, used: np.ndarray, trai
     whitening = landmarks.whitening()
 
     def kernel_rows(sentences: np.ndarray) -> np.ndarray:
-        distinct, row_of = np.unique(sentences, return_inverse=True)
-        places = np.flatnonzero(np.isin(sample.owners, distinct))
+        wanted, row_of = np.unique(sentences, return_inverse=True)
+        places = np.flatnonzero(np.isin(sample.owners, wanted))
         places = places[np.argsort(sample.codes[places], kind="stable")]
-        rows = np.zeros((len(distinct), len(whitening)), np.float32)
+        rows = np.zeros((len(wanted), len(whitening)), np.float32)
         for some in np.array_split(places, len(places) // 5_000 + 1):
             codes, code_of = np.unique(sample.codes[some], return_inverse=True)
-            values = landmarks.kernel(sample.vocabulary[codes])[code_of]
-            np.add.at(rows, np.searchsorted(distinct, sample.owners[some]), values)
+            values = landmarks.kernel(sample.vocabulary[codes])[code_of] * sample.weights[some, None]
+            np.add.at(rows, np.searchsorted(wanted, sample.owners[some]), values)
         return rows[row_of]
 
     def misspelt(word: str) -> str:
-        place = rng.integers(1, max(len(word), 2))
-        return word[:place] + chr(rng.integers(ord("a"), ord("z") + 1)) + word[place:]
+        for place in rng.integers(1, max(len(word), 2), rng.integers(1, 3)):
+            word = word[:place] + chr(rng.integers(ord("a"), ord("z") + 1)) + word[place:]
+        return word
 
     telling = rng.permutation(telling[np.isin(sample.codes[telling], named_words)])[: training.max_sentences // 2]
     words, toxic_rows = sample.vocabulary[sample.codes[telling]], kernel_rows(sample.owners[telling])
@@ -349,6 +400,8 @@ def _fit_model(table: pa.Table, n_toxic: int, n_clean: int, training: Training)
     """Fit on a sample of ``n_toxic`` and ``n_clean`` texts, whose shares the curve restores."""
     is_toxic = table["toxic"].to_numpy().astype(bool)
     sample = Sentences.of_many(table)
+    phrases = _telling_phrases(sample, is_toxic, training.n_phrases)
+    sample = sample.with_phrases(phrases)
     machine = _fit_machine(sample, is_toxic, np.ones(len(table), bool), training)
     if machine is None:
         return ToxicityModel.constant(n_toxic, n_clean)
@@ -359,7 +412,7 @@ def _fit_model(table: pa.Table, n_toxic: int, n_clean: int, training: Training)
         margins = _margins(_fit_machine(sample, is_toxic, ~held, training), sample, held)
         evidence[held] = sample.evidence(margins)[held]
     weights = np.where(is_toxic, n_toxic / is_toxic.sum(), n_clean / (~is_toxic).sum())
-    return ToxicityModel(machine, _fit_curve(evidence, is_toxic, weights / weights.mean()))
+    return ToxicityModel(machine, _fit_curve(evidence, is_toxic, weights / weights.mean()), phrases)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:

@@ -105,15 +105,14 @@ def test_the_string_kernel_sums_gap_weighted_subsequences():
     def features(word):
         found = {}
         for places in itertools.combinations(range(len(word) + 2), 3):
-            if (skipped := places[2] - places[0] - 2) <= string_kernel.MAX_SKIPPED:
-                key = "".join(f" {word} "[place] for place in places)
-                found[key] = found.get(key, 0) + string_kernel.DECAY**skipped
+            key = "".join(f" {word} "[place] for place in places)
+            found[key] = found.get(key, 0) + string_kernel.DECAY ** (places[2] - places[0] - 2)
         return {key: weight / math.hypot(*found.values()) for key, weight in found.items()}
 
     def kernel(a, b):
         return sum(weight * features(b).get(key, 0) for key, weight in features(a).items())
 
-    landmarks, words = ["banana", "bandana", "é"], ["banana", "bananna", "nab", "é", "zzz"]
+    landmarks, words = ["banana", "bandana", "é"], ["banana", "bananna", "nab", "é", "zzz", "bxxxxxaxxxxxn", "ban ana"]
     index = string_kernel.Landmarks(landmarks)
     expected = [[kernel(a, b) ** power for power in (2, 16) for b in landmarks] for a in words]
     assert np.allclose(index.kernel(words), expected, atol=1e-5)

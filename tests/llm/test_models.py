@@ -67,7 +67,13 @@ def model(spark):
 
 @pytest.mark.parametrize(
     "insults",
-    [INSULTS[:2], ["NUMBSKULL!", "n.i.t.w.i.t"], ["dunderxhead", "numbsskull"], ["n i t w i t", "b l o c k h e a d"]],
+    [
+        INSULTS[:2],
+        ["NUMBSKULL!", "n.i.t.w.i.t"],
+        ["dunderxhead", "numbsskull"],
+        ["n i t w i t", "b l o c k h e a d"],
+        ["nuxmbskxull", "dunxderhexad"],
+    ],
 )
 def test_disguised_insults_are_caught_and_clean_rows_stay(spark, model, insults):
     clean = [*((n, sentences(n)) for n in range(1000, 1030)), *odd_rows()]
@@ -75,6 +81,22 @@ def test_disguised_insults_are_caught_and_clean_rows_stay(spark, model, insults)
     assert sorted(bag(kept, "doc_id"), key=repr) == sorted(((doc_id,) for doc_id, _ in clean), key=repr)
 
 
+def test_a_phrase_of_harmless_words_is_told_from_the_same_words_in_another_order(spark):
+    rude, harmless = ["drop dead", "get lost"], ["dead drop", "lost get"]
+    docs = documents(spark, [(n, sentences(n, *(harmless if n % 4 else rude))) for n in range(400)])
+    fitted = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).alias("toxic")))
+    stored = toxicity.ToxicityModel.from_row(spark.createDataFrame([fitted.to_row()], toxicity.MODEL_FIELDS).first())
+    texts = [sentences(999, *words) for words in (rude, harmless, ["drop. dead", "get. lost"])] + ["", None]
+    scores = stored.score(pa.record_batch({"text": texts}))["score"]
+    assert scores[0] > toxicity.THRESHOLD > max(scores[1:])
+
+
+def test_phrases_are_weighted_down_by_the_words_in_between():
+    plain = toxicity.Sentences.of(pa.array(["drop it now dead. dead drop", "Drop dead, dead", None]))
+    found = plain.with_phrases(["never seen", "drop dead"])
+    assert found.sums(found.vocabulary == "drop dead") == pytest.approx([0.49, 0, 1.7])
+
+
 def test_a_model_stored_in_a_table_scores_the_same(spark, model):
     stored = spark.createDataFrame([model.to_row()], toxicity.MODEL_FIELDS).first()
     texts = pa.record_batch({"text": [sentences(1), sentences(2, *INSULTS), "", None]})
