@@ -12,12 +12,15 @@ from itertools import combinations
 
 import numpy as np
 
-from feedmill.llm.arrays import offsets_of, ranges, run_starts
+from feedmill.llm.arrays import offsets_of, owners_of, ranges, run_starts
 
 DECAY = 0.7
 # A subsequence is one integer: 19 bits hold any letter or digit, and 6 bits what it skips.
 MAX_CHARACTERS = 63
 FEATURES_AT_ONCE = 1 << 15
+WORDS_AT_ONCE = 512
+# A subsequence that this many landmarks share is cheaper in a matrix product than by its postings.
+COMMON_LANDMARKS = 16
 
 
 @cache
@@ -46,7 +49,8 @@ def _feature_batches(words: Sequence[str]):
     words = np.asarray(words, object)
     lengths = np.fromiter(map(len, words), np.int64)
     for length in np.unique(lengths):
-        numbers, step = np.flatnonzero(lengths == length), FEATURES_AT_ONCE // len(_triples(length)) + 1
+        numbers = np.flatnonzero(lengths == length)
+        step = min(WORDS_AT_ONCE, FEATURES_AT_ONCE // len(_triples(length)) + 1)
         for some in np.split(numbers, range(step, len(numbers), step)):
             yield some, *_features(words[some].astype(f"U{length}"))
 
@@ -62,19 +66,34 @@ class Landmarks:
         self.keys, sizes = np.unique(keys, return_counts=True)
         self.offsets, self.owners, self.weights = offsets_of(sizes), owners[order], weights[order]
 
+        common = np.flatnonzero(sizes >= COMMON_LANDMARKS)
+        self.row_of = np.full(len(sizes), -1)
+        self.row_of[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(self.words)), np.float32)
+        postings = ranges(self.offsets[common], sizes[common])
+        self.common[owners_of(sizes[common]), self.owners[postings]] = self.weights[postings]
+
+    def _products(self, n_words: int, rows: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The inner product of each word's features with each landmark's."""
+        width, slots = len(self.words), np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        is_shared, columns = self.keys[slots] == keys, self.row_of[slots]
+        common, rare = np.flatnonzero(is_shared & (columns >= 0)), np.flatnonzero(is_shared & (columns < 0))
+        dense = np.zeros((n_words, len(self.common)), np.float32)
+        dense[rows[common], columns[common]] = weights[common]
+
+        firsts = self.offsets[slots[rare]]
+        sizes = self.offsets[slots[rare] + 1] - firsts
+        postings = ranges(firsts, sizes)
+        cells = np.repeat(rows[rare] * width, sizes) + self.owners[postings]
+        products = np.bincount(cells, np.repeat(weights[rare], sizes) * self.weights[postings], n_words * width)
+        return dense @ self.common + products.astype(np.float32).reshape(-1, width)
+
     def kernel(self, words: Sequence[str], coefficients: np.ndarray | None = None) -> np.ndarray:
         """For each word a row of k^2 and then k^16 with each landmark, or its product with ``coefficients``."""
         width = len(self.words)
         result = np.zeros((len(words), 2 * width) if coefficients is None else len(words), np.float32)
-        for numbers, rows, keys, weights in _feature_batches(words):
-            slots = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            shared = np.flatnonzero(self.keys[slots] == keys)
-            firsts = self.offsets[slots[shared]]
-            sizes = self.offsets[slots[shared] + 1] - firsts
-            postings = ranges(firsts, sizes)
-            cells = np.repeat(rows[shared] * width, sizes) + self.owners[postings]
-            products = np.repeat(weights[shared], sizes) * self.weights[postings]
-            wide = np.square(np.bincount(cells, products, len(numbers) * width).astype(np.float32)).reshape(-1, width)
+        for numbers, *features in _feature_batches(words):
+            wide = np.square(self._products(len(numbers), *features))
             values = np.hstack([wide, np.square(np.square(np.square(wide * (wide > 0.1))))])
             result[numbers] = values if coefficients is None else values @ coefficients
         return result

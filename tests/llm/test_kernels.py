@@ -101,7 +101,10 @@ def test_the_integral_obeys_the_recurrence_of_the_stirling_numbers(customers):
     assert np.allclose(seating.log_stirling(n + 1, tables, 0.9), expected, rtol=0, atol=1e-6)
 
 
-def test_the_string_kernel_sums_gap_weighted_subsequences():
+@pytest.mark.parametrize("common_from", [2, string_kernel.COMMON_LANDMARKS])
+def test_the_string_kernel_sums_gap_weighted_subsequences(monkeypatch, common_from):
+    monkeypatch.setattr(string_kernel, "COMMON_LANDMARKS", common_from)
+
     def features(word):
         found = {}
         for places in itertools.combinations(range(len(word) + 2), 3):
