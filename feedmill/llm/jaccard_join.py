@@ -211,13 +211,13 @@ def _store_block(members: pa.Table) -> pa.Table:
     tokens = np.frombuffer(b"".join(members["tokens"].to_pylist()), np.int64)
     sizes = pc.binary_length(members["tokens"]).to_numpy().astype(np.int64) // 8
     union, columns = np.unique(tokens, return_inverse=True)
-    block = {"group": members["group"][:1], "block": members["block"][:1], "least": [sizes.min()], "most": [sizes.max()]}
+    block = {name: members[name][:1] for name in ("group", "block")} | {"least": [sizes.min()], "most": [sizes.max()]}
     facts = pack(members["set"].to_numpy(), members["copies"].to_numpy(), sizes)
     return pa.table({**block, "union": [union.tobytes()], "members": [facts], "columns": [pack(columns)]})
 
 
 def _grouped(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """The sets that share enough prefix tokens with others, each with its most shared one as ``pivot``.
+    """The sets that share enough prefix tokens, each with its most shared one as ``pivot``.
 
     A pivot's ``token`` names a group, and its ``count`` orders the groups roughly by size.
     """

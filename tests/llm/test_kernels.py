@@ -115,7 +115,8 @@ def test_the_string_kernel_sums_gap_weighted_subsequences(monkeypatch, common_fr
     def kernel(a, b):
         return sum(weight * features(b).get(key, 0) for key, weight in features(a).items())
 
-    landmarks, words = ["banana", "bandana", "é"], ["banana", "bananna", "nab", "é", "zzz", "bxxxxxaxxxxxn", "ban ana"]
+    landmarks = ["banana", "bandana", "é"]
+    words = ["banana", "bananna", "nab", "é", "zzz", "bxxxxxaxxxxxn", "ban ana"]
     index = string_kernel.Landmarks(landmarks)
     expected = [[kernel(a, b) ** power for power in (2, 16) for b in landmarks] for a in words]
     assert np.allclose(index.kernel(words), expected, atol=1e-5)
