@@ -6,65 +6,85 @@ when characters are inserted, dropped or swapped. The normalised kernel k is use
 first term tolerates such changes, and the second tells a word from its innocent neighbours.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import combinations
 
 import numpy as np
 
-from feedmill.llm.arrays import offsets_of, owners_of, ranges, run_starts
+from feedmill.llm.arrays import ODD_MULTIPLIER, offsets_of, owners_of, ranges, run_starts, split_keys
 
 DECAY = 0.7
-# A subsequence is one integer: 19 bits hold any letter or digit, and 6 bits what it skips.
+# A word of n characters has about n^3 / 6 subsequences.
 MAX_CHARACTERS = 63
-FEATURES_AT_ONCE = 1 << 15
+FEATURES_AT_ONCE = 1 << 16
 WORDS_AT_ONCE = 512
 # A subsequence that this many landmarks share is cheaper in a matrix product than by its postings.
-COMMON_LANDMARKS = 16
+COMMON_LANDMARKS = 6
+BUCKETS_PER_KEY = 16
 
 
 @cache
-def _triples(length: int) -> np.ndarray:
-    """The places of every subsequence in a word of that length between its two marks."""
-    if length > MAX_CHARACTERS:
+def _triples(size: int) -> np.ndarray:
+    """The three places of every subsequence in a marked word of that size."""
+    if size > MAX_CHARACTERS + 2:
         raise ValueError(f"cut strings into parts of at most {MAX_CHARACTERS} characters")
-    return np.array(list(combinations(range(length + 2), 3)))
+    return np.array(list(combinations(range(size), 3))).T.copy()
 
 
-def _features(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, subsequence and weight of each feature of equally long words, scaled to unit length."""
-    characters = words.view(np.uint32).reshape(len(words), -1).astype(np.int64) & 0x7FFFF
-    a, b, c = _triples(characters.shape[1]).T
-    characters = np.pad(characters, [(0, 0), (1, 1)], constant_values=ord(" "))
-    coded = np.sort(characters[:, a] << 44 | characters[:, b] << 25 | characters[:, c] << 6 | c - a - 2).ravel()
-    is_first = run_starts(coded >> 6)
-    is_first[:: len(a)] = True
-    firsts = np.flatnonzero(is_first)
-    rows, weights = firsts // len(a), np.add.reduceat((DECAY ** np.arange(64))[coded & 63], firsts)
-    return rows, coded[firsts] >> 6, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-
-
-def _feature_batches(words: Sequence[str]):
-    """The numbers and the features of non-empty ``words``, some of one length at a time."""
+def _batches(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of non-empty ``words``, some of one length at a time, and a column of marked characters for each."""
     words = np.asarray(words, object)
     lengths = np.fromiter(map(len, words), np.int64)
     for length in np.unique(lengths):
         numbers = np.flatnonzero(lengths == length)
-        step = min(WORDS_AT_ONCE, FEATURES_AT_ONCE // len(_triples(length)) + 1)
-        for some in np.split(numbers, range(step, len(numbers), step)):
-            yield some, *_features(words[some].astype(f"U{length}"))
+        step = min(WORDS_AT_ONCE, FEATURES_AT_ONCE // _triples(length + 2).shape[1] + 1)
+        marked = np.full((length + 2, len(numbers)), ord(" "), np.uint32)
+        marked[1:-1] = words[numbers].astype(f"U{length}").view(np.uint32).reshape(-1, length).T
+        for first in range(0, len(numbers), step):
+            yield numbers[first : first + step], marked[:, first : first + step].copy()
+
+
+def _subsequences(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of keys for each three places, and the weight of those places.
+
+    A key is three code points side by side, times an odd number: its high bits are a hash, yet no two are equal.
+    """
+    a, b, c = _triples(len(characters))
+    mixed = characters * ODD_MULTIPLIER
+    return (mixed << 42)[a] + (mixed << 21)[b] + mixed[c], DECAY ** (c - a - 2)
+
+
+def _norms(characters: np.ndarray) -> np.ndarray:
+    """The length of each word's features, without listing them.
+
+    Equal subsequences have equal middles, so each two equal characters add the weight of all equal
+    ones before them times that of all equal ones after them.
+    """
+    equal, places = (characters[:, None] == characters).astype(np.float32), np.arange(len(characters))
+    ahead = np.triu(DECAY ** (places - places[:, None] - 1), 1).astype(np.float32)
+    before, after = (gaps @ (gaps @ equal.reshape(len(places), -1)).reshape(equal.shape) for gaps in (ahead.T, ahead))
+    return np.sqrt(np.einsum("abw,abw,abw->w", equal, before, after))
 
 
 class Landmarks:
     """Words to compare others with, indexed by their subsequences. There must be at least one."""
 
     def __init__(self, words: Sequence[str]):
-        self.words = list(words)
-        parts = [(numbers[rows], keys, weights) for numbers, rows, keys, weights in _feature_batches(words)]
+        self.words, parts = list(words), []
+        for numbers, characters in _batches(words):
+            keys, weights = _subsequences(characters)
+            parts.append((np.tile(numbers, len(keys)), keys.ravel(), np.outer(weights, 1 / _norms(characters)).ravel()))
         owners, keys, weights = map(np.concatenate, zip(*parts))
-        order = np.argsort(keys)
-        self.keys, sizes = np.unique(keys, return_counts=True)
-        self.offsets, self.owners, self.weights = offsets_of(sizes), owners[order], weights[order]
+        order = np.lexsort([owners, keys])
+        firsts = np.flatnonzero(run_starts(keys[order], owners[order]))
+        self.owners, self.weights = owners[order[firsts]], np.add.reduceat(weights[order], firsts)
+        keys, sizes = np.unique(keys[order[firsts]], return_counts=True)
+        self.keys, self.offsets = np.append(keys, np.iinfo(np.uint64).max), offsets_of(sizes)
+
+        self.shift = 64 - (len(keys) * BUCKETS_PER_KEY).bit_length()
+        in_bucket = np.bincount((keys >> self.shift).view(np.int64), minlength=1 << 64 - self.shift)
+        self.is_used, self.first_slot = in_bucket > 0, offsets_of(in_bucket).astype(np.int32)
 
         common = np.flatnonzero(sizes >= COMMON_LANDMARKS)
         self.row_of = np.full(len(sizes), -1)
@@ -73,27 +93,43 @@ class Landmarks:
         postings = ranges(self.offsets[common], sizes[common])
         self.common[owners_of(sizes[common]), self.owners[postings]] = self.weights[postings]
 
-    def _products(self, n_words: int, rows: np.ndarray, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The inner product of each word's features with each landmark's."""
-        width, slots = len(self.words), np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        is_shared, columns = self.keys[slots] == keys, self.row_of[slots]
-        common, rare = np.flatnonzero(is_shared & (columns >= 0)), np.flatnonzero(is_shared & (columns < 0))
-        dense = np.zeros((n_words, len(self.common)), np.float32)
-        dense[rows[common], columns[common]] = weights[common]
+    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of those ``keys`` that some landmark has, and their slots. Most fall into an empty bucket."""
+        buckets = (keys >> self.shift).view(np.int64)
+        places = np.flatnonzero(self.is_used.take(buckets))
+        keys, slots = keys[places], self.first_slot.take(buckets[places]).astype(np.int64)
+        behind = np.flatnonzero(self.keys[slots] < keys)
+        while len(behind):
+            slots[behind] += 1
+            behind = behind[self.keys[slots[behind]] < keys[behind]]
+        found = np.flatnonzero(self.keys[slots] == keys)
+        return places[found], slots[found]
+
+    def _products(self, characters: np.ndarray) -> np.ndarray:
+        """The inner product of each word's unit features with each landmark's."""
+        n_words, (n_common, width) = characters.shape[1], self.common.shape
+        keys, weights = _subsequences(characters)
+        places, slots = self._look_up(keys.ravel())
+        triples, rows = split_keys(places, n_words)
+        weights, columns = weights[triples], self.row_of[slots]
+        common, rare = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
+        dense = np.bincount(rows[common] * n_common + columns[common], weights[common], n_words * n_common)
 
         firsts = self.offsets[slots[rare]]
         sizes = self.offsets[slots[rare] + 1] - firsts
         postings = ranges(firsts, sizes)
         cells = np.repeat(rows[rare] * width, sizes) + self.owners[postings]
         products = np.bincount(cells, np.repeat(weights[rare], sizes) * self.weights[postings], n_words * width)
-        return dense @ self.common + products.astype(np.float32).reshape(-1, width)
+        products = products.astype(np.float32).reshape(n_words, width)
+        products += dense.astype(np.float32).reshape(n_words, n_common) @ self.common
+        return products / _norms(characters)[:, None]
 
     def kernel(self, words: Sequence[str], coefficients: np.ndarray | None = None) -> np.ndarray:
         """For each word a row of k^2 and then k^16 with each landmark, or its product with ``coefficients``."""
         width = len(self.words)
         result = np.zeros((len(words), 2 * width) if coefficients is None else len(words), np.float32)
-        for numbers, *features in _feature_batches(words):
-            wide = np.square(self._products(len(numbers), *features))
+        for numbers, characters in _batches(words):
+            wide = np.square(self._products(characters))
             values = np.hstack([wide, np.square(np.square(np.square(wide * (wide > 0.1))))])
             result[numbers] = values if coefficients is None else values @ coefficients
         return result

@@ -15,6 +15,7 @@ a shuffle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from itertools import repeat
 from typing import Any
 
 import numpy as np
@@ -64,6 +65,14 @@ class Training:
     n_phrases: int = 64
 
 
+def _decoded(words: pa.Array) -> pa.Array:
+    """Bytes as text, with a replacement character for what is not UTF-8."""
+    try:
+        return words.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([word.decode(errors="replace") for word in byte_strings(words)], pa.string())
+
+
 @dataclass(frozen=True)
 class Sentences:
     """The words of some texts: word ``codes[i]`` of the ``vocabulary`` is in sentence ``owners[i]``.
@@ -92,16 +101,14 @@ class Sentences:
         opens = (places - np.maximum.accumulate(places * opens)) % MAX_SENTENCE == 0
         owners, text_of = np.cumsum(opens[:-1]) - 1, owners_of(words.counts)
 
-        raw = pa.array([word.decode(errors="replace") for word in byte_strings(words.vocabulary)], pa.string())
-        plain = pc.replace_substring_regex(pc.utf8_lower(raw), r"[^\pL\pN]+", "")
+        plain = pc.replace_substring_regex(pc.utf8_lower(_decoded(words.vocabulary)), r"[^\pL\pN]+", "")
         lengths = pc.utf8_length(plain).to_numpy()[words.codes]
-        spelling, extra = plain.to_numpy(zero_copy_only=False), []
         singles = np.flatnonzero(lengths == 1)
         firsts = np.flatnonzero(run_starts(text_of[singles], singles - np.arange(len(singles))))
         sizes = np.diff(firsts, append=len(singles))
-        for place, size in zip(singles[firsts[sizes >= MIN_SPELLED]], sizes[sizes >= MIN_SPELLED]):
-            extra.append((place, "".join(spelling[words.codes[place : place + size]])))
-        extra += [(place, spelling[words.codes[place]]) for place in np.flatnonzero(lengths > MAX_WORD)]
+        runs = zip(singles[firsts[sizes >= MIN_SPELLED]], sizes[sizes >= MIN_SPELLED])
+        extra = [(place, "".join(plain.take(words.codes[place : place + size]).to_pylist())) for place, size in runs]
+        extra += [(place, plain[words.codes[place]].as_py()) for place in np.flatnonzero(lengths > MAX_WORD)]
         step = MAX_WORD // 2
         extra = [(at, word[i : i + MAX_WORD]) for at, word in extra for i in range(0, max(len(word) - step, 1), step)]
 
@@ -216,9 +223,10 @@ class ToxicityModel:
         if self.machine:
             if len(self.cache) > CACHED_WORDS:
                 self.cache.clear()
-            new = [word for word in sentences.vocabulary if word not in self.cache]
-            self.cache.update(zip(new, self.machine.word_values(new).tolist()))
-            values = np.fromiter(map(self.cache.__getitem__, sentences.vocabulary), float)
+            values = np.fromiter(map(self.cache.get, sentences.vocabulary, repeat(np.nan)), float)
+            new = np.flatnonzero(np.isnan(values))
+            values[new] = self.machine.word_values(sentences.vocabulary[new])
+            self.cache.update(zip(sentences.vocabulary[new], values[new].tolist()))
             margins = self.machine.bias + sentences.sums(values)
         return {"score": _logistic(sentences.evidence(margins) @ self.curve)}
 
@@ -309,7 +317,8 @@ def _fit_machine(sample: Sentences, is_toxic: np.ndarray, used: np.ndarray, trai
         for some in np.array_split(places, len(places) // 5_000 + 1):
             codes, code_of = np.unique(sample.codes[some], return_inverse=True)
             values = landmarks.kernel(sample.vocabulary[codes])[code_of] * sample.weights[some, None]
-            np.add.at(rows, np.searchsorted(wanted, sample.owners[some]), values)
+            cells = np.searchsorted(wanted, sample.owners[some])[:, None] * len(whitening) + np.arange(len(whitening))
+            np.add.at(rows.ravel(), cells.ravel(), values.ravel())
         return rows[row_of]
 
     def misspelt(word: str) -> str:
