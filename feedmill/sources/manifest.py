@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from feedmill import storage
 from feedmill.session import expected_cores, max_task_bytes, observed
+from feedmill.sources.compression import SUFFIXES, decompressed
 from feedmill.task_files import entries, open_location
 
 # Tasks get the code of this module with their closure, so executors need not install the package.
@@ -44,8 +45,6 @@ OVERREAD_BYTES = 64 << 10
 # The most that an incremental job takes, and commits, in one step.
 BYTES_PER_STEP = 1 << 40
 
-# Codecs by file suffix. Only Hadoop reads its own block formats, so those are refused.
-_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "deflate": None, "lz4": None, "snappy": None}
 _LF, _CR = b"\n\r"
 _LISTED = "folder string, file_path string, n_bytes long, modified_at timestamp"
 _LISTED_TYPES = {
@@ -137,7 +136,7 @@ class Manifest:
         return files.mapInArrow(partial(_read_whole, root=self.root), "file_path string, content string")
 
     def _splits(self) -> DataFrame:
-        is_compressed = F.substring_index("file_path", ".", -1).isin(*_CODECS)
+        is_compressed = F.col("file_path").rlike(rf"\.({'|'.join(SUFFIXES)})\z")
         size = F.when(is_compressed, F.col("n_bytes")).otherwise(self._task_bytes // SPLITS_PER_TASK)
         starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, size))
         splits = self.files.where(F.col("n_bytes") > 0).withColumn("start", starts)
@@ -230,12 +229,7 @@ def _opened(system: fs.FileSystem, path: str, n_bytes: int) -> Iterator[pa.Nativ
     with system.open_input_file(path) as file:
         if file.size() != n_bytes:
             raise OSError(f"{path} has {file.size()} bytes, but was listed with {n_bytes}")
-        if (suffix := path.rpartition(".")[2]) not in _CODECS or not n_bytes:
-            yield file
-        elif _CODECS[suffix]:
-            yield pa.CompressedInputStream(file, _CODECS[suffix])
-        else:
-            raise OSError(f"{path} is compressed in a format that tasks cannot read")
+        yield decompressed(file, path)
 
 
 def _open_split(system: fs.FileSystem, path: str, split: dict) -> Iterator[pa.Array]:
