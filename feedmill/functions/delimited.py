@@ -3,6 +3,8 @@
 Spark's CSV reader repairs badly quoted lines silently, cannot keep a quoted empty field apart from
 a bare one without a reserved word, and stops counting fields once columns are pruned. A feed must
 account for every line, so lines are split by one regular expression that runs in generated code.
+
+The steps from a line to its values are SQL text, since jobs and the views of the catalog share them.
 """
 
 import re
@@ -10,7 +12,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from feedmill.functions.columns import literal
 
 
 @dataclass(frozen=True)
@@ -39,32 +42,28 @@ class Dialect:
         bare = f"[^{quote}{sep}](?>[^{sep}]*)"
         return sep, quote, opened, bare
 
-    def split(self, line: Column) -> Column:
-        """The raw fields of ``line``, for :meth:`unquote`. A badly quoted field gives a lone quote.
+    def split_sql(self, line: str) -> str:
+        """The raw fields of ``line``, for :meth:`value_sql`. A badly quoted field gives a lone quote.
 
         Most quoted fields hold plain text and come without their quotes at once. Only those that
         are empty or hold a quote keep them.
         """
-        return F.regexp_extract_all(F.concat(F.lit(self.sep), line), F.lit(self.field_pattern), 1)
-
-    @property
-    def field_pattern(self) -> str:
-        """Finds a raw field, as its first group, in a line that has a separator put in front."""
         sep, quote, opened, bare = self._patterns()
         plain = rf"(?<={quote})(?>[^{quote}]+)(?={quote}(?:{sep}|\z))"
         as_written = rf"(?<={sep})(?:{bare}|{opened}{quote}(?={sep}|\z)|{quote}|)"
-        return rf"\G{sep}{quote}?({plain}|{as_written}){quote}?"
+        field = rf"\G{sep}{quote}?({plain}|{as_written}){quote}?"
+        return f"regexp_extract_all(concat({literal(self.sep)}, {line}), {literal(field)}, 1)"
 
-    def field_count(self, raw_fields: Column) -> Column:
-        """The number of fields that :meth:`split` found, or null for a broken line."""
-        return F.when(~F.array_contains(raw_fields, self.quote), F.size(raw_fields))
+    def field_count_sql(self, raw_fields: str) -> str:
+        """The number of fields that :meth:`split_sql` found, or null for a broken line."""
+        return f"CASE WHEN NOT array_contains({raw_fields}, {literal(self.quote)}) THEN size({raw_fields}) END"
 
-    def unquote(self, raw_field: Column) -> Column:
+    def value_sql(self, raw_field: str) -> str:
         """The value of a field. A bare empty field is null and a quoted one is ''."""
-        inner = F.substring(raw_field, F.lit(2), F.length(raw_field) - 2)
-        unescaped = F.replace(inner, F.lit(self.quote * 2), F.lit(self.quote))
-        value = F.when(raw_field.startswith(self.quote), unescaped).when(raw_field != "", raw_field)
-        return F.trim(value) if self.trim else value
+        quote, inner = literal(self.quote), f"substring({raw_field}, 2, length({raw_field}) - 2)"
+        value = f"""CASE WHEN startswith({raw_field}, {quote}) THEN replace({inner}, {literal(self.quote * 2)}, {quote})
+            WHEN {raw_field} <> '' THEN {raw_field} END"""
+        return f"trim({value})" if self.trim else value
 
     def has_width(self, line: Column, width: int) -> Column:
         """Whether ``line`` is unbroken and has ``width`` fields, without extracting them."""

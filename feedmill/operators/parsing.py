@@ -1,7 +1,6 @@
 """From unparsed lines to positional text columns."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +14,13 @@ HEADER_MODES = ("unknown", "present", "absent")
 
 def split_fields(lines: DataFrame, dialect: Dialect = FEED_DIALECT) -> DataFrame:
     """Add the ``raw_fields`` of each ``line``, and ``n_fields``, which is null if it is broken."""
-    split = lines.withColumn("raw_fields", evaluated_once(dialect.split(F.col("line"))))
-    return split.withColumn("n_fields", dialect.field_count(F.col("raw_fields")))
+    split = lines.withColumn("raw_fields", evaluated_once(F.expr(dialect.split_sql("line"))))
+    return split.withColumn("n_fields", F.expr(dialect.field_count_sql("raw_fields")))
 
 
-@cache
 def _field_values(width: int, dialect: Dialect) -> dict[str, Column]:
-    """Cached, because building them takes hundreds of calls to the JVM and a stream needs them for every batch."""
-    raw_fields = F.col("raw_fields")
-    return {
-        name: dialect.unquote(F.get(raw_fields, position))
-        for position, name in enumerate(positional_names(width))
-    }
+    names = enumerate(positional_names(width))
+    return {name: F.expr(dialect.value_sql(f"get(raw_fields, {position})")) for position, name in names}
 
 
 def commonest_width(lines: DataFrame, dialect: Dialect = FEED_DIALECT) -> int:

@@ -47,7 +47,8 @@ _FIELD_REPORT_SCHEMA = (
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``n_fields`` and the values of the ``fields`` to the lines that are not blank."""
     split = split_fields(lines.where(F.col("line") != ""))
-    return split.withColumn("fields", F.transform("raw_fields", FEED_DIALECT.unquote)).drop("raw_fields")
+    fields = F.expr(f"transform(raw_fields, raw -> {FEED_DIALECT.value_sql('raw')})")
+    return split.withColumn("fields", fields).drop("raw_fields")
 
 
 def _header_evidence() -> tuple[Column, Column, Column]:

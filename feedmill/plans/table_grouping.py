@@ -24,7 +24,7 @@ def file_shapes(lines: DataFrame) -> DataFrame:
         split_fields(lines.where(F.col("line") != ""))
         .dropna(subset="n_fields")
         .select("file_path", "n_fields", F.posexplode("raw_fields").alias("position", "raw_field"))
-        .withColumn("token", FEED_DIALECT.unquote(F.col("raw_field")))
+        .withColumn("token", F.expr(FEED_DIALECT.value_sql("raw_field")))
         .withColumn("kind", token_class(F.col("token")))
     )
     n_words, n_tokens = F.count_if(F.col("kind") == "string"), F.count("kind")

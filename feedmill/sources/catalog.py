@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill import storage
-from feedmill.functions.columns import quoted
+from feedmill.functions.columns import literal, quoted
 from feedmill.functions.paths import decoded
 
 PARTITIONS_PER_STATEMENT = 1000
@@ -27,12 +27,6 @@ def table_name(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(table)}"
 
 
-def literal(text: str) -> str:
-    """``text`` as a constant in SQL."""
-    # A backslash before '{' keeps Spark from substituting ${...} variables in folder names.
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
-
-
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create ``database`` if it is absent, in the warehouse unless a location is given."""
     where = f"LOCATION {literal(storage.absolute(spark, location))}" if location else ""

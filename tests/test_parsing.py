@@ -49,10 +49,10 @@ def scan(line):
 
 def test_every_short_line_splits_like_a_scanner(spark):
     lines = ["".join(chars) for size in range(9) for chars in itertools.product('a;"', repeat=size)]
-    line = F.col("line")
+    line, values = F.col("line"), F.expr(f"transform(raw_fields, raw -> {FEED_DIALECT.value_sql('raw')})")
     found = split_fields(lines_of(spark, lines)).select(
         "no",
-        F.when(F.col("n_fields").isNotNull(), F.transform("raw_fields", FEED_DIALECT.unquote)),
+        F.when(F.col("n_fields").isNotNull(), values),
         FEED_DIALECT.has_width(line, 3),
         FEED_DIALECT.ends_inside_quotes(line),
     )
@@ -129,3 +129,11 @@ def test_headers_go_from_a_table_with_number_columns(spark):
     rows = [(None, "orgs_bvid", "signal"), (None, "a", "x"), (1, "orgs_bvid", "signal")]
     table = spark.createDataFrame(rows, "col0 long, col1 string, col2 string")
     assert set(map(tuple, apply_header(table, NAMES).collect())) == set(rows[1:])
+
+
+@pytest.mark.parametrize(("sep", "quote"), [("\\", "'"), ("'", "\\"), ("$", "{"), ("\t", "`"), ("§", "😀")])
+def test_characters_that_mean_something_in_sql_can_delimit(spark, sep, quote):
+    lines = [f"a{sep}{quote}b{sep}{quote * 2}c{quote}{sep}", f"{quote * 2}{sep} {sep}z", f"a{sep}{quote}open{sep}"]
+    parsed = parse_delimited(spark.createDataFrame(zip(lines), "line string"), 3, Dialect(sep, quote))
+    expected = [("a", f"b{sep}{quote}c", None, None), ("", " ", "z", None), (None, None, None, lines[2])]
+    assert list(map(tuple, parsed.collect())) == expected
