resend_refused_lines: send batches where they are numbered

Symptom: resend_refused_lines wrote and read 85 MB of shuffle for 24 MB of input.
Evidence: The text of all 280,710 lines was shuffled twice: 41 MB by block to number the lines, then 43 MB by batch to send them.
Fix: Blocks take whole batches of line numbers, and a batch within one block is sent by the task that numbered it. Only batches that span blocks are regrouped, unless they hold most lines. Block counts are joined without a broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 186 -> 179 s, shuffle 0.85 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 143 -> 109 MB; at 6 GB of input CPU 418 -> 322 s, shuffle 5.08 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 219 -> 185 MB; with hot keys, at 1 GB of input CPU 198 -> 180 s, shuffle 0.85 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -21,31 +21,87 @@ def block_offsets(df: DataFrame, keys: Sequence[str], blocks: Sequence[str]) ->
 
 
 def with_position(
-    df: DataFrame, keys: Sequence[str], blocks: Sequence[str], order: Sequence[str]
+    df: DataFrame, keys: Sequence[str], blocks: Sequence[str], order: Sequence[str], batch_size: int | None = None
 ) -> DataFrame:
     """Add ``position``, from 0, within each group of ``keys``, sorted by ``blocks`` and ``order``.
 
     A window over ``keys`` would sort a whole group in one task. Here a task sorts one block, and
     only the row counts of the blocks meet. Keys and blocks must not be null.
+
+    With ``batch_size``, each batch of that many positions also comes out in one task, in order. A batch
+    within one block stays where it was numbered; only those that span blocks are shuffled again.
     """
-    offsets = block_offsets(df, keys, blocks).drop("block_rows")
-    in_block = F.row_number().over(Window.partitionBy(*keys, *blocks).orderBy(*order)) - 1
+    block, position = [*keys, *blocks], F.col("position")
+    offsets = block_offsets(df, keys, blocks)
+    if batch_size is None:
+        return _numbered(df, offsets, block, order)
+
+    # Each side joins only the blocks that it has rows in, so adaptive execution skips a side without any.
+    # A hash join keeps the window's order, which spares the rows that stay a second sort.
+    offsets = _with_staying_range(offsets, keys, blocks, batch_size).hint("shuffle_hash")
+    staying_blocks, moving_blocks = offsets.where("stay_rows > 0"), offsets.where("stay_rows < block_rows")
+    stays = (position >= F.col("stay_from")) & (position < F.col("stay_from") + F.col("stay_rows"))
+    staying = _numbered(df, staying_blocks, block, order).where(stays).sortWithinPartitions(*block, *order)
+    moving = (
+        _numbered(df.join(moving_blocks.select(*block), block), moving_blocks, block, order)
+        .where(~stays)
+        .repartition(*keys, whole_units(position, batch_size))
+        .sortWithinPartitions(*keys, "position")
+    )
+    return staying.unionByName(moving).drop("stay_from", "stay_rows")
+
+
+def _numbered(df: DataFrame, offsets: DataFrame, block: list[str], order: Sequence[str]) -> DataFrame:
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy(*order)) - 1
     return (
         df.withColumn("position", in_block)
-        .join(offsets, [*keys, *blocks])
+        .join(offsets.drop("block_rows"), block)
         .withColumn("position", F.col("rows_before") + F.col("position"))
         .drop("rows_before")
     )
 
 
-def with_line_block(lines: DataFrame, block_size: int = LINES_PER_BLOCK) -> DataFrame:
-    """Add ``line_block``, which cuts each file into runs of at most ``block_size`` lines."""
-    return lines.withColumn("line_block", whole_units(F.col("line_no"), block_size))
+def _with_staying_range(offsets: DataFrame, keys: Sequence[str], blocks: Sequence[str], batch_size: int) -> DataFrame:
+    """Add the batches that a block shares with no other: ``stay_rows`` rows from position ``stay_from``.
+
+    Parting those from the rest reads the blocks twice. That pays only if they hold most of the rows,
+    so otherwise none stays.
+    """
+    for name in [*keys, *blocks]:
+        offsets = offsets.where(F.col(name).isNotNull())
+    in_group = Window.partitionBy(*keys).orderBy(*blocks)
+    start, n_rows = F.col("rows_before"), F.col("block_rows")
+    shared_head = F.when(F.lag(start).over(in_group).isNull(), 0).otherwise(F.pmod(-start, batch_size))
+    shared_tail = F.when(F.lead(start).over(in_group).isNull(), 0).otherwise((start + n_rows) % batch_size)
+    stay_rows = F.greatest(n_rows - shared_head - shared_tail, F.lit(0))
+    ranges = offsets.withColumns({"stay_from": start + shared_head, "stay_rows": stay_rows})
+    most_stay = ranges.select(2 * F.sum("stay_rows") > F.sum(n_rows)).scalar()
+    return ranges.withColumn("stay_rows", F.when(most_stay, F.col("stay_rows")).otherwise(0))
+
+
+def with_line_block(lines: DataFrame, block_size: int = LINES_PER_BLOCK, from_one: bool = False) -> DataFrame:
+    """Add ``line_block``, which cuts each file into runs of at most ``block_size`` lines.
+
+    Block 0 starts at line 0, or with ``from_one`` at line 1.
+    """
+    line_no = F.col("line_no")
+    if from_one:
+        block = F.call_function("div", line_no, F.lit(block_size)) - (line_no % block_size <= 0).cast("long")
+    else:
+        block = whole_units(line_no, block_size)
+    return lines.withColumn("line_block", block)
 
 
 def with_line_position(
-    lines: DataFrame, file_column: str = "file_name", block_size: int = LINES_PER_BLOCK
+    lines: DataFrame, file_column: str = "file_name", block_size: int = LINES_PER_BLOCK, batch_size: int | None = None
 ) -> DataFrame:
-    """Add each line's ``position`` in its file. ``line_no`` orders the lines but may have gaps."""
-    blocks = with_line_block(lines, block_size)
-    return with_position(blocks, [file_column], ["line_block"], ["line_no"]).drop("line_block")
+    """Add each line's ``position`` in its file. ``line_no`` orders the lines but may have gaps.
+
+    For ``batch_size`` see :func:`with_position`. Blocks then take whole batches of line numbers, counted
+    from 1 as the text reader does, so that they cut as few batches as possible.
+    """
+    if batch_size is None:
+        blocks = with_line_block(lines, block_size)
+    else:
+        blocks = with_line_block(lines, batch_size * max(1, block_size // batch_size), from_one=True)
+    return with_position(blocks, [file_column], ["line_block"], ["line_no"], batch_size).drop("line_block")

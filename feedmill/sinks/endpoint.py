@@ -141,8 +141,8 @@ def put_batches(
     Returns the ``keep`` columns of each record once the endpoint has accepted it, with the
     ``error_code`` of its first attempt. By default every task cuts its own rows into batches and
     nothing is shuffled. With ``file_column`` the batches follow the ``line_no`` order of each file
-    instead, and records get ``batch_no`` and ``position`` within it; the batches of one file are
-    still spread over all tasks. ``presorted`` records come in their batches, each from ``position`` 0.
+    instead, and records get ``batch_no`` and ``position`` within it; a large file is still spread
+    over the tasks, block by block. ``presorted`` records come in their batches, each from ``position`` 0.
 
     Sending happens whenever the result is computed, so store it rather than use it twice. A task
     that Spark retries sends again: the endpoint sees each record at least once.
@@ -155,12 +155,7 @@ def put_batches(
             "batch_no": whole_units(in_file, batch_size),
             "position": (in_file % batch_size).cast("int"),
         }
-        records = (
-            with_line_position(records, file_column)
-            .withColumns(place)
-            .repartition(file_column, "batch_no")
-            .sortWithinPartitions(file_column, "batch_no", "position")
-        )
+        records = with_line_position(records, file_column, batch_size=batch_size).withColumns(place)
     columns = list(records.columns if keep is None else keep)
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

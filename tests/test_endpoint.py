@@ -1,13 +1,15 @@
 """Batching and resending, against an endpoint that logs its calls. The records are made up."""
 
+import itertools
+
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from feedmill.plans.loading import send_with_receipts
+from feedmill.plans.loading import send_with_receipts, send_with_resend_log
 from feedmill.plans.publishing import send_counts
-from feedmill.sinks.endpoint import DeliveryError, put_batches, resend_failed
+from feedmill.sinks.endpoint import DeliveryError, StandInEndpoint, put_batches, resend_failed
 from tests.comparing import rows_of
 
 
@@ -58,6 +60,56 @@ def test_batches_span_the_chunks_that_spark_hands_over(spark, tmp_path):
     assert [size for _, size, _ in calls(log)] == [4000, 7000, 7000, 7000]
 
 
+@pytest.mark.parametrize("batch_size", [7, 500, 70_000])
+def test_batches_are_whole_and_in_order_however_the_lines_are_numbered(spark, batch_size):
+    files = {
+        "plain": range(1, 140_001),
+        "from_zero": range(1001),
+        "resumed": range(65_000, 67_000),
+        "gaps": range(-70_000, 200_000, 23),
+        "sparse": range(0, 1_200_000, 1000),
+        "repeats": sorted([*range(65_000, 66_000)] * 3),
+        "extremes": [-(2**63), 0, 2**63 - 1],
+    }
+
+    class Echo(StandInEndpoint):
+        def put_batch(self, records):
+            return [f"{index} of {len(records)}: {line}" for index, line in enumerate(records["line"].to_pylist())]
+
+    rows = [{"file_name": name, "line_no": no, "line": str(no)} for name in files for no in reversed(files[name])]
+    lines, keep = spark.createDataFrame(pa.Table.from_pylist(rows)), ["file_name", "line_no", "batch_no", "position"]
+    sent = put_batches(lines, Echo, batch_size, file_column="file_name", keep=keep)
+    assert sorted(rows_of(sent)) == sorted(
+        (name, no, batch_no, index, f"{index} of {len(batch)}: {no}")
+        for name, numbers in files.items()
+        for batch_no, batch in enumerate(itertools.batched(numbers, batch_size))
+        for index, no in enumerate(batch)
+    )
+
+
+@pytest.fixture
+def odd_lines(spark):
+    rows = [
+        ("a", 1, None, "busy"),
+        *[("a", 2, "\u00e9", "")] * 2,
+        ("a", 3, "", None),
+        ("b", None, "no number", "busy"),
+        ("b", 1, "x", "busy"),
+        ("c", 1, None, None),
+        (None, 1, "no file", "busy"),
+    ]
+    return spark.createDataFrame(rows, "file_name string, line_no long, line string, refuse_with string")
+
+
+def test_the_resend_log_keeps_copies_and_null_texts_but_no_line_without_a_key(odd_lines, tmp_path):
+    assert rows_of(send_with_resend_log(odd_lines, StandInEndpoint, f"{tmp_path}/log", 2)) == [
+        ("a", 1, 0, 0, "busy", None),
+        ("a", 2, 0, 1, "", "\u00e9"),
+        ("a", 2, 1, 0, "", "\u00e9"),
+        ("b", 1, 0, 1, "busy", "x"),
+    ]
+
+
 def test_only_refused_records_are_resent_and_receipts_send_nothing(spark, tmp_path):
     log, refused = tmp_path / "calls", (0, 7000, 499_000)
     receipts = send_with_receipts(numbered_lines(spark, 501), logging_endpoint(log, refused), f"{tmp_path}/receipts")

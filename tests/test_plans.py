@@ -78,6 +78,21 @@ def test_sending_and_numbering_lines_shuffle_no_text(spark, tree, explain):
     assert "Exchange hashpartitioning" not in explain(read_numbered_lines(spark, tree))
 
 
+@pytest.mark.parametrize(("step", "writes", "reads"), [(1, 1, 1), (3, 1, 2), (1000, 2, 2)])
+def test_sending_in_line_order_shuffles_lines_again_only_where_batches_span_blocks(spark, explain, step, writes, reads):
+    n_lines, file_name = 150_000, F.when(F.col("id") == 1, "short").otherwise("long").alias("file_name")
+    lines = spark.range(1, n_lines + 1).select(file_name, ((F.col("id") - 1) * step).alias("line_no"))
+    sent = put_batches(lines, StandInEndpoint, file_column="file_name").where("position = 0")
+    assert len(sent.collect()) == 301
+    final_plan, _, details = explain(sent, "formatted").partition("== Initial Plan ==")
+    reused = dict(re.findall(r"\((\d+)\) ReusedExchange \[Reuses operator id: (\d+)", details))
+    stages = re.findall(r"ShuffleQueryStage .*rowCount=(.*)\)\n.*Exchange \((\d+)\)", final_plan)
+    read = [(reused.get(exchange, exchange), float(rows)) for rows, exchange in stages]
+    assert sum(dict(read).values()) == pytest.approx(writes * n_lines, rel=0.05)
+    assert sum(rows for _, rows in read) == pytest.approx(reads * n_lines, rel=0.05)
+    assert "Broadcast" not in final_plan
+
+
 def test_the_large_files_of_a_zone_are_not_packed_into_one_task(spark, tmp_path):
     files = {f"{no}.txt": ["x" * 999] * (1000 if no < 16 else 1) for no in range(160)}
     root = write_files(tmp_path, files)
