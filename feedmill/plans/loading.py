batch_put_receipts: size lines after the shuffle

Symptom: batch_put_receipts wrote and read 88 MB of shuffle for 24 MB of input, and still 43 MB once batches were sent where they are numbered.
Evidence: Each line's byte count was computed before the shuffle and travelled beside its text: 43.1 MB, against 41.4 MB for the same lines without it.
Fix: put_batches takes derived columns and adds them just before sending, and the receipts compute each line's size there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 199 -> 208 s, shuffle 0.88 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 455 -> 395 s, shuffle 5.27 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 219 -> 218 MB; with hot keys, at 1 GB of input CPU 184 -> 183 s, shuffle 0.88 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -201,9 +201,9 @@ def send_with_receipts(
     lines: DataFrame, connect: Connect, receipts_path: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Send each file in line order, and store and return one receipt per batch."""
-    sized = lines.withColumn("size", stored_bytes("line"))
+    size = {"size": stored_bytes("line")}
     keep = [*LINE_KEY, "batch_no", "size"]
-    sent = put_batches(sized, connect, batch_size, file_column="file_name", keep=keep)
+    sent = put_batches(lines, connect, batch_size, file_column="file_name", keep=keep, derived=size)
     receipts = sent.groupBy("file_name", "batch_no").agg(
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),

@@ -1,14 +1,14 @@
 """Sending records to an external endpoint in batches, from the executors."""
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -135,6 +135,7 @@ def put_batches(
     file_column: str | None = None,
     keep: Sequence[str] | None = None,
     presorted: bool = False,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Send ``records`` in batches of at most ``batch_size``, and resend the refused ones.
 
@@ -143,6 +144,7 @@ def put_batches(
     nothing is shuffled. With ``file_column`` the batches follow the ``line_no`` order of each file
     instead, and records get ``batch_no`` and ``position`` within it; a large file is still spread
     over the tasks, block by block. ``presorted`` records come in their batches, each from ``position`` 0.
+    ``derived`` columns are added to the records just before sending, so that no shuffle carries them.
 
     Sending happens whenever the result is computed, so store it rather than use it twice. A task
     that Spark retries sends again: the endpoint sees each record at least once.
@@ -156,6 +158,8 @@ def put_batches(
             "position": (in_file % batch_size).cast("int"),
         }
         records = with_line_position(records, file_column, batch_size=batch_size).withColumns(place)
+    if derived:
+        records = records.withColumns(dict(derived))
     columns = list(records.columns if keep is None else keep)
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -110,6 +110,15 @@ def test_the_resend_log_keeps_copies_and_null_texts_but_no_line_without_a_key(od
     ]
 
 
+def test_receipts_count_copies_and_null_texts_but_no_line_without_a_key(odd_lines, tmp_path):
+    assert rows_of(send_with_receipts(odd_lines, StandInEndpoint, f"{tmp_path}/receipts", 2)) == [
+        ("a", 0, 1, 2, 2, 3, 2),
+        ("a", 1, 2, 3, 2, 4, 1),
+        ("b", 0, 1, 1, 1, 2, 1),
+        ("c", 0, 1, 1, 1, None, 0),
+    ]
+
+
 def test_only_refused_records_are_resent_and_receipts_send_nothing(spark, tmp_path):
     log, refused = tmp_path / "calls", (0, 7000, 499_000)
     receipts = send_with_receipts(numbered_lines(spark, 501), logging_endpoint(log, refused), f"{tmp_path}/receipts")

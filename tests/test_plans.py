@@ -93,6 +93,16 @@ def test_sending_in_line_order_shuffles_lines_again_only_where_batches_span_bloc
     assert "Broadcast" not in final_plan
 
 
+def test_receipts_shuffle_the_text_once_and_without_its_size(spark, sample_dir, explain, monkeypatch):
+    monkeypatch.setattr(loading, "store", lambda receipts, path: receipts)
+    receipts = loading.batch_put_receipts(spark, sample_dir)
+    receipts.collect()
+    final_plan, _, details = explain(receipts, "formatted").partition("== Initial Plan ==")
+    exchanges = re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: (.*\bline#.*)", details)
+    (shuffled,) = [columns for exchange, columns in exchanges if f"Exchange ({exchange})" in final_plan]
+    assert re.findall(r"(\w+)#", shuffled) == ["file_name", "line_no", "line", "refuse_with", "line_block"]
+
+
 def test_the_large_files_of_a_zone_are_not_packed_into_one_task(spark, tmp_path):
     files = {f"{no}.txt": ["x" * 999] * (1000 if no < 16 else 1) for no in range(160)}
     root = write_files(tmp_path, files)
